@@ -1,0 +1,82 @@
+"""The few file system calls that DataFrame readers and writers do not cover.
+
+They go through Hadoop's ``FileSystem``, so they work on every path that Spark can read.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sightline.runtime import concurrently
+
+# How the names of data files, markers and checksums in a folder written by Spark begin.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _list(spark: SparkSession, path: str) -> list[Any]:
+    file_system, location = _locate(spark, path)
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has been committed."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries of ``folder``; none if it does not exist."""
+    return sorted(status.getPath().getName() for status in _list(spark, folder))
+
+
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When the file at ``path``, or the newest entry of that folder, was written, in epoch milliseconds."""
+    return max((status.getModificationTime() for status in _list(spark, path)), default=0)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and its folder if needed."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but earlier Spark output, so that a mistyped path costs no data."""
+    foreign = [name for name in list_names(spark, path) if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced: {foreign[0]!r} is not the output of an earlier run")
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet in place of earlier output, and return the written table."""
+    check_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``write_table`` to ``<folder>/<name>`` for each table, side by side."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, *writes), strict=True))

@@ -1,0 +1,54 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing a result there cuts its lineage, lets it outlive any executor, and gives the optimizer its real
+size. Each application works in a new subfolder of its own, which is removed when it ends.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import lru_cache
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from sightline.sources import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+
+
+@lru_cache(maxsize=8)
+def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+    folder = f"{shared_folder}/sightline-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """An unused path that all executors can reach, valid until the application ends."""
+    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a stored table."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also return the values of ``aggregates``, taken during the same write."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return table, observation.get

@@ -1,0 +1,44 @@
+"""State that a job reads and then replaces, kept as numbered folders of plain Parquet tables.
+
+    <root>/00000007/<table>/...
+    <root>/00000007/_COMMITTED
+
+A snapshot counts only once its marker exists, so the tables of one commit appear together, and a job
+that stops midway leaves the state as it was. Nothing is overwritten or deleted here.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sightline.runtime import concurrently
+from sightline.sources import files
+
+_MARKER = "_COMMITTED"
+
+
+class Snapshots:
+    """The snapshots under ``root``. Only one job may commit to them at a time."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._root = root
+
+    def _numbers(self) -> list[str]:
+        return [name for name in files.list_names(self._spark, self._root) if name.isdigit()]
+
+    def latest(self, table: str) -> str | None:
+        """The path of the newest committed version of ``table``, if it has one."""
+        for number in reversed(self._numbers()):
+            path = f"{self._root}/{number}/{table}"
+            if files.exists(self._spark, path) and files.exists(self._spark, f"{self._root}/{number}/{_MARKER}"):
+                return path
+        return None
+
+    def commit(self, **tables: DataFrame) -> None:
+        """Write new versions of ``tables`` and make them current in one step."""
+        folder = f"{self._root}/{max(map(int, self._numbers()), default=0) + 1:08d}"
+        concurrently(self._spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+        files.touch(self._spark, f"{folder}/{_MARKER}")
