@@ -46,15 +46,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures about how much memory ``rows`` take, uncompressed."""
+def total_bytes(rows: DataFrame, where: str = "true") -> Column:
+    """An aggregate: about how much memory, uncompressed, the ``rows`` that meet a condition take."""
     sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(to_json({quoted(field.name)})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+    return F.expr(f"coalesce(sum(if({where}, {' + '.join(sizes)}, 0)), 0)")
 
 
 def total_amount(amount: str) -> Column:

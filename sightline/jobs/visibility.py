@@ -14,7 +14,7 @@ from sightline.errors import require
 from sightline.functions.columns import column
 from sightline.functions.times import instant
 from sightline.operators.reach import Reach, resolve_model
-from sightline.operators.visibility import first_granted, record_visibility
+from sightline.operators.visibility import gained_visibility, record_visibility
 from sightline.runtime import concurrently
 from sightline.sources.crm import ModelFiles, read_sharing_model, read_sharing_model_csv
 from sightline.sources.csv_files import read_csv, write_csv
@@ -102,6 +102,6 @@ def refresh_visibility(spark: SparkSession, *, warehouse: str, table: str, since
     is_new = F.col("created_at") >= instant(since)
     stored = VisibilityTable(spark, table)
     if not stored.additions():
-        stored.add(0, record_visibility(reach, shares.where(~is_new), read_table(spark, warehouse, "record_versions")))
-    new_shares = shares.where(is_new)
-    return stored.add(max(stored.additions()) + 1, first_granted(reach, new_shares), records=new_shares)
+        records = read_table(spark, warehouse, "record_versions")
+        stored.add(0, lambda _: record_visibility(reach, shares.where(~is_new), records))
+    return stored.add(max(stored.additions()) + 1, partial(gained_visibility, reach, shares.where(is_new)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import total_bytes
 from sightline.operators.skew import spread_join
+from sightline.runtime import task_count
 from sightline.sources.scratch import materialize_measured
 
 # With one parent per node a jump adds no rows, so several fit in a pass: two passes cover 16 levels.
@@ -49,6 +50,7 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
         known = paths
         for _ in range(JUMPS_PER_PASS):
             paths = _extend_paths(paths, known)
+        paths = paths.withColumn("path", F.expr("if(loops, array_distinct(path), path)"))
         paths, measured = materialize_measured(paths, unfinished=F.count("next"))
         if not measured["unfinished"]:
             return paths.drop("next")
@@ -56,15 +58,17 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
 
 def _extend_paths(paths: DataFrame, known: DataFrame) -> DataFrame:
     """Append to each unfinished path the path of the node it continues at."""
-    closes = "coalesce(array_contains(path, further.next) OR array_contains(further.path, further.next), false)"
-    returns = "coalesce(further.next = node OR array_contains(further.path, node), false)"
-    return _jump(paths, known).selectExpr(
+    extended = _jump(paths, known).selectExpr(
         "node",
-        "coalesce(array_union(path, further.path), path) AS path",
-        f"if({closes}, NULL, further.next) AS next",
+        "if(further IS NULL, path, concat(path, further.path)) AS path",
+        "further.next",
         "if(further IS NULL, coalesce(unknown_parent, next), further.unknown_parent) AS unknown_parent",
-        f"loops OR further.loops IS TRUE OR {closes} AS loops",
-        f"on_cycle OR {returns} AS on_cycle",
+        "loops OR further.loops IS TRUE AS loops",
+        "on_cycle OR (further.next = node OR array_contains(further.path, node)) IS TRUE AS on_cycle",
+    )
+    loops = "loops OR array_contains(path, next) IS TRUE"
+    return extended.selectExpr(
+        "node", "path", f"if({loops}, NULL, next) AS next", "unknown_parent", f"{loops} AS loops", "on_cycle"
     )
 
 
@@ -99,20 +103,25 @@ def transitive_closure(edges: DataFrame, inherited: str | None = None) -> DataFr
     A node on a cycle is its own ancestor. ``inherited`` names an edge column whose first non-null value
     along a path holds for the whole path; a pair then has one row per value it can be reached under.
 
-    A shortest path longer than the distance covered so far starts with a shortest path of exactly that
-    length, so only those pairs are extended (the "smart" closure of Ioannidis, VLDB 1986).
+    A shortest path longer than the distance covered so far ends in a shortest path of exactly that
+    length, so only those pairs are appended (the "smart" closure of Ioannidis, VLDB 1986).
     """
     carried = [inherited] if inherited else []
     pairs = edges.selectExpr("node", "parent AS ancestor", *carried, "1 AS distance")
     covered = 1
     while True:
-        pairs = pairs.groupBy("node", "ancestor", *carried).agg(F.expr("min(distance) AS distance"))
-        pairs, measured = materialize_measured(pairs, farthest=F.max("distance"), size=total_bytes(pairs))
-        if (measured["farthest"] or 0) < covered:
+        pairs = (
+            pairs.repartition(task_count(edges.sparkSession), "node", "ancestor")
+            .groupBy("node", "ancestor", *carried)
+            .agg(F.expr("min(distance) AS distance"))
+        )
+        is_longest = f"distance = {covered}"
+        pairs, measured = materialize_measured(pairs, longest=total_bytes(pairs, is_longest))
+        if not measured["longest"]:
             return pairs
-        further = pairs.selectExpr("node AS ancestor", "struct(* EXCEPT (node)) AS further")
-        longest = pairs.where(f"distance = {covered}")
-        extended = spread_join(longest, further, "ancestor", right_bytes=measured["size"]).selectExpr(
+        further = pairs.where(is_longest).selectExpr("node AS ancestor", "struct(* EXCEPT (node)) AS further")
+        joined = spread_join(pairs, further, "ancestor", right_bytes=measured["longest"], left_is_spread=True)
+        extended = joined.selectExpr(
             "node",
             "further.ancestor",
             *(f"coalesce({name}, further.{name}) AS {name}" for name in carried),

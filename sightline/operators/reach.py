@@ -1,11 +1,13 @@
 """Whom a share to each user or group reaches, worked out once per principal rather than once per share.
 
 A principal stands for a few *audiences*, such as "the holders of this role" or "the bosses of that role".
-Each audience is resolved once to a set of users (see ``user_sets``), however many principals include it.
+Each audience, a ``(kind, audience_id)``, is resolved once to a set of users (see ``user_sets``), however
+many principals include it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,44 +16,75 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import total_bytes
 from sightline.functions.text import is_true
 from sightline.operators import sharing
-from sightline.operators.joins import union_all
 from sightline.operators.roles import role_paths
-from sightline.operators.sharing import ROLE, ROLE_AND_INTERNAL_SUBORDINATES, ROLE_AND_SUBORDINATES, SharingModel
+from sightline.operators.sharing import INTERNAL_SUBTREE, ROLE, SUBTREE, SharingModel
 from sightline.operators.skew import attach, spread_join
 from sightline.operators.user_sets import list_users, seat_users, union_by
 from sightline.runtime import concurrently
-from sightline.sources.scratch import materialize_measured
+from sightline.sources.scratch import materialize, materialize_measured, materialize_sized
 
 # The kinds of audience besides the three types of role group.
 _USER = "User"
+_VIEWERS = "Viewers"
 _BOSSES = "Bosses"
-_BOSSES_WITHIN_SUBTREE = "BossesWithinSubtree"
+_BOSSES_IN_SUBTREE = "BossesInSubtree"
+
+_AUDIENCE = ["kind", "audience_id"]
 
 
 @dataclass(frozen=True)
+class _Audiences:
+    """The users' ``seats`` and the ``(kind, audience_id, block, mask)`` of all audiences, with their sizes."""
+
+    seats: DataFrame
+    seats_bytes: int
+    sets: DataFrame
+    sets_bytes: int
+    viewers_bytes: int
+
+    def resolve(self, included: DataFrame) -> DataFrame:
+        return spread_join(included, self.sets, _AUDIENCE, right_bytes=self.sets_bytes)
+
+
 class Reach:
-    """A resolved sharing model. Both tables are stored, so it can serve any number of jobs or batches.
+    """A resolved sharing model. Its tables are stored, so it can serve any number of jobs or batches.
 
     Attributes:
         model: The model that was resolved.
-        seats: One row per user, with ``user_id``, ``block`` and the user's own one-bit ``mask``.
         principals: ``(principal_id, block, mask, member_mask)``: everyone a share to the principal
             reaches, and those among them whom it reaches other than as a boss.
-        size: The size of ``principals`` in bytes.
+        viewers: ``(object_type, block, mask)``: the users with view-all on each type.
     """
 
-    model: SharingModel
-    seats: DataFrame
-    principals: DataFrame
-    size: int
+    def __init__(self, model: SharingModel, audiences: _Audiences, included: DataFrame) -> None:
+        as_member = f"if(kind IN ('{_BOSSES}', '{_BOSSES_IN_SUBTREE}'), 0L, mask)"
+        self.model = model
+        self.principals, self._principals_bytes = materialize_sized(
+            audiences.resolve(included)
+            .groupBy("principal_id", "block")
+            .agg(F.expr("bit_or(mask) AS mask"), F.expr(f"bit_or({as_member}) AS member_mask"))
+        )
+        viewers = audiences.sets.where(f"kind = '{_VIEWERS}'")
+        self.viewers = viewers.selectExpr("audience_id AS object_type", "block", "mask")
+        self._audiences = audiences
 
-    def expand(self, shares: DataFrame) -> DataFrame:
+    def of_shares(self, shares: DataFrame) -> DataFrame:
         """Join rows that have a ``principal_id`` to its rows of ``principals``."""
-        return spread_join(shares, self.principals, "principal_id", right_bytes=self.size)
+        return spread_join(shares, self.principals, "principal_id", right_bytes=self._principals_bytes)
+
+    def of_view_all(self, records: DataFrame) -> DataFrame:
+        """Join rows that have an ``object_type`` to its rows of ``viewers``."""
+        return spread_join(records, self.viewers, "object_type", right_bytes=self._audiences.viewers_bytes)
+
+    def as_sets(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``user_id`` of each row by the ``(block, mask)`` that holds just this user."""
+        seats = self._audiences.seats.select("user_id", "block", "mask")
+        size = self._audiences.seats_bytes
+        return spread_join(rows, seats, "user_id", right_bytes=size, left_is_spread=True).drop("user_id")
 
     def list_users(self, sets: DataFrame) -> DataFrame:
         """Repeat each row of ``sets`` for every user in its mask, adding ``user_id`` and ``seat``."""
-        return list_users(sets, self.seats)
+        return list_users(sets, self._audiences.seats)
 
 
 def resolve_model(model: SharingModel) -> Reach:
@@ -60,89 +93,91 @@ def resolve_model(model: SharingModel) -> Reach:
     An id that is both a user's and a group's means the user. Inactive users are in no set, but still
     hold their roles and pass access on to their bosses.
     """
-    (seats, audiences, size), of_groups = _resolve_parts(model, active_only=True)
-    user_ids = model.users.selectExpr("user_id AS principal_id")
-    included = of_groups.join(user_ids, "principal_id", "left_anti").union(_user_audiences(model))
-    return _reach(model, seats, included, audiences, size)
+    return _resolve(model, _of_principals, active_only=True)
 
 
 def resolve_users(model: SharingModel) -> Reach:
     """Like ``resolve_model``, but for shares to users only."""
-    seats, audiences, size = _resolve_audiences(model, active_only=True)
-    return _reach(model, seats, _user_audiences(model), audiences, size)
+    return Reach(model, _resolve_audiences(model, active_only=True), _of_users(model))
 
 
 def effective_users(model: SharingModel) -> DataFrame:
     """``(group_id, user_id, only_as_boss)`` for everyone, active or not, that each group reaches."""
-    (seats, audiences, size), of_groups = _resolve_parts(model, active_only=False)
-    reach = _reach(model, seats, of_groups, audiences, size)
+    reach = _resolve(model, _of_groups, active_only=False)
     return reach.list_users(reach.principals).selectExpr(
         "principal_id AS group_id", "user_id", "bit_get(member_mask, seat) = 0 AS only_as_boss"
     )
 
 
 def role_group_holders(model: SharingModel) -> DataFrame:
-    """``(group_id, user_id, group_type)`` for the users, active or not, of the groups defined by a role."""
-    seats, audiences, size = _resolve_audiences(model, active_only=False)
+    """``(group_id, user_id, group_type)`` for the users, active or not, of the groups defined by a role.
+
+    A group reaches each user in one way only, so there is nothing to merge and no need for sets.
+    """
+    holders = _placed(model.users.select("role_id", "user_id"), model, role_paths(model.roles))
     groups = _groups_on_held_roles(model).selectExpr("group_id", "group_type AS kind", "role_id AS audience_id")
-    sets = spread_join(groups, audiences, ["kind", "audience_id"], right_bytes=size)
-    return list_users(sets, seats).selectExpr("group_id", "user_id", "kind AS group_type")
+    reached = spread_join(_in_role_audiences(holders, "user_id"), groups, _AUDIENCE)
+    return reached.selectExpr("group_id", "user_id", "kind AS group_type")
 
 
-def _resolve_parts(model: SharingModel, *, active_only: bool) -> list:
-    return concurrently(
+def _resolve(model: SharingModel, include: Callable[[SharingModel], DataFrame], *, active_only: bool) -> Reach:
+    """Walk the roles and the groups side by side, and join what they give."""
+    audiences, included = concurrently(
         model.users.sparkSession,
         lambda: _resolve_audiences(model, active_only=active_only),
-        lambda: _group_audiences(model),
+        lambda: materialize(include(model)),
     )
+    return Reach(model, audiences, included)
 
 
-def _reach(model: SharingModel, seats: DataFrame, included: DataFrame, audiences: DataFrame, size: int) -> Reach:
-    as_boss = f"kind IN ('{_BOSSES}', '{_BOSSES_WITHIN_SUBTREE}')"
-    principals = (
-        spread_join(included, audiences, ["kind", "audience_id"], right_bytes=size)
-        .groupBy("principal_id", "block")
-        .agg(F.expr("bit_or(mask) AS mask"), F.expr(f"bit_or(if({as_boss}, 0L, mask)) AS member_mask"))
+def _internal_roles(model: SharingModel) -> DataFrame:
+    is_internal = F.col("portal_type").isin(*sharing.INTERNAL_PORTAL_TYPES)
+    return model.roles.select("role_id", is_internal.alias("internal"))
+
+
+def _placed(holders: DataFrame, model: SharingModel, paths: DataFrame) -> DataFrame:
+    """Add to rows with a ``role_id`` whether it is ``internal``, and the roles ``above`` and ``at_or_above``."""
+    return (
+        holders.where("role_id IS NOT NULL")
+        .join(paths.join(_internal_roles(model), "role_id").hint("rebalance"), "role_id", "left")
+        .selectExpr("*", "array_prepend(array_remove(coalesce(above, array()), role_id), role_id) AS at_or_above")
     )
-    principals, measured = materialize_measured(principals, size=total_bytes(principals))
-    return Reach(model, seats, principals, measured["size"])
 
 
-def _internal_roles(model: SharingModel) -> DataFrame:
-    return model.roles.select("role_id", F.col("portal_type").isin(*sharing.INTERNAL_PORTAL_TYPES).alias("internal"))
+def _in_role_audiences(holders: DataFrame, *kept: str) -> DataFrame:
+    """``(kind, audience_id, *kept)`` for each role, subtree and internal subtree that a placed row is in."""
+    kinds = f"array(if(audience_id = role_id, '{ROLE}', NULL), '{SUBTREE}', if(internal, '{INTERNAL_SUBTREE}', NULL))"
+    return (
+        holders.selectExpr("*", "explode(at_or_above) AS audience_id")
+        .selectExpr(f"explode({kinds}) AS kind", "audience_id", *kept)
+        .where("kind IS NOT NULL")
+    )
 
 
-def _resolve_audiences(model: SharingModel, *, active_only: bool) -> tuple[DataFrame, DataFrame, int]:
-    """The users' seats, the stored table ``(kind, audience_id, block, mask)`` and its size in bytes."""
+def _resolve_audiences(model: SharingModel, *, active_only: bool) -> _Audiences:
+    paths = role_paths(model.roles)
     counts = is_true(F.col("is_active")) if active_only else F.lit(True)
-    users = model.users.select("user_id", "role_id", counts.alias("counts"))
-    seats = seat_users(users, role_paths(model.roles)).withColumn("mask", F.expr("shiftleft(bigint(counts), seat)"))
-
-    holders = (
-        union_by(seats.where("role_id IS NOT NULL"), "role_id", "above")
-        .join(_internal_roles(model), "role_id", "left")
-        .withColumn("at_or_above", F.expr("array_union(array(role_id), coalesce(above, array()))"))
-    )
-    over_internal = holders.where("internal").selectExpr("explode(above) AS role_id").distinct()
-    in_subtrees = holders.selectExpr("role_id", "internal", "explode(at_or_above) AS audience_id", "block", "mask")
-    bosses = spread_join(
-        holders.selectExpr("role_id AS audience_id", "explode(above) AS boss_role_id").distinct(),
-        holders.selectExpr("role_id AS boss_role_id", "block", "mask"),
-        "boss_role_id",
-    )
-    kinds = {
+    seats, seats_bytes = seat_users(model.users.select("user_id", "role_id", counts.alias("counts")), paths)
+    seats = seats.withColumn("mask", F.expr("shiftleft(bigint(counts), seat)"))
+
+    by_role = union_by(seats.where("role_id IS NOT NULL"), "role_id")
+    holders = _placed(by_role, model, paths)
+    under_boss = holders.selectExpr("role_id AS audience_id", "explode(above) AS role_id", "internal")
+    # Portal roles are not part of an internal subtree, but may be bosses of roles that are.
+    over_internal = attach(holders, under_boss.where("internal").select("role_id").distinct(), "role_id", "left_semi")
+    above_role = paths.selectExpr("role_id AS audience_id", "explode(above) AS role_id")
+    others = {
         _USER: seats.withColumnRenamed("user_id", "audience_id"),
-        ROLE: holders.withColumnRenamed("role_id", "audience_id"),
-        ROLE_AND_SUBORDINATES: in_subtrees,
-        ROLE_AND_INTERNAL_SUBORDINATES: in_subtrees.where("internal"),
-        _BOSSES: bosses,
-        # Portal roles are not part of an internal subtree, but may be bosses of roles that are.
-        _BOSSES_WITHIN_SUBTREE: attach(in_subtrees, over_internal, "role_id", "left_semi"),
+        _VIEWERS: sharing.view_all_users(model).join(seats, "user_id").withColumnRenamed("object_type", "audience_id"),
+        _BOSSES: spread_join(above_role, by_role, "role_id", right_bytes=seats_bytes),
+        _BOSSES_IN_SUBTREE: over_internal.withColumn("audience_id", F.explode("at_or_above")),
     }
-    members = union_all(sets.selectExpr(f"'{kind}' AS kind", "audience_id", "block", "mask") for kind, sets in kinds.items())
-    audiences = union_by(members.where("mask != 0"), "kind", "audience_id")
-    audiences, measured = materialize_measured(audiences, size=total_bytes(audiences))
-    return seats, audiences, measured["size"]
+    members = _in_role_audiences(holders, "block", "mask")
+    for kind, rows in others.items():
+        members = members.union(rows.selectExpr(f"'{kind}'", "audience_id", "block", "mask"))
+    sets = union_by(members.where("mask != 0"), *_AUDIENCE)
+    sets, sizes = materialize_measured(sets, all=total_bytes(sets), viewers=total_bytes(sets, f"kind = '{_VIEWERS}'"))
+    return _Audiences(seats, seats_bytes, sets, sizes["all"], sizes["viewers"])
 
 
 def _groups_on_held_roles(model: SharingModel) -> DataFrame:
@@ -151,17 +186,22 @@ def _groups_on_held_roles(model: SharingModel) -> DataFrame:
     return (
         attach(groups, model.users.select("role_id").distinct(), "role_id", "left_semi")
         .join(_internal_roles(model), "role_id", "left")
-        .where(f"group_type != '{ROLE_AND_INTERNAL_SUBORDINATES}' OR internal")
+        .where(f"group_type != '{INTERNAL_SUBTREE}' OR internal")
     )
 
 
-def _user_audiences(model: SharingModel) -> DataFrame:
+def _of_principals(model: SharingModel) -> DataFrame:
+    user_ids = model.users.selectExpr("user_id AS principal_id")
+    return _of_groups(model).join(user_ids, "principal_id", "left_anti").union(_of_users(model))
+
+
+def _of_users(model: SharingModel) -> DataFrame:
     """``(principal_id, kind, audience_id)`` for every user: a share to a user always reaches their bosses."""
     both = f"stack(2, '{_USER}', user_id, '{_BOSSES}', role_id) AS (kind, audience_id)"
     return model.users.selectExpr("user_id AS principal_id", both)
 
 
-def _group_audiences(model: SharingModel) -> DataFrame:
+def _of_groups(model: SharingModel) -> DataFrame:
     """``(principal_id, kind, audience_id)`` for every group, through all the groups nested in it.
 
     Where no group on a path sets the flag, listed users bring their bosses and role groups do not.
@@ -175,11 +215,11 @@ def _group_audiences(model: SharingModel) -> DataFrame:
             " AS (kind, audience_id, included)",
         )
     )
-    within_subtree = f"if(group_type = '{ROLE_AND_INTERNAL_SUBORDINATES}', role_id, NULL)"
+    internal_top = f"if(group_type = '{INTERNAL_SUBTREE}', role_id, NULL)"
     by_role = _groups_on_held_roles(model).selectExpr(
         "group_id",
         f"stack(3, group_type, role_id, 'always', '{_BOSSES}', role_id, 'on_request',"
-        f" '{_BOSSES_WITHIN_SUBTREE}', {within_subtree}, 'on_request') AS (kind, audience_id, included)",
+        f" '{_BOSSES_IN_SUBTREE}', {internal_top}, 'on_request') AS (kind, audience_id, included)",
     )
     own = listed.union(by_role).where("audience_id IS NOT NULL").distinct()
     applies = is_true(F.col("includes_bosses")) | F.expr(
@@ -188,6 +228,6 @@ def _group_audiences(model: SharingModel) -> DataFrame:
     return (
         spread_join(own, sharing.nested_groups(model), "group_id")
         .where(applies)
-        .selectExpr("top_group_id AS principal_id", "kind", "audience_id")
+        .selectExpr("top_group_id AS principal_id", *_AUDIENCE)
         .distinct()
     )

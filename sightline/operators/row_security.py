@@ -75,7 +75,7 @@ def overexposure(filtered: DataFrame, reach: Reach, audiences: DataFrame) -> Dat
         ``(login, has_active_user, filter_records, overexposed)``
     """
     active = reach.model.users.where(is_true(F.col("is_active"))).select("user_id", "login")
-    logins = union_by(active.join(reach.seats, "user_id"), "login").withColumnRenamed("mask", "login_mask")
+    logins = union_by(reach.as_sets(active), "login").withColumnRenamed("mask", "login_mask")
     covered = (
         spread_join(filtered, logins, "login")
         .join(audiences, ["record_id", "block"])

@@ -14,9 +14,9 @@ from sightline.operators.skew import attach
 
 # The group types whose users follow from a role. Groups of any other type list their members.
 ROLE = "Role"
-ROLE_AND_SUBORDINATES = "RoleAndSubordinates"
-ROLE_AND_INTERNAL_SUBORDINATES = "RoleAndSubordinatesInternal"
-ROLE_GROUP_TYPES = (ROLE, ROLE_AND_SUBORDINATES, ROLE_AND_INTERNAL_SUBORDINATES)
+SUBTREE = "RoleAndSubordinates"
+INTERNAL_SUBTREE = "RoleAndSubordinatesInternal"
+ROLE_GROUP_TYPES = (ROLE, SUBTREE, INTERNAL_SUBTREE)
 
 # The portal types of roles inside the company, as opposed to those of partners and customers.
 INTERNAL_PORTAL_TYPES = ("None", "Standard")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline import runtime
-from sightline.functions.columns import Names, as_names, column, total_bytes
-from sightline.sources.scratch import materialize_measured
+from sightline.functions.columns import Names, all_of, as_names, column
+from sightline.sources.scratch import materialize_sized
 
 # Only this many of the heaviest keys are tiled, which bounds their broadcast. Any other key is joined
 # whole, and by its rank makes less than this fraction of the output.
@@ -28,22 +28,36 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") ->
     return rows.join(lookup.hint("rebalance"), as_names(on), how)
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Names, *, right_bytes: int | None = None) -> DataFrame:
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Names,
+    *,
+    right_bytes: int | None = None,
+    left_is_spread: bool = False,
+) -> DataFrame:
     """Inner join whose output is spread evenly over the tasks, however the keys are distributed.
 
-    ``right`` is stored and measured, unless ``right_bytes`` already bounds its size, and is broadcast if
-    it is small. Otherwise the output of each hot key is cut into tiles that are joined apart. Rows are
-    assigned to tiles by their content, so that a retried task assigns them alike; remove exact copies
-    first if they may be many.
+    A small ``right`` is broadcast, and ``left`` is dealt out to all tasks. Otherwise the output of each
+    hot key is cut into tiles that are joined apart.
+
+    Args:
+        left: The larger side.
+        right: The smaller side.
+        on: The key columns.
+        right_bytes: An upper bound on the size of ``right``. Without one it is stored and measured.
+        left_is_spread: Whether ``left`` already lies evenly in many partitions, which spares a shuffle.
     """
     spark = left.sparkSession
     keys = as_names(on)
     if right_bytes is None:
-        right, measured = materialize_measured(right, size=total_bytes(right))
-        right_bytes = measured["size"]
+        right, right_bytes = materialize_sized(right)
     if right_bytes <= runtime.broadcast_bytes(spark):
-        return left.repartition(runtime.task_count(spark)).join(F.broadcast(right), keys)
+        dealt = left if left_is_spread else left.repartition(runtime.task_count(spark))
+        return dealt.join(F.broadcast(right), keys)
 
+    # With the join's own null filter applied up front, counting and joining share the sides' shuffles.
+    left, right = (side.where(all_of(column(key).isNotNull() for key in keys)) for side in (left, right))
     cuts = F.broadcast(_tile_cuts(left, right, keys))
     left_tiles = _tiles(left, keys, cuts, own="_left", other="_right")
     right_tiles = _tiles(right, keys, cuts, own="_right", other="_left")
@@ -68,11 +82,15 @@ def _tile_cuts(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _tiles(side: DataFrame, keys: list[str], cuts: DataFrame, *, own: str, other: str) -> DataFrame:
-    """Put each row into one slice of its own side, and copy it to meet every slice of the other."""
-    content = F.xxhash64(*map(column, side.columns))
+    """Put each row into one slice of its own side, and copy it to meet every slice of the other.
+
+    The slice follows from the row's content and its input partition. Unlike a random number, that is the
+    same when a lost task is run again, and it still tells exact copies apart.
+    """
+    salt = F.xxhash64(*map(column, side.columns), F.spark_partition_id())
     return (
         side.join(cuts, keys, "left")
-        .withColumn(f"{own}_slice", F.pmod(content, F.expr(f"coalesce({own}_cuts, 1)")))
+        .withColumn(f"{own}_slice", F.pmod(salt, F.expr(f"coalesce({own}_cuts, 1)")))
         .withColumn(f"{other}_slice", F.expr(f"explode(sequence(0L, coalesce({other}_cuts, 1) - 1))"))
         .drop("_left_cuts", "_right_cuts")
         .repartition(runtime.task_count(side.sparkSession), *map(column, keys), "_left_slice", "_right_slice")

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_sort_key
 from sightline.operators.skew import attach
-from sightline.sources.scratch import materialize
+from sightline.sources.scratch import materialize_sized
 
 SEATS_PER_BLOCK = 64
 
 
-def seat_users(users: DataFrame, role_paths: DataFrame) -> DataFrame:
-    """Store ``users`` with the ``block`` and ``seat`` of each, and the roles ``above`` theirs."""
+def seat_users(users: DataFrame, role_paths: DataFrame) -> tuple[DataFrame, int]:
+    """Store ``users`` with the ``block`` and ``seat`` of each. Also return the table's size in bytes."""
     placed = users.join(role_paths, "role_id", "left").selectExpr(
-        "*", "concat(reverse(coalesce(above, array())), array(role_id)) AS _from_top"
+        "* EXCEPT (above)", "concat_ws(' ', reverse(cast(above AS array<string>)), role_id) AS _from_top"
     )
-    return materialize(
+    return materialize_sized(
         with_sort_key(placed, ["_from_top", "user_id"], "_number").selectExpr(
             "* EXCEPT (_from_top, _number)",
             f"_number div {SEATS_PER_BLOCK} AS block",

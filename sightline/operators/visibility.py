@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.operators.joins import fetch_by_ids
+from sightline.operators.ordering import has_large_group
 from sightline.operators.reach import Reach, resolve_users
 from sightline.operators.sharing import SharingModel, view_all_users
 from sightline.operators.skew import attach, spread_join
@@ -27,28 +29,21 @@ def view_all_pairs(model: SharingModel, records: DataFrame) -> DataFrame:
     return spread_join(records.select(*RECORD).distinct(), viewers, "object_type").select(*PAIR)
 
 
-def _viewers(reach: Reach) -> DataFrame:
-    return union_by(view_all_users(reach.model).join(reach.seats, "user_id"), "object_type")
+def _distinct_shares(shares: DataFrame, *extra: str) -> DataFrame:
+    return shares.select(*RECORD, "principal_id", *extra).distinct()
 
 
-def _view_all_sets(reach: Reach, records: DataFrame) -> DataFrame:
-    return spread_join(records.select(*RECORD).distinct(), _viewers(reach), "object_type")
-
-
-def _with_view_all(sets: DataFrame, reach: Reach, records: DataFrame | None) -> DataFrame:
+def _grants(reach: Reach, shares: DataFrame, records: DataFrame | None) -> DataFrame:
+    """The ``(block, mask)`` rows of every share, and with the share's columns null, those of view-all."""
+    shared = reach.of_shares(shares)
     if records is None:
-        return sets
-    return sets.unionByName(_view_all_sets(reach, records), allowMissingColumns=True)
-
-
-def _distinct_shares(shares: DataFrame) -> DataFrame:
-    return shares.select("share_id", *RECORD, "principal_id").distinct()
+        return shared
+    return shared.unionByName(reach.of_view_all(records.select(*RECORD).distinct()), allowMissingColumns=True)
 
 
 def record_audiences(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """``(object_type, record_id, block, mask)``: the set of users who see each record."""
-    shared = reach.expand(shares.select(*RECORD, "principal_id").distinct())
-    return union_by(_with_view_all(shared, reach, records), *RECORD)
+    return union_by(_grants(reach, _distinct_shares(shares), records), *RECORD)
 
 
 def record_visibility(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -60,7 +55,7 @@ def user_share_access(model: SharingModel, shares: DataFrame) -> DataFrame:
     """The pairs that shares to single users grant. ``is_direct`` tells the named users from their bosses."""
     reach = resolve_users(model)
     sets = (
-        reach.expand(shares.select(*RECORD, "principal_id").distinct())
+        reach.of_shares(_distinct_shares(shares))
         .groupBy(*RECORD, "block")
         .agg(F.expr("bit_or(mask) AS mask"), F.expr("bit_or(member_mask) AS named"))
     )
@@ -73,7 +68,7 @@ def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | Non
     Shares are gathered per block of users and dealt out afterwards, so the pairs are never shuffled.
     """
     sets = (
-        _with_view_all(reach.expand(_distinct_shares(shares)), reach, records)
+        _grants(reach, _distinct_shares(shares, "share_id"), records)
         .groupBy(*RECORD, "block")
         .agg(
             F.expr("bit_or(mask) AS mask"),
@@ -88,15 +83,41 @@ def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | Non
     )
 
 
-def first_granted(reach: Reach, shares: DataFrame) -> DataFrame:
-    """The pairs that ``shares`` grant, with ``gained_at``, the earliest ``created_at`` that grants each."""
+def _known_sets(reach: Reach, known: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``known`` pairs of the shared records as sets, which are far fewer rows to shuffle."""
+    return reach.as_sets(fetch_by_ids(known.select(*PAIR), shares, RECORD))
+
+
+def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``(object_type, user_id, record_id)`` that ``shares`` grant and the pairs in ``known`` lack."""
+    before = _known_sets(reach, known, shares).withColumnRenamed("mask", "known")
+    sets = (
+        reach.of_shares(_distinct_shares(shares))
+        .unionByName(before, allowMissingColumns=True)
+        .groupBy(*RECORD, "block")
+        .agg(F.expr("bit_or(mask) & ~coalesce(bit_or(known), 0L) AS mask"))
+    )
+    return reach.list_users(sets.where("mask != 0")).select(*PAIR)
+
+
+def gained_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
+    """``new_visibility`` with ``gained_at``, the earliest ``created_at`` of a share that grants the pair."""
     earliest = shares.groupBy(*RECORD, "principal_id").agg(F.expr("min(created_at) AS created_at"))
-    sets = reach.expand(earliest).groupBy(*RECORD, "block", "mask").agg(F.expr("min(created_at) AS gained_at"))
-    earlier = Window.partitionBy(*RECORD, "block").orderBy("gained_at", "mask").rowsBetween(Window.unboundedPreceding, -1)
-    newcomers = sets.withColumn("earlier", F.bit_or("mask").over(earlier)).withColumn(
-        "mask", F.expr("mask & ~coalesce(earlier, 0L)")
+    before = union_by(_known_sets(reach, known, shares), *RECORD)
+    # What is known has no time, and null sorts first.
+    sets = (
+        reach.of_shares(earliest)
+        .groupBy(*RECORD, "block", "mask")
+        .agg(F.expr("min(created_at) AS gained_at"))
+        .unionByName(before, allowMissingColumns=True)
+    )
+    in_order = Window.partitionBy(*RECORD, "block").orderBy("gained_at", "mask")
+    newcomers = (
+        sets.withColumn("earlier", F.bit_or("mask").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("mask", F.expr("mask & ~coalesce(earlier, 0L)"))
+        .where("mask != 0 AND gained_at IS NOT NULL")
     )
-    return reach.list_users(newcomers.where("mask != 0")).select(*PAIR, "gained_at")
+    return reach.list_users(newcomers).select(*PAIR, "gained_at")
 
 
 def share_removal_impact(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -104,28 +125,28 @@ def share_removal_impact(reach: Reach, shares: DataFrame, records: DataFrame | N
 
     Both are counted on the masks, without ever listing the users.
     """
-    shares = _distinct_shares(shares)
-    # Sources with equal masks cover for each other, which also keeps the windows below small.
-    sources = (
-        _with_view_all(reach.expand(shares), reach, records)
-        .groupBy(*RECORD, "block", "mask")
-        .agg(F.expr("if(count(*) = 1, any_value(share_id), NULL) AS share_id"))
-    )
+    distinct = _distinct_shares(shares, "share_id")
+    grants = _grants(reach, distinct, records)
+    if has_large_group(shares, RECORD):
+        # Grants with equal masks cover for each other, so one row can stand for them all in the window.
+        sole_share = F.expr("if(count(*) = 1, any_value(share_id), NULL) AS share_id")
+        grants = grants.groupBy(*RECORD, "block", "mask").agg(sole_share)
     block = Window.partitionBy(*RECORD, "block").orderBy("mask")
-    overlap = F.col("mask").bitwiseAND(F.bit_or("mask").over(block.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier = F.bit_or("mask").over(block.rowsBetween(Window.unboundedPreceding, -1))
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     losing = (
-        sources.withColumn("overlap", overlap)
+        grants.withColumn("overlap", F.col("mask").bitwiseAND(earlier))
         .withColumn("covered_twice", F.bit_or("overlap").over(whole_block))
-        .where("share_id IS NOT NULL")
+        .selectExpr("share_id", "bit_count(mask & ~coalesce(covered_twice, 0L)) AS users")
+        .where("share_id IS NOT NULL AND users > 0")
         .groupBy("share_id")
-        .agg(F.expr("sum(bit_count(mask & ~coalesce(covered_twice, 0L))) AS users_losing"))
+        .agg(F.expr("sum(users) AS losing"))
     )
-    reached = reach.principals.groupBy("principal_id").agg(F.expr("sum(bit_count(mask)) AS users_reached"))
+    reached = reach.principals.groupBy("principal_id").agg(F.expr("sum(bit_count(mask)) AS reached"))
     return (
-        attach(shares, reached, "principal_id")
+        attach(distinct, reached, "principal_id")
         .join(losing, "share_id", "left")
-        .selectExpr("share_id", "coalesce(users_reached, 0) AS users_reached", "coalesce(users_losing, 0) AS users_losing")
+        .selectExpr("share_id", "coalesce(reached, 0) AS users_reached", "coalesce(losing, 0) AS users_losing")
     )
 
 
@@ -138,7 +159,7 @@ def estimate_visible_records(reach: Reach, shares: DataFrame, records: DataFrame
     sketch = F.expr(f"hll_sketch_agg(xxhash64(object_type, record_id), {SKETCH_PRECISION}) AS sketch")
     merged = F.expr("hll_union_agg(sketch) AS sketch")
     shared = attach(reach.principals, shares.groupBy("principal_id").agg(sketch), "principal_id", "inner")
-    whole_types = attach(_viewers(reach), records.groupBy("object_type").agg(sketch), "object_type", "inner")
+    whole_types = attach(reach.viewers, records.groupBy("object_type").agg(sketch), "object_type", "inner")
     sets = shared.unionByName(whole_types, allowMissingColumns=True).groupBy("block", "mask").agg(merged)
     per_user = reach.list_users(sets).groupBy("user_id").agg(merged)
     return per_user.selectExpr("user_id", "greatest(hll_sketch_estimate(sketch), 1) AS visible_records")

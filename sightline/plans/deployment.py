@@ -17,6 +17,9 @@ LABELS = (
     Label("team", "team", over="share", to="record"),
 )
 
+# How much two users' records must overlap to suggest a group. Most of a user's records are their own.
+GROUP_SIMILARITY = 0.2
+
 FULL_EXTRACT_AT = datetime(2024, 4, 9, tzinfo=UTC)
 INCREMENTAL_EXTRACT_AT = datetime(2024, 3, 25, tzinfo=UTC)
 FIRST_BACKFILL_RUN = datetime(2024, 1, 2, tzinfo=UTC)

@@ -9,6 +9,7 @@ from sightline.functions.columns import total_amount
 from sightline.jobs.filters import SyncOptions, sync_user_filters, sync_variable_filters
 from sightline.operators import expressions, filter_sync, grants, row_security
 from sightline.operators.changes import live_records
+from sightline.operators.grant_scores import score_grants
 from sightline.operators.visibility import record_audiences
 from sightline.plans.deployment import LABELS, TENANT, VARIABLE
 from sightline.plans.hierarchy import line_organisation
@@ -127,6 +128,12 @@ def filter_overexposure(spark: SparkSession, warehouse: str) -> DataFrame:
     return row_security.overexposure(filtered, reach, record_audiences(reach, shares, records))
 
 
+def unusual_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How unusual each grant is among the grantee's peers in the role tree, for access reviews."""
+    users, roles = (read_table(spark, warehouse, name) for name in ("crm_users", "crm_roles"))
+    return score_grants(_grants(spark, warehouse), users, roles)
+
+
 def _trial_run(spark: SparkSession, warehouse: str) -> dict:
     """Arguments for a lenient sync of the main tenant into a state of its own."""
     run = scratch_path(spark, "filter-sync")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sightline.jobs.visibility import refresh_visibility
 from sightline.operators import reach, sharing, visibility
 from sightline.operators.reach import Reach
-from sightline.plans.deployment import VISIBILITY_STORED_AT
+from sightline.operators.role_mining import candidate_groups
+from sightline.plans.deployment import GROUP_SIMILARITY, VISIBILITY_STORED_AT
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.scratch import scratch_path
 from sightline.sources.warehouse import read_table
@@ -90,3 +91,9 @@ def view_all_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
 def sharing_model_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Broken references, vacant roles and cycles that silently change who gets access."""
     return sharing.audit_model(read_sharing_model(spark, warehouse))
+
+
+def role_mining(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Candidate groups of users who are given the same records, and how many shares each would save."""
+    shares, users = (read_table(spark, warehouse, name) for name in ("record_shares", "crm_users"))
+    return candidate_groups(shares, users, min_similarity=GROUP_SIMILARITY)

@@ -17,7 +17,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size of a table that the library broadcasts."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -5,6 +5,7 @@ They go through Hadoop's ``FileSystem``, so they work on every path that Spark c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
@@ -69,6 +70,12 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not replaced: {foreign[0]!r} is not the output of an earlier run")
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if folders else rows.limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return the written table."""
     check_replaceable(rows.sparkSession, path)

@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from sightline.functions.columns import total_bytes
 from sightline.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -52,3 +53,9 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     observation = Observation()
     table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return table, observation.get
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also return the uncompressed size of the rows in bytes."""
+    table, measured = materialize_measured(rows, size=total_bytes(rows))
+    return table, measured["size"]

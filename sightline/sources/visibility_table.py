@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.operators.joins import fetch_by_ids
-from sightline.operators.visibility import PAIR, RECORD
+from sightline.operators.visibility import PAIR
 from sightline.sources import files
 
 _SCHEMA = ", ".join(f"{name} string" for name in PAIR)
@@ -30,19 +31,13 @@ class VisibilityTable:
 
     def read(self) -> DataFrame:
         """All stored pairs."""
-        return self._spark.read.schema(_SCHEMA).parquet(*map(self._folder, self.additions()))
+        return files.read_folders(self._spark, [self._folder(number) for number in self.additions()], _SCHEMA)
 
-    def add(self, number: int, pairs: DataFrame, records: DataFrame | None = None) -> DataFrame:
-        """Store those of the distinct ``pairs`` that are new as addition ``number``, and return them.
+    def add(self, number: int, missing_from: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store as addition ``number`` the pairs that ``missing_from`` finds the table to lack; return them.
 
-        Repeating a finished addition changes nothing, and repeating a stopped one completes it. If
-        ``records`` lists the records that the pairs are about, only their stored pairs are shuffled.
+        Repeating a finished addition changes nothing, and repeating a stopped one completes it.
         """
-        folder = self._folder(number)
-        finished = self.additions()
-        if number in finished:
-            return self._spark.read.schema(pairs.schema).parquet(folder)
-        if finished:
-            stored = self.read() if records is None else fetch_by_ids(self.read(), records, RECORD)
-            pairs = pairs.join(stored, list(PAIR), "left_anti")
-        return files.write_table(pairs, folder)
+        if files.is_finished(self._spark, self._folder(number)):
+            return self._spark.read.parquet(self._folder(number))
+        return files.write_table(missing_from(self.read()), self._folder(number))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from sightline.sources import files
 
@@ -21,7 +20,7 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
         self._spark = spark
         self._path = path
@@ -41,7 +40,7 @@ class UpsertTable:
         return folders
 
     def _rows(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return files.read_folders(self._spark, folders, self._schema)
 
     def read(self) -> DataFrame:
         """One row per key, as of the last finished batch."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.reach import resolve_model
-from sightline.operators.visibility import record_visibility
+from sightline.operators.visibility import new_visibility
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.visibility_table import VisibilityTable
 from sightline.sources.warehouse import SCHEMAS
@@ -22,7 +22,7 @@ def stream_visibility(spark: SparkSession, *, feed: Feed, warehouse: str, output
     table = VisibilityTable(spark, output)
 
     def add_batch(shares: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, record_visibility(reach, shares), records=shares)
+        table.add(batch_id, lambda known: new_visibility(reach, shares, known))
 
     feed.run(feed.read(spark, SCHEMAS["record_shares"]).writeStream.foreachBatch(add_batch))
     return table.read()
