@@ -15,6 +15,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import UnionType
 from typing import Any
 
 from sightline.jobs import catalog, datasets, extracts, filters, hierarchy, membership, nightly, visibility
@@ -48,23 +49,32 @@ JOBS: dict[str, Callable[..., Any]] = {
 }
 
 
-def _convert(value: Any, hint: Any) -> Any:
-    """A JSON value as the type that ``hint``, or one of its arguments, names."""
-    for kind in (hint, *typing.get_args(hint)):
-        if isinstance(value, dict) and dataclasses.is_dataclass(kind):
-            return kind(**value)
-        if isinstance(value, list) and dataclasses.is_dataclass(kind):
-            return [kind(**item) for item in value]
-        if isinstance(value, str) and kind is datetime:
+def _convert(name: str, value: Any, hint: Any) -> Any:
+    """A JSON value as the type that ``hint`` names. A flag given as the text "false" must not pass as true."""
+    for kind in typing.get_args(hint) if isinstance(hint, UnionType) else [hint]:
+        if typing.get_origin(kind) is Sequence:
+            if isinstance(value, list):
+                return [_convert(name, item, *typing.get_args(kind)) for item in value]
+        elif dataclasses.is_dataclass(kind) and isinstance(value, dict):
+            return kind(**_convert_all(kind, value))
+        elif kind is datetime and isinstance(value, str):
             return datetime.fromisoformat(value)
-    return value
+        elif isinstance(value, kind):
+            return value
+    raise TypeError(f"{name} cannot be {json.dumps(value)}")
+
+
+def _convert_all(target: Callable[..., Any], values: dict[str, Any]) -> dict[str, Any]:
+    hints = typing.get_type_hints(target)
+    if unknown := values.keys() - hints.keys():
+        raise TypeError(f"unknown parameter {', '.join(sorted(unknown))}")
+    return {name: _convert(name, value, hints[name]) for name, value in values.items()}
 
 
 def job_arguments(job: Callable[..., Any], parameters: dict[str, Any]) -> dict[str, Any]:
-    """The keyword arguments for ``job``. Unknown and missing parameters raise a ``TypeError``."""
+    """The keyword arguments for ``job``. Unknown, missing and mistyped parameters raise a ``TypeError``."""
     inspect.signature(job).bind(None, **parameters)
-    hints = typing.get_type_hints(job)
-    return {name: _convert(value, hints[name]) for name, value in parameters.items()}
+    return _convert_all(job, parameters)
 
 
 def _parser() -> argparse.ArgumentParser:

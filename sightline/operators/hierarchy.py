@@ -15,6 +15,7 @@ from sightline.functions.columns import Names, as_names, column
 from sightline.functions.text import is_blank
 from sightline.operators import graph
 from sightline.operators.grouping import ordered_list
+from sightline.operators.joins import fetch_by_ids
 from sightline.operators.skew import attach, spread_join
 
 
@@ -136,16 +137,19 @@ def closure(hierarchy: Hierarchy, *, include_self: bool = True) -> DataFrame:
     return pairs if include_self else pairs.where("distance > 0")
 
 
+def _closure_of(hierarchy: Hierarchy, nodes: DataFrame, end: str, include_self: bool) -> DataFrame:
+    pairs = closure(hierarchy, include_self=include_self)
+    return fetch_by_ids(pairs, nodes.toDF(end), end)
+
+
 def descendants(hierarchy: Hierarchy, of: DataFrame, *, include_self: bool = False) -> DataFrame:
     """The rows of ``closure`` for everyone below the nodes listed in the single column of ``of``."""
-    wanted = of.toDF("ancestor_id").distinct()
-    return attach(closure(hierarchy, include_self=include_self), wanted, "ancestor_id", "left_semi")
+    return _closure_of(hierarchy, of, "ancestor_id", include_self)
 
 
 def ancestors(hierarchy: Hierarchy, of: DataFrame, *, include_self: bool = False) -> DataFrame:
     """The rows of ``closure`` for everyone above the nodes listed in the single column of ``of``."""
-    wanted = of.toDF("descendant_id").distinct()
-    return attach(closure(hierarchy, include_self=include_self), wanted, "descendant_id", "left_semi")
+    return _closure_of(hierarchy, of, "descendant_id", include_self)
 
 
 def closure_pairs(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFrame:

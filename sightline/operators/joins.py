@@ -53,7 +53,8 @@ def lookup_join_full(
 
 def fetch_by_ids(rows: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
     """The ``rows`` whose key occurs in ``ids``, however often it does."""
-    return attach(rows, ids.select(*map(column, as_names(key))).distinct(), key, "left_semi")
+    wanted = ids.select(*map(column, as_names(key))).distinct()
+    return attach(rows, wanted, key, "left_semi").select(*map(column, rows.columns))
 
 
 def bulk_update(rows: DataFrame, updates: DataFrame, key: Names, fields: Sequence[str], order_by: str) -> DataFrame:

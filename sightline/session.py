@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth the shuffle that it sometimes adds.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs run hundreds of stages, many of them alike. The default of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -32,11 +32,12 @@ def read_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     Large files are read by many tasks, even though quoted cells may hold line breaks. A quote that is
     never properly closed makes its own line malformed and does not swallow the lines after it.
     """
+    text = F.decode(F.col("value").cast("binary"), encoding)
     pieces = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
+        text.alias("text"),
     )
     pieces = with_sort_key(pieces, ["file_name", "block", "row"], "line_id").select(
         "line_id", "file_name", "text", ends_inside_quotes(F.col("text")).alias("opens")

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "sightline tests",
         master="local[*]",
         settings={
+            "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -2,8 +2,9 @@
 
 import csv
 import gzip
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -99,6 +100,22 @@ def assert_matches_sql(frame, sql, warehouse):
     assert not missing and not surplus, f"missing: {missing}\nsurplus: {surplus}"
 
 
+def physical_plan(frame):
+    """The text of the plan that Spark runs for ``frame``."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_args, **_kwargs):
+    """Patch this over the step at which a job should be killed."""
+    raise Stopped
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""
@@ -121,4 +138,5 @@ AS_IF_HUGE = {
     "spark.sightline.rowsPerTask": "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
 }

@@ -1,0 +1,26 @@
+"""Where intermediate tables go."""
+
+from types import SimpleNamespace
+
+import pytest
+
+from sightline.sources.scratch import CHECKPOINT_DIR, materialize, materialize_sized, scratch_path
+
+
+def test_tables_are_stored_in_the_shared_checkpoint_folder(spark):
+    stored = materialize(spark.range(10)).inputFiles()
+
+    assert stored and all(spark.conf.get(CHECKPOINT_DIR) in path for path in stored)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_measured_size_is_not_hidden_by_compression(spark):
+    repetitive = spark.range(1000).selectExpr("repeat('x', 1000) AS text", "array_repeat('y', 250) AS texts")
+
+    assert materialize_sized(repetitive)[1] == pytest.approx(2_000_000, rel=0.05)
