@@ -1,4 +1,4 @@
-"""Entry point for ``python -m sightline`` and for ``spark-submit``."""
+"""Entry point for ``python -m sightline``."""
 
 import sys
 

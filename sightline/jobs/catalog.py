@@ -10,8 +10,8 @@ from sightline.errors import require
 from sightline.operators import catalog
 from sightline.sources import uploads
 from sightline.sources.csv_files import read_csv, write_csv
-from sightline.sources.files import write_tables
-from sightline.sources.scratch import materialize
+from sightline.storage.files import write_tables
+from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
 
 
@@ -47,25 +47,33 @@ def update_catalog(
 def plan_exports(
     spark: SparkSession,
     *,
-    source: str,
     warehouse: str,
     output: str,
+    source: str | None = None,
     folder: str | None = None,
+    tenant: str | None = None,
+    ids: Sequence[str | int] = (),
     state: str | None = None,
 ) -> DataFrame:
-    """Turn lines of a tenant and object ids into the list of exports for the service to render, and return it.
+    """Turn requested object ids into the list of exports for the service to render, and return it.
 
-    ``source`` is headerless CSV, or with ``folder`` a staging table. The tables ``work_list``, ``unknown_ids``
-    and ``malformed_lines`` are written under ``output``.
+    The requests are either the ``ids`` of one ``tenant``, or lines of a tenant and ids in ``source``, which
+    is headerless CSV or with ``folder`` a staging table. The tables ``work_list``, ``unknown_ids`` and, for
+    lines, ``malformed_lines`` are written under ``output``.
     """
-    require(source=source, output=output)
+    require(output=output)
+    set_aside = {}
+    if source is None:
+        require(ids=ids, tenant=tenant)
+        requests = spark.createDataFrame([(tenant, list(map(str, ids)))], "line_key string, cell_values array<string>")
+    else:
+        require(source=source)
+        lines = uploads.read_lines(spark, source, folder)
+        requests = uploads.ragged_rows(lines)
+        set_aside["malformed_lines"] = uploads.malformed_lines(lines)
+
     objects = ServiceState(spark, warehouse, state).table("catalog")
-    lines = uploads.read_lines(spark, source, folder)
-    requested = catalog.requested_objects(uploads.ragged_rows(lines))
-    return write_tables(
-        spark,
-        output,
-        work_list=catalog.plan_exports(requested, objects),
-        unknown_ids=requested.join(objects, "uri", "left_anti"),
-        malformed_lines=uploads.malformed_lines(lines),
-    )["work_list"]
+    requested = catalog.requested_objects(requests)
+    work_list = catalog.plan_exports(requested, objects)
+    unknown_ids = requested.join(objects, "uri", "left_anti")
+    return write_tables(spark, output, work_list=work_list, unknown_ids=unknown_ids, **set_aside)["work_list"]

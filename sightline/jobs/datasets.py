@@ -10,8 +10,8 @@ from sightline.functions.uris import setting_uri
 from sightline.operators.manifests import convert_rows, parse_manifest
 from sightline.runtime import concurrently
 from sightline.sources import uploads
-from sightline.sources.files import write_table
-from sightline.sources.scratch import materialize
+from sightline.storage.files import write_table
+from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
 
 # The key of a dataset's manifest in the tenant's settings is this prefix and the dataset's name.

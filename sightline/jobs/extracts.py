@@ -18,14 +18,14 @@ from sightline.functions.uris import setting_uri
 from sightline.operators import changes
 from sightline.operators.history import field_log, month_end_snapshots
 from sightline.operators.joins import union_all
-from sightline.operators.skew import attach
+from sightline.operators.skew import look_up
 from sightline.runtime import concurrently
-from sightline.sources import files
-from sightline.sources.csv_files import read_csv
+from sightline.storage import files
+from sightline.sources.uploads import read_upload
 from sightline.sources.extracts import write_extracts, write_field_logs
-from sightline.sources.scratch import materialize
+from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
-from sightline.sources.snapshots import Snapshots
+from sightline.storage.snapshots import Snapshots
 from sightline.sources.warehouse import table_path
 
 # The key of an object type's cursor in the tenant's settings is this prefix and the type.
@@ -167,7 +167,7 @@ def backfill_extracts(
 
 def _after_cursors(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     cursors = ledger.groupBy("object_type").agg(F.expr("max(run_at) AS cursor"))
-    return attach(rows, cursors, "object_type").where("cursor IS NULL OR run_at > cursor").drop("cursor")
+    return look_up(rows, cursors, "object_type").where("cursor IS NULL OR run_at > cursor").drop("cursor")
 
 
 def write_month_ends(spark: SparkSession, *, warehouse: str, output: str, fields: Sequence[str]) -> DataFrame:
@@ -194,7 +194,7 @@ def log_fields(
     require(extracts=extracts, output=output)
 
     def entries(extract: Extract) -> DataFrame:
-        rows = read_csv(spark, extract.path)
+        rows = read_upload(spark, extract.path)
         identity = f"{extract.source}\n{extract.path}\n{files.last_modified(spark, extract.path)}"
         kept = [
             column(id_column).alias("record_id"),

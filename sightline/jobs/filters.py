@@ -25,9 +25,8 @@ from sightline.operators.joins import union_all
 from sightline.operators.membership import known_users
 from sightline.operators.ordering import assign_batches
 from sightline.sources import uploads
-from sightline.sources.csv_files import read_csv
-from sightline.sources.files import write_table, write_tables
-from sightline.sources.scratch import materialize
+from sightline.storage.files import write_table, write_tables
+from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
 
@@ -98,7 +97,7 @@ def sync_user_filters(
         set_aside["malformed_lines"] = uploads.malformed_lines(lines)
         grants = grants_from_rows(uploads.with_cells(lines), labels[0])
     else:
-        grants = grants_from_columns(read_csv(spark, source), labels, login_column)
+        grants = grants_from_columns(uploads.read_upload(spark, source), labels, login_column)
 
     held = filter_sync.held_filters(service.table("user_filters", tenant), service.table("filter_holders", tenant))
     plan, problems = _plan(grants, held, service, read_table(spark, warehouse, "label_elements"), tenant, options)

@@ -12,9 +12,10 @@ from sightline.functions.columns import column
 from sightline.operators import trees
 from sightline.operators.hierarchy import build_hierarchy, closure_pairs, violations
 from sightline.runtime import concurrently
-from sightline.sources.csv_files import read_csv, write_csv, write_ragged_csv
-from sightline.sources.files import write_table
-from sightline.sources.scratch import materialize_measured
+from sightline.sources.csv_files import write_csv, write_ragged_csv
+from sightline.sources.uploads import read_upload
+from sightline.storage.files import write_table
+from sightline.storage.scratch import materialize_measured
 
 FORMS = ("pairs", "lists", "levels")
 
@@ -52,17 +53,18 @@ def export_hierarchy(
         fields: Further columns to copy to the output.
         file_order: List the reports of a manager in file order rather than by id.
         fail_on_unknown: Fail on a manager who is not in the file.
-        strict: Fail, before anything is written, unless the input is exactly one tree.
+        strict: Fail, before anything is written, unless there is one root, no cycle and no second manager.
         encoding: The encoding of ``source``.
     """
     require(source=source, output=output, reports=reports)
     require_choice("form", form, FORMS)
-    lines = read_csv(spark, source, encoding=encoding, position_column=_LINE)
+    lines = read_upload(spark, source, encoding=encoding, position_column=_LINE)
     kept = [name for name in dict.fromkeys([*fields, position_column]) if name not in (None, id_column)]
     nodes = _one_row_per_id(lines, id_column, manager_column, kept)
     hierarchy = build_hierarchy(nodes, id_column, "_managers", position_column=position_column, fail_on_unknown=fail_on_unknown)
     if strict:
-        fail_on_rows(violations(hierarchy), "violations keep the hierarchy from being one tree")
+        found = violations(hierarchy).where("violation != 'unknown_manager'")
+        fail_on_rows(found, "violations keep the hierarchy from being one tree")
         if nodes.isEmpty():
             raise DataError("the hierarchy has no root")
 

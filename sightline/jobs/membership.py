@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from sightline.errors import DataError, fail_on_rows, require, require_choice
 from sightline.operators import membership
 from sightline.operators.membership import UserColumns
-from sightline.operators.skew import attach
-from sightline.sources.csv_files import read_csv
-from sightline.sources.files import write_tables
-from sightline.sources.scratch import materialize
+from sightline.operators.skew import look_up
+from sightline.sources.uploads import read_upload
+from sightline.storage.files import write_tables
+from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
 
 MODES = ("directory", "directory_and_tenant", "all_tenants", "one_tenant", "custom_id")
@@ -102,7 +102,7 @@ def _read_feed(
     spark: SparkSession, feed: str | DataFrame, columns: UserColumns, mode: str, sso_provider: str | None
 ) -> DataFrame:
     from_file = isinstance(feed, str)
-    rows = read_csv(spark, feed, position_column="_line") if from_file else feed
+    rows = read_upload(spark, feed, position_column="_line") if from_file else feed
     if from_file and columns.line_id in rows.columns:
         rows = rows.withColumn(columns.line_id, rows[columns.line_id].cast("bigint"))
     elif from_file:
@@ -124,10 +124,11 @@ def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | Non
         return _Routing(wanted, members.where(is_tenant), members.where(~is_tenant), {})
 
     if mode == "all_tenants":
-        known = members.select("tenant_id").distinct()
+        known = members.selectExpr("tenant_id", "true AS _known").distinct()
+        checked = look_up(users, known, "tenant_id")
         tenants = users.select("tenant_id").distinct()
-        wanted = attach(users, known, "tenant_id", "left_semi")
-        reports = {"unknown_tenants": attach(users, known, "tenant_id", "left_anti")}
+        wanted = checked.where("_known")
+        reports = {"unknown_tenants": checked.where("_known IS NULL").drop("_known")}
     else:
         codes = materialize(membership.tenant_codes(service.table("members", tenant), service.table("settings")))
         tenants = codes.where("customer_code IS NOT NULL")
@@ -135,8 +136,8 @@ def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | Non
             raise DataError(f"tenant {tenant!r} has no {membership.CUSTOM_ID_KEY} setting")
         wanted = membership.route_by_code(users, tenants)
         reports = {"failed_tenants": codes.where("customer_code IS NULL").select("tenant_id")}
-    synced, untouched = (attach(members, tenants, "tenant_id", how) for how in ("left_semi", "left_anti"))
-    return _Routing(wanted, synced, untouched, reports)
+    members = look_up(members, tenants.selectExpr("tenant_id", "true AS _synced"), "tenant_id")
+    return _Routing(wanted, members.where("_synced"), members.where("_synced IS NULL").drop("_synced"), reports)
 
 
 def check_user_feed(
@@ -150,7 +151,7 @@ def check_user_feed(
 ) -> DataFrame:
     """Write a user file's standard records to ``valid`` and ``rejected`` under ``output``, and return both."""
     require(feed=feed, output=output, directory_name=directory_name)
-    rows = read_csv(spark, feed) if isinstance(feed, str) else feed
+    rows = read_upload(spark, feed) if isinstance(feed, str) else feed
     users = membership.normalize_users(rows, columns, directory_name=directory_name, sso_provider=sso_provider)
     written = write_tables(spark, output, valid=users.where("problem IS NULL"), rejected=users.where("problem IS NOT NULL"))
     return written["valid"].union(written["rejected"])

@@ -13,7 +13,7 @@ from sightline.operators.changes import live_records
 from sightline.operators.reach import resolve_model
 from sightline.operators.visibility import record_visibility
 from sightline.runtime import concurrently
-from sightline.sources import files
+from sightline.storage import files
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.warehouse import read_table
 

@@ -17,7 +17,8 @@ from sightline.operators.reach import Reach, resolve_model
 from sightline.operators.visibility import gained_visibility, record_visibility
 from sightline.runtime import concurrently
 from sightline.sources.crm import ModelFiles, read_sharing_model, read_sharing_model_csv
-from sightline.sources.csv_files import read_csv, write_csv
+from sightline.sources.csv_files import write_csv
+from sightline.sources.uploads import read_upload
 from sightline.sources.visibility_table import VisibilityTable
 from sightline.sources.warehouse import read_table
 
@@ -51,7 +52,6 @@ def export_visibility(
     model: ModelFiles | str,
     object_types: Sequence[ObjectType],
     encoding: str = "UTF-8",
-    multiline: bool = True,
     compression: str = "gzip",
 ) -> None:
     """Write one compressed CSV table of ``user_id, object_id`` per object type, in place of earlier output.
@@ -63,7 +63,6 @@ def export_visibility(
         model: The CRM's CSV exports of the sharing model, or a warehouse folder that holds it.
         object_types: The types to process.
         encoding: The encoding of all input files.
-        multiline: Whether cells of shares and records may hold line breaks. Without, large files are split.
         compression: Any of Spark's codecs for text files, or ``none``.
     """
     require(model=model)
@@ -73,7 +72,7 @@ def export_visibility(
         return resolve_model(read_sharing_model(spark, model) if in_warehouse else read_sharing_model_csv(spark, model, encoding))
 
     def read_inputs(kind: ObjectType) -> tuple[DataFrame, DataFrame]:
-        read = partial(read_csv, spark, encoding=encoding, multiline=multiline)
+        read = partial(read_upload, spark, encoding=encoding)
         name = F.lit(kind.name).alias("object_type")
         shares = read(kind.shares).select(
             name, column(kind.share_id_column).alias("record_id"), column(kind.principal_column).alias("principal_id")

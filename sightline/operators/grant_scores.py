@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.text import is_true
 from sightline.operators.grouping import first_per_key
-from sightline.operators.skew import attach
-from sightline.sources.scratch import materialize
+from sightline.operators.skew import attach, look_up
+from sightline.storage.scratch import materialize
 
 # The candidates for how many grants' worth of weight the wider circle's estimate gets.
 SMOOTHING_WEIGHTS = (0.25, 1, 4, 16, 64, 256)
@@ -73,7 +73,7 @@ def score_grants(grants: DataFrame, users: DataFrame, roles: DataFrame) -> DataF
     evidence = materialize(_peer_evidence(placed.withColumn("item", F.struct("value"))))
     losses = ", ".join(f"struct(avg({_surprise(f'{w}D')}) AS loss, {w}D AS weight)" for w in SMOOTHING_WEIGHTS)
     weights = evidence.groupBy("label_name").agg(F.expr(f"least({losses}).weight AS weight"))
-    return attach(evidence, weights, "label_name").selectExpr(
+    return look_up(evidence, weights, "label_name").selectExpr(
         "login",
         "user_id",
         "role_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import total_bytes
 from sightline.operators.skew import spread_join
 from sightline.runtime import task_count
-from sightline.sources.scratch import materialize_measured
+from sightline.storage.scratch import materialize_measured
 
 # With one parent per node a jump adds no rows, so several fit in a pass: two passes cover 16 levels.
 JUMPS_PER_PASS = 3

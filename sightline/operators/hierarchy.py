@@ -176,14 +176,18 @@ def manager_chains(hierarchy: Hierarchy) -> DataFrame:
     return chains.selectExpr("node", "slice(from_self, 2, size(from_self)) AS manager_ids")
 
 
-def assign_levels(hierarchy: Hierarchy, *, strict: bool = False) -> DataFrame:
+def assign_levels(hierarchy: Hierarchy, *, below: DataFrame | None = None, strict: bool = False) -> DataFrame:
     """Per ``node``, its ``level``: 1 without managers, else one more than its deepest manager's.
 
-    The level is null on and below a cycle; with ``strict`` such nodes fail the call.
+    The level is null on and below a cycle; with ``strict`` such nodes fail the call. If ``below`` lists
+    nodes in its single column, only they and the nodes under them are numbered, as if no others existed.
     """
-    tops = hierarchy.nodes.join(hierarchy.edges, "node", "left_anti")
-    climbs = graph.longest_climbs(tops, hierarchy.edges)
-    levels = hierarchy.nodes.join(climbs, "node", "left").selectExpr("node", "steps + 1 AS level")
+    nodes, edges = hierarchy.nodes, hierarchy.edges
+    if below is not None:
+        nodes = descendants(hierarchy, below, include_self=True).selectExpr("descendant_id AS node").distinct()
+        edges = fetch_by_ids(edges, nodes.toDF("parent"), "parent")
+    climbs = graph.longest_climbs(nodes.join(edges, "node", "left_anti"), edges)
+    levels = nodes.join(climbs, "node", "left").selectExpr("node", "steps + 1 AS level")
     if strict:
         fail_on_rows(levels.where("level IS NULL").select("node"), "nodes are on or below a cycle")
     return levels

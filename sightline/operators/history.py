@@ -12,7 +12,6 @@ from sightline.functions.times import text_of, utc_date
 from sightline.operators.changes import latest_versions, narrowed, without_deleted
 from sightline.operators.grouping import last_per_key
 from sightline.operators.ordering import has_large_group, with_neighbour
-from sightline.operators.skew import attach
 
 
 def field_log(rows: DataFrame, fields: Sequence[str], keep: Sequence[Column | str]) -> DataFrame:
@@ -63,12 +62,11 @@ def month_end_snapshots(versions: DataFrame, fields: Sequence[str]) -> DataFrame
     finds that month sees at most one row per month, however many versions the record has.
     """
     month = F.trunc(utc_date(F.col("system_modstamp")), "month")
-    months = versions.select(month.alias("month_start")).distinct()
-    month_ends = latest_versions(narrowed(versions, fields).withColumn("_from", month), per=["_from"])
+    months = versions.select(F.sort_array(F.collect_set(month))).scalar()
+    month_ends = latest_versions(narrowed(versions, fields).withColumn("_month", month), per=["_month"])
     next_change = F.lead("_from").over(Window.partitionBy("record_id").orderBy("_from"))
-    last_month = months.select(F.max("month_start")).scalar()
-    spans = without_deleted(month_ends.withColumn("_next", next_change))
-    carried = spans.withColumn("_to", F.coalesce(F.add_months("_next", -1), last_month)).select(
-        F.expr("explode(sequence(_from, _to, INTERVAL 1 MONTH)) AS month_start"), "record_id", *map(column, fields)
+    spans = month_ends.withColumn("_from", F.array_position(months, F.col("_month")).cast("int")).withColumn(
+        "_months", F.coalesce(next_change, F.size(months) + 1) - F.col("_from")
     )
-    return attach(carried, months, "month_start", "left_semi")
+    month_start = F.explode(F.slice(months, "_from", "_months")).alias("month_start")
+    return without_deleted(spans).select(month_start, "record_id", *map(column, fields))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import Names, all_of, as_names, column, quoted
 from sightline.operators.grouping import first_per_key, last_per_key
-from sightline.operators.skew import attach
+from sightline.operators.skew import look_up
 
 
 def _keys_match(left_keys: list[str], right_keys: list[str]) -> Column:
@@ -54,7 +54,7 @@ def lookup_join_full(
 def fetch_by_ids(rows: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
     """The ``rows`` whose key occurs in ``ids``, however often it does."""
     wanted = ids.select(*map(column, as_names(key))).distinct()
-    return attach(rows, wanted, key, "left_semi").select(*map(column, rows.columns))
+    return look_up(rows, wanted, key, "left_semi").select(*map(column, rows.columns))
 
 
 def bulk_update(rows: DataFrame, updates: DataFrame, key: Names, fields: Sequence[str], order_by: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sightline import runtime
 from sightline.functions.columns import Names, as_names, column, quoted
 from sightline.operators.grouping import ordered_list
-from sightline.operators.skew import attach
-from sightline.sources.scratch import materialize
+from sightline.operators.skew import look_up
+from sightline.storage.scratch import materialize
 
 
 def with_sort_key(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ def number_rows(rows: DataFrame, key: Names, order_by: Names, name: str) -> Data
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_position) + 1 AS _end"))
         .select("_group", "_slice", (F.sum("_rows").over(_slices_of_group()) - F.col("_end")).alias("_offset"))
     )
-    numbered = attach(sliced, offsets, ["_group", "_slice"], "inner")
+    numbered = look_up(sliced, offsets, ["_group", "_slice"], "inner")
     return numbered.selectExpr(*map(quoted, rows.columns), f"_position + _offset AS {quoted(name)}")
 
 
@@ -89,7 +89,7 @@ def with_neighbour(
         .where("_across IS NOT NULL")
     )
     within_slice = neighbour(value).over(Window.partitionBy("_group", "_slice").orderBy("_position"))
-    return sliced.join(across_slices, ["_group", "_slice"], "left").select(
+    return look_up(sliced, across_slices, ["_group", "_slice"]).select(
         *map(column, rows.columns), F.coalesce(within_slice, "_across").alias(side)
     )
 

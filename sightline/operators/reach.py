@@ -21,7 +21,7 @@ from sightline.operators.sharing import INTERNAL_SUBTREE, ROLE, SUBTREE, Sharing
 from sightline.operators.skew import attach, spread_join
 from sightline.operators.user_sets import list_users, seat_users, union_by
 from sightline.runtime import concurrently
-from sightline.sources.scratch import materialize, materialize_measured, materialize_sized
+from sightline.storage.scratch import materialize, materialize_measured, materialize_sized
 
 # The kinds of audience besides the three types of role group.
 _USER = "User"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.graph import find_tops
 from sightline.operators.skew import attach, spread_join
-from sightline.sources.scratch import materialize
+from sightline.storage.scratch import materialize
 
 
 def cluster_users(
@@ -57,8 +57,8 @@ def candidate_groups(
     """
     grants = materialize(
         shares.selectExpr("principal_id AS user_id", "struct(object_type, record_id) AS record")
-        .join(users, "user_id", "left_semi")
         .distinct()
+        .join(users, "user_id", "left_semi")
     )
     members = cluster_users(grants, min_similarity=min_similarity)
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS group_size"))

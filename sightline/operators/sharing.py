@@ -73,6 +73,12 @@ def classify_principals(rows: DataFrame, model: SharingModel, principal: str = "
     )
 
 
+def listed_members(model: SharingModel) -> DataFrame:
+    """Distinct ``(group_id, member_id, kind)`` of the groups that list their members. Role groups do not."""
+    listed = model.members.join(model.list_groups, "group_id", "left_semi").distinct()
+    return classify_principals(listed, model, "member_id").select("group_id", "member_id", "kind")
+
+
 def _nesting_edges(model: SharingModel) -> DataFrame:
     """An edge from each list group to each group it lists, with the flag that the two of them set."""
     outer = model.list_groups.selectExpr("group_id", "includes_bosses AS outer_flag")
@@ -109,7 +115,6 @@ def audit_model(model: SharingModel) -> DataFrame:
     known_roles = model.roles.select("role_id")
     holders = model.users.where("role_id IS NOT NULL")
     role_groups = model.role_groups.selectExpr("group_id", "related_id AS role_id")
-    listed = model.members.join(model.list_groups, "group_id", "left_semi")
     subjects = {
         "unknown_role": holders.join(known_roles, "role_id", "left_anti").select("user_id"),
         "unknown_related_role": role_groups.join(known_roles, "role_id", "left_anti").select("group_id"),
@@ -117,7 +122,7 @@ def audit_model(model: SharingModel) -> DataFrame:
         .transform(attach, holders.select("role_id").distinct(), "role_id", "left_anti")
         .select("group_id"),
         "ignored_members": model.members.select("group_id").join(role_groups, "group_id", "left_semi"),
-        "unknown_member": classify_principals(listed, model, "member_id").where("kind = 'unknown'").select("group_id"),
+        "unknown_member": listed_members(model).where("kind = 'unknown'").select("group_id"),
         "cycle": graph.transitive_closure(_nesting_edges(model)).where("node = ancestor").select("node"),
     }
     found = [ids.toDF("subject_id").withColumn("problem", F.lit(problem)) for problem, ids in subjects.items()]

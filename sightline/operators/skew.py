@@ -1,42 +1,54 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-``attach`` is for many-to-one joins, whose cost Spark can see from the size of their input.
-``spread_join`` is for many-to-many joins, where a small input can make most of the output.
+- ``spread_join``: many-to-many, where a small input can make most of the output.
+- ``look_up``: many-to-one, against a table that is usually small, though Spark could not tell in advance.
+- ``attach``: many-to-one, against an aggregate that is about as large as the rows themselves.
+
+The first two measure the right side, broadcast it if it is small, and otherwise salt the hot keys. The last
+leaves both decisions to adaptive execution, as a plain join to a stored table does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline import runtime
+from sightline.errors import require_choice
 from sightline.functions.columns import Names, all_of, as_names, column
-from sightline.sources.scratch import materialize_sized
+from sightline.storage.scratch import materialize_sized
 
 # Only this many of the heaviest keys are tiled, which bounds their broadcast. Any other key is joined
-# whole, and by its rank makes less than this fraction of the output.
+# whole, and by its rank makes less than one part in this many of the output.
 TILED_KEYS = 100_000
 
+_TILE = ["_left_slice", "_right_slice"]
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregated ``lookup`` table in a shape whose hot keys Spark can split.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
-    a side that was just grouped by the join key does not. Rebalancing the lookup, which has one row
-    per key, restores that shape. If it proves small, Spark broadcasts it instead.
+    a side that was just grouped by the join key does not. Rebalancing the lookup restores that shape.
     """
     return rows.join(lookup.hint("rebalance"), as_names(on), how)
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` table with one row per key. If that proves small, ``rows`` stay put."""
+    return spread_join(rows, lookup, on, how, left_is_spread=True)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
     on: Names,
+    how: str = "inner",
     *,
     right_bytes: int | None = None,
     left_is_spread: bool = False,
 ) -> DataFrame:
-    """Inner join whose output is spread evenly over the tasks, however the keys are distributed.
+    """A join whose output is spread evenly over the tasks, however the keys are distributed.
 
     A small ``right`` is broadcast, and ``left`` is dealt out to all tasks. Otherwise the output of each
     hot key is cut into tiles that are joined apart.
@@ -45,39 +57,51 @@ def spread_join(
         left: The larger side.
         right: The smaller side.
         on: The key columns.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         right_bytes: An upper bound on the size of ``right``. Without one it is stored and measured.
         left_is_spread: Whether ``left`` already lies evenly in many partitions, which spares a shuffle.
     """
+    require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
     spark = left.sparkSession
     keys = as_names(on)
     if right_bytes is None:
         right, right_bytes = materialize_sized(right)
     if right_bytes <= runtime.broadcast_bytes(spark):
         dealt = left if left_is_spread else left.repartition(runtime.task_count(spark))
-        return dealt.join(F.broadcast(right), keys)
+        return dealt.join(F.broadcast(right), keys, how)
 
-    # With the join's own null filter applied up front, counting and joining share the sides' shuffles.
-    left, right = (side.where(all_of(column(key).isNotNull() for key in keys)) for side in (left, right))
-    cuts = F.broadcast(_tile_cuts(left, right, keys))
+    # With the join's own null filters applied up front, counting and joining share the sides' shuffles.
+    right = right.where(_has_key(keys))
+    if how in ("inner", "left_semi"):
+        left = left.where(_has_key(keys))
+    cuts = F.broadcast(_tile_cuts(left, right, keys, cut_right=how == "inner"))
     left_tiles = _tiles(left, keys, cuts, own="_left", other="_right")
     right_tiles = _tiles(right, keys, cuts, own="_right", other="_left")
-    tile = ["_left_slice", "_right_slice"]
-    return left_tiles.join(right_tiles.hint("merge"), keys + tile).drop(*tile)
+    return left_tiles.join(right_tiles.hint("merge"), keys + _TILE, how).drop(*_TILE)
 
 
-def _tile_cuts(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Into how many slices to cut each side of each hot key. Square tiles copy the fewest rows."""
+def _has_key(keys: list[str]) -> Column:
+    return all_of(column(key).isNotNull() for key in keys)
+
+
+def _tile_cuts(left: DataFrame, right: DataFrame, keys: list[str], *, cut_right: bool) -> DataFrame:
+    """Into how many slices to cut each side of each hot key.
+
+    Square tiles copy the fewest rows, but only an inner join lets a left row meet its matches piecemeal.
+    """
     key_columns = [column(key) for key in keys]
     sides = left.select(*key_columns, F.lit(True).alias("_is_left")).union(right.select(*key_columns, F.lit(False)))
+    tiles = f"ceil(_left_rows / {runtime.rows_per_task(left.sparkSession)} * greatest(_right_rows, 1))"
+    left_cuts = "ceil(sqrt(_tiles / greatest(_right_rows, 1) * _left_rows))" if cut_right else "_left_rows"
     return (
         sides.groupBy(key_columns)
         .agg(F.expr("count_if(_is_left) AS _left_rows"), F.expr("count_if(NOT _is_left) AS _right_rows"))
-        .withColumn("_tiles", F.expr(f"ceil(_left_rows / {runtime.rows_per_task(left.sparkSession)} * _right_rows)"))
+        .withColumn("_tiles", F.expr(tiles))
         .where("_tiles > 1")
         .orderBy(F.desc("_tiles"), *key_columns)
         .limit(TILED_KEYS)
-        .withColumn("_left_cuts", F.expr("least(_tiles, ceil(sqrt(_tiles / _right_rows * _left_rows)))"))
-        .select(*key_columns, "_left_cuts", F.expr("ceil(_tiles / _left_cuts) AS _right_cuts"))
+        .withColumn("_left_cuts", F.expr(f"least(_tiles, {left_cuts})"))
+        .select(*key_columns, "_left_cuts", F.expr(f"if({cut_right}, ceil(_tiles / _left_cuts), 1) AS _right_cuts"))
     )
 
 
@@ -85,13 +109,15 @@ def _tiles(side: DataFrame, keys: list[str], cuts: DataFrame, *, own: str, other
     """Put each row into one slice of its own side, and copy it to meet every slice of the other.
 
     The slice follows from the row's content and its input partition. Unlike a random number, that is the
-    same when a lost task is run again, and it still tells exact copies apart.
+    same when a lost task is run again, and it still tells exact copies apart. A row with a null key
+    matches nothing and may go anywhere.
     """
     salt = F.xxhash64(*map(column, side.columns), F.spark_partition_id())
+    own_slice = F.when(_has_key(keys), F.pmod(salt, F.expr(f"coalesce({own}_cuts, 1)"))).otherwise(salt)
     return (
         side.join(cuts, keys, "left")
-        .withColumn(f"{own}_slice", F.pmod(salt, F.expr(f"coalesce({own}_cuts, 1)")))
+        .withColumn(f"{own}_slice", own_slice)
         .withColumn(f"{other}_slice", F.expr(f"explode(sequence(0L, coalesce({other}_cuts, 1) - 1))"))
         .drop("_left_cuts", "_right_cuts")
-        .repartition(runtime.task_count(side.sparkSession), *map(column, keys), "_left_slice", "_right_slice")
+        .repartition(runtime.task_count(side.sparkSession), *map(column, keys), *_TILE)
     )

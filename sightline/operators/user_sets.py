@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_sort_key
 from sightline.operators.skew import attach
-from sightline.sources.scratch import materialize_sized
+from sightline.storage.scratch import materialize_sized
 
 SEATS_PER_BLOCK = 64
 

@@ -19,8 +19,8 @@ from sightline.operators.user_sets import union_by
 RECORD = ("object_type", "record_id")
 PAIR = ("object_type", "user_id", "record_id")
 
-# 2^12 registers give the record counts a standard error of 1.6%.
-SKETCH_PRECISION = 12
+# 2^13 registers give the record counts a standard error of 1.1%.
+SKETCH_PRECISION = 13
 
 
 def view_all_pairs(model: SharingModel, records: DataFrame) -> DataFrame:

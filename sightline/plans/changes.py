@@ -11,7 +11,7 @@ from sightline.operators.joins import fetch_by_ids
 from sightline.operators.ordering import list_batches
 from sightline.plans import deployment
 from sightline.sources.extracts import read_extracts
-from sightline.sources.scratch import scratch_path
+from sightline.storage.scratch import scratch_path
 from sightline.sources.warehouse import read_table
 
 _TEXT_FIELDS = ("owner_id", "modified_by_id", "record_name", "territory", "product_line", "stage")

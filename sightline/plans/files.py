@@ -12,8 +12,8 @@ from sightline.operators.joins import union_all
 from sightline.plans.deployment import DEALS_MANIFEST
 from sightline.sources import uploads
 from sightline.sources.csv_files import read_csv, write_in_narrowest_encoding
-from sightline.sources.files import write_table
-from sightline.sources.scratch import scratch_path
+from sightline.storage.files import write_table
+from sightline.storage.scratch import scratch_path
 from sightline.sources.warehouse import read_table, table_path
 
 

@@ -16,7 +16,7 @@ from sightline.plans.hierarchy import line_organisation
 from sightline.plans.membership import known_users
 from sightline.plans.visibility import visibility_inputs
 from sightline.runtime import concurrently
-from sightline.sources.scratch import materialize, scratch_path
+from sightline.storage.scratch import materialize, scratch_path
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
 
@@ -41,6 +41,11 @@ def collect_filter_definitions(spark: SparkSession, warehouse: str) -> DataFrame
     return grants.collect_filters(_grants(spark, warehouse))
 
 
+def filters_by_login(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each login with all its filter definitions nested, the form in which a variable sync accepts them."""
+    return grants.filters_by_login(collect_filter_definitions(spark, warehouse))
+
+
 def missing_filter_users(spark: SparkSession, warehouse: str, *, strict: bool = False) -> DataFrame:
     """Logins in the grants file that are in neither the tenant nor the directory; ``strict`` fails on any."""
     return grants.missing_users(read_table(spark, warehouse, "filter_grants"), known_users(spark, warehouse), strict=strict)

@@ -73,6 +73,11 @@ SELECT login, label_name, if(bridged, 'share', NULL) AS over_name, if(bridged, '
 FROM grants GROUP BY login, label_name, bridged
 """
 
+FILTERS_BY_LOGIN = f"""
+SELECT login, list(struct_pack(label_name, over_name, to_name, filter_values) ORDER BY label_name) AS filters
+FROM ({COLLECT_FILTER_DEFINITIONS}) GROUP BY login
+"""
+
 MISSING_FILTER_USERS = f"""
 SELECT login, count(*) AS grant_rows FROM filter_grants ANTI JOIN ({KNOWN_USERS}) USING (login) GROUP BY login
 """

@@ -15,6 +15,13 @@ def users_permission_lookup(spark: SparkSession, warehouse: str) -> DataFrame:
     return lookup_join(users, sets, "profile_id").select("user_id", "permission_set_id", "profile_id", "display_name")
 
 
+def users_permission_full_lookup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``users_permission_lookup`` plus, for each profile that no user has, its first permission set."""
+    users, sets = (read_table(spark, warehouse, name) for name in ("crm_users", "permission_sets"))
+    matched = lookup_join_full(users, sets, "profile_id", first_unmatched_by="permission_set_id")
+    return matched.select("user_id", "permission_set_id", "profile_id", "display_name")
+
+
 def users_roles_full_join(spark: SparkSession, warehouse: str) -> DataFrame:
     """Users and roles side by side, including users without a role and roles without a holder."""
     roles = read_table(spark, warehouse, "crm_roles").selectExpr("*", "true AS has_role")

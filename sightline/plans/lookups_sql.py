@@ -5,6 +5,14 @@ SELECT user_id, permission_set_id, u.profile_id, u.display_name
 FROM crm_users u LEFT JOIN permission_sets s ON u.profile_id IS NOT DISTINCT FROM s.profile_id
 """
 
+USERS_PERMISSION_FULL_LOOKUP = f"""
+{USERS_PERMISSION_LOOKUP}
+UNION ALL
+SELECT NULL, permission_set_id, s.profile_id, s.display_name
+FROM permission_sets s ANTI JOIN crm_users u ON u.profile_id IS NOT DISTINCT FROM s.profile_id
+QUALIFY row_number() OVER (PARTITION BY s.profile_id ORDER BY permission_set_id) = 1
+"""
+
 USERS_ROLES_FULL_JOIN = """
 SELECT user_id, if(user_id IS NULL, r.role_id, u.role_id) AS role_id,
        if(user_id IS NULL, r.display_name, u.display_name) AS display_name, parent_role_id, portal_type,

@@ -10,7 +10,7 @@ from sightline.operators import membership
 from sightline.operators.audits import leaver_memberships
 from sightline.operators.joins import diff_rows
 from sightline.plans.deployment import DIRECTORY_NAME, SYNC_ACCOUNT, TENANT
-from sightline.sources.scratch import scratch_path
+from sightline.storage.scratch import scratch_path
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
 

@@ -11,7 +11,7 @@ from sightline.operators.reach import Reach
 from sightline.operators.role_mining import candidate_groups
 from sightline.plans.deployment import GROUP_SIMILARITY, VISIBILITY_STORED_AT
 from sightline.sources.crm import read_sharing_model
-from sightline.sources.scratch import scratch_path
+from sightline.storage.scratch import scratch_path
 from sightline.sources.warehouse import read_table
 
 
@@ -67,6 +67,11 @@ def role_group_holders(spark: SparkSession, warehouse: str) -> DataFrame:
     return reach.role_group_holders(read_sharing_model(spark, warehouse))
 
 
+def group_listed_members(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The members that each group lists itself, as users, groups or unknown ids."""
+    return sharing.listed_members(read_sharing_model(spark, warehouse))
+
+
 def nested_group_walk(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every group inside each group, with the include-bosses flag that governs it there."""
     return sharing.nested_groups(read_sharing_model(spark, warehouse))

@@ -130,6 +130,14 @@ FROM record_shares GROUP BY principal_id
 
 ROLE_GROUP_HOLDERS = f"WITH RECURSIVE {_GROUP_USERS} SELECT group_id, user_id, group_type FROM role_holders"
 
+GROUP_LISTED_MEMBERS = f"""
+WITH RECURSIVE {_GROUPS}
+SELECT DISTINCT group_id, member_id,
+       CASE WHEN member_id IN (SELECT user_id FROM crm_users) THEN 'user'
+            WHEN member_id IN (SELECT group_id FROM crm_groups) THEN 'group' ELSE 'unknown' END AS kind
+FROM listed
+"""
+
 NESTED_GROUP_WALK = f"WITH RECURSIVE {_GROUPS} SELECT top_group_id, group_id, flag AS includes_bosses FROM walk"
 
 GROUP_EFFECTIVE_USERS = f"WITH RECURSIVE {_GROUP_USERS} SELECT * FROM group_users"

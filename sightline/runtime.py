@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.sightline.broadcastBytes"
 ROWS_PER_TASK = "spark.sightline.rowsPerTask"
+FILE_BYTES_PER_TASK = "spark.sightline.fileBytesPerTask"
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -25,6 +27,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def file_bytes_per_task(spark: SparkSession) -> int:
+    """The size above which an uploaded CSV file is read by several tasks."""
+    return int(spark.conf.get(FILE_BYTES_PER_TASK, str(256 * 1024 * 1024)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that makes far more rows than it reads, which Spark would size by its input."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -37,5 +44,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All actions have ended when this returns or raises, so none keeps writing behind the caller.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

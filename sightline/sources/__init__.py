@@ -1 +1 @@
-"""Reading and writing: warehouse tables, CSV files, extracts, stored state and scratch tables."""
+"""Reading and writing the data itself: warehouse tables, CSV files, extracts and the service's state."""

@@ -11,8 +11,8 @@ from sightline.functions.columns import column
 from sightline.operators.grouping import first_per_key
 from sightline.operators.sharing import SharingModel
 from sightline.runtime import concurrently
-from sightline.sources.csv_files import read_csv
-from sightline.sources.scratch import materialize
+from sightline.sources.uploads import read_upload
+from sightline.storage.scratch import materialize
 from sightline.sources.warehouse import read_table
 
 # The CRM's header names in each export, and the model's names for them.
@@ -55,7 +55,7 @@ def read_sharing_model_csv(spark: SparkSession, exports: ModelFiles, encoding: s
     def load(name: str) -> DataFrame:
         path = f"{exports.folder}/{getattr(exports, name)}"
         headers = _HEADERS[name]
-        rows = read_csv(spark, path, encoding=encoding, position_column="_position").select(*headers, "_position")
+        rows = read_upload(spark, path, encoding=encoding, position_column="_position").select(*headers, "_position")
         if "Id" in headers:
             rows = first_per_key(rows.where("Id IS NOT NULL"), "Id", "_position")
         return materialize(rows.select([column(header).alias(ours) for header, ours in headers.items()]))

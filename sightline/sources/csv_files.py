@@ -13,7 +13,7 @@ from sightline.functions.cells import join_cells
 from sightline.functions.columns import any_of, column
 from sightline.functions.times import text_of
 from sightline.runtime import concurrently
-from sightline.sources import files
+from sightline.storage import files
 
 # Spark reads a quoted empty cell as null too, unless nulls are said to be spelled in some other way.
 _UNUSED_NULL_SPELLING = "\x00null\x00"
@@ -32,8 +32,8 @@ def read_csv(
     """Read CSV files that share one header. Without a ``schema`` all cells are text.
 
     A file whose header differs fails the read; ``uploads.headed_rows`` handles such files. With
-    ``multiline`` quoted cells may hold line breaks, but Spark then reads each file in one task, so
-    turn it off for very large files that have none. ``position_column`` names a column to add that
+    ``multiline`` quoted cells may hold line breaks, but Spark then reads each file in one task;
+    ``uploads.read_upload`` avoids that for large files. ``position_column`` names a column to add that
     sorts the rows by file name and then in file order.
     """
     rows = spark.read.csv(
@@ -45,6 +45,7 @@ def read_csv(
         escape='"',
         nullValue=_UNUSED_NULL_SPELLING,
         enforceSchema=False,
+        unescapedQuoteHandling="RAISE_ERROR",
         # Line ends are detected from the first line break, which only a header keeps out of a cell.
         lineSep=None if header else "\n",
     )

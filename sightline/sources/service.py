@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import all_of
-from sightline.sources.snapshots import Snapshots
+from sightline.storage.snapshots import Snapshots
 from sightline.sources.warehouse import read_table
 
 _PERSON = ("login", "user_uri", "first_name", "last_name", "email", "sso_provider")

@@ -7,18 +7,44 @@ and ids that rise in upload order. Lines come from a staging table or straight f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline import runtime
+from sightline.errors import fail_on_rows
+from sightline.sources.csv_files import read_csv
+from sightline.storage import files
 from sightline.functions.cells import ends_inside_quotes, is_well_formed, split_cells
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_preceding, with_sort_key
-from sightline.operators.skew import attach
-from sightline.sources.scratch import materialize, materialize_measured
+from sightline.operators.skew import look_up
+from sightline.storage.scratch import materialize, materialize_measured
 from sightline.sources.warehouse import SCHEMAS
 
 
+def read_upload(
+    spark: SparkSession, path: str, *, encoding: str = "UTF-8", position_column: str | None = None
+) -> DataFrame:
+    """``read_csv`` for files that share one header and may be of any size.
+
+    Spark reads a whole file in one task if its cells may hold line breaks. So large files are first
+    searched for such cells, and if they have any are put together from their lines.
+    """
+    read = partial(read_csv, spark, path, encoding=encoding, position_column=position_column)
+    if not files.has_file_over(spark, path, runtime.file_bytes_per_task(spark)):
+        return read()
+    if _read_pieces(spark, path, encoding).where("opens").isEmpty():
+        return read(multiline=False)
+
+    names = read_csv(spark, path, encoding=encoding).columns
+    lines = materialize(read_file_lines(spark, path, encoding))
+    fail_on_rows(malformed_lines(lines).select("file_name"), "lines are not CSV")
+    position = [F.col("line_id").alias(position_column)] if position_column else []
+    return _under_headers(lines, names).select(*_cells_named(names), *position)
+
+
 def read_lines(spark: SparkSession, path: str, folder: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """The lines of ``folder`` in the staging table at ``path``, or without one, of the CSV files there."""
     if folder is None:
@@ -32,19 +58,21 @@ def read_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     Large files are read by many tasks, even though quoted cells may hold line breaks. A quote that is
     never properly closed makes its own line malformed and does not swallow the lines after it.
     """
-    text = F.decode(F.col("value").cast("binary"), encoding)
+    pieces = with_sort_key(_read_pieces(spark, path, encoding), ["file_name", "block", "row"], "line_id")
+    pieces, measured = materialize_measured(pieces.drop("block", "row"), open_cells=F.count_if("opens"))
+    records = _join_broken_records(pieces) if measured["open_cells"] else pieces
+    return records.select("line_id", "file_name", _without_line_end(F.col("text")).alias("line_text"))
+
+
+def _read_pieces(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The ``text`` between line feeds, where it stands, and whether as a record's start it ``opens`` a cell."""
     pieces = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        text.alias("text"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
     )
-    pieces = with_sort_key(pieces, ["file_name", "block", "row"], "line_id").select(
-        "line_id", "file_name", "text", ends_inside_quotes(F.col("text")).alias("opens")
-    )
-    pieces, measured = materialize_measured(pieces, open_cells=F.count_if("opens"))
-    records = _join_broken_records(pieces) if measured["open_cells"] else pieces
-    return records.select("line_id", "file_name", _without_line_end(F.col("text")).alias("line_text"))
+    return pieces.withColumn("opens", ends_inside_quotes(F.col("text")))
 
 
 def _without_line_end(text: Column) -> Column:
@@ -113,11 +141,21 @@ def headed_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     A file's first usable line is its header. A repeated name means its first column. Missing cells and
     columns are null, and extra ones are ignored.
     """
-    headers = _usable(lines).groupBy("file_name").agg(
-        F.expr("min(line_id) AS _header_id"), split_cells(F.expr("min_by(line_text, line_id)")).alias("_names")
+    return _under_headers(lines, columns).select(*lines.columns, *_cells_named(columns))
+
+
+def _under_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data lines with their ``cells``, and the ``_places`` of ``names`` in the header of their file."""
+    header = split_cells(F.expr("min_by(line_text, line_id)"))
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("_header", name).cast("int") - 1)
+    headers = (
+        _usable(lines)
+        .groupBy("file_name")
+        .agg(F.expr("min(line_id) AS _header_id"), header.alias("_header"))
+        .select("file_name", "_header_id", places.alias("_places"))
     )
-    places = F.array([(F.array_position("_names", name) - 1).cast("int") for name in columns])
-    headers = headers.select("file_name", "_header_id", places.alias("_places"))
-    cells = [F.expr(f"get(cells, _places[{index}])").alias(name) for index, name in enumerate(columns)]
-    data = attach(with_cells(lines), headers, "file_name", "inner").where("line_id != _header_id")
-    return data.select(*lines.columns, *cells)
+    return look_up(with_cells(lines), headers, "file_name", "inner").where("line_id != _header_id")
+
+
+def _cells_named(names: Sequence[str]) -> list[Column]:
+    return [F.expr(f"get(cells, _places[{index}])").alias(name) for index, name in enumerate(names)]

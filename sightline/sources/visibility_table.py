@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.visibility import PAIR
-from sightline.sources import files
+from sightline.storage import files
 
 _SCHEMA = ", ".join(f"{name} string" for name in PAIR)
 _PREFIX = "addition="

@@ -5,7 +5,9 @@ They go through Hadoop's ``FileSystem``, so they work on every path that Spark c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -48,19 +50,39 @@ def last_modified(spark: SparkSession, path: str) -> int:
     return max((status.getModificationTime() for status in _list(spark, path)), default=0)
 
 
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether any of the files that Spark would read at ``path`` is larger than ``size`` bytes."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and file_system.getContentSummary(location).getLength() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if needed."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed again when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent`` that is removed again when the block ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from pathlib import Path
 from typing import Any
@@ -15,10 +18,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sightline.functions.columns import total_bytes
-from sightline.sources import files
+from sightline.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -31,14 +36,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = f"{shared_folder}/sightline-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.folder_until_exit(spark, shared_folder, "sightline")
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path that all executors can reach, valid until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path that all executors can reach, valid until the application or ``scratch_scope`` ends."""
+    folder = _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in a block when it ends, so that a long run does not pile them up."""
+    with files.temporary_folder(spark, _shared_folder(spark), "sightline") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

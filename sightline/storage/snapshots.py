@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.runtime import concurrently
-from sightline.sources import files
+from sightline.storage import files
 
 _MARKER = "_COMMITTED"
 

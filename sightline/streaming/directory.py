@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.membership import PROFILE_FIELDS, normalize_users
-from sightline.sources import files
+from sightline.storage import files
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import SCHEMAS
 from sightline.streaming.feeds import Feed

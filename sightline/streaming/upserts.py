@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.sources import files
+from sightline.storage import files
 
 # Once this many batches of changes have piled up, the next batch is folded with them into a full table.
 CHANGES_BEFORE_FOLD = 20

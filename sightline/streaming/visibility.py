@@ -9,6 +9,7 @@ from sightline.operators.visibility import new_visibility
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.visibility_table import VisibilityTable
 from sightline.sources.warehouse import SCHEMAS
+from sightline.storage.scratch import scratch_scope
 from sightline.streaming.feeds import Feed
 
 
@@ -22,7 +23,8 @@ def stream_visibility(spark: SparkSession, *, feed: Feed, warehouse: str, output
     table = VisibilityTable(spark, output)
 
     def add_batch(shares: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, lambda known: new_visibility(reach, shares, known))
+        with scratch_scope(spark):
+            table.add(batch_id, lambda known: new_visibility(reach, shares, known))
 
     feed.run(feed.read(spark, SCHEMAS["record_shares"]).writeStream.foreachBatch(add_batch))
     return table.read()

@@ -34,10 +34,12 @@ def test_edits_reach_the_next_export_and_applying_them_twice_is_harmless(spark,
     assert_rows(spark.read.parquet(str(tmp_path / "reports/malformed_lines")).select("line_text"), [('"bad',)])
 
 
-def test_the_work_list_has_one_item_per_report_and_tab(spark, service, tmp_path):
+@pytest.mark.parametrize("inline", [False, True])
+def test_the_work_list_has_one_item_per_report_and_tab(spark, service, tmp_path, inline):
     source = write_text(tmp_path / "requests.csv", "t,1, 2,3\nt,1,9\n")
+    requests = {"tenant": "t", "ids": [1, "2", 3, 1, 9]} if inline else {"source": source}
 
-    work = plan_exports(spark, source=source, output=str(tmp_path / "plan"), **service)
+    work = plan_exports(spark, output=str(tmp_path / "plan"), **requests, **service)
 
     assert_rows(work.select("item_name", "tab_id"), [("1", None), ("2_0", "x"), ("2_1", "y")])
     assert_rows(spark.read.parquet(str(tmp_path / "plan/unknown_ids")), [("/t/obj/9", "9")])

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -58,3 +59,8 @@ def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job, "--help"])
     assert "a JSON file with the keys" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("example", sorted(Path(__file__).parents[1].glob("examples/*.json")), ids=lambda path: path.stem)
+def test_the_example_parameters_fit_their_job(example):
+    assert cli.job_arguments(cli.JOBS[example.stem], json.loads(example.read_text()))

@@ -104,3 +104,25 @@ def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
 
     assert_rows(uploads.headed_rows(uploads.read_lines(spark, path), ["a"]).select("a"), [("1",)])
     assert_rows(read_csv(spark, path).select("a"), [("1",)])
+
+
+@pytest.mark.parametrize("text", ["one line", 'two\n"lines"'])
+def test_a_large_upload_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, text):
+    rows = [(str(n), [text, None, ""][n % 3]) for n in range(300)]
+    write_csv(spark.createDataFrame(rows, "line_id string, `a.b` string").coalesce(1), str(tmp_path))
+    small_tasks = {"spark.sightline.fileBytesPerTask": "500", "spark.sql.files.maxPartitionBytes": "500"}
+
+    with settings(spark, {**AS_IF_HUGE, **small_tasks}):
+        upload = uploads.read_upload(spark, str(tmp_path), position_column="position")
+
+        assert upload.select(F.spark_partition_id()).distinct().count() > 2
+        assert rows_of(upload.orderBy("position").drop("position")) == rows
+
+
+@pytest.mark.parametrize("file_bytes_per_task", ["1", "1000"])
+def test_a_stray_quote_fails_an_upload_rather_than_merging_rows(spark, tmp_path, file_bytes_per_task):
+    path = write_text(tmp_path / "upload.csv", 'a,b\n1,"stray\n2,fine\n3,"quoted"\n')
+
+    with settings(spark, {"spark.sightline.fileBytesPerTask": file_bytes_per_task}):
+        with pytest.raises(Exception, match="Unescaped quote|lines are not CSV"):
+            uploads.read_upload(spark, path).collect()

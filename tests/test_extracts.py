@@ -6,7 +6,7 @@ import pytest
 
 from sightline.jobs.extracts import Extract, backfill_extracts, extract_full, extract_incremental, log_fields
 from sightline.sources.service import ServiceState
-from sightline.sources.snapshots import Snapshots
+from sightline.storage.snapshots import Snapshots
 from sightline.sources.warehouse import read_table, table_path
 from tests.support import Stopped, assert_rows, at, csv_files, csv_rows, rows_of, stop, write_text, write_warehouse
 

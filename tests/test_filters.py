@@ -9,7 +9,7 @@ from sightline.operators.expressions import compile_filters, describe_filters
 from sightline.operators.filter_sync import current_filters
 from sightline.operators.grants import Label
 from sightline.operators.row_security import apply_filters
-from sightline.sources import files
+from sightline.storage import files
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
 from tests.support import Stopped, assert_rows, rows_of, stop, write_text, write_warehouse

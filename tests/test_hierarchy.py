@@ -67,6 +67,12 @@ def test_relations_are_direct_or_transitive_and_never_with_oneself(spark):
     )
 
 
+def test_levels_can_start_at_given_nodes(spark):
+    org = organisation(spark, top=None, mid="top", low="mid", aside="top")
+
+    assert_rows(hierarchy.assign_levels(org, below=spark.sql("SELECT 'mid'")), [("mid", 1), ("low", 2)])
+
+
 def test_strict_levels_fail_on_a_cycle(spark):
     with pytest.raises(DataError, match="3 nodes are on or below a cycle"):
         hierarchy.assign_levels(organisation(spark, a="b", b="a", c="a", d=None), strict=True)

@@ -7,7 +7,7 @@ from sightline.jobs import nightly
 from sightline.jobs.membership import check_user_feed, sync_users
 from sightline.operators.membership import UserColumns
 from sightline.plans.membership_sql import NIGHTLY_TENANT_REFRESH
-from sightline.sources import files
+from sightline.storage import files
 from sightline.sources.service import ServiceState
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stop, write_text, write_warehouse
 

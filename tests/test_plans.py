@@ -41,12 +41,14 @@ STATEMENTS = {
     visibility.user_share_access: visibility_sql.USER_SHARE_ACCESS,
     visibility.classify_share_principals: visibility_sql.CLASSIFY_SHARE_PRINCIPALS,
     visibility.role_group_holders: visibility_sql.ROLE_GROUP_HOLDERS,
+    visibility.group_listed_members: visibility_sql.GROUP_LISTED_MEMBERS,
     visibility.nested_group_walk: visibility_sql.NESTED_GROUP_WALK,
     visibility.group_effective_users: visibility_sql.GROUP_EFFECTIVE_USERS,
     visibility.view_all_users: visibility_sql.VIEW_ALL_USERS,
     visibility.view_all_pairs: visibility_sql.VIEW_ALL_PAIRS,
     visibility.sharing_model_audit: visibility_sql.SHARING_MODEL_AUDIT,
     filters.collect_filter_definitions: filters_sql.COLLECT_FILTER_DEFINITIONS,
+    filters.filters_by_login: filters_sql.FILTERS_BY_LOGIN,
     filters.missing_filter_users: filters_sql.MISSING_FILTER_USERS,
     filters.missing_filter_values: filters_sql.MISSING_FILTER_VALUES,
     filters.label_cardinality: filters_sql.LABEL_CARDINALITY,
@@ -83,6 +85,7 @@ STATEMENTS = {
     files.catalog_bulk_update_job: files_sql.CATALOG_BULK_UPDATE,
     files.export_plan_job: files_sql.EXPORT_PLAN,
     lookups.users_permission_lookup: lookups_sql.USERS_PERMISSION_LOOKUP,
+    lookups.users_permission_full_lookup: lookups_sql.USERS_PERMISSION_FULL_LOOKUP,
     lookups.users_roles_full_join: lookups_sql.USERS_ROLES_FULL_JOIN,
     lookups.shares_by_record: lookups_sql.SHARES_BY_RECORD,
 }

@@ -78,8 +78,21 @@ def test_group_rows_keeps_order_and_the_null_key(right):
     assert_rows(grouped, [("a", [("R1",), (None,)]), (None, [("R4",)])])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"], ids=["matched", "unmatched", "null"])
+def test_a_tiled_join_of_any_kind_is_exact_and_spreads_a_hot_key(spark, how, hot_key):
+    rows = spark.range(900).selectExpr(f"if(id % 3 = 0, id, {hot_key}) AS k", "id AS a")
+    others = spark.range(900).selectExpr("nullif(id div 2, 3) AS k", "id AS b")
+
+    with settings(spark, AS_IF_HUGE):
+        joined = spread_join(rows, others, "k", how)
+
+        assert_rows(joined, rows_of(rows.join(others, "k", how)))
+        assert largest_share_of_a_task(joined) < 0.3
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10000000"])
-def test_spread_join_is_exact_and_spreads_a_hot_key(spark, broadcast_bytes):
+def test_spread_join_is_exact_and_spreads_copies_of_one_row(spark, broadcast_bytes):
     copies = spark.range(600, numPartitions=6).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id % 3 AS a")
     others = spark.range(300).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id AS b")
     limits = {"spark.sightline.broadcastBytes": broadcast_bytes, "spark.sightline.rowsPerTask": "100"}

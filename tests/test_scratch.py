@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from sightline.sources.scratch import CHECKPOINT_DIR, materialize, materialize_sized, scratch_path
+from sightline.runtime import concurrently
+from sightline.storage import files
+from sightline.storage.scratch import CHECKPOINT_DIR, materialize, materialize_sized, scratch_path, scratch_scope
 
 
 def test_tables_are_stored_in_the_shared_checkpoint_folder(spark):
@@ -24,3 +26,13 @@ def test_the_measured_size_is_not_hidden_by_compression(spark):
     repetitive = spark.range(1000).selectExpr("repeat('x', 1000) AS text", "array_repeat('y', 250) AS texts")
 
     assert materialize_sized(repetitive)[1] == pytest.approx(2_000_000, rel=0.05)
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(spark.range(3)).inputFiles())
+
+    assert not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == materialize(outside).count() == 3

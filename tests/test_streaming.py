@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sightline.sources import files
+from sightline.storage import files
 from sightline.streaming import upserts
 from sightline.streaming.changes import ingest_changes, maintain_current_records, stream_field_logs
 from sightline.streaming.directory import upsert_directory
