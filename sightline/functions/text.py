@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # A login must look like an email address.
 LOGIN_PATTERN = r"[^@\s]+@[^@\s]+\.[^@\s]+"

@@ -10,13 +10,15 @@ from sightline.errors import require
 from sightline.operators import catalog
 from sightline.sources import uploads
 from sightline.sources.csv_files import read_csv, write_csv
+from sightline.sources.service import ServiceState
 from sightline.storage.files import write_tables
 from sightline.storage.scratch import materialize
-from sightline.sources.service import ServiceState
 
 
 def export_catalog(
-    spark: SparkSession, *, warehouse: str, output: str, object_types: Sequence[str] = ("report",), state: str | None = None
+    spark: SparkSession, *, warehouse: str, output: str, object_types: Sequence[str] = (
+        "report",
+    ), state: str | None = None
 ) -> DataFrame:
     """Replace ``output`` with CSV of ``type, uri, title, summary, tags``, and return what it then holds."""
     require(output=output, object_types=object_types)
@@ -37,8 +39,15 @@ def update_catalog(
     service = ServiceState(spark, warehouse, state)
     objects = service.table("catalog")
     lines = uploads.read_lines(spark, source, folder)
-    edits = materialize(catalog.check_edits(uploads.headed_rows(lines, catalog.EDIT_COLUMNS).drop("line_text"), objects))
-    write_tables(spark, reports, malformed_lines=uploads.malformed_lines(lines), rejected_edits=edits.where("problem IS NOT NULL"))
+    edits = materialize(
+        catalog.check_edits(uploads.headed_rows(lines, catalog.EDIT_COLUMNS).drop("line_text"), objects)
+    )
+    write_tables(
+        spark,
+        reports,
+        malformed_lines=uploads.malformed_lines(lines),
+        rejected_edits=edits.where("problem IS NOT NULL"),
+    )
     updated = catalog.apply_edits(objects, edits)
     service.commit(catalog=updated.drop("edit_line_id"))
     return updated
@@ -65,7 +74,9 @@ def plan_exports(
     set_aside = {}
     if source is None:
         require(ids=ids, tenant=tenant)
-        requests = spark.createDataFrame([(tenant, list(map(str, ids)))], "line_key string, cell_values array<string>")
+        requests = spark.createDataFrame(
+            [(tenant, list(map(str, ids)))], "line_key string, cell_values array<string>"
+        )
     else:
         require(source=source)
         lines = uploads.read_lines(spark, source, folder)

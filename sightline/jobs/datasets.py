@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from sightline.functions.uris import setting_uri
 from sightline.operators.manifests import convert_rows, parse_manifest
 from sightline.runtime import concurrently
 from sightline.sources import uploads
+from sightline.sources.service import ServiceState
 from sightline.storage.files import write_table
 from sightline.storage.scratch import materialize
-from sightline.sources.service import ServiceState
 
 # The key of a dataset's manifest in the tenant's settings is this prefix and the dataset's name.
 MANIFEST_PREFIX = "manifest_"
@@ -56,6 +58,8 @@ def load_dataset(
         tenant: See ``manifest``.
     """
     require(dataset=dataset, source=source, output=output, reports=reports)
+    if not re.fullmatch(r"\w[\w.-]*", dataset):
+        raise ValueError(f"{dataset!r} cannot be the name of a dataset's folder")
     if manifest is None:
         require(warehouse=warehouse, tenant=tenant)
         manifest = stored_manifest(ServiceState(spark, warehouse), tenant, dataset)

@@ -18,15 +18,14 @@ from sightline.functions.uris import setting_uri
 from sightline.operators import changes
 from sightline.operators.history import field_log, month_end_snapshots
 from sightline.operators.joins import union_all
-from sightline.operators.skew import look_up
 from sightline.runtime import concurrently
-from sightline.storage import files
-from sightline.sources.uploads import read_upload
 from sightline.sources.extracts import write_extracts, write_field_logs
-from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
+from sightline.sources.uploads import read_upload
+from sightline.sources.warehouse import read_all_columns
+from sightline.storage import files
+from sightline.storage.scratch import materialize
 from sightline.storage.snapshots import Snapshots
-from sightline.sources.warehouse import table_path
 
 # The key of an object type's cursor in the tenant's settings is this prefix and the type.
 CURSOR_PREFIX = "cursor_"
@@ -49,7 +48,9 @@ class _Cursors:
 
     def read(self, object_types: DataFrame) -> DataFrame:
         """``(object_type, cursor)``, null where the cursor is missing or unreadable."""
-        stored = object_types.select("object_type", self._uri).join(self._service.table("settings"), "uri", "left")
+        stored = object_types.select("object_type", self._uri).join(
+            self._service.table("settings"), "uri", "left"
+        )
         return stored.select("object_type", parse_instant(F.col("value")).alias("cursor"))
 
     def store(self, rows: DataFrame, cursor: Column) -> None:
@@ -59,8 +60,8 @@ class _Cursors:
 
 
 def _read_versions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The feed with the schema of its files, so that fields added in the CRM are extracted too."""
-    return spark.read.parquet(table_path(warehouse, "record_versions"))
+    """The feed with all columns of its files, so that fields added in the CRM are extracted too."""
+    return read_all_columns(spark, warehouse, "record_versions")
 
 
 def _of_types(records: DataFrame, object_types: Sequence[str] | None) -> DataFrame:
@@ -75,11 +76,15 @@ def _types(versions: DataFrame, object_types: Sequence[str] | None) -> DataFrame
 
 
 def _write(rows: DataFrame, fields: Sequence[str], run_at: Column, output: str) -> None:
-    write_extracts(rows.select("object_type", F.unix_seconds(run_at).alias("run_epoch"), *map(column, fields)), output)
+    write_extracts(
+        rows.select("object_type", F.unix_seconds(run_at).alias("run_epoch"), *map(column, fields)), output
+    )
 
 
 def extract_full(
-    spark: SparkSession, *, warehouse: str, output: str, run_at: datetime, object_types: Sequence[str] | None = None
+    spark: SparkSession, *, warehouse: str, output: str, run_at: datetime, object_types: Sequence[
+        str
+    ] | None = None
 ) -> list[str]:
     """Write all live records, with all their fields, as one extract per object type, and return the fields.
 
@@ -118,7 +123,7 @@ def extract_incremental(
         moment = datetime.fromtimestamp(epoch, UTC)
         files.touch(spark, f"{started}/{epoch}")
         windows = materialize(changes.extract_windows(cursors.read(_types(versions, object_types)), moment))
-        changed = changes.extract_changes(versions, windows, moment)
+        changed = materialize(changes.extract_changes(versions, windows, moment))
         _write(changed, changes.record_fields(versions), instant(moment), output)
         cursors.store(windows, F.col("next_cursor"))
         files.touch(spark, f"{finished}/{epoch}")
@@ -141,9 +146,9 @@ def backfill_extracts(
 ) -> DataFrame:
     """Write the nightly extracts of every UTC midnight from ``first_run`` to ``last_run``, in one pass.
 
-    Returns the ledger of all runs so far, which is kept in ``_ledger`` under ``output`` and committed after
-    the data. A type's last run in the ledger is its cursor: a restart, or a later call with a longer
-    range, writes only the runs after it.
+    Returns the ledger of all runs so far, which is committed to ``_state`` under ``output`` after the data,
+    together with one cursor per type. A restart, or a later call with a longer range, writes only the runs
+    after the cursors.
     """
     require(output=output)
     first, last = epoch_seconds(first_run), epoch_seconds(last_run)
@@ -152,22 +157,26 @@ def backfill_extracts(
     versions = _read_versions(spark, warehouse)
     fields = changes.record_fields(versions)
     extracted = _of_types(changes.nightly_changes(versions, first_run, last_run), object_types)
-    counted = changes.nightly_changes(changes.narrowed(versions, ["object_type", "arrived_at"]), first_run, last_run)
+    counted = changes.nightly_changes(
+        changes.narrowed(versions, ["object_type", "arrived_at"]), first_run, last_run
+    )
     ledger = changes.nightly_ledger(counted, _types(versions, object_types), first_run, last_run)
 
-    ledgers = Snapshots(spark, f"{output}/_ledger")
-    read_ledger = spark.read.schema(ledger.schema).parquet
-    if path := ledgers.latest("ledger"):
-        done = read_ledger(path)
-        extracted, ledger = _after_cursors(extracted, done), done.unionByName(_after_cursors(ledger, done))
-    _write(extracted.hint("rebalance", "object_type", "run_at"), fields, F.col("run_at"), output)
-    ledgers.commit(ledger=ledger)
-    return read_ledger(ledgers.latest("ledger"))
-
-
-def _after_cursors(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    cursors = ledger.groupBy("object_type").agg(F.expr("max(run_at) AS cursor"))
-    return look_up(rows, cursors, "object_type").where("cursor IS NULL OR run_at > cursor").drop("cursor")
+    state = Snapshots(spark, f"{output}/_state")
+    if stored := state.latest("cursors"):
+        cursors = spark.read.parquet(stored)
+        extracted = _after_cursors(extracted, cursors)
+        ledger = spark.read.parquet(state.latest("ledger")).unionByName(_after_cursors(ledger, cursors))
+    write = partial(
+        _write, extracted.hint("rebalance", "object_type", "run_at"), fields, F.col("run_at"), output
+    )
+    _, ledger = concurrently(spark, write, partial(materialize, ledger))
+    state.commit(ledger=ledger, cursors=ledger.groupBy("object_type").agg(F.expr("max(run_at) AS cursor")))
+    return ledger
+
+
+def _after_cursors(rows: DataFrame, cursors: DataFrame) -> DataFrame:
+    return rows.join(cursors, "object_type", "left").where("cursor IS NULL OR run_at > cursor").drop("cursor")
 
 
 def write_month_ends(spark: SparkSession, *, warehouse: str, output: str, fields: Sequence[str]) -> DataFrame:

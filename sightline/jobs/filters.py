@@ -23,12 +23,12 @@ from sightline.operators.grants import (
 )
 from sightline.operators.joins import union_all
 from sightline.operators.membership import known_users
-from sightline.operators.ordering import assign_batches
+from sightline.operators.ordering import list_batches
 from sightline.sources import uploads
-from sightline.storage.files import write_table, write_tables
-from sightline.storage.scratch import materialize
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
+from sightline.storage.files import write_table, write_tables
+from sightline.storage.scratch import materialize
 
 # The most filters that the service accepts in one request.
 FILTERS_PER_REQUEST = 200
@@ -99,8 +99,12 @@ def sync_user_filters(
     else:
         grants = grants_from_columns(uploads.read_upload(spark, source), labels, login_column)
 
-    held = filter_sync.held_filters(service.table("user_filters", tenant), service.table("filter_holders", tenant))
-    plan, problems = _plan(grants, held, service, read_table(spark, warehouse, "label_elements"), tenant, options)
+    held = filter_sync.held_filters(
+        service.table("user_filters", tenant), service.table("filter_holders", tenant)
+    )
+    plan, problems = _plan(
+        grants, held, service, read_table(spark, warehouse, "label_elements"), tenant, options
+    )
     if options.dry_run:
         return plan
 
@@ -141,7 +145,13 @@ def sync_variable_filters(
         folder: Read the shorthand from this folder of the staging table at ``shorthand``.
         options: See ``SyncOptions``.
     """
-    require(variable=variable, tenant=tenant, state=state, reports=reports, shorthand_or_definitions=shorthand or definitions)
+    require(
+        variable=variable,
+        tenant=tenant,
+        state=state,
+        reports=reports,
+        shorthand_or_definitions=shorthand or definitions,
+    )
     options = options or SyncOptions()
     service = ServiceState(spark, warehouse, state)
     grants, set_aside = [], {}
@@ -154,17 +164,21 @@ def sync_variable_filters(
         grants.append(grants_from_definitions(nested.selectExpr("login", "inline(filters)")))
 
     held = service.table("variable_filters", tenant).where(F.col("variable_id") == variable)
-    plan, problems = _plan(union_all(grants), held, service, read_table(spark, warehouse, "label_elements"), tenant, options)
+    plan, problems = _plan(
+        union_all(grants), held, service, read_table(spark, warehouse, "label_elements"), tenant, options
+    )
     plan = plan.select(F.lit(variable).alias("variable_id"), "*")
     if options.dry_run:
         return plan
 
     plan = write_tables(spark, reports, plan=plan, **problems, **set_aside)["plan"]
     new_uri = new_object_uri(tenant, F.lit(variable), F.col("user_uri"), F.col("expression"))
-    creations = assign_batches(filter_sync.created_filters(plan, new_uri), [], "filter_uri", FILTERS_PER_REQUEST)
-    write_table(creations, f"{reports}/creations")
+    creations = filter_sync.created_filters(plan, new_uri).selectExpr("struct(*) AS filter")
+    write_table(list_batches(creations, [], "filter", FILTERS_PER_REQUEST), f"{reports}/creations")
     after = filter_sync.next_filters(plan, held, new_uri)
-    service.commit(variable_filters=service.replacing("variable_filters", after, tenant_id=tenant, variable_id=variable))
+    service.commit(
+        variable_filters=service.replacing("variable_filters", after, tenant_id=tenant, variable_id=variable)
+    )
     return plan
 
 

@@ -61,7 +61,9 @@ def export_hierarchy(
     lines = read_upload(spark, source, encoding=encoding, position_column=_LINE)
     kept = [name for name in dict.fromkeys([*fields, position_column]) if name not in (None, id_column)]
     nodes = _one_row_per_id(lines, id_column, manager_column, kept)
-    hierarchy = build_hierarchy(nodes, id_column, "_managers", position_column=position_column, fail_on_unknown=fail_on_unknown)
+    hierarchy = build_hierarchy(
+        nodes, id_column, "_managers", position_column=position_column, fail_on_unknown=fail_on_unknown
+    )
     if strict:
         found = violations(hierarchy).where("violation != 'unknown_manager'")
         fail_on_rows(found, "violations keep the hierarchy from being one tree")
@@ -73,10 +75,9 @@ def export_hierarchy(
         write_csv(pairs, output)
         return pairs
 
-    forest = hierarchy.as_forest()
-    left_out = trees.unrooted_nodes(forest)
+    left_out = trees.unrooted_nodes(hierarchy)
     if form == "lists":
-        lists = trees.closure_lists(forest, fields, order_by=_LINE if file_order else None)
+        lists = trees.closure_lists(hierarchy, fields, order_by=_LINE if file_order else None)
         concurrently(
             spark,
             lambda: write_ragged_csv(lists, output, ["node", *fields], "subordinate_ids"),
@@ -84,7 +85,7 @@ def export_hierarchy(
         )
         return lists
 
-    levels = trees.flatten_levels(forest, fields)
+    levels = trees.flatten_levels(hierarchy, fields)
     concurrently(spark, lambda: write_csv(levels, output), lambda: write_table(left_out, f"{reports}/left_out"))
     return levels
 

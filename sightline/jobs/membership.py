@@ -12,10 +12,10 @@ from sightline.errors import DataError, fail_on_rows, require, require_choice
 from sightline.operators import membership
 from sightline.operators.membership import UserColumns
 from sightline.operators.skew import look_up
+from sightline.sources.service import ServiceState
 from sightline.sources.uploads import read_upload
 from sightline.storage.files import write_tables
 from sightline.storage.scratch import materialize
-from sightline.sources.service import ServiceState
 
 MODES = ("directory", "directory_and_tenant", "all_tenants", "one_tenant", "custom_id")
 _MODES_OF_ONE_TENANT = ("directory_and_tenant", "one_tenant")
@@ -53,7 +53,7 @@ def sync_users(
     sso_provider: str | None = None,
     ignore_failures: bool = False,
 ) -> SyncPlans:
-    """Sync a user file into the service's tables, which change together in one commit.
+    """Sync a user file into the service's tables: the directory first, so that no member lacks an account.
 
     Args:
         spark: The session.
@@ -80,21 +80,22 @@ def sync_users(
         fail_on_rows(tables["rejected_users"].select("login"), "rows have an unusable login")
 
     service = ServiceState(spark, warehouse, state)
-    directory = service.table("directory")
     if mode in ("directory", "directory_and_tenant"):
-        tables["directory_plan"] = membership.plan_directory(users, directory)
+        tables["directory_plan"] = membership.plan_directory(users, service.table("directory"))
     routing = None if mode == "directory" else _route(users, service, mode, tenant)
     if routing:
-        tables |= {"members_plan": membership.plan_members(routing.wanted, routing.synced, whitelist), **routing.reports}
+        tables |= {
+            "members_plan": membership.plan_members(routing.wanted, routing.synced, whitelist),
+            **routing.reports,
+        }
     written = write_tables(spark, reports, **tables)
     plans = SyncPlans(written.get("directory_plan"), written.get("members_plan"))
 
-    changed = {}
     if plans.directory is not None:
-        changed["directory"] = directory = plans.directory.drop("action")
+        service.commit(directory=plans.directory.drop("action"))
     if routing:
-        changed["members"] = routing.untouched.unionByName(membership.members_after(plans.members, directory))
-    service.commit(**changed)
+        synced = membership.members_after(plans.members, service.table("directory"))
+        service.commit(members=routing.untouched.unionByName(synced))
     return plans
 
 
@@ -109,7 +110,11 @@ def _read_feed(
         columns = replace(columns, line_id="_line")
 
     # Any other column may be absent, but without these no row would match and every member would be removed.
-    routed_by = {"one_tenant": columns.tenant_id, "all_tenants": columns.tenant_id, "custom_id": columns.customer_code}
+    routed_by = {
+        "one_tenant": columns.tenant_id,
+        "all_tenants": columns.tenant_id,
+        "custom_id": columns.customer_code,
+    }
     if absent := {columns.login, routed_by.get(mode, columns.login)} - set(rows.columns):
         raise DataError(f"the user file has no column {' or '.join(sorted(absent))}")
     users = membership.normalize_users(rows, columns, sso_provider=sso_provider).drop("directory_name")
@@ -120,7 +125,9 @@ def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | Non
     members = service.table("members")
     is_tenant = F.col("tenant_id") == tenant
     if mode in _MODES_OF_ONE_TENANT:
-        wanted = users.where(is_tenant) if mode == "one_tenant" else users.withColumn("tenant_id", F.lit(tenant))
+        wanted = users.where(is_tenant) if mode == "one_tenant" else users.withColumn(
+            "tenant_id", F.lit(tenant)
+        )
         return _Routing(wanted, members.where(is_tenant), members.where(~is_tenant), {})
 
     if mode == "all_tenants":
@@ -130,7 +137,9 @@ def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | Non
         wanted = checked.where("_known")
         reports = {"unknown_tenants": checked.where("_known IS NULL").drop("_known")}
     else:
-        codes = materialize(membership.tenant_codes(service.table("members", tenant), service.table("settings")))
+        codes = materialize(
+            membership.tenant_codes(service.table("members", tenant), service.table("settings"))
+        )
         tenants = codes.where("customer_code IS NOT NULL")
         if tenant and tenants.isEmpty():
             raise DataError(f"tenant {tenant!r} has no {membership.CUSTOM_ID_KEY} setting")
@@ -153,5 +162,7 @@ def check_user_feed(
     require(feed=feed, output=output, directory_name=directory_name)
     rows = read_upload(spark, feed) if isinstance(feed, str) else feed
     users = membership.normalize_users(rows, columns, directory_name=directory_name, sso_provider=sso_provider)
-    written = write_tables(spark, output, valid=users.where("problem IS NULL"), rejected=users.where("problem IS NOT NULL"))
+    written = write_tables(
+        spark, output, valid=users.where("problem IS NULL"), rejected=users.where("problem IS NOT NULL")
+    )
     return written["valid"].union(written["rejected"])

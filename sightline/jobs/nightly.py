@@ -13,9 +13,9 @@ from sightline.operators.changes import live_records
 from sightline.operators.reach import resolve_model
 from sightline.operators.visibility import record_visibility
 from sightline.runtime import concurrently
-from sightline.storage import files
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.warehouse import read_table
+from sightline.storage import files
 
 
 def refresh_tenant(
@@ -33,7 +33,9 @@ def refresh_tenant(
 
     def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         path = f"{output}/{name}"
-        return spark.read.parquet(path) if files.is_finished(spark, path) else files.write_table(compute(), path)
+        return spark.read.parquet(path) if files.is_finished(spark, path) else files.write_table(
+            compute(), path
+        )
 
     def resolve_visibility() -> DataFrame:
         return record_visibility(resolve_model(model), read_table(spark, warehouse, "record_shares"), versions)

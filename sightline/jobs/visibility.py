@@ -69,13 +69,17 @@ def export_visibility(
 
     def resolve() -> Reach:
         in_warehouse = isinstance(model, str)
-        return resolve_model(read_sharing_model(spark, model) if in_warehouse else read_sharing_model_csv(spark, model, encoding))
+        return resolve_model(
+            read_sharing_model(spark, model) if in_warehouse else read_sharing_model_csv(spark, model, encoding)
+        )
 
     def read_inputs(kind: ObjectType) -> tuple[DataFrame, DataFrame]:
         read = partial(read_upload, spark, encoding=encoding)
         name = F.lit(kind.name).alias("object_type")
         shares = read(kind.shares).select(
-            name, column(kind.share_id_column).alias("record_id"), column(kind.principal_column).alias("principal_id")
+            name, column(kind.share_id_column).alias("record_id"), column(
+                kind.principal_column
+            ).alias("principal_id")
         )
         return shares, read(kind.records).select(name, column(kind.record_id_column).alias("record_id"))
 
@@ -85,7 +89,9 @@ def export_visibility(
         pairs = record_visibility(reach, shares, records).selectExpr("user_id", "record_id AS object_id")
         write_csv(pairs, kind.output, compression=compression)
 
-    concurrently(spark, *(partial(export, kind, *tables) for kind, tables in zip(object_types, inputs, strict=True)))
+    concurrently(
+        spark, *(partial(export, kind, *tables) for kind, tables in zip(object_types, inputs, strict=True))
+    )
 
 
 def refresh_visibility(spark: SparkSession, *, warehouse: str, table: str, since: datetime) -> DataFrame:

@@ -30,7 +30,9 @@ def leaver_memberships(members: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.expr("min(user_id) AS user_id"), F.bool_or(active).alias("active"))
         .where("NOT active")
     )
-    managers = nearest_above(build_hierarchy(users, "user_id", "manager_id"), active).toDF("user_id", "reviewer_id")
+    managers = nearest_above(
+        build_hierarchy(users, "user_id", "manager_id"), active
+    ).toDF("user_id", "reviewer_id")
     leavers = leavers.join(managers, "user_id", "left").drop("active")
     return attach(members.select("*", _loosely("login")), leavers, "person", "inner").drop("person")
 

@@ -37,14 +37,16 @@ def apply_edits(catalog: DataFrame, checked_edits: DataFrame) -> DataFrame:
 def requested_objects(requests: DataFrame) -> DataFrame:
     """Distinct ``(uri, id)`` from ragged rows whose ``line_key`` is a tenant and whose values are object ids."""
     ids = requests.where("line_key IS NOT NULL").selectExpr("line_key", "explode(cell_values) AS id")
-    return ids.select(object_uri(F.col("line_key"), F.trim("id")).alias("uri"), F.trim("id").alias("id")).distinct()
+    return ids.select(
+        object_uri(F.col("line_key"), F.trim("id")).alias("uri"), F.trim("id").alias("id")
+    ).distinct()
 
 
 def plan_exports(requested: DataFrame, catalog: DataFrame) -> DataFrame:
     """The work list: one item ``<id>`` per requested report, and one ``<id>_<n>`` per dashboard tab."""
     objects = requested.join(catalog.where("object_type IN ('report', 'dashboard')"), "uri")
     items = objects.selectExpr(
-        "uri", "id", "object_type", "posexplode_outer(if(object_type = 'dashboard', tabs, NULL)) AS (tab_index, tab_id)"
+        "*", "posexplode_outer(if(object_type = 'dashboard', tabs, NULL)) AS (tab_index, tab_id)"
     )
     return items.where("object_type = 'report' OR tab_index IS NOT NULL").selectExpr(
         "uri", "concat_ws('_', id, tab_index) AS item_name", "object_type", "tab_index", "tab_id"

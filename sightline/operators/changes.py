@@ -55,7 +55,9 @@ def live_records(versions: DataFrame, fields: Sequence[str] | None = None) -> Da
 
 def changed_between(versions: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The versions stamped at or after ``start`` and before ``end``."""
-    return versions.where((F.col("system_modstamp") >= instant(start)) & (F.col("system_modstamp") < instant(end)))
+    return versions.where(
+        (F.col("system_modstamp") >= instant(start)) & (F.col("system_modstamp") < instant(end))
+    )
 
 
 def extract_windows(cursors: DataFrame, run_at: datetime) -> DataFrame:
@@ -71,9 +73,14 @@ def extract_windows(cursors: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def extract_changes(versions: DataFrame, windows: DataFrame, run_at: datetime) -> DataFrame:
-    """The records, as they stood at ``run_at``, that changed in their type's window and were not deleted."""
-    current = live_records(versions.where(F.col("system_modstamp") < instant(run_at)))
-    return attach(current, windows, "object_type", "inner").where("system_modstamp >= window_start")
+    """The records, as they stood at ``run_at``, that changed in their type's window and were not deleted.
+
+    Versions older than every window cannot be among them, so the scan skips the feed's past.
+    """
+    earliest = windows.select(F.unix_micros(F.min("window_start"))).first()[0]
+    stamp = F.col("system_modstamp")
+    recent = versions.where((stamp >= F.timestamp_micros(F.lit(earliest))) & (stamp < instant(run_at)))
+    return live_records(recent).join(windows, "object_type").where("system_modstamp >= window_start")
 
 
 def nightly_changes(versions: DataFrame, first_run: datetime, last_run: datetime) -> DataFrame:
@@ -82,15 +89,21 @@ def nightly_changes(versions: DataFrame, first_run: datetime, last_run: datetime
     A run covers the day before it and sees only what had arrived by then. All runs share a single pass.
     """
     covered = changed_between(versions, first_run - timedelta(days=1), last_run)
-    seen = covered.withColumn("run_at", next_utc_midnight(F.col("system_modstamp"))).where("arrived_at < run_at")
+    seen = covered.withColumn(
+        "run_at", next_utc_midnight(F.col("system_modstamp"))
+    ).where("arrived_at < run_at")
     return without_deleted(latest_versions(seen, per=["run_at"]))
 
 
-def nightly_ledger(extracted: DataFrame, object_types: DataFrame, first_run: datetime, last_run: datetime) -> DataFrame:
+def nightly_ledger(
+    extracted: DataFrame, object_types: DataFrame, first_run: datetime, last_run: datetime
+) -> DataFrame:
     """Per object type and run, even an empty one: its window, the rows ``extracted`` and the ``newest_change``."""
     midnights = f"sequence({epoch_seconds(first_run)}L, {epoch_seconds(last_run)}L, {SECONDS_PER_DAY}L)"
     runs = object_types.selectExpr("object_type", f"explode({midnights}) AS epoch").selectExpr(
-        "object_type", "timestamp_seconds(epoch) AS run_at", f"timestamp_seconds(epoch - {SECONDS_PER_DAY}) AS window_start"
+        "object_type",
+        "timestamp_seconds(epoch) AS run_at",
+        f"timestamp_seconds(epoch - {SECONDS_PER_DAY}) AS window_start",
     )
     sizes = extracted.groupBy("object_type", "run_at").agg(
         F.expr("count(*) AS extracted"), F.expr("max(system_modstamp) AS newest_change")

@@ -73,7 +73,9 @@ def compile_resolved(resolved: DataFrame, *, on_empty: str = "allow") -> DataFra
     return filters.withColumn("expression", expression).drop("attribute_uri")
 
 
-def compile_filters(grants: DataFrame, elements: DataFrame, users: DataFrame, *, on_empty: str = "allow") -> DataFrame:
+def compile_filters(
+    grants: DataFrame, elements: DataFrame, users: DataFrame, *, on_empty: str = "allow"
+) -> DataFrame:
     """``compile_resolved`` for ``grants``, with each login's ``user_uri`` from ``users``, or null."""
     filters = compile_resolved(resolve_values(grants, elements), on_empty=on_empty)
     return filters.join(users.select("login", "user_uri"), "login", "left")
@@ -81,7 +83,9 @@ def compile_filters(grants: DataFrame, elements: DataFrame, users: DataFrame, *,
 
 def subtree_filters(hierarchy: Hierarchy, elements: DataFrame, label: str) -> DataFrame:
     """Per ``node``, the filter on ``label`` that allows its own id and the ids of everyone below it."""
-    ids = hierarchy.nodes.select("node", F.lit(label).alias("label_name"), F.col("node").cast("string").alias("value"))
+    ids = hierarchy.nodes.select(
+        "node", F.lit(label).alias("label_name"), F.col("node").cast("string").alias("value")
+    )
     granted = spread_upward(hierarchy, resolve_values(ids, elements), "node").selectExpr(
         "*", "ancestor_id AS login", "string(NULL) AS over_name", "string(NULL) AS to_name"
     )
@@ -94,9 +98,13 @@ def describe_filters(filters: DataFrame, elements: DataFrame) -> DataFrame:
     Each bracketed element uri is replaced by its display value. The expression is cut before every
     opening bracket and the pieces are looked up with one join, so inserted text is never read again.
     """
-    pieces = filters.selectExpr("filter_uri", r"posexplode_outer(split(expression, r'(?=\[)')) AS (place, piece)")
+    pieces = filters.selectExpr(
+        "filter_uri", r"posexplode_outer(split(expression, r'(?=\[)')) AS (place, piece)"
+    )
     token = r"r'\A\[([^\]]*+)\]'"
-    pieces = pieces.selectExpr("*", f"if(piece RLIKE {token}, regexp_extract(piece, {token}), NULL) AS element_uri")
+    pieces = pieces.selectExpr(
+        "*", f"if(piece RLIKE {token}, regexp_extract(piece, {token}), NULL) AS element_uri"
+    )
     shown = F.expr("coalesce('[' || display_value || substring(piece, length(element_uri) + 2), piece)")
     return (
         pieces.join(elements.select("element_uri", "display_value"), "element_uri", "left")

@@ -25,7 +25,9 @@ def held_filters(filters: DataFrame, holders: DataFrame) -> DataFrame:
 def current_filters(filters: DataFrame, holders: DataFrame) -> DataFrame:
     """``held_filters``, plus one row with a null ``user_uri`` for each filter that nobody holds."""
     unheld = filters.join(_listed(holders).select("filter_uri").distinct(), "filter_uri", "left_anti")
-    return held_filters(filters, holders).unionByName(unheld.select("filter_uri", "expression"), allowMissingColumns=True)
+    return held_filters(filters, holders).unionByName(
+        unheld.select("filter_uri", "expression"), allowMissingColumns=True
+    )
 
 
 def plan_filter_changes(wanted: DataFrame, current: DataFrame) -> DataFrame:

@@ -43,7 +43,10 @@ def _describe(label: Label) -> list[Column]:
 def grants_from_columns(rows: DataFrame, labels: Sequence[Label], login_column: str | int = 0) -> DataFrame:
     """Grants from rows that hold a login and one value per label. Values in one row are unrelated."""
     values = [column_at(rows, label.name if label.column is None else label.column) for label in labels]
-    grants = [F.struct(*_describe(label), value.cast("string").alias("value")) for label, value in zip(labels, values, strict=True)]
+    grants = [
+        F.struct(*_describe(label), value.cast("string").alias("value"))
+        for label, value in zip(labels, values, strict=True)
+    ]
     return rows.select(column_at(rows, login_column).alias("login"), F.inline(F.array(grants)))
 
 
@@ -66,7 +69,9 @@ def grants_from_shorthand(rows: DataFrame) -> DataFrame:
 
 def grants_from_definitions(definitions: DataFrame) -> DataFrame:
     """Grants from full filter definitions, as ``collect_filters`` returns them."""
-    return definitions.where("label_name IS NOT NULL").selectExpr(*FILTER_KEY, "explode_outer(filter_values) AS value")
+    return definitions.where("label_name IS NOT NULL").selectExpr(
+        *FILTER_KEY, "explode_outer(filter_values) AS value"
+    )
 
 
 def collect_filters(grants: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ ends in a stored table, so lineage stays short and a lost executor costs only it
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,19 @@ from sightline.storage.scratch import materialize_measured
 # With one parent per node a jump adds no rows, so several fit in a pass: two passes cover 16 levels.
 JUMPS_PER_PASS = 3
 
+_HOPS = [f"hop{number}" for number in range(JUMPS_PER_PASS + 1)]
+
 
-def _jump(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``further``, the row of ``known`` for each row's ``next`` node, or null.
+def _jump(known: DataFrame) -> DataFrame:
+    """Each row of ``known`` as the struct ``hop0``, the row of its ``next`` node as ``hop1``, and so on.
 
-    Finished rows are keyed by their own node, since their null ``next`` would send them all to one task.
+    A row that has nowhere to go is keyed by its own node, since null keys would all meet in one task.
     """
-    further = known.selectExpr("node AS further_node", "struct(* EXCEPT (node)) AS further")
-    return rows.join(further, F.expr("coalesce(next, node) = further_node AND next IS NOT NULL"), "left")
+    hops = known.selectExpr("struct(*) AS hop0")
+    for last, hop in pairwise(_HOPS):
+        condition = f"coalesce({last}.next, hop0.node) = {hop}.node AND {last}.next IS NOT NULL"
+        hops = hops.join(known.selectExpr(f"struct(*) AS {hop}"), F.expr(condition), "left")
+    return hops
 
 
 def ancestor_paths(links: DataFrame) -> DataFrame:
@@ -47,28 +54,33 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
         "false AS on_cycle",
     )
     while True:
-        known = paths
-        for _ in range(JUMPS_PER_PASS):
-            paths = _extend_paths(paths, known)
-        paths = paths.withColumn("path", F.expr("if(loops, array_distinct(path), path)"))
-        paths, measured = materialize_measured(paths, unfinished=F.count("next"))
+        paths, measured = materialize_measured(_extend_paths(paths), unfinished=F.count("next"))
         if not measured["unfinished"]:
             return paths.drop("next")
 
 
-def _extend_paths(paths: DataFrame, known: DataFrame) -> DataFrame:
-    """Append to each unfinished path the path of the node it continues at."""
-    extended = _jump(paths, known).selectExpr(
-        "node",
-        "if(further IS NULL, path, concat(path, further.path)) AS path",
-        "further.next",
-        "if(further IS NULL, coalesce(unknown_parent, next), further.unknown_parent) AS unknown_parent",
-        "loops OR further.loops IS TRUE AS loops",
-        "on_cycle OR (further.next = node OR array_contains(further.path, node)) IS TRUE AS on_cycle",
+def _extend_paths(paths: DataFrame) -> DataFrame:
+    """String together the paths of all hops, and end those that have come back to one of their nodes."""
+    beyond = ", ".join(f"coalesce({hop}.path, array())" for hop in _HOPS[1:])
+    dead_ends = [f"{hop}.unknown_parent" for hop in _HOPS]
+    dead_ends += [f"if({hop} IS NULL, {last}.next, NULL)" for last, hop in pairwise(_HOPS)]
+    walks = _jump(paths).selectExpr(
+        "hop0.node",
+        f"concat(hop0.path, {beyond}) AS walk",
+        f"{_HOPS[-1]}.next",
+        f"coalesce({', '.join(dead_ends)}) AS unknown_parent",
+        f"({' OR '.join(f'{hop}.loops' for hop in _HOPS)}) AS met_loop",
+        "hop0.on_cycle",
     )
-    loops = "loops OR array_contains(path, next) IS TRUE"
-    return extended.selectExpr(
-        "node", "path", f"if({loops}, NULL, next) AS next", "unknown_parent", f"{loops} AS loops", "on_cycle"
+    loops = "(met_loop OR array_contains(walk, next)) IS TRUE"
+    returns = "next <=> node OR array_contains(slice(walk, 2, size(walk)), node)"
+    return walks.selectExpr(
+        "node",
+        f"if({loops}, array_distinct(walk), walk) AS path",
+        f"if({loops}, NULL, next) AS next",
+        "unknown_parent",
+        f"{loops} AS loops",
+        f"on_cycle OR ({loops} AND ({returns})) AS on_cycle",
     )
 
 
@@ -81,14 +93,12 @@ def find_tops(links: DataFrame) -> DataFrame:
     climbs = links.selectExpr("node", "node AS top", "0L AS steps", "parent AS next")
     covered = 1
     while True:
-        known = climbs
-        for _ in range(JUMPS_PER_PASS):
-            climbs = _jump(climbs, known).selectExpr(
-                "node",
-                "coalesce(further.top, top) AS top",
-                "coalesce(steps + further.steps + 1, steps) AS steps",
-                "further.next",
-            )
+        climbs = _jump(climbs).selectExpr(
+            "hop0.node",
+            f"coalesce({', '.join(f'{hop}.top' for hop in reversed(_HOPS))}) AS top",
+            f"{' + '.join(f'coalesce({hop}.steps + 1, 0)' for hop in _HOPS)} - 1 AS steps",
+            f"{_HOPS[-1]}.next",
+        )
         covered *= JUMPS_PER_PASS + 1
         climbs, measured = materialize_measured(climbs, levels=F.expr("max(if(next IS NULL, steps + 1, 0))"))
         # Every climb over fewer than `covered` levels has ended. Levels have no gaps, so if the last of

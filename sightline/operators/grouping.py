@@ -18,7 +18,9 @@ def _pick_per_key(rows: DataFrame, key: Names, order_by: Names, pick: Callable[.
     keys = as_names(key)
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*map(column, keys)).agg(pick(_struct(others), _struct(order_by)).alias("_row"))
-    return picked.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))
+    return picked.selectExpr(
+        *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns)
+    )
 
 
 def first_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
@@ -39,7 +41,9 @@ def first_and_last(rows: DataFrame, key: Names, order_by: Names, fields: Sequenc
         F.max_by(_struct(fields), _struct(order_by)).alias("_last"),
         F.expr("count(*) AS row_count"),
     )
-    picked = [f"_{end}.{quoted(field)} AS {quoted(f'{end}_{field}')}" for end in ("first", "last") for field in fields]
+    picked = [
+        f"_{end}.{quoted(field)} AS {quoted(f'{end}_{field}')}" for end in ("first", "last") for field in fields
+    ]
     return ends.selectExpr(*map(quoted, keys), *picked, "row_count")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,49 +21,90 @@ from sightline.operators.skew import attach, spread_join
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """Nodes and the managers they name. Make one with ``build_hierarchy``.
+    """An adjacency list with one row per node. What is derived from it is worked out once, when first used.
 
     Attributes:
-        rows: The input, from which operators take the nodes' other fields.
-        id_column: The column of ``rows`` that identifies a node.
-        nodes: ``(node)``, each once.
-        named: ``(node, parent, is_primary)`` for every non-blank parent id, known or not.
-        edges: Distinct ``(node, parent, is_primary)`` between nodes.
-        unknown: ``(node, parent)`` for the named parents that do not exist.
-        links: ``(node, parent)``, one row per node, if it is known that none has several parents.
+        rows: The nodes, from which operators also take their other fields.
+        id_column: The column that identifies a node. Ids may have any atomic type and are never null.
+        parent_columns: Columns that each hold one parent id or an array of them.
+        position_column: If given, parent ids name these positions rather than nodes, and every holder of
+            a position manages every node that names it.
+        blank_ids: Whether a blank parent id names a node. By default it names nobody, like null.
     """
 
     rows: DataFrame
     id_column: str
-    nodes: DataFrame
-    named: DataFrame
-    edges: DataFrame
-    unknown: DataFrame
-    links: DataFrame | None
+    parent_columns: Sequence[str]
+    position_column: str | None = None
+    blank_ids: bool = False
 
     def fields(self, names: Sequence[str], *, id_as: str = "node", prefix: str = "") -> DataFrame:
         """The id and the named fields of every node."""
         fields = [column(name).alias(prefix + name) for name in names]
         return self.rows.select(column(self.id_column).alias(id_as), *fields)
 
-    def as_forest(self) -> Hierarchy:
-        """The same hierarchy with ``links``. Fails if a node has several managers."""
-        if self.links is not None:
-            return self
+    def _names_someone(self, parent: Column) -> Column:
+        return parent.isNotNull() if self.blank_ids else ~is_blank(parent)
+
+    @property
+    def has_single_parents(self) -> bool:
+        """Whether the columns alone rule out a second manager, which allows cheaper plans."""
+        first, *others = self.parent_columns
+        return not (others or self.position_column or _is_array(self.rows, first))
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """``(node)``"""
+        return self.fields(())
+
+    @cached_property
+    def named(self) -> DataFrame:
+        """``(node, parent, is_primary)`` for every parent id, known or not. The first column's are primary."""
+        primary = self.parent_columns[0]
+        parents = [_named_parents(self.rows, name, primary=name == primary) for name in self.parent_columns]
+        named = self.rows.select(column(self.id_column).alias("node"), F.inline(F.concat(*parents)))
+        return named.where(self._names_someone(F.col("parent")))
+
+    @cached_property
+    def _holders(self) -> DataFrame:
+        position = column(self.position_column or self.id_column)
+        return self.rows.select(position.alias("parent"), column(self.id_column).alias("holder"))
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        """Distinct ``(node, parent, is_primary)`` between nodes."""
+        join = spread_join if self.position_column else DataFrame.join
+        held = join(self.named, self._holders, "parent")
+        return held.groupBy(
+            "node", F.col("holder").alias("parent")
+        ).agg(F.expr("any(is_primary) AS is_primary"))
+
+    @cached_property
+    def unknown(self) -> DataFrame:
+        """``(node, parent)`` for the named parents that do not exist."""
+        positions = self._holders.select("parent").distinct()
+        return attach(self.named, positions, "parent", "left_anti").select("node", "parent")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """``(node, parent)`` with exactly one row per node. Fails if a node has several managers."""
+        if self.has_single_parents:
+            parent = column(self.parent_columns[0])
+            return self.rows.select(
+                column(self.id_column), F.when(self._names_someone(parent), parent)
+            ).toDF("node", "parent")
         fail_on_rows(_with_several_managers(self), "nodes have several managers")
-        parents = self.edges.select("node", "parent").unionByName(
-            self.unknown.join(self.edges, "node", "left_anti").groupBy("node").agg(F.min("parent").alias("parent"))
-        )
-        return replace(self, links=self.nodes.join(parents, "node", "left"))
+        unknown = self.unknown.join(self.edges, "node", "left_anti").groupBy("node").agg(F.min("parent"))
+        return self.nodes.join(self.edges.select("node", "parent").union(unknown), "node", "left")
 
     @cached_property
     def paths(self) -> DataFrame:
-        """``graph.ancestor_paths`` of a hierarchy with at most one manager per node, computed once."""
-        return graph.ancestor_paths(self.as_forest().links)
+        """``graph.ancestor_paths`` of the links."""
+        return graph.ancestor_paths(self.links)
 
     @cached_property
     def reachable(self) -> DataFrame:
-        """``graph.transitive_closure`` of the edges, computed once."""
+        """``graph.transitive_closure`` of the edges."""
         return graph.transitive_closure(self.edges)
 
 
@@ -75,35 +116,15 @@ def build_hierarchy(
     position_column: str | None = None,
     fail_on_unknown: bool = False,
 ) -> Hierarchy:
-    """Link an adjacency list, with one row per node, into a hierarchy.
-
-    Args:
-        rows: The nodes. Ids may have any atomic type; rows with a null id are ignored.
-        id_column: The column that identifies a node.
-        parent_columns: Columns that each hold one parent id or an array of them. Null and blank ids
-            name nobody. Edges from the first column are marked ``is_primary``.
-        position_column: If given, parent ids name these positions rather than nodes, and every holder
-            of a position manages every node that names it.
-        fail_on_unknown: Fail on a parent id that does not exist, instead of treating it as none.
+    """The ``Hierarchy`` of the ``rows`` that have an id.
+
+    A parent id that does not exist counts as none, or with ``fail_on_unknown`` fails the call.
     """
-    parent_columns = as_names(parent_columns)
-    rows = rows.where(column(id_column).isNotNull())
-    node = column(id_column).alias("node")
-    parents = [_named_parents(rows, name, primary=name == parent_columns[0]) for name in parent_columns]
-    named = rows.select(node, F.inline(F.concat(*parents))).where(~is_blank(F.col("parent")))
-
-    holders = rows.select(column(position_column or id_column).alias("parent"), column(id_column).alias("holder"))
-    held = spread_join(named, holders, "parent") if position_column else named.join(holders, "parent")
-    edges = held.groupBy("node", F.col("holder").alias("parent")).agg(F.expr("any(is_primary) AS is_primary"))
-    unknown = attach(named, holders.select("parent").distinct(), "parent", "left_anti").select("node", "parent")
+    nodes = rows.where(column(id_column).isNotNull())
+    hierarchy = Hierarchy(nodes, id_column, as_names(parent_columns), position_column)
     if fail_on_unknown:
-        fail_on_rows(unknown, "nodes name an unknown manager")
-
-    links = None
-    if len(parent_columns) == 1 and not position_column and not _is_array(rows, parent_columns[0]):
-        parent = column(parent_columns[0])
-        links = rows.select(node, F.when(~is_blank(parent), parent).alias("parent"))
-    return Hierarchy(rows, id_column, rows.select(node), named, edges, unknown, links)
+        fail_on_rows(hierarchy.unknown, "nodes name an unknown manager")
+    return hierarchy
 
 
 def _is_array(rows: DataFrame, name: str) -> bool:
@@ -128,7 +149,7 @@ def closure(hierarchy: Hierarchy, *, include_self: bool = True) -> DataFrame:
 
     A node is paired with itself at distance 0 if ``include_self``, and otherwise never, even on a cycle.
     """
-    if hierarchy.links is not None:
+    if hierarchy.has_single_parents:
         pairs = hierarchy.paths.selectExpr("node", "posexplode(path) AS (distance, ancestor)")
     else:
         selves = hierarchy.nodes.selectExpr("node", "node AS ancestor", "0 AS distance")
@@ -162,7 +183,9 @@ def direct_relations(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFr
     """``(manager_id, subordinate_id, is_primary)`` per edge, with the ``fields`` of both ends."""
     relations = hierarchy.edges.selectExpr("parent AS manager_id", "node AS subordinate_id", "is_primary")
     for end in ("subordinate", "manager") if fields else ():
-        relations = relations.join(hierarchy.fields(fields, id_as=f"{end}_id", prefix=f"{end}_"), f"{end}_id", "left")
+        relations = relations.join(
+            hierarchy.fields(fields, id_as=f"{end}_id", prefix=f"{end}_"), f"{end}_id", "left"
+        )
     return relations
 
 
@@ -196,7 +219,7 @@ def assign_levels(hierarchy: Hierarchy, *, below: DataFrame | None = None, stric
 def violations(hierarchy: Hierarchy) -> DataFrame:
     """``(node, violation)`` for everything that keeps the hierarchy from being a single tree."""
     roots = hierarchy.nodes.join(hierarchy.named, "node", "left_anti")
-    if hierarchy.links is not None:
+    if hierarchy.has_single_parents:
         on_cycle = hierarchy.paths.where("on_cycle")
     else:
         on_cycle = hierarchy.reachable.where("node = ancestor")

@@ -42,9 +42,13 @@ def field_changes(versions: DataFrame, fields: Sequence[str]) -> DataFrame:
         with_neighbour(states, "record_id", "valid_from", ["texts"], "previous", split_groups=split_groups)
         .selectExpr("record_id", "valid_from", "previous", "posexplode(texts) AS (field_no, value)")
         .where("previous IS NULL OR value IS DISTINCT FROM previous.texts[field_no]")
-        .selectExpr("record_id", "field_no", "valid_from", "value", "previous.texts[field_no] AS previous_value")
+        .selectExpr(
+            "record_id", "field_no", "valid_from", "value", "previous.texts[field_no] AS previous_value"
+        )
+    )
+    periods = with_neighbour(
+        changes, ["record_id", "field_no"], "valid_from", ["valid_from"], "next", split_groups=split_groups
     )
-    periods = with_neighbour(changes, ["record_id", "field_no"], "valid_from", ["valid_from"], "next", split_groups=split_groups)
     return periods.select(
         "record_id",
         F.lit(list(fields))[F.col("field_no")].alias("field"),

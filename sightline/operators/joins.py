@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import Names, all_of, as_names, column, quoted
 from sightline.operators.grouping import first_per_key, last_per_key
-from sightline.operators.skew import look_up
+from sightline.operators.skew import look_up, splittable
 
 
 def _keys_match(left_keys: list[str], right_keys: list[str]) -> Column:
@@ -20,7 +20,7 @@ def _keys_match(left_keys: list[str], right_keys: list[str]) -> Column:
 
 
 def _without_match(rows: DataFrame, keys: list[str], other: DataFrame, other_keys: list[str]) -> DataFrame:
-    present = other.select(*map(column, other_keys)).distinct().hint("rebalance")
+    present = splittable(other.select(*map(column, other_keys)).distinct())
     return rows.alias("l").join(present.alias("r"), _keys_match(keys, other_keys), "left_anti")
 
 
@@ -57,14 +57,18 @@ def fetch_by_ids(rows: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
     return look_up(rows, wanted, key, "left_semi").select(*map(column, rows.columns))
 
 
-def bulk_update(rows: DataFrame, updates: DataFrame, key: Names, fields: Sequence[str], order_by: str) -> DataFrame:
+def bulk_update(
+    rows: DataFrame, updates: DataFrame, key: Names, fields: Sequence[str], order_by: str
+) -> DataFrame:
     """Overwrite ``fields`` of ``rows``, even with nulls, from the last update of each key.
 
     Nothing is inserted. The added column ``updated_by`` holds the ``order_by`` value of the update that
     won, and is null for rows without one.
     """
     keys = as_names(key)
-    changes = updates.select(*map(column, keys), column(order_by).alias("updated_by"), F.struct(*map(column, fields)).alias("_new"))
+    changes = updates.select(
+        *map(column, keys), column(order_by).alias("updated_by"), F.struct(*map(column, fields)).alias("_new")
+    )
     new = F.col("_new")
     return (
         rows.join(last_per_key(changes, keys, "updated_by"), keys, "left")

@@ -73,7 +73,9 @@ class ManifestColumn:
     def fails(self) -> Column:
         """Whether the cell makes its row a reject."""
         text = column(self.source)
-        return self.value().isNull() | (text == "") if self.required else text.isNotNull() & self.value().isNull()
+        return self.value().isNull() | (
+            text == ""
+        ) if self.required else text.isNotNull() & self.value().isNull()
 
 
 def parse_manifest(text: str) -> list[ManifestColumn]:

@@ -70,7 +70,9 @@ def plan_directory(users: DataFrame, directory: DataFrame) -> DataFrame:
     Of a login's rows in ``users`` the last one counts.
     """
     wanted = last_per_key(users.select("login", "line_id", *PROFILE_FIELDS), "login", "line_id")
-    changes = " OR ".join(f"coalesce(new.{field}, old.{field}) IS DISTINCT FROM old.{field}" for field in PROFILE_FIELDS)
+    changes = " OR ".join(
+        f"coalesce(new.{field}, old.{field}) IS DISTINCT FROM old.{field}" for field in PROFILE_FIELDS
+    )
     return (
         wanted.selectExpr("login", "struct(*) AS new")
         .join(directory.selectExpr("login", "struct(*) AS old"), "login", "full")
@@ -147,6 +149,9 @@ def known_users(members: DataFrame, directory: DataFrame) -> DataFrame:
     as_account = directory.selectExpr("login", f"struct({listed}, 'directory' AS source) AS account")
     return as_member.join(as_account, "login", "full").selectExpr(
         "login",
-        *(f"if(account.source IS NULL, member.{field}, account.{field}) AS {field}" for field in (*person, "source")),
+        *(
+            f"if(account.source IS NULL, member.{field}, account.{field}) AS {field}"
+            for field in (*person, "source")
+        ),
         "member.source IS NOT NULL AS is_member",
     )

@@ -29,7 +29,9 @@ def with_sort_key(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
 def _sorted_slices(rows: DataFrame, keys: list[str], order_by: Names) -> DataFrame:
     group = f"struct({', '.join(map(quoted, keys))})" if keys else "0"
     ordered = with_sort_key(rows, keys + as_names(order_by), "_position")
-    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice")).selectExpr("*", f"{group} AS _group")
+    return materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS _slice")
+    ).selectExpr("*", f"{group} AS _group")
 
 
 def _slices_of_group() -> WindowSpec:
@@ -94,7 +96,9 @@ def with_neighbour(
     )
 
 
-def with_preceding(rows: DataFrame, key: str, position: str, **totals: tuple[Callable[..., Column], Column]) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, key: str, position: str, **totals: tuple[Callable[..., Column], Column]
+) -> DataFrame:
     """Add, for each ``name=(aggregate, value)``, the aggregate over the key's rows at lower positions.
 
     ``position`` is a unique whole number. The aggregate must be one that can also combine its own

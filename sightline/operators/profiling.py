@@ -26,7 +26,11 @@ def field_cardinality(versions: DataFrame, fields: Sequence[str]) -> DataFrame:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION))
         filled = F.count(column(name))
         profiles.append(
-            F.struct(F.lit(name).alias("field"), filled.alias("filled"), F.least(estimate, filled).alias("distinct_values"))
+            F.struct(
+                F.lit(name).alias("field"),
+                filled.alias("filled"),
+                F.least(estimate, filled).alias("distinct_values"),
+            )
         )
     summary = versions.groupBy("object_type").agg(F.array(profiles).alias("profiles"))
     return summary.selectExpr("object_type", "inline(profiles)")
@@ -37,7 +41,9 @@ def arrival_lag(versions: DataFrame, percentiles: Sequence[int] = (50, 95, 99))
     lag = seconds_between(F.col("system_modstamp"), F.col("arrived_at"))
     summary = versions.groupBy("object_type").agg(
         F.expr("count(*) AS deliveries"),
-        F.percentile_approx(lag, [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY).alias("lags"),
+        F.percentile_approx(
+            lag, [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY
+        ).alias("lags"),
     )
     lags = [f"lags[{index}] AS lag_p{percentile}" for index, percentile in enumerate(percentiles)]
     return summary.selectExpr("object_type", "deliveries", *lags)

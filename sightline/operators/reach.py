@@ -7,7 +7,6 @@ many principals include it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,9 +17,9 @@ from sightline.functions.text import is_true
 from sightline.operators import sharing
 from sightline.operators.roles import role_paths
 from sightline.operators.sharing import INTERNAL_SUBTREE, ROLE, SUBTREE, SharingModel
-from sightline.operators.skew import attach, spread_join
+from sightline.operators.skew import attach, spread_distinct, spread_join
 from sightline.operators.user_sets import list_users, seat_users, union_by
-from sightline.runtime import concurrently
+from sightline.runtime import concurrently, task_count
 from sightline.storage.scratch import materialize, materialize_measured, materialize_sized
 
 # The kinds of audience besides the three types of role group.
@@ -43,7 +42,9 @@ class _Audiences:
     viewers_bytes: int
 
     def resolve(self, included: DataFrame) -> DataFrame:
-        return spread_join(included, self.sets, _AUDIENCE, right_bytes=self.sets_bytes)
+        return spread_join(
+            spread_distinct(included), self.sets, _AUDIENCE, right_bytes=self.sets_bytes, left_is_spread=True
+        )
 
 
 class Reach:
@@ -69,8 +70,9 @@ class Reach:
         self._audiences = audiences
 
     def of_shares(self, shares: DataFrame) -> DataFrame:
-        """Join rows that have a ``principal_id`` to its rows of ``principals``."""
-        return spread_join(shares, self.principals, "principal_id", right_bytes=self._principals_bytes)
+        """Join evenly spread rows that have a ``principal_id`` to its rows of ``principals``."""
+        size = self._principals_bytes
+        return spread_join(shares, self.principals, "principal_id", right_bytes=size, left_is_spread=True)
 
     def of_view_all(self, records: DataFrame) -> DataFrame:
         """Join rows that have an ``object_type`` to its rows of ``viewers``."""
@@ -93,7 +95,11 @@ def resolve_model(model: SharingModel) -> Reach:
     An id that is both a user's and a group's means the user. Inactive users are in no set, but still
     hold their roles and pass access on to their bosses.
     """
-    return _resolve(model, _of_principals, active_only=True)
+    audiences, of_groups = _resolve_parts(model, active_only=True)
+    user_ids = model.users.selectExpr("user_id AS principal_id")
+    return Reach(
+        model, audiences, of_groups.join(user_ids, "principal_id", "left_anti").union(_of_users(model))
+    )
 
 
 def resolve_users(model: SharingModel) -> Reach:
@@ -103,7 +109,7 @@ def resolve_users(model: SharingModel) -> Reach:
 
 def effective_users(model: SharingModel) -> DataFrame:
     """``(group_id, user_id, only_as_boss)`` for everyone, active or not, that each group reaches."""
-    reach = _resolve(model, _of_groups, active_only=False)
+    reach = Reach(model, *_resolve_parts(model, active_only=False))
     return reach.list_users(reach.principals).selectExpr(
         "principal_id AS group_id", "user_id", "bit_get(member_mask, seat) = 0 AS only_as_boss"
     )
@@ -114,20 +120,30 @@ def role_group_holders(model: SharingModel) -> DataFrame:
 
     A group reaches each user in one way only, so there is nothing to merge and no need for sets.
     """
-    holders = _placed(model.users.select("role_id", "user_id"), model, role_paths(model.roles))
+    holders = _placed(model.users.select("role_id", "user_id").where("role_id IS NOT NULL"), model)
     groups = _groups_on_held_roles(model).selectExpr("group_id", "group_type AS kind", "role_id AS audience_id")
     reached = spread_join(_in_role_audiences(holders, "user_id"), groups, _AUDIENCE)
     return reached.selectExpr("group_id", "user_id", "kind AS group_type")
 
 
-def _resolve(model: SharingModel, include: Callable[[SharingModel], DataFrame], *, active_only: bool) -> Reach:
-    """Walk the roles and the groups side by side, and join what they give."""
-    audiences, included = concurrently(
+def _resolve_parts(model: SharingModel, *, active_only: bool) -> tuple[_Audiences, DataFrame]:
+    """The audiences, and the ``(principal_id, kind, audience_id)`` of each group and the groups nested in it.
+
+    Where no group on a path sets the flag, listed users bring their bosses and role groups do not.
+    """
+    audiences, (nested, nested_bytes), own = concurrently(
         model.users.sparkSession,
         lambda: _resolve_audiences(model, active_only=active_only),
-        lambda: materialize(include(model)),
+        lambda: materialize_sized(sharing.nested_groups(model)),
+        lambda: materialize(_own_audiences(model)),
+    )
+    applies = is_true(F.col("includes_bosses")) | F.expr(
+        "included = 'always' OR (included = 'unless_refused' AND includes_bosses IS NULL)"
     )
-    return Reach(model, audiences, included)
+    included = spread_join(
+        own, nested, "group_id", right_bytes=nested_bytes, left_is_spread=True
+    ).where(applies)
+    return audiences, included.selectExpr("top_group_id AS principal_id", *_AUDIENCE)
 
 
 def _internal_roles(model: SharingModel) -> DataFrame:
@@ -135,48 +151,60 @@ def _internal_roles(model: SharingModel) -> DataFrame:
     return model.roles.select("role_id", is_internal.alias("internal"))
 
 
-def _placed(holders: DataFrame, model: SharingModel, paths: DataFrame) -> DataFrame:
-    """Add to rows with a ``role_id`` whether it is ``internal``, and the roles ``above`` and ``at_or_above``."""
+def _placed(users: DataFrame, model: SharingModel) -> DataFrame:
+    """Add whether each user's role is ``internal``, and the roles ``above`` it."""
     return (
-        holders.where("role_id IS NOT NULL")
-        .join(paths.join(_internal_roles(model), "role_id").hint("rebalance"), "role_id", "left")
-        .selectExpr("*", "array_prepend(array_remove(coalesce(above, array()), role_id), role_id) AS at_or_above")
+        users.join(role_paths(model.roles), "role_id", "left")
+        .join(_internal_roles(model), "role_id", "left")
+        .withColumn("above", F.expr("coalesce(above, array())"))
+    )
+
+
+def _in_subtrees(holders: DataFrame) -> DataFrame:
+    """Each placed row once for its role and for every role above, as ``audience_id``."""
+    return holders.selectExpr(
+        "*", "explode(array_prepend(array_remove(above, role_id), role_id)) AS audience_id"
     )
 
 
 def _in_role_audiences(holders: DataFrame, *kept: str) -> DataFrame:
     """``(kind, audience_id, *kept)`` for each role, subtree and internal subtree that a placed row is in."""
-    kinds = f"array(if(audience_id = role_id, '{ROLE}', NULL), '{SUBTREE}', if(internal, '{INTERNAL_SUBTREE}', NULL))"
-    return (
-        holders.selectExpr("*", "explode(at_or_above) AS audience_id")
-        .selectExpr(f"explode({kinds}) AS kind", "audience_id", *kept)
-        .where("kind IS NOT NULL")
-    )
+    kinds = f"if(audience_id = role_id, '{ROLE}', NULL), '{SUBTREE}', if(internal, '{INTERNAL_SUBTREE}', NULL)"
+    rows = _in_subtrees(holders).selectExpr(f"explode(array({kinds})) AS kind", "audience_id", *kept)
+    return rows.where("kind IS NOT NULL")
 
 
 def _resolve_audiences(model: SharingModel, *, active_only: bool) -> _Audiences:
-    paths = role_paths(model.roles)
     counts = is_true(F.col("is_active")) if active_only else F.lit(True)
-    seats, seats_bytes = seat_users(model.users.select("user_id", "role_id", counts.alias("counts")), paths)
+    users = model.users.select("user_id", "role_id", "profile_id", counts.alias("counts"))
+    seats, seats_bytes = seat_users(_placed(users, model))
     seats = seats.withColumn("mask", F.expr("shiftleft(bigint(counts), seat)"))
 
-    by_role = union_by(seats.where("role_id IS NOT NULL"), "role_id")
-    holders = _placed(by_role, model, paths)
+    holders = materialize(union_by(seats.where("role_id IS NOT NULL"), "role_id", "above", "internal"))
     under_boss = holders.selectExpr("role_id AS audience_id", "explode(above) AS role_id", "internal")
+    bosses = spread_join(
+        spread_distinct(under_boss),
+        holders.select("role_id", "block", "mask"),
+        "role_id",
+        right_bytes=seats_bytes,
+        left_is_spread=True,
+    )
     # Portal roles are not part of an internal subtree, but may be bosses of roles that are.
-    over_internal = attach(holders, under_boss.where("internal").select("role_id").distinct(), "role_id", "left_semi")
-    above_role = paths.selectExpr("role_id AS audience_id", "explode(above) AS role_id")
+    over_internal = under_boss.where("internal").select("role_id").distinct()
+    viewers = attach(seats, sharing.view_all_profiles(model), "profile_id", "inner")
     others = {
         _USER: seats.withColumnRenamed("user_id", "audience_id"),
-        _VIEWERS: sharing.view_all_users(model).join(seats, "user_id").withColumnRenamed("object_type", "audience_id"),
-        _BOSSES: spread_join(above_role, by_role, "role_id", right_bytes=seats_bytes),
-        _BOSSES_IN_SUBTREE: over_internal.withColumn("audience_id", F.explode("at_or_above")),
+        _VIEWERS: viewers.withColumnRenamed("object_type", "audience_id"),
+        _BOSSES: bosses,
+        _BOSSES_IN_SUBTREE: _in_subtrees(attach(holders, over_internal, "role_id", "left_semi")),
     }
     members = _in_role_audiences(holders, "block", "mask")
     for kind, rows in others.items():
         members = members.union(rows.selectExpr(f"'{kind}'", "audience_id", "block", "mask"))
     sets = union_by(members.where("mask != 0"), *_AUDIENCE)
-    sets, sizes = materialize_measured(sets, all=total_bytes(sets), viewers=total_bytes(sets, f"kind = '{_VIEWERS}'"))
+    sets, sizes = materialize_measured(
+        sets, all=total_bytes(sets), viewers=total_bytes(sets, f"kind = '{_VIEWERS}'")
+    )
     return _Audiences(seats, seats_bytes, sets, sizes["all"], sizes["viewers"])
 
 
@@ -190,22 +218,14 @@ def _groups_on_held_roles(model: SharingModel) -> DataFrame:
     )
 
 
-def _of_principals(model: SharingModel) -> DataFrame:
-    user_ids = model.users.selectExpr("user_id AS principal_id")
-    return _of_groups(model).join(user_ids, "principal_id", "left_anti").union(_of_users(model))
-
-
 def _of_users(model: SharingModel) -> DataFrame:
     """``(principal_id, kind, audience_id)`` for every user: a share to a user always reaches their bosses."""
     both = f"stack(2, '{_USER}', user_id, '{_BOSSES}', role_id) AS (kind, audience_id)"
     return model.users.selectExpr("user_id AS principal_id", both)
 
 
-def _of_groups(model: SharingModel) -> DataFrame:
-    """``(principal_id, kind, audience_id)`` for every group, through all the groups nested in it.
-
-    Where no group on a path sets the flag, listed users bring their bosses and role groups do not.
-    """
+def _own_audiences(model: SharingModel) -> DataFrame:
+    """``(group_id, kind, audience_id)`` for what each group reaches by itself, and when that is ``included``."""
     listed = (
         model.members.join(model.list_groups, "group_id", "left_semi")
         .join(model.users.selectExpr("user_id AS member_id", "role_id"), "member_id")
@@ -222,12 +242,4 @@ def _of_groups(model: SharingModel) -> DataFrame:
         f" '{_BOSSES_IN_SUBTREE}', {internal_top}, 'on_request') AS (kind, audience_id, included)",
     )
     own = listed.union(by_role).where("audience_id IS NOT NULL").distinct()
-    applies = is_true(F.col("includes_bosses")) | F.expr(
-        "included = 'always' OR (included = 'unless_refused' AND includes_bosses IS NULL)"
-    )
-    return (
-        spread_join(own, sharing.nested_groups(model), "group_id")
-        .where(applies)
-        .selectExpr("top_group_id AS principal_id", *_AUDIENCE)
-        .distinct()
-    )
+    return own.repartition(task_count(own.sparkSession))

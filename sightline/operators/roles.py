@@ -6,18 +6,15 @@ is done on the roles; users are joined in last.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from sightline.operators.hierarchy import Hierarchy, build_hierarchy
+from sightline.operators.hierarchy import Hierarchy
 from sightline.operators.skew import spread_join
 
 
 def role_hierarchy(roles: DataFrame) -> Hierarchy:
-    """The tree of the roles themselves. On the way up any id that is not null counts, even a blank one."""
-    links = roles.selectExpr("role_id AS node", "parent_role_id AS parent")
-    return replace(build_hierarchy(roles, "role_id", "parent_role_id"), links=links)
+    """The tree of the roles themselves."""
+    return Hierarchy(roles, "role_id", ["parent_role_id"], blank_ids=True)
 
 
 def role_paths(roles: DataFrame) -> DataFrame:

@@ -29,11 +29,15 @@ def apply_filters(facts: DataFrame, grants: DataFrame, columns: Mapping[str, str
     granted = grants.select("login", label_no.alias("_label"), F.col("value").alias("_value"))
     granted = granted.where("login IS NOT NULL AND _label >= 0")
     values = granted.where("_value IS NOT NULL").distinct()
-    logins = granted.groupBy("login").agg(F.expr("collect_set(if(_value IS NULL, NULL, _label)) AS _restricted"))
+    logins = granted.groupBy("login").agg(
+        F.expr("collect_set(if(_value IS NULL, NULL, _label)) AS _restricted")
+    )
     anchors = (
         attach(values, logins, "login", "inner")
         .where("_label = array_min(_restricted)")
-        .unionByName(logins.where("size(_restricted) = 0").selectExpr("*", f"{unrestricted} AS _label", "'' AS _value"))
+        .unionByName(
+            logins.where("size(_restricted) = 0").selectExpr("*", f"{unrestricted} AS _label", "'' AS _value")
+        )
     )
 
     tested = [column(name).cast("string") for name in columns.values()]
@@ -63,23 +67,29 @@ def apply_bridge_filters(
     return allowed.join(facts, key).select("login", *map(column, facts.columns))
 
 
-def overexposure(filtered: DataFrame, reach: Reach, audiences: DataFrame) -> DataFrame:
+def overexposure(filtered: DataFrame, reach: Reach, granted: DataFrame) -> DataFrame:
     """Per login, how many of the records its row filters show are hidden from it by the sharing rules.
 
     Args:
         filtered: Distinct ``(login, record_id)``, as ``apply_filters`` allows them. It is read twice.
         reach: The resolved sharing model, whose users also have a ``login``.
-        audiences: Who sees each record, from ``visibility.record_audiences``.
+        granted: Who sees each record in the CRM, from ``visibility.record_grants``.
 
     Returns:
         ``(login, has_active_user, filter_records, overexposed)``
     """
     active = reach.model.users.where(is_true(F.col("is_active"))).select("user_id", "login")
-    logins = union_by(reach.as_sets(active), "login").withColumnRenamed("mask", "login_mask")
+    logins = union_by(reach.as_sets(active), "login").withColumnRenamed("mask", "shown")
+    in_both = (
+        spread_join(filtered, logins, "login", left_is_spread=True)
+        .unionByName(granted, allowMissingColumns=True)
+        .groupBy("record_id", "block")
+        .agg(F.expr("bit_or(shown) & bit_or(mask) AS mask"))
+        .where("mask != 0")
+    )
     covered = (
-        spread_join(filtered, logins, "login")
-        .join(audiences, ["record_id", "block"])
-        .where("mask & login_mask != 0")
+        reach.list_users(in_both)
+        .join(active, "user_id")
         .groupBy("login")
         .agg(F.expr("count(DISTINCT record_id) AS covered"))
     )
@@ -87,7 +97,7 @@ def overexposure(filtered: DataFrame, reach: Reach, audiences: DataFrame) -> Dat
         filtered.groupBy("login")
         .agg(F.expr("count(*) AS filter_records"))
         .join(covered, "login", "left")
-        .join(active.select("login").distinct().withColumn("active", F.lit(True)), "login", "left")
+        .join(active.selectExpr("login", "true AS active").distinct(), "login", "left")
         .selectExpr(
             "login",
             "active IS NOT NULL AS has_active_user",

@@ -87,7 +87,9 @@ def _nesting_edges(model: SharingModel) -> DataFrame:
         model.members.join(inner, "member_id")
         .join(model.users.selectExpr("user_id AS member_id"), "member_id", "left_anti")
         .join(outer, "group_id")
-        .selectExpr("group_id AS node", "member_id AS parent", "coalesce(outer_flag, inner_flag) AS includes_bosses")
+        .selectExpr(
+            "group_id AS node", "member_id AS parent", "coalesce(outer_flag, inner_flag) AS includes_bosses"
+        )
     )
 
 
@@ -102,11 +104,16 @@ def nested_groups(model: SharingModel) -> DataFrame:
     return selves.union(nested.select("node", "ancestor", "includes_bosses")).distinct()
 
 
-def view_all_users(model: SharingModel) -> DataFrame:
-    """``(object_type, user_id, profile_id)`` for active users whose profile sees every record of the type."""
+def view_all_profiles(model: SharingModel) -> DataFrame:
+    """Distinct ``(profile_id, object_type)`` where the profile may see every record of the type."""
     granted = model.permissions.where(is_true(F.col("view_all")) & F.col("object_type").isNotNull())
+    return granted.select("profile_id", "object_type").distinct()
+
+
+def view_all_users(model: SharingModel) -> DataFrame:
+    """``(object_type, user_id, profile_id)`` for the active users who may see every record of the type."""
     active = model.users.where(is_true(F.col("is_active")))
-    users = attach(active, granted.select("profile_id", "object_type").distinct(), "profile_id", "inner")
+    users = attach(active, view_all_profiles(model), "profile_id", "inner")
     return users.select("object_type", "user_id", "profile_id")
 
 

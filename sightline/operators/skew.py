@@ -22,16 +22,28 @@ from sightline.storage.scratch import materialize_sized
 # whole, and by its rank makes less than one part in this many of the output.
 TILED_KEYS = 100_000
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
 _TILE = ["_left_slice", "_right_slice"]
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
-    """Join ``rows`` to an aggregated ``lookup`` table in a shape whose hot keys Spark can split.
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate as the right side of a join whose hot keys Spark can split.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
-    a side that was just grouped by the join key does not. Rebalancing the lookup restores that shape.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and a
+    side that was just grouped by the join key would skip its shuffle. Coalescing to more partitions than
+    there are moves no data, but makes Spark forget how the side is partitioned.
     """
-    return rows.join(lookup.hint("rebalance"), as_names(on), how)
+    return aggregate.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def attach(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
+    """Join ``rows`` to an aggregated ``lookup`` table, which Spark broadcasts if it proves small."""
+    return rows.join(splittable(lookup), as_names(on), how)
+
+
+def spread_distinct(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows``, spread over all tasks by the same shuffle. No row should have very many copies."""
+    return rows.repartition(runtime.task_count(rows.sparkSession), *map(column, rows.columns)).distinct()
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
@@ -90,7 +102,9 @@ def _tile_cuts(left: DataFrame, right: DataFrame, keys: list[str], *, cut_right:
     Square tiles copy the fewest rows, but only an inner join lets a left row meet its matches piecemeal.
     """
     key_columns = [column(key) for key in keys]
-    sides = left.select(*key_columns, F.lit(True).alias("_is_left")).union(right.select(*key_columns, F.lit(False)))
+    sides = left.select(
+        *key_columns, F.lit(True).alias("_is_left")
+    ).union(right.select(*key_columns, F.lit(False)))
     tiles = f"ceil(_left_rows / {runtime.rows_per_task(left.sparkSession)} * greatest(_right_rows, 1))"
     left_cuts = "ceil(sqrt(_tiles / greatest(_right_rows, 1) * _left_rows))" if cut_right else "_left_rows"
     return (
@@ -101,7 +115,9 @@ def _tile_cuts(left: DataFrame, right: DataFrame, keys: list[str], *, cut_right:
         .orderBy(F.desc("_tiles"), *key_columns)
         .limit(TILED_KEYS)
         .withColumn("_left_cuts", F.expr(f"least(_tiles, {left_cuts})"))
-        .select(*key_columns, "_left_cuts", F.expr(f"if({cut_right}, ceil(_tiles / _left_cuts), 1) AS _right_cuts"))
+        .select(
+            *key_columns, "_left_cuts", F.expr(f"if({cut_right}, ceil(_tiles / _left_cuts), 1) AS _right_cuts")
+        )
     )
 
 

@@ -34,7 +34,9 @@ def closure_lists(hierarchy: Hierarchy, fields: Sequence[str] = (), order_by: st
             "step", "struct(* EXCEPT (step), step) AS step_key"
         )
         steps = paths.selectExpr("node", "posexplode(path) AS (distance, step)").join(sort_keys, "step")
-        paths = paths.join(steps.groupBy("node").agg(ordered_list(F.col("step_key"), "distance").alias("keys")), "node")
+        paths = paths.join(
+            steps.groupBy("node").agg(ordered_list(F.col("step_key"), "distance").alias("keys")), "node"
+        )
     else:
         paths = paths.withColumn("keys", F.col("path"))
     places = paths.selectExpr("node", "path", "reverse(slice(keys, 2, size(keys))) AS above", "keys[0] AS own")
@@ -43,7 +45,10 @@ def closure_lists(hierarchy: Hierarchy, fields: Sequence[str] = (), order_by: st
         .selectExpr("node AS member", "rank", "explode(path) AS head")
         .selectExpr("head AS node", "member", "member = head AS is_self", "rank")
         .groupBy("node")
-        .agg(ordered_list(F.col("member"), ["is_self", "rank"]).alias("subordinate_ids"), F.expr("any(is_self) AS listed"))
+        .agg(
+            ordered_list(F.col("member"), ["is_self", "rank"]).alias("subordinate_ids"),
+            F.expr("any(is_self) AS listed"),
+        )
         .where("listed")
         .drop("listed")
     )
@@ -61,7 +66,10 @@ def flatten_levels(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFram
     The level columns hold the path from the root down to the node, and then repeat the node. Nodes that
     do not reach a root are left out; ``unrooted_nodes`` lists them.
     """
-    levels = [f"coalesce(try_element_at(path, -{n}), node) AS level_{n}" for n in range(1, count_levels(hierarchy) + 1)]
+    levels = [
+        f"coalesce(try_element_at(path, -{n}), node) AS level_{n}"
+        for n in range(1, count_levels(hierarchy) + 1)
+    ]
     flat = hierarchy.paths.where(_REACHES_ROOT).selectExpr("node AS _node", *levels, "size(path) AS level")
     return flat.join(hierarchy.fields(fields, id_as="_node"), "_node", "left").drop("_node")
 
@@ -74,7 +82,7 @@ def unrooted_nodes(hierarchy: Hierarchy) -> DataFrame:
 
 def tree_shapes(hierarchy: Hierarchy) -> DataFrame:
     """Per ``root_id``: the tree's ``depth`` in levels, its ``headcount`` and the size of its ``widest`` level."""
-    level_sizes = graph.find_tops(hierarchy.as_forest().links).groupBy("top", "steps").count()
+    level_sizes = graph.find_tops(hierarchy.links).groupBy("top", "steps").count()
     return level_sizes.groupBy(F.col("top").alias("root_id")).agg(
         F.expr("max(steps) + 1 AS depth"), F.expr("sum(count) AS headcount"), F.expr("max(count) AS widest")
     )
@@ -86,7 +94,7 @@ def nearest_above(hierarchy: Hierarchy, condition: Column) -> DataFrame:
     Nodes whose way up ends or loops without meeting one have no row.
     """
     matches = hierarchy.rows.where(condition).select(column(hierarchy.id_column).alias("node"))
-    links = hierarchy.as_forest().links.join(matches.selectExpr("node", "true AS matches"), "node", "left")
+    links = hierarchy.links.join(matches.selectExpr("node", "true AS matches"), "node", "left")
     tops = graph.find_tops(links.selectExpr("node", "if(matches, NULL, parent) AS parent"))
     return tops.join(matches.toDF("top"), "top", "left_semi").selectExpr("node", "top AS nearest_id")
 
@@ -97,7 +105,9 @@ def spread_upward(hierarchy: Hierarchy, facts: DataFrame, owner: str) -> DataFra
     Facts whose owner is not a node are dropped.
     """
     paths = hierarchy.paths.select(F.col("node").alias(owner), F.col("path").alias("_path"))
-    return facts.join(paths, owner).selectExpr("* EXCEPT (_path)", "posexplode(_path) AS (distance, ancestor_id)")
+    return facts.join(paths, owner).selectExpr(
+        "* EXCEPT (_path)", "posexplode(_path) AS (distance, ancestor_id)"
+    )
 
 
 def roll_up(hierarchy: Hierarchy, facts: DataFrame, owner: str, measures: Sequence[str]) -> DataFrame:

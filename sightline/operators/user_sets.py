@@ -19,10 +19,13 @@ from sightline.storage.scratch import materialize_sized
 SEATS_PER_BLOCK = 64
 
 
-def seat_users(users: DataFrame, role_paths: DataFrame) -> tuple[DataFrame, int]:
-    """Store ``users`` with the ``block`` and ``seat`` of each. Also return the table's size in bytes."""
-    placed = users.join(role_paths, "role_id", "left").selectExpr(
-        "* EXCEPT (above)", "concat_ws(' ', reverse(cast(above AS array<string>)), role_id) AS _from_top"
+def seat_users(users: DataFrame) -> tuple[DataFrame, int]:
+    """Store ``users`` with the ``block`` and ``seat`` of each, and also return the table's size in bytes.
+
+    They need a ``user_id``, a ``role_id`` and the array of the roles ``above`` it, nearest first.
+    """
+    placed = users.selectExpr(
+        "*", "concat_ws(' ', reverse(cast(above AS array<string>)), role_id) AS _from_top"
     )
     return materialize_sized(
         with_sort_key(placed, ["_from_top", "user_id"], "_number").selectExpr(

@@ -41,14 +41,14 @@ def _grants(reach: Reach, shares: DataFrame, records: DataFrame | None) -> DataF
     return shared.unionByName(reach.of_view_all(records.select(*RECORD).distinct()), allowMissingColumns=True)
 
 
-def record_audiences(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """``(object_type, record_id, block, mask)``: the set of users who see each record."""
-    return union_by(_grants(reach, _distinct_shares(shares), records), *RECORD)
+def record_grants(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``(object_type, record_id, block, mask)``: overlapping sets of the users who see each record."""
+    return _grants(reach, _distinct_shares(shares), records).select(*RECORD, "block", "mask")
 
 
 def record_visibility(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Each granted ``(object_type, user_id, record_id)`` once. Without ``records``, view-all is left out."""
-    return reach.list_users(record_audiences(reach, shares, records)).select(*PAIR)
+    return reach.list_users(union_by(record_grants(reach, shares, records), *RECORD)).select(*PAIR)
 
 
 def user_share_access(model: SharingModel, shares: DataFrame) -> DataFrame:
@@ -125,8 +125,7 @@ def share_removal_impact(reach: Reach, shares: DataFrame, records: DataFrame | N
 
     Both are counted on the masks, without ever listing the users.
     """
-    distinct = _distinct_shares(shares, "share_id")
-    grants = _grants(reach, distinct, records)
+    grants = _grants(reach, _distinct_shares(shares, "share_id"), records)
     if has_large_group(shares, RECORD):
         # Grants with equal masks cover for each other, so one row can stand for them all in the window.
         sole_share = F.expr("if(count(*) = 1, any_value(share_id), NULL) AS share_id")
@@ -137,16 +136,15 @@ def share_removal_impact(reach: Reach, shares: DataFrame, records: DataFrame | N
     losing = (
         grants.withColumn("overlap", F.col("mask").bitwiseAND(earlier))
         .withColumn("covered_twice", F.bit_or("overlap").over(whole_block))
-        .selectExpr("share_id", "bit_count(mask & ~coalesce(covered_twice, 0L)) AS users")
-        .where("share_id IS NOT NULL AND users > 0")
-        .groupBy("share_id")
-        .agg(F.expr("sum(users) AS losing"))
+        .selectExpr("share_id", "0L AS reached", "bit_count(mask & ~coalesce(covered_twice, 0L)) AS losing")
+        .where("share_id IS NOT NULL AND losing > 0")
     )
-    reached = reach.principals.groupBy("principal_id").agg(F.expr("sum(bit_count(mask)) AS reached"))
+    sizes = reach.principals.groupBy("principal_id").agg(F.expr("sum(bit_count(mask)) AS users"))
+    reached = attach(shares, sizes, "principal_id").selectExpr("share_id", "coalesce(users, 0)", "0")
     return (
-        attach(distinct, reached, "principal_id")
-        .join(losing, "share_id", "left")
-        .selectExpr("share_id", "coalesce(reached, 0) AS users_reached", "coalesce(losing, 0) AS users_losing")
+        losing.union(reached)
+        .groupBy("share_id")
+        .agg(F.expr("max(reached) AS users_reached"), F.expr("sum(losing) AS users_losing"))
     )
 
 

@@ -11,8 +11,8 @@ from sightline.operators.joins import fetch_by_ids
 from sightline.operators.ordering import list_batches
 from sightline.plans import deployment
 from sightline.sources.extracts import read_extracts
-from sightline.storage.scratch import scratch_path
 from sightline.sources.warehouse import read_table
+from sightline.storage.scratch import scratch_path
 
 _TEXT_FIELDS = ("owner_id", "modified_by_id", "record_name", "territory", "product_line", "stage")
 _CONTENT_FIELDS = (*_TEXT_FIELDS, "amount", "close_date", "description")
@@ -60,7 +60,9 @@ def changed_id_batches(spark: SparkSession, warehouse: str) -> DataFrame:
     end = deployment.INCREMENTAL_EXTRACT_AT
     changed = changes.changed_between(_versions(spark, warehouse), end - changes.LOOK_BACK, end)
     ids = changed.select("object_type", "record_id").distinct()
-    return list_batches(ids, "object_type", "record_id", changes.IDS_PER_REQUEST).withColumnRenamed("batch", "record_ids")
+    return list_batches(
+        ids, "object_type", "record_id", changes.IDS_PER_REQUEST
+    ).withColumnRenamed("batch", "record_ids")
 
 
 def changes_behind_cursor(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -77,7 +79,9 @@ def fetch_records_by_ids(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def first_and_last_versions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The first and the last delivered row of each record, and how many were delivered."""
-    ends = first_and_last(_versions(spark, warehouse), "record_id", "delivery_id", ["delivery_id", "owner_id", "stage"])
+    ends = first_and_last(
+        _versions(spark, warehouse), "record_id", "delivery_id", ["delivery_id", "owner_id", "stage"]
+    )
     return ends.withColumnRenamed("row_count", "deliveries")
 
 

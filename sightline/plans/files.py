@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from sightline.jobs.catalog import export_catalog, plan_exports, update_catalog
 from sightline.jobs.datasets import load_dataset
-from sightline.operators.catalog import EDIT_COLUMNS, EDITABLE_FIELDS
+from sightline.operators.catalog import EDITABLE_FIELDS, EDIT_COLUMNS
 from sightline.operators.joins import union_all
 from sightline.plans.deployment import DEALS_MANIFEST
 from sightline.sources import uploads
 from sightline.sources.csv_files import read_csv, write_in_narrowest_encoding
+from sightline.sources.warehouse import read_table, table_path
 from sightline.storage.files import write_table
 from sightline.storage.scratch import scratch_path
-from sightline.sources.warehouse import read_table, table_path
 
 
-def _checked_lines(spark: SparkSession, warehouse: str, folders: list[str], quarantine: str | None) -> DataFrame:
+def _checked_lines(
+    spark: SparkSession, warehouse: str, folders: list[str], quarantine: str | None
+) -> DataFrame:
     lines = read_table(spark, warehouse, "staged_lines").where(F.col("folder").isin(folders))
     write_table(uploads.malformed_lines(lines), quarantine or scratch_path(spark, "malformed-lines"))
     return lines
@@ -31,7 +33,9 @@ def read_headed_csv(spark: SparkSession, warehouse: str, *, quarantine: str | No
 
 def read_ragged_csv(spark: SparkSession, warehouse: str, *, quarantine: str | None = None) -> DataFrame:
     """The lines of all headerless files as a key and a list of values. Malformed lines go to ``quarantine``."""
-    lines = _checked_lines(spark, warehouse, ["territory_grants", "variable_grants", "export_requests"], quarantine)
+    lines = _checked_lines(
+        spark, warehouse, ["territory_grants", "variable_grants", "export_requests"], quarantine
+    )
     return uploads.ragged_rows(lines).drop("file_name", "line_text")
 
 
@@ -40,7 +44,9 @@ def csv_encoding_round_trip(spark: SparkSession, warehouse: str) -> DataFrame:
     texts = read_table(spark, warehouse, "record_versions").select("delivery_id", "record_name", "description")
     written = write_in_narrowest_encoding(texts, scratch_path(spark, "encoded"))
     tables = [
-        read_csv(spark, path, encoding=encoding, schema=texts.schema).withColumn("file_encoding", F.lit(encoding))
+        read_csv(
+            spark, path, encoding=encoding, schema=texts.schema
+        ).withColumn("file_encoding", F.lit(encoding))
         for encoding, path in written.items()
     ]
     return union_all(tables).select("delivery_id", "file_encoding", "record_name", "description")
@@ -62,7 +68,9 @@ def dataset_load_job(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def catalog_export_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Export the reports of all tenants to editable CSV, and return what the files hold."""
-    return export_catalog(spark, warehouse=warehouse, output=scratch_path(spark, "catalog"), object_types=["report"])
+    return export_catalog(
+        spark, warehouse=warehouse, output=scratch_path(spark, "catalog"), object_types=["report"]
+    )
 
 
 def catalog_bulk_update_job(spark: SparkSession, warehouse: str) -> DataFrame:

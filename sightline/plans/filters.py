@@ -10,15 +10,15 @@ from sightline.jobs.filters import SyncOptions, sync_user_filters, sync_variable
 from sightline.operators import expressions, filter_sync, grants, row_security
 from sightline.operators.changes import live_records
 from sightline.operators.grant_scores import score_grants
-from sightline.operators.visibility import record_audiences
+from sightline.operators.visibility import record_grants
 from sightline.plans.deployment import LABELS, TENANT, VARIABLE
 from sightline.plans.hierarchy import line_organisation
 from sightline.plans.membership import known_users
 from sightline.plans.visibility import visibility_inputs
 from sightline.runtime import concurrently
-from sightline.storage.scratch import materialize, scratch_path
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
+from sightline.storage.scratch import materialize, scratch_path
 
 # The labels that test a column of the records directly, most selective first.
 _RECORD_LABELS = {"territory": "territory", "product_line": "product_line"}
@@ -48,7 +48,9 @@ def filters_by_login(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def missing_filter_users(spark: SparkSession, warehouse: str, *, strict: bool = False) -> DataFrame:
     """Logins in the grants file that are in neither the tenant nor the directory; ``strict`` fails on any."""
-    return grants.missing_users(read_table(spark, warehouse, "filter_grants"), known_users(spark, warehouse), strict=strict)
+    return grants.missing_users(
+        read_table(spark, warehouse, "filter_grants"), known_users(spark, warehouse), strict=strict
+    )
 
 
 def missing_filter_values(spark: SparkSession, warehouse: str, *, strict: bool = False) -> DataFrame:
@@ -63,20 +65,26 @@ def label_cardinality(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def compile_filters(spark: SparkSession, warehouse: str) -> DataFrame:
     """One filter expression per login and label of the grants file."""
-    filters = expressions.compile_filters(_grants(spark, warehouse), _elements(spark, warehouse), known_users(spark, warehouse))
+    filters = expressions.compile_filters(
+        _grants(spark, warehouse), _elements(spark, warehouse), known_users(spark, warehouse)
+    )
     return filters.select("login", "label_name", "user_uri", "allow_all", "element_uris", "expression")
 
 
 def filters_from_hierarchy(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each user, a filter on the owner that allows themselves and everyone in the line below them."""
-    filters = expressions.subtree_filters(line_organisation(spark, warehouse), _elements(spark, warehouse), "owner")
+    filters = expressions.subtree_filters(
+        line_organisation(spark, warehouse), _elements(spark, warehouse), "owner"
+    )
     return filters.selectExpr("node AS user_id", "expression", "unresolved")
 
 
 def current_filters(spark: SparkSession, warehouse: str) -> DataFrame:
     """The tenant's stored mandatory filters with the users who hold them."""
     service = ServiceState(spark, warehouse)
-    return filter_sync.current_filters(service.table("user_filters", TENANT), service.table("filter_holders", TENANT))
+    return filter_sync.current_filters(
+        service.table("user_filters", TENANT), service.table("filter_holders", TENANT)
+    )
 
 
 def plan_filter_changes(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -87,9 +95,13 @@ def plan_filter_changes(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def describe_filters(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored filter expressions of all tenants, with display values in place of element uris."""
-    objects = read_table(spark, warehouse, "service_objects").where("object_type IN ('user_filter', 'variable_filter')")
+    objects = read_table(spark, warehouse, "service_objects").where(
+        "object_type IN ('user_filter', 'variable_filter')"
+    )
     filters = objects.selectExpr("uri AS filter_uri", "body AS expression")
-    return expressions.describe_filters(filters, _elements(spark, warehouse)).withColumnRenamed("filter_uri", "uri")
+    return expressions.describe_filters(
+        filters, _elements(spark, warehouse)
+    ).withColumnRenamed("filter_uri", "uri")
 
 
 def apply_filters(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -120,7 +132,9 @@ def apply_bridge_filters(spark: SparkSession, warehouse: str) -> DataFrame:
     """The live records shared with any of the teams that each login is granted, each once."""
     records = _records(spark, warehouse, "record_id", "amount")
     shares = read_table(spark, warehouse, "record_shares")
-    return row_security.apply_bridge_filters(records, _grants(spark, warehouse), "team", shares, tested="principal_id", key="record_id")
+    return row_security.apply_bridge_filters(
+        records, _grants(spark, warehouse), "team", shares, tested="principal_id", key="record_id"
+    )
 
 
 def filter_overexposure(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -130,7 +144,7 @@ def filter_overexposure(spark: SparkSession, warehouse: str) -> DataFrame:
         lambda: visibility_inputs(spark, warehouse),
         lambda: materialize(apply_filters(spark, warehouse).drop("object_type")),
     )
-    return row_security.overexposure(filtered, reach, record_audiences(reach, shares, records))
+    return row_security.overexposure(filtered, reach, record_grants(reach, shares, records))
 
 
 def unusual_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -18,7 +18,9 @@ def line_organisation(spark: SparkSession, warehouse: str) -> Hierarchy:
 
 def matrix_organisation(spark: SparkSession, warehouse: str) -> Hierarchy:
     """The users under their line managers and their dotted-line managers."""
-    return build_hierarchy(read_table(spark, warehouse, "crm_users"), "user_id", ["manager_id", "other_manager_ids"])
+    return build_hierarchy(
+        read_table(spark, warehouse, "crm_users"), "user_id", ["manager_id", "other_manager_ids"]
+    )
 
 
 def _of_users(nodes: DataFrame) -> DataFrame:
@@ -73,18 +75,24 @@ def colleagues(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def check_relations(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each pair of a record's editor and its owner, whether one manages the other."""
-    pairs = read_table(spark, warehouse, "record_versions").select("modified_by_id", "owner_id").dropna().distinct()
+    pairs = (
+        read_table(spark, warehouse, "record_versions").select("modified_by_id", "owner_id").dropna().distinct()
+    )
     return hierarchy.check_relations(matrix_organisation(spark, warehouse), pairs, "modified_by_id", "owner_id")
 
 
 def role_hierarchy_edges(spark: SparkSession, warehouse: str) -> DataFrame:
     """Who directly manages whom by the role tree, with placeholders for vacant roles."""
-    return roles.role_edges(read_table(spark, warehouse, "crm_users"), read_table(spark, warehouse, "crm_roles"))
+    return roles.role_edges(
+        read_table(spark, warehouse, "crm_users"), read_table(spark, warehouse, "crm_roles")
+    )
 
 
 def role_based_subordinates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Everyone at or below each user by the role tree, across vacant roles."""
-    return roles.role_subordinates(read_table(spark, warehouse, "crm_users"), read_table(spark, warehouse, "crm_roles"))
+    return roles.role_subordinates(
+        read_table(spark, warehouse, "crm_users"), read_table(spark, warehouse, "crm_roles")
+    )
 
 
 def subordinate_record_access(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -12,7 +12,9 @@ from sightline.sources.warehouse import read_table
 def users_permission_lookup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each user with the permission sets of their profile. Null profiles match, so this grants no access."""
     users, sets = (read_table(spark, warehouse, name) for name in ("crm_users", "permission_sets"))
-    return lookup_join(users, sets, "profile_id").select("user_id", "permission_set_id", "profile_id", "display_name")
+    return lookup_join(users, sets, "profile_id").select(
+        "user_id", "permission_set_id", "profile_id", "display_name"
+    )
 
 
 def users_permission_full_lookup(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -10,9 +10,9 @@ from sightline.operators import membership
 from sightline.operators.audits import leaver_memberships
 from sightline.operators.joins import diff_rows
 from sightline.plans.deployment import DIRECTORY_NAME, SYNC_ACCOUNT, TENANT
-from sightline.storage.scratch import scratch_path
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
+from sightline.storage.scratch import scratch_path
 
 _MEMBERSHIP = ("tenant_id", "login", "role_name")
 
@@ -20,14 +20,18 @@ _MEMBERSHIP = ("tenant_id", "login", "role_name")
 def normalize_user_feed(spark: SparkSession, warehouse: str) -> DataFrame:
     """The user file as standard user records, with the problem of each row whose login is unusable."""
     feed = read_table(spark, warehouse, "user_feed")
-    users = check_user_feed(spark, feed=feed, output=scratch_path(spark, "user-feed"), directory_name=DIRECTORY_NAME)
+    users = check_user_feed(
+        spark, feed=feed, output=scratch_path(spark, "user-feed"), directory_name=DIRECTORY_NAME
+    )
     return users.drop("customer_code")
 
 
 def known_users(spark: SparkSession, warehouse: str) -> DataFrame:
     """The main tenant's members and the directory as one list of users; the directory wins on a login."""
     service = ServiceState(spark, warehouse)
-    return membership.known_users(service.table("members", TENANT), service.table("directory")).drop("sso_provider")
+    return membership.known_users(
+        service.table("members", TENANT), service.table("directory")
+    ).drop("sso_provider")
 
 
 def membership_row_diff(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -46,5 +50,7 @@ def nightly_tenant_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the main tenant's nightly chain, and report what each member can then see."""
     run = scratch_path(spark, "nightly")
     return refresh_tenant(
-        spark, warehouse=warehouse, state=f"{run}/state", output=f"{run}/output", tenant=TENANT, whitelist=[SYNC_ACCOUNT]
+        spark, warehouse=warehouse, state=f"{run}/state", output=f"{run}/output", tenant=TENANT, whitelist=[
+            SYNC_ACCOUNT
+        ]
     )

@@ -45,7 +45,9 @@ FROM service_users WHERE realm IN ('directory', 'main')
 QUALIFY row_number() OVER (PARTITION BY login ORDER BY realm = 'directory' DESC) = 1
 """
 
-_SAME_ROW = " AND ".join(f"d.{name} IS NOT DISTINCT FROM s.{name}" for name in ("tenant_id", "login", "role_name"))
+_SAME_ROW = " AND ".join(
+    f"d.{name} IS NOT DISTINCT FROM s.{name}" for name in ("tenant_id", "login", "role_name")
+)
 
 MEMBERSHIP_ROW_DIFF = f"""
 WITH desired AS (SELECT tenant_id, login, role_name FROM user_feed),

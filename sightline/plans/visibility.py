@@ -11,14 +11,16 @@ from sightline.operators.reach import Reach
 from sightline.operators.role_mining import candidate_groups
 from sightline.plans.deployment import GROUP_SIMILARITY, VISIBILITY_STORED_AT
 from sightline.sources.crm import read_sharing_model
-from sightline.storage.scratch import scratch_path
 from sightline.sources.warehouse import read_table
+from sightline.storage.scratch import scratch_path
 
 
 def visibility_inputs(spark: SparkSession, warehouse: str) -> tuple[Reach, DataFrame, DataFrame]:
     """The resolved sharing model, the shares and the records, deleted ones included."""
     resolved = reach.resolve_model(read_sharing_model(spark, warehouse))
-    return resolved, read_table(spark, warehouse, "record_shares"), read_table(spark, warehouse, "record_versions")
+    return resolved, read_table(spark, warehouse, "record_shares"), read_table(
+        spark, warehouse, "record_versions"
+    )
 
 
 def record_visibility(spark: SparkSession, warehouse: str) -> DataFrame:

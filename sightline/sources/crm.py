@@ -12,14 +12,19 @@ from sightline.operators.grouping import first_per_key
 from sightline.operators.sharing import SharingModel
 from sightline.runtime import concurrently
 from sightline.sources.uploads import read_upload
-from sightline.storage.scratch import materialize
 from sightline.sources.warehouse import read_table
+from sightline.storage.scratch import materialize
 
 # The CRM's header names in each export, and the model's names for them.
 _HEADERS = {
     "users": {"Id": "user_id", "UserRoleId": "role_id", "ProfileId": "profile_id", "IsActive": "is_active"},
     "roles": {"Id": "role_id", "ParentRoleId": "parent_role_id", "PortalType": "portal_type"},
-    "groups": {"Id": "group_id", "Type": "group_type", "RelatedId": "related_id", "DoesIncludeBosses": "includes_bosses"},
+    "groups": {
+        "Id": "group_id",
+        "Type": "group_type",
+        "RelatedId": "related_id",
+        "DoesIncludeBosses": "includes_bosses",
+    },
     "group_members": {"GroupId": "group_id", "UserOrGroupId": "member_id"},
     "permission_sets": {"Id": "permission_set_id", "ProfileId": "profile_id"},
     "object_permissions": {
@@ -55,10 +60,14 @@ def read_sharing_model_csv(spark: SparkSession, exports: ModelFiles, encoding: s
     def load(name: str) -> DataFrame:
         path = f"{exports.folder}/{getattr(exports, name)}"
         headers = _HEADERS[name]
-        rows = read_upload(spark, path, encoding=encoding, position_column="_position").select(*headers, "_position")
+        rows = read_upload(
+            spark, path, encoding=encoding, position_column="_position"
+        ).select(*headers, "_position")
         if "Id" in headers:
             rows = first_per_key(rows.where("Id IS NOT NULL"), "Id", "_position")
         return materialize(rows.select([column(header).alias(ours) for header, ours in headers.items()]))
 
-    users, roles, groups, members, sets, permissions = concurrently(spark, *(partial(load, name) for name in _HEADERS))
+    users, roles, groups, members, sets, permissions = concurrently(
+        spark, *(partial(load, name) for name in _HEADERS)
+    )
     return SharingModel(users, roles, groups, members, permissions.join(sets, "permission_set_id"))

@@ -81,7 +81,9 @@ def write_in_narrowest_encoding(rows: DataFrame, folder: str) -> dict[str, str]:
     needs_unicode = any_of(text.isNotNull() & text.rlike(r"[^\x00-\xFF]") for text in texts)
     tables = {"ISO-8859-1": rows.where(~needs_unicode), "UTF-8": rows.where(needs_unicode)}
     paths = {encoding: f"{folder}/{encoding}" for encoding in tables}
-    writes = [partial(write_csv, table, paths[encoding], encoding=encoding) for encoding, table in tables.items()]
+    writes = [
+        partial(write_csv, table, paths[encoding], encoding=encoding) for encoding, table in tables.items()
+    ]
     concurrently(rows.sparkSession, *writes)
     return paths
 
@@ -89,5 +91,8 @@ def write_in_narrowest_encoding(rows: DataFrame, folder: str) -> dict[str, str]:
 def write_ragged_csv(rows: DataFrame, path: str, fixed: Sequence[str], values: str) -> None:
     """Write headerless lines of differing width: the ``fixed`` columns, then each element of ``values``."""
     files.check_replaceable(rows.sparkSession, path)
-    cells = F.concat(F.array([text_of(rows, name) for name in fixed]), F.coalesce(column(values).cast("array<string>"), F.array()))
+    cells = F.concat(
+        F.array([text_of(rows, name) for name in fixed]),
+        F.coalesce(column(values).cast("array<string>"), F.array()),
+    )
     rows.select(join_cells(cells)).write.mode("overwrite").text(path)

@@ -31,7 +31,9 @@ def write_extracts(rows: DataFrame, path: str) -> None:
 
 def read_extracts(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The rows of all extracts under ``path``: ``run_epoch``, ``object_type`` and the ``fields`` as text."""
-    schema = ", ".join([*(f"{quoted(name)} string" for name in fields), "object_type string", "run_epoch bigint"])
+    schema = ", ".join(
+        [*(f"{quoted(name)} string" for name in fields), "object_type string", "run_epoch bigint"]
+    )
     # Spark files empty text and null under the same folder name, and an object type is never null.
     object_type = "coalesce(object_type, '') AS object_type"
     return read_csv(spark, path, schema=schema).selectExpr("run_epoch", object_type, *map(quoted, fields))

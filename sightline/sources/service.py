@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import all_of
-from sightline.storage.snapshots import Snapshots
 from sightline.sources.warehouse import read_table
+from sightline.storage.snapshots import Snapshots
 
 _PERSON = ("login", "user_uri", "first_name", "last_name", "email", "sso_provider")
 
@@ -15,7 +15,11 @@ _PERSON = ("login", "user_uri", "first_name", "last_name", "email", "sso_provide
 _EXPORTED = {
     "directory": ("service_users", "realm = 'directory'", _PERSON),
     "members": ("service_users", "realm != 'directory'", ("realm AS tenant_id", *_PERSON, "role_name")),
-    "filter_holders": ("service_users", "realm != 'directory'", ("realm AS tenant_id", "user_uri", "filter_uris")),
+    "filter_holders": (
+        "service_users",
+        "realm != 'directory'",
+        ("realm AS tenant_id", "user_uri", "filter_uris"),
+    ),
     "user_filters": (
         "service_objects",
         "object_type = 'user_filter'",

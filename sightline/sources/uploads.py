@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from sightline import runtime
 from sightline.errors import fail_on_rows
-from sightline.sources.csv_files import read_csv
-from sightline.storage import files
 from sightline.functions.cells import ends_inside_quotes, is_well_formed, split_cells
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_preceding, with_sort_key
 from sightline.operators.skew import look_up
-from sightline.storage.scratch import materialize, materialize_measured
+from sightline.sources.csv_files import read_csv
 from sightline.sources.warehouse import SCHEMAS
+from sightline.storage import files
+from sightline.storage.scratch import materialize, materialize_measured
 
 
 def read_upload(
@@ -87,7 +87,10 @@ def _join_broken_records(pieces: DataFrame) -> DataFrame:
     """
     as_continuation = F.concat(F.lit('"'), "text")
     pieces = pieces.withColumns(
-        {"stays": ends_inside_quotes(as_continuation), "closes": is_well_formed(_without_line_end(as_continuation))}
+        {
+            "stays": ends_inside_quotes(as_continuation),
+            "closes": is_well_formed(_without_line_end(as_continuation)),
+        }
     )
     pieces = with_preceding(
         pieces,
@@ -101,7 +104,11 @@ def _join_broken_records(pieces: DataFrame) -> DataFrame:
         materialize(pieces), "file_name", "line_id", settled=(F.max, F.expr(f"if({shows_state}, flips, NULL)"))
     )
     continues = "(stays OR closes) AND (flips - coalesce(settled, 0)) % 2 = 1"
-    pieces = materialize(pieces.selectExpr("line_id", "file_name", "text", "closes", f"if({continues}, opened_at, line_id) AS start"))
+    pieces = materialize(
+        pieces.selectExpr(
+            "line_id", "file_name", "text", "closes", f"if({continues}, opened_at, line_id) AS start"
+        )
+    )
     complete = pieces.where("closes AND start != line_id").selectExpr("start", "start AS record_id")
     return (
         pieces.join(complete, "start", "left")

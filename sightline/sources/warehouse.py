@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "crm_users": """
@@ -46,3 +47,11 @@ def table_path(warehouse: str, name: str) -> str:
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(warehouse, name))
+
+
+def read_all_columns(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Read a table with whatever columns its files have, those that are declared with their declared type."""
+    path = table_path(warehouse, name)
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
+    fields = [declared.get(field.name, field) for field in spark.read.parquet(path).schema]
+    return spark.read.schema(StructType(fields)).parquet(path)

@@ -33,12 +33,16 @@ class Snapshots:
         """The path of the newest committed version of ``table``, if it has one."""
         for number in reversed(self._numbers()):
             path = f"{self._root}/{number}/{table}"
-            if files.exists(self._spark, path) and files.exists(self._spark, f"{self._root}/{number}/{_MARKER}"):
+            if files.exists(self._spark, path) and files.exists(
+                self._spark, f"{self._root}/{number}/{_MARKER}"
+            ):
                 return path
         return None
 
     def commit(self, **tables: DataFrame) -> None:
         """Write new versions of ``tables`` and make them current in one step."""
         folder = f"{self._root}/{max(map(int, self._numbers()), default=0) + 1:08d}"
-        concurrently(self._spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+        concurrently(
+            self._spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
+        )
         files.touch(self._spark, f"{folder}/{_MARKER}")

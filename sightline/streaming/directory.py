@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.membership import PROFILE_FIELDS, normalize_users
-from sightline.storage import files
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import SCHEMAS
+from sightline.storage import files
 from sightline.streaming.feeds import Feed
 from sightline.streaming.upserts import UpsertTable
 
 # Each value is stored with the line it came from, so a row that arrives late cannot undo a later one.
 _SCHEMA = ", ".join(
-    ["login string", *(f"{field} struct<line_id: bigint, value: string>" for field in PROFILE_FIELDS), "last_line_id bigint"]
+    [
+        "login string",
+        *(f"{field} struct<line_id: bigint, value: string>" for field in PROFILE_FIELDS),
+        "last_line_id bigint",
+    ]
 )
 
 
 def _with_lines(rows: DataFrame) -> DataFrame:
-    fields = [f"if({field} IS NULL, NULL, struct(line_id, {field} AS value)) AS {field}" for field in PROFILE_FIELDS]
+    fields = [
+        f"if({field} IS NULL, NULL, struct(line_id, {field} AS value)) AS {field}" for field in PROFILE_FIELDS
+    ]
     return rows.selectExpr("login", *fields, "line_id AS last_line_id")
 
 
@@ -37,7 +43,9 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path).read().selectExpr("login", *values, "last_line_id")
 
 
-def upsert_directory(spark: SparkSession, *, feed: Feed, warehouse: str, output: str, reports: str) -> DataFrame:
+def upsert_directory(
+    spark: SparkSession, *, feed: Feed, warehouse: str, output: str, reports: str
+) -> DataFrame:
     """Upsert each batch of user rows into a directory that starts as the one in ``warehouse``, and return it.
 
     Each field takes its newest non-null value by ``line_id``, and nobody is removed. Rows with an unusable

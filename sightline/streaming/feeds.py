@@ -27,7 +27,11 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the files as they arrive."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return (
+            spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .parquet(self.path)
+        )
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start ``writer`` from the checkpoint and wait until it ends."""

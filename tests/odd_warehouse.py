@@ -7,14 +7,32 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
-TEXTS = [None, "", " ", "plain", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\rlf\r\n", "back\\", "é", "😀", "～"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "plain",
+    " padded ",
+    'say "hi"',
+    "a,b",
+    "two\nlines",
+    "cr\rlf\r\n",
+    "back\\",
+    "é",
+    "😀",
+    "～",
+]
 FLAGS = ["true", "true", "true", "false", "TRUE", "", None]
 TYPES = ["Account", "Account", "Case", "Case", "Lead", "a/b: c", ""]
 USERS = [f"u{n}" for n in range(40)] + [" ", "", "both", 'u"q,', "U1", "😀", "～"]
 ROLES = [f"r{n}" for n in range(24)] + ["", "u3"]
 GROUPS = [f"g{n}" for n in range(40)] + ["both"]
 RECORDS = [f"x{n}" for n in range(50)] + ["", "X1", "x\n,"]
-LOGINS = [f"p{n}@example.com" for n in range(24)] + ["P1@example.com", " p2@example.com", "sync.bot@example.com"]
+LOGINS = [f"p{n}@example.com" for n in range(24)] + [
+    "P1@example.com",
+    " p2@example.com",
+    "sync.bot@example.com",
+]
 BAD_LOGINS = [None, "", "nobody", "a@b", "a@b.c\n", "a\v@b.c", "É@example.com", "é@example.com"]
 TENANTS = ["main", "main", "main", "t1", "t2", "t3", "t4"]
 VALUES = {
@@ -52,7 +70,9 @@ def _parent(rng, ids, index):
 
 
 def _moment(rng):
-    day = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=rng.choice([-70, -1, 0, 30, 55, 59, 60, 69, 83, 84, 90, 91]))
+    day = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(
+        days=rng.choice([-70, -1, 0, 30, 55, 59, 60, 69, 83, 84, 90, 91])
+    )
     return day + timedelta(seconds=rng.choice([0, 0, 0.5, 9000, 86399.999999]))
 
 
@@ -64,7 +84,9 @@ def _sharing_model(rng):
             "login": rng.choice(LOGINS + BAD_LOGINS),
             "display_name": rng.choice(TEXTS),
             "manager_id": _parent(rng, USERS, index),
-            "other_manager_ids": rng.choice([None, None, [], _some(rng, [_parent(rng, USERS, index), None, " "], 3)]),
+            "other_manager_ids": rng.choice(
+                [None, None, [], _some(rng, [_parent(rng, USERS, index), None, " "], 3)]
+            ),
             "role_id": rng.choice([*ROLES, None, None, "gone", "gone"]),
             "profile_id": rng.choice(profiles + ["p6"] * 6),
             "is_active": rng.choice([*FLAGS, "true", "true"]),
@@ -80,7 +102,15 @@ def _sharing_model(rng):
         }
         for index, role in enumerate(ROLES)
     ]
-    group_types = ["Role", "RoleAndSubordinates", *["RoleAndSubordinatesInternal"] * 2, "Regular", "Queue", "role", None]
+    group_types = [
+        "Role",
+        "RoleAndSubordinates",
+        *["RoleAndSubordinatesInternal"] * 2,
+        "Regular",
+        "Queue",
+        "role",
+        None,
+    ]
     groups = [
         {
             "group_id": group,
@@ -91,7 +121,10 @@ def _sharing_model(rng):
         }
         for group in GROUPS
     ]
-    entries = [None, *({"object_type": kind, "view_all": flag} for kind in [*TYPES, None, "Task"] for flag in FLAGS)]
+    entries = [
+        None,
+        *({"object_type": kind, "view_all": flag} for kind in [*TYPES, None, "Task"] for flag in FLAGS),
+    ]
     sets = [
         {
             "permission_set_id": f"s{n}",
@@ -138,7 +171,9 @@ def _versions(rng):
                 "territory": rng.choice([*VALUES["territory"], None]),
                 "product_line": rng.choice([*VALUES["product_line"], None]),
                 "stage": rng.choice(["New", "Won", "", None]),
-                "amount": rng.choice([None, Decimal("0"), Decimal("-0.05"), Decimal("1250"), Decimal("999999999999.99")]),
+                "amount": rng.choice(
+                    [None, Decimal("0"), Decimal("-0.05"), Decimal("1250"), Decimal("999999999999.99")]
+                ),
                 "close_date": rng.choice([None, date(2024, 2, 29), date(1999, 12, 31)]),
                 "description": rng.choice([*TEXTS, '"long", ' * 3000]),
             }
@@ -147,7 +182,10 @@ def _versions(rng):
 
 
 def _person(rng):
-    return {field: rng.choice([None, "", "one", "one", "two\r\n"]) for field in ("first_name", "last_name", "email", "sso_provider")}
+    return {
+        field: rng.choice([None, "", "one", "one", "two\r\n"])
+        for field in ("first_name", "last_name", "email", "sso_provider")
+    }
 
 
 def _service(rng):
@@ -161,7 +199,16 @@ def _service(rng):
         for label, values in VALUES.items()
         for n in range(len(values) + 4)
     ]
-    bodies = [None, "", "TRUE", "TRUE", "FALSE", "[]", "[[/el/team/1]] [/el/team/2", "[/el/territory/1][/el/territory/1]]"]
+    bodies = [
+        None,
+        "",
+        "TRUE",
+        "TRUE",
+        "FALSE",
+        "[]",
+        "[[/el/team/1]] [/el/team/2",
+        "[/el/territory/1][/el/territory/1]]",
+    ]
     bodies += [f"[/attr/territory] IN ([/el/territory/{n}])" for n in range(12)]
     accounts = [f"/account/{n}" for n in range(20)]
     objects = []
@@ -171,7 +218,9 @@ def _service(rng):
             {
                 "uri": f"/{tenant}/obj/{number}",
                 "tenant_id": tenant,
-                "object_type": rng.choice(["report", "dashboard", "metric", *["user_filter", "variable_filter"] * 2]),
+                "object_type": rng.choice(
+                    ["report", "dashboard", "metric", *["user_filter", "variable_filter"] * 2]
+                ),
                 **{field: rng.choice(TEXTS) for field in ("title", "summary", "tags")},
                 "tabs": _some(rng, ["tab", "", None], 3),
                 "body": rng.choice(bodies),
@@ -180,10 +229,23 @@ def _service(rng):
             }
         )
     uris = [entry["uri"] for entry in objects]
-    cursors = ["2024-03-01T00:00:00Z", "2024-03-10T02:30:00Z", "2024-02-30T00:00:00Z", "2024-03-01", "2025-01-01T00:00:00Z", None]
+    cursors = [
+        "2024-03-01T00:00:00Z",
+        "2024-03-10T02:30:00Z",
+        "2024-02-30T00:00:00Z",
+        "2024-03-01",
+        "2025-01-01T00:00:00Z",
+        None,
+    ]
     values = {f"/main/metadata/cursor_{kind}": rng.choice(cursors) for kind in TYPES[:-1]}
-    values |= {f"/{tenant}/metadata/custom_id": rng.choice(["c1", "c1", "c2", "", "unused", None]) for tenant in TENANTS[:-1]}
-    objects += [{"uri": uri, "tenant_id": uri.split("/")[1], "object_type": "setting", "body": body} for uri, body in values.items()]
+    values |= {
+        f"/{tenant}/metadata/custom_id": rng.choice(["c1", "c1", "c2", "", "unused", None])
+        for tenant in TENANTS[:-1]
+    }
+    objects += [
+        {"uri": uri, "tenant_id": uri.split("/")[1], "object_type": "setting", "body": body}
+        for uri, body in values.items()
+    ]
     users = [
         {
             "login": login,
@@ -219,7 +281,10 @@ def _grants(rng):
     rows = [
         {
             "login": rng.choice(LOGINS + BAD_LOGINS),
-            **{label: rng.choice([None, rng.choice([*VALUES[label], "typo"])]) for label in ("territory", "product_line", "team")},
+            **{
+                label: rng.choice([None, rng.choice([*VALUES[label], "typo"])])
+                for label in ("territory", "product_line", "team")
+            },
         }
         for _ in range(70)
     ]
@@ -237,7 +302,9 @@ def _line(rng, cells):
 
 
 def _headed_file(rng, choices):
-    header = rng.sample(list(choices), len(choices) - rng.choice([0, 0, 1])) + rng.choices([*choices, "Extra", None], k=2)
+    header = rng.sample(
+        list(choices), len(choices) - rng.choice([0, 0, 1])
+    ) + rng.choices([*choices, "Extra", None], k=2)
     rows = [[rng.choice(choices.get(name, TEXTS)) for name in header] + ["more"] for _ in range(40)]
     return [header, *(row[: rng.choice([2, 9, 9, 9, 9])] for row in rows)]
 
@@ -254,19 +321,38 @@ def _lines(rng):
     edits |= dict.fromkeys(("title", "summary", "tags"), TEXTS)
     deals = {
         "Id": ["d1"] * 12 + TEXTS[:8],
-        "Amount": ["-1.5", "007", "999999999999.99", None] * 5 + ["", "1.234", "1e3", " 1", "+1", "1.", "１", "1" * 13],
+        "Amount": ["-1.5", "007", "999999999999.99", None] * 5 + [
+            "",
+            "1.234",
+            "1e3",
+            " 1",
+            "+1",
+            "1.",
+            "１",
+            "1" * 13,
+        ],
         "CloseDate": ["2024-02-29", None] * 8 + ["2023-02-29", "2024-1-5", "2024-01-05 ", "", "0000-01-01"],
         "Seats": ["0", "999999999", None] * 5 + ["-1", "1234567890", "1\n", ""],
         "IsWon": ["true", "false", None] * 3 + ["TRUE", "1", ""],
     }
     files = {}
     for number in range(3):
-        files["territory_grants", number] = [[rng.choice(LOGINS + BAD_LOGINS), *values("territory")] for _ in range(12)]
-        files["variable_grants", number] = [shorthand(rng.choice([*VALUES, "territory", "other", "", None])) for _ in range(20)]
-        files["export_requests", number] = [[rng.choice([*TENANTS, None]), *rng.choices(numbers, k=12)] for _ in range(10)]
+        files["territory_grants", number] = [
+            [rng.choice(LOGINS + BAD_LOGINS), *values("territory")] for _ in range(12)
+        ]
+        files["variable_grants", number] = [
+            shorthand(rng.choice([*VALUES, "territory", "other", "", None])) for _ in range(20)
+        ]
+        files["export_requests", number] = [
+            [rng.choice([*TENANTS, None]), *rng.choices(numbers, k=12)] for _ in range(10)
+        ]
         files["catalog_edits", number] = _headed_file(rng, edits)
         files["deals", number] = _headed_file(rng, deals)
-    lines = [(folder, f"{folder}-{number}.csv", _line(rng, row)) for (folder, number), rows in files.items() for row in rows]
+    lines = [
+        (folder, f"{folder}-{number}.csv", _line(rng, row))
+        for (folder, number), rows in files.items()
+        for row in rows
+    ]
     return [
         {"line_id": line_id, "folder": folder, "file_name": name, "line_text": text}
         for line_id, (folder, name, text) in rng.sample(list(enumerate(lines)), len(lines))

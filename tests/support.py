@@ -89,7 +89,10 @@ def connect(warehouse):
 def assert_matches_sql(frame, sql, warehouse):
     """``frame`` has the same column names, column types and rows as ``sql`` over the warehouse."""
     table = frame.toArrow()
-    zoneless = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    zoneless = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
     with connect(warehouse) as connection:
         connection.from_arrow(table.cast(pa.schema(zoneless))).create("actual")
         connection.execute(f"CREATE TABLE expected AS {sql}")

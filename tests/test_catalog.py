@@ -10,15 +10,28 @@ from tests.support import assert_rows, csv_rows, write_text, write_warehouse
 def service(spark, tmp_path):
     kinds = {1: "report", 2: "dashboard", 3: "metric", 4: "report"}
     objects = [
-        {"uri": f"/t/obj/{n}", "tenant_id": "t", "object_type": kind, "title": "old", "summary": "old", "tabs": ["x", "y"]}
+        {
+            "uri": f"/t/obj/{n}",
+            "tenant_id": "t",
+            "object_type": kind,
+            "title": "old",
+            "summary": "old",
+            "tabs": ["x", "y"],
+        }
         for n, kind in kinds.items()
     ]
-    return {"warehouse": write_warehouse(tmp_path / "warehouse", service_objects=objects), "state": str(tmp_path / "state")}
+    return {
+        "warehouse": write_warehouse(tmp_path / "warehouse", service_objects=objects),
+        "state": str(tmp_path / "state"),
+    }
 
 
 def test_edits_reach_the_next_export_and_applying_them_twice_is_harmless(spark, service, tmp_path):
     write_text(tmp_path / "edits/1.csv", "type,uri,title,summary,tags\nreport,/t/obj/1,early,early,early\n")
-    write_text(tmp_path / "edits/2.csv", 'title,uri,type\nnew,/t/obj/1,report\nnew,/t/obj/3,metric\nnew,/t/obj/9,report\n"bad\n')
+    write_text(
+        tmp_path / "edits/2.csv",
+        'title,uri,type\nnew,/t/obj/1,report\nnew,/t/obj/3,metric\nnew,/t/obj/9,report\n"bad\n',
+    )
 
     for _ in range(2):
         update_catalog(spark, source=str(tmp_path / "edits"), reports=str(tmp_path / "reports"), **service)
@@ -47,7 +60,11 @@ def test_the_work_list_has_one_item_per_report_and_tab(spark, service, tmp_path,
 
 @pytest.mark.parametrize(
     ("job", "arguments"),
-    [(export_catalog, {"output": ""}), (update_catalog, {"source": "", "reports": "r"}), (plan_exports, {"source": "", "output": "o"})],
+    [
+        (export_catalog, {"output": ""}),
+        (update_catalog, {"source": "", "reports": "r"}),
+        (plan_exports, {"source": "", "output": "o"}),
+    ],
 )
 def test_an_empty_path_fails(spark, service, job, arguments):
     with pytest.raises(ValueError, match="must not be empty"):

@@ -17,7 +17,9 @@ def run(spark, tmp_path):
     def export(**parameters):
         source = write_text(tmp_path / "users.csv", "ID,MANAGERID\nA,\nB,A\n")
         folders = {"source": source, "output": str(tmp_path / "output"), "reports": str(tmp_path / "reports")}
-        return cli.main(["export-hierarchy", write_text(tmp_path / "job.json", json.dumps(folders | parameters))])
+        return cli.main(
+            ["export-hierarchy", write_text(tmp_path / "job.json", json.dumps(folders | parameters))]
+        )
 
     return export
 
@@ -34,7 +36,11 @@ def test_a_refused_job_explains_itself(run, capsys):
 
 @pytest.mark.parametrize(
     ("parameters", "message"),
-    [({"form": "pairs", "colour": "red"}, "colour"), ({}, "form"), ({"form": "pairs", "strict": "false"}, "strict")],
+    [
+        ({"form": "pairs", "colour": "red"}, "colour"),
+        ({}, "form"),
+        ({"form": "pairs", "strict": "false"}, "strict"),
+    ],
 )
 def test_bad_parameters_are_named(run, capsys, parameters, message):
     with pytest.raises(SystemExit, match="2"):
@@ -47,11 +53,15 @@ def test_nested_parameters_become_dataclasses_and_times():
         return cli.job_arguments(cli.JOBS[job], parameters)
 
     paths = dict.fromkeys(("source", "tenant", "warehouse", "state", "reports"), "x")
-    sync = arguments("sync-user-filters", labels=[{"name": "dept", "column": 2}], options={"dry_run": True}, **paths)
+    sync = arguments(
+        "sync-user-filters", labels=[{"name": "dept", "column": 2}], options={"dry_run": True}, **paths
+    )
 
     assert (sync["labels"], sync["options"]) == ([Label("dept", 2)], SyncOptions(dry_run=True))
     assert arguments("export-visibility", model={"folder": "f"}, object_types=[])["model"] == ModelFiles("f")
-    assert arguments("extract-full", warehouse="w", output="o", run_at="2024-03-01T00:00:00Z")["run_at"] == at("2024-03-01")
+    assert arguments(
+        "extract-full", warehouse="w", output="o", run_at="2024-03-01T00:00:00Z"
+    )["run_at"] == at("2024-03-01")
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -61,6 +71,8 @@ def test_every_job_has_help(job, capsys):
     assert "a JSON file with the keys" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("example", sorted(Path(__file__).parents[1].glob("examples/*.json")), ids=lambda path: path.stem)
+@pytest.mark.parametrize(
+    "example", sorted(Path(__file__).parents[1].glob("examples/*.json")), ids=lambda path: path.stem
+)
 def test_the_example_parameters_fit_their_job(example):
     assert cli.job_arguments(cli.JOBS[example.stem], json.loads(example.read_text()))

@@ -36,7 +36,9 @@ def test_very_wide_and_very_long_records_lose_nothing(spark):
 
 
 def test_bad_quoting_is_not_well_formed(spark):
-    lines = spark.createDataFrame([(line,) for line in ('"a', 'a"b', '"a"b', ' "a"', "a\nb", "a\n", '"""', None)], "line string")
+    lines = spark.createDataFrame(
+        [(line,) for line in ('"a', 'a"b', '"a"b', ' "a"', "a\nb", "a\n", '"""', None)], "line string"
+    )
 
     assert lines.where(is_well_formed(F.col("line"))).isEmpty()
 
@@ -45,7 +47,11 @@ def test_bad_quoting_is_not_well_formed(spark):
 def test_files_keep_every_character_and_tell_null_from_empty(spark, tmp_path, compression):
     rows = [(text, "middle", text) for text in AWKWARD]
 
-    write_csv(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path / "out"), compression=compression)
+    write_csv(
+        spark.createDataFrame(rows, "a string, b string, c string"),
+        str(tmp_path / "out"),
+        compression=compression,
+    )
 
     assert_rows(read_csv(spark, str(tmp_path / "out")), rows)
     assert csv_rows(tmp_path / "out", ["a", "b", "c"]) == sorted([cell or "" for cell in row] for row in rows)
@@ -66,7 +72,10 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_csv(spark, str(tmp_path)).collect()
-    assert_rows(uploads.headed_rows(uploads.read_lines(spark, str(tmp_path)), ["a", "b"]).select("a", "b"), [("1", "2"), ("3", "4")])
+    assert_rows(
+        uploads.headed_rows(uploads.read_lines(spark, str(tmp_path)), ["a", "b"]).select("a", "b"),
+        [("1", "2"), ("3", "4")],
+    )
 
 
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
@@ -81,7 +90,9 @@ def test_ragged_files_are_read_back_whole_even_when_split_inside_cells(spark, tm
     rng = random.Random(3)
     awkward = [*TEXTS, "\n", '\n"\n', '",\n,"', "a\n\nb\n", "\r"]
     rows = [(f"key{n}", rng.choices(awkward, k=rng.randint(0, 6))) for n in range(200)]
-    write_ragged_csv(spark.createDataFrame(rows, "k string, v array<string>").coalesce(2), str(tmp_path), ["k"], "v")
+    write_ragged_csv(
+        spark.createDataFrame(rows, "k string, v array<string>").coalesce(2), str(tmp_path), ["k"], "v"
+    )
 
     with settings(spark, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "500"}):
         read_back = uploads.with_cells(uploads.read_lines(spark, str(tmp_path)))

@@ -29,7 +29,11 @@ MANIFEST = json.dumps(
         ("decimal(4,1)", {"-123.4": Decimal("-123.4")}, ["1234", "1.25"]),
         ("boolean", {"false": False}, ["TRUE", "yes"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-02-29T00:00:00Z"]),
-        ("timestamp", {"2024-01-31T09:05:00Z": at("2024-01-31T09:05:00")}, ["2024-01-31T24:00:00Z", "2024-01-31"]),
+        (
+            "timestamp",
+            {"2024-01-31T09:05:00Z": at("2024-01-31T09:05:00")},
+            ["2024-01-31T24:00:00Z", "2024-01-31"],
+        ),
     ],
 )
 def test_only_exact_forms_convert(spark, kind, good, bad):
@@ -62,9 +66,9 @@ def test_a_load_sets_rejects_aside_and_can_be_repeated(spark, tmp_path):
         load_dataset(spark, dataset="other", **arguments)
 
 
-@pytest.mark.parametrize(("dataset", "source"), [("", "items.csv"), ("items", "")])
+@pytest.mark.parametrize(("dataset", "source"), [("", "items.csv"), ("items", ""), ("../items", "items.csv")])
 def test_a_load_needs_a_name_and_a_path(spark, dataset, source):
-    with pytest.raises(ValueError, match="must not be empty"):
+    with pytest.raises(ValueError, match="must not be empty|cannot be the name"):
         load_dataset(spark, dataset=dataset, source=source, output="o", reports="r", manifest=MANIFEST)
 
 

@@ -13,7 +13,9 @@ from tests.support import connect, rows_of, write_warehouse
 def test_visible_records(spark, warehouse):
     exact = dict(connect(warehouse).sql(visibility_sql.VISIBLE_RECORD_COUNTS).fetchall())
 
-    assert dict(rows_of(visibility.approx_visible_records(spark, warehouse))) == pytest.approx(exact, rel=0.05, abs=2)
+    assert dict(
+        rows_of(visibility.approx_visible_records(spark, warehouse))
+    ) == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_visible_records_counts_large_overlapping_grants_once(spark, tmp_path):
@@ -23,7 +25,11 @@ def test_visible_records_counts_large_overlapping_grants_once(spark, tmp_path):
         crm_users=[{"user_id": user, "is_active": "true"} for user in ("ann", "bo", "cy")],
         crm_groups=[{"group_id": "team", "member_ids": ["ann", "bo"]}],
         record_shares=[
-            {"object_type": "Case", "record_id": str(n), "principal_id": name} for name in ranges for n in ranges[name]
+            {
+                "object_type": "Case",
+                "record_id": str(n),
+                "principal_id": name,
+            } for name in ranges for n in ranges[name]
         ],
     )
 
@@ -41,21 +47,31 @@ def test_field_cardinality(spark, warehouse):
 
 
 def test_field_cardinality_of_many_values_of_empty_text_and_of_nothing(spark):
-    rows = spark.range(300_000).selectExpr("'T' AS object_type", "string(id) AS many", "'' AS empty", "string(NULL) AS none")
+    rows = spark.range(300_000).selectExpr(
+        "'T' AS object_type", "string(id) AS many", "'' AS empty", "string(NULL) AS none"
+    )
 
-    estimates = {field: count for _, field, _, count in rows_of(field_cardinality(rows, ["many", "empty", "none"]))}
+    estimates = {
+        field: count for _, field, _, count in rows_of(field_cardinality(rows, ["many", "empty", "none"]))
+    }
 
     assert estimates == {"many": pytest.approx(300_000, rel=0.05), "empty": 1, "none": 0}
 
 
 def test_arrival_lag(spark, warehouse):
-    versions = rows_of(read_table(spark, warehouse, "record_versions").select("object_type", "system_modstamp", "arrived_at"))
+    versions = rows_of(
+        read_table(spark, warehouse, "record_versions").select("object_type", "system_modstamp", "arrived_at")
+    )
 
     estimates = rows_of(changes.approx_arrival_lag(spark, warehouse))
 
     assert {row[0] for row in estimates} == {row[0] for row in versions}
     for object_type, deliveries, *quantiles in estimates:
-        lags = [(arrived - stamp) // timedelta(seconds=1) for kind, stamp, arrived in versions if kind == object_type]
+        lags = [
+            (arrived - stamp) // timedelta(seconds=1)
+            for kind, stamp, arrived in versions
+            if kind == object_type
+        ]
         assert deliveries == len(lags)
         for share, estimate in zip((0.5, 0.95, 0.99), quantiles, strict=True):
             assert estimate in lags

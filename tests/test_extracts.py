@@ -6,8 +6,8 @@ import pytest
 
 from sightline.jobs.extracts import Extract, backfill_extracts, extract_full, extract_incremental, log_fields
 from sightline.sources.service import ServiceState
-from sightline.storage.snapshots import Snapshots
 from sightline.sources.warehouse import read_table, table_path
+from sightline.storage.snapshots import Snapshots
 from tests.support import Stopped, assert_rows, at, csv_files, csv_rows, rows_of, stop, write_text, write_warehouse
 
 VERSIONS = [
@@ -54,7 +54,9 @@ def extracted(tmp_path):
 def incremental(spark, folders, tmp_path):
     def run(day):
         types = ["Account", "Lead", "Case"]
-        return extract_incremental(spark, **folders, state=str(tmp_path / "state"), tenant="main", run_at=at(day), object_types=types)
+        return extract_incremental(
+            spark, **folders, state=str(tmp_path / "state"), tenant="main", run_at=at(day), object_types=types
+        )
 
     return run
 
@@ -65,7 +67,9 @@ def test_a_full_extract_quotes_everything_and_finds_new_fields(spark, folders, t
     )
     narrow.write.parquet(table_path(tmp_path, "record_versions"))
 
-    extract_full(spark, warehouse=str(tmp_path), output=folders["output"], run_at=at("1970-01-02"), object_types=["Lead"])
+    extract_full(
+        spark, warehouse=str(tmp_path), output=folders["output"], run_at=at("1970-01-02"), object_types=["Lead"]
+    )
 
     (path,) = (tmp_path / "extracts").rglob("part-*")
     assert path.parent == tmp_path / "extracts/object_type=Lead/run_epoch=86400"
@@ -79,7 +83,12 @@ def test_repeating_a_full_extract_replaces_only_its_own_run(spark, folders, extr
     for day in ("2024-02-01", "2024-02-02", "2024-02-02"):
         extract_full(spark, **folders, run_at=at(day))
 
-    assert extracted("2024-02-01") == extracted("2024-02-02") == ["before-cursor", "first", "on-the-edge", "too-old"]
+    assert extracted("2024-02-01") == extracted("2024-02-02") == [
+        "before-cursor",
+        "first",
+        "on-the-edge",
+        "too-old",
+    ]
 
 
 def test_windows_meet_exactly_and_cursors_never_move_back(spark, folders, incremental, extracted, tmp_path):
@@ -112,9 +121,15 @@ def test_a_backfill_continues_from_its_ledger(spark, folders, extracted, tmp_pat
     ledger = backfill_extracts(spark, **folders, first_run=at("2024-01-02"), last_run=at("2024-01-04"))
 
     assert all(path.exists() for path in written)
-    assert [extracted(f"2024-01-0{day}") for day in (2, 3, 4)] == [["too-old"], ["deleted", "first"], ["before-cursor"]]
+    assert [extracted(f"2024-01-0{day}") for day in (2, 3, 4)] == [
+        ["too-old"],
+        ["deleted", "first"],
+        ["before-cursor"],
+    ]
     sizes = {"Account": (1, 2, 0), "Lead": (0, 0, 1)}
-    expected = [(kind, at(f"2024-01-0{day}"), size) for kind in sizes for day, size in enumerate(sizes[kind], 2)]
+    expected = [
+        (kind, at(f"2024-01-0{day}"), size) for kind in sizes for day, size in enumerate(sizes[kind], 2)
+    ]
     assert_rows(ledger.select("object_type", "run_at", "extracted"), expected)
 
 
@@ -128,7 +143,9 @@ def test_later_extracts_add_to_the_logs_and_repeated_ones_do_not(spark, tmp_path
     leads = Extract("Lead", write_text(tmp_path / "leads.csv", "Name,Phone/Fax,Stamp,Id\nLee,555,t3,l1\n"))
 
     for extracts in ([accounts], [accounts, leads]):
-        log_fields(spark, extracts=extracts, output=str(tmp_path / "logs"), id_column="Id", stamp_column="Stamp")
+        log_fields(
+            spark, extracts=extracts, output=str(tmp_path / "logs"), id_column="Id", stamp_column="Stamp"
+        )
 
     assert len(csv_rows(tmp_path / "logs")) == 2 * 3 + 4
     assert csv_rows(tmp_path / "logs/log=Name") == [

@@ -9,9 +9,9 @@ from sightline.operators.expressions import compile_filters, describe_filters
 from sightline.operators.filter_sync import current_filters
 from sightline.operators.grants import Label
 from sightline.operators.row_security import apply_filters
-from sightline.storage import files
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
+from sightline.storage import files
 from tests.support import Stopped, assert_rows, rows_of, stop, write_text, write_warehouse
 
 BOTH = "[attr] IN ([e10], [e9])"
@@ -21,13 +21,26 @@ LENIENT = SyncOptions(users_must_exist=False)
 
 
 def stored(uri, tenant, kind, body, variable=None, user=None):
-    return {"uri": uri, "tenant_id": tenant, "object_type": kind, "body": body, "variable_id": variable, "related_uri": user}
+    return {
+        "uri": uri,
+        "tenant_id": tenant,
+        "object_type": kind,
+        "body": body,
+        "variable_id": variable,
+        "related_uri": user,
+    }
 
 
 @pytest.fixture
 def service(spark, tmp_path):
     """The arguments that point a sync at a small service."""
-    holders = [("a", "main", ["f1"]), ("b", "main", None), ("c", "directory", None), ("d", "main", ["f2"]), ("d", "other", ["f4"])]
+    holders = [
+        ("a", "main", ["f1"]),
+        ("b", "main", None),
+        ("c", "directory", None),
+        ("d", "main", ["f2"]),
+        ("d", "other", ["f4"]),
+    ]
     holders += [(f"many{n}", "directory", None) for n in range(450)]
     warehouse = write_warehouse(
         tmp_path / "warehouse",
@@ -36,7 +49,12 @@ def service(spark, tmp_path):
             for uri, value in (("e9", "Eng"), ("e10", "Ops"), ("e11", "[e9]"))
         ],
         service_users=[
-            {"login": login, "realm": realm, "user_uri": f"/{login}", "filter_uris": held} for login, realm, held in holders
+            {
+                "login": login,
+                "realm": realm,
+                "user_uri": f"/{login}",
+                "filter_uris": held,
+            } for login, realm, held in holders
         ],
         service_objects=[
             stored("f1", "main", "user_filter", BOTH),
@@ -49,7 +67,12 @@ def service(spark, tmp_path):
             stored("v4", "other", "variable_filter", "TRUE", "reach", "/d"),
         ],
     )
-    return {"tenant": "main", "warehouse": warehouse, "state": str(tmp_path / "state"), "reports": str(tmp_path / "reports")}
+    return {
+        "tenant": "main",
+        "warehouse": warehouse,
+        "state": str(tmp_path / "state"),
+        "reports": str(tmp_path / "reports"),
+    }
 
 
 @pytest.fixture
@@ -61,14 +84,18 @@ def state(spark, service):
 def sync(spark, service, tmp_path):
     def run(options):
         source = write_text(tmp_path / "grants.csv", GRANTS)
-        return sync_user_filters(spark, source=source, labels=[Label("dept", 0)], login_column=1, options=options, **service)
+        return sync_user_filters(
+            spark, source=source, labels=[Label("dept", 0)], login_column=1, options=options, **service
+        )
 
     return run
 
 
 @pytest.mark.parametrize(("on_empty", "without_values"), [("allow", "TRUE"), ("deny", "FALSE")])
 def test_expressions(spark, service, state, on_empty, without_values):
-    rows = spark.createDataFrame([("a", "Eng"), ("a", "Ops"), ("b", None), ("ghost", "Typo")], "login string, dept string")
+    rows = spark.createDataFrame(
+        [("a", "Eng"), ("a", "Ops"), ("b", None), ("ghost", "Typo")], "login string, dept string"
+    )
     granted = grants.grants_from_columns(rows, [Label("dept", "dept", over="bridge", to="facts")])
     elements = read_table(spark, service["warehouse"], "label_elements")
 
@@ -81,7 +108,9 @@ def test_expressions(spark, service, state, on_empty, without_values):
 
 
 def test_described_values_are_not_looked_up_again(spark, service):
-    filters = spark.createDataFrame([("f", "[attr] IN ([e11], [e9], [e9) e9]")], "filter_uri string, expression string")
+    filters = spark.createDataFrame(
+        [("f", "[attr] IN ([e11], [e9], [e9) e9]")], "filter_uri string, expression string"
+    )
 
     described = describe_filters(filters, read_table(spark, service["warehouse"], "label_elements"))
 
@@ -89,14 +118,24 @@ def test_described_values_are_not_looked_up_again(spark, service):
 
 
 def test_values_are_alternatives_and_labels_must_all_pass(spark):
-    facts = spark.createDataFrame([(1, "n", "x", 1), (2, "n", "y", 2), (3, "s", "x", 2), (4, None, "x", None)], "id int, area string, kind string, size int")
-    rows = [("both", "n", "x", None), ("both", "s", None, None), ("last", None, "x", "2"), ("all", None, None, None)]
+    facts = spark.createDataFrame(
+        [(1, "n", "x", 1), (2, "n", "y", 2), (3, "s", "x", 2), (4, None, "x", None)],
+        "id int, area string, kind string, size int",
+    )
+    rows = [
+        ("both", "n", "x", None),
+        ("both", "s", None, None),
+        ("last", None, "x", "2"),
+        ("all", None, None, None),
+    ]
     columns = {"area": "area", "kind": "kind", "size": "size"}
     wide = spark.createDataFrame(rows, "login string, area string, kind string, size string")
 
     seen = apply_filters(facts, grants.grants_from_columns(wide, [Label(name) for name in columns]), columns)
 
-    assert_rows(seen.select("login", "id"), [("both", 1), ("both", 3), ("last", 3), *(("all", n) for n in (1, 2, 3, 4))])
+    assert_rows(
+        seen.select("login", "id"), [("both", 1), ("both", 3), ("last", 3), *(("all", n) for n in (1, 2, 3, 4))]
+    )
 
 
 def test_a_sync_keeps_uris_drops_unheld_filters_and_then_only_keeps(spark, sync, service, state):
@@ -146,20 +185,29 @@ def test_a_sync_from_headerless_lines(spark, service, tmp_path):
     source = write_text(tmp_path / "grants.csv", 'a,Eng\nb\nc,Typo,,\na,"Ops"\nd,"made-up damage\n')
 
     assert_rows(sync_user_filters(spark, source=source, labels=[Label("dept")], **service), PLAN)
-    assert_rows(spark.read.parquet(f"{service['reports']}/malformed_lines").select("line_text"), [('d,"made-up damage',)])
+    assert_rows(
+        spark.read.parquet(f"{service['reports']}/malformed_lines").select("line_text"),
+        [('d,"made-up damage',)],
+    )
 
 
 def test_a_variable_sync_batches_creations_and_leaves_the_rest_alone(spark, service, state, tmp_path):
     lines = "a,dept,Eng,Ops\n" + "".join(f"many{n},dept\n" for n in range(450))
     bridged = grants.grants_from_columns(spark.sql("SELECT 'b', 'Eng'"), [Label("dept", 1, "bridge", "facts")])
     grants.filters_by_login(grants.collect_filters(bridged)).write.json(str(tmp_path / "definitions"))
-    inputs = {"shorthand": write_text(tmp_path / "short.csv", lines), "definitions": str(tmp_path / "definitions")}
+    inputs = {
+        "shorthand": write_text(tmp_path / "short.csv", lines),
+        "definitions": str(tmp_path / "definitions"),
+    }
 
     plan = sync_variable_filters(spark, variable="reach", **inputs, **service)
 
     assert_rows(plan.groupBy("action").count(), [("keep", 1), ("delete", 1), ("create", 451)])
     assert ("reach", "/b", "([attr] IN ([e9])) OVER [bridge] TO [facts]", "create") in rows_of(plan)
-    assert_rows(spark.read.parquet(f"{service['reports']}/creations").groupBy("batch_no").count(), [(0, 200), (1, 200), (2, 51)])
+    assert_rows(
+        spark.read.parquet(f"{service['reports']}/creations").selectExpr("batch_no", "size(batch)"),
+        [(0, 200), (1, 200), (2, 51)],
+    )
     after = rows_of(state.table("variable_filters"))
     assert sorted(uri for _, _, uri, _, _ in after if not uri.startswith("/main/obj/")) == ["v1", "v3", "v4"]
 

@@ -57,7 +57,9 @@ def test_ancestor_paths(spark, parents):
 
 def test_find_tops(spark, parents):
     climbs = {node: climb(parents, node) for node in parents}
-    expected = [(node, path[-1], len(path) - 1) for node, (path, beyond) in climbs.items() if beyond not in path]
+    expected = [
+        (node, path[-1], len(path) - 1) for node, (path, beyond) in climbs.items() if beyond not in path
+    ]
 
     assert_rows(graph.find_tops(spark.createDataFrame(list(parents.items()), LINKS)), expected)
 

@@ -13,7 +13,9 @@ TREE = "id,parent,name\nA,,name_a\nB,A,name_b\nC,A,name_c\nD,B,name_d\nE,B,name_
 
 
 def organisation(spark, **managers):
-    return build_hierarchy(spark.createDataFrame(list(managers.items()), "id string, boss string"), "id", "boss")
+    return build_hierarchy(
+        spark.createDataFrame(list(managers.items()), "id string, boss string"), "id", "boss"
+    )
 
 
 @pytest.fixture
@@ -34,11 +36,15 @@ def export(spark, tmp_path):
 
 
 def test_numeric_ids_and_several_parents(spark):
-    rows = spark.createDataFrame([(1, None), (2, []), (3, [1, 2, 2]), (4, [3])], "id bigint, bosses array<bigint>")
+    rows = spark.createDataFrame(
+        [(1, None), (2, []), (3, [1, 2, 2]), (4, [3])], "id bigint, bosses array<bigint>"
+    )
     org = build_hierarchy(rows, "id", "bosses")
 
     assert_rows(hierarchy.ancestors(org, spark.range(4, 5)), [(3, 4, 1), (1, 4, 2), (2, 4, 2)])
-    assert_rows(hierarchy.descendants(org, spark.range(2, 3), include_self=True), [(2, 2, 0), (2, 3, 1), (2, 4, 2)])
+    assert_rows(
+        hierarchy.descendants(org, spark.range(2, 3), include_self=True), [(2, 2, 0), (2, 3, 1), (2, 4, 2)]
+    )
     with pytest.raises(DataError, match="1 nodes have several managers: 3"):
         trees.flatten_levels(org)
 
@@ -48,13 +54,18 @@ def test_an_isolated_node_is_standalone_and_not_a_leaf(spark):
 
     flags = hierarchy.classify_nodes(org).select("node", "direct_reports", "is_leaf", "is_standalone")
 
-    assert_rows(flags.where("is_leaf OR is_standalone"), [("x", 0, True, False), ("y", 0, True, False), ("solo", 0, False, True)])
+    assert_rows(
+        flags.where("is_leaf OR is_standalone"),
+        [("x", 0, True, False), ("y", 0, True, False), ("solo", 0, False, True)],
+    )
     assert_rows(hierarchy.colleagues(org), [("x", "y", 1), ("y", "x", 1)])
 
 
 def test_relations_are_direct_or_transitive_and_never_with_oneself(spark):
     org = organisation(spark, top=None, mid="top", x="mid", loop="loop")
-    pairs = spark.createDataFrame([("top", "x"), ("x", "mid"), ("loop", "loop"), ("x", "stranger")], "a string, b string")
+    pairs = spark.createDataFrame(
+        [("top", "x"), ("x", "mid"), ("loop", "loop"), ("x", "stranger")], "a string, b string"
+    )
 
     assert_rows(
         hierarchy.check_relations(org, pairs, "a", "b"),
@@ -87,7 +98,9 @@ def test_nearest_above_skips_nodes_that_do_not_match(spark):
 
 
 def test_paths_cross_vacant_roles(spark):
-    users = spark.createDataFrame([(1, 11), (2, 13), (3, 15), (4, 13), (5, 11), (6, None)], "user_id int, role_id int")
+    users = spark.createDataFrame(
+        [(1, 11), (2, 13), (3, 15), (4, 13), (5, 11), (6, None)], "user_id int, role_id int"
+    )
     tree = spark.createDataFrame([(11, 12), (12, 13), (13, 14), (14, None)], "role_id int, parent_role_id int")
     org = build_hierarchy(roles.role_nodes(users, tree), "node", "parent_role_id", position_column="role_id")
 
@@ -96,7 +109,10 @@ def test_paths_cross_vacant_roles(spark):
 
     assert_rows(below, [(2, 3), (4, 3), (12, 2), (14, 5)])
     assert_rows(reports, [(2, False, 1), (4, False, 1), (12, True, 2), (14, True, 2)])
-    assert_rows(roles.role_subordinates(users, tree).where("role_steps > 0"), [(2, 1, 2), (2, 5, 2), (4, 1, 2), (4, 5, 2)])
+    assert_rows(
+        roles.role_subordinates(users, tree).where("role_steps > 0"),
+        [(2, 1, 2), (2, 5, 2), (4, 1, 2), (4, 5, 2)],
+    )
 
 
 def test_export_pairs_replaces_earlier_output(export, tmp_path):
@@ -110,7 +126,9 @@ def test_export_pairs_replaces_earlier_output(export, tmp_path):
 def test_export_pairs_merges_the_rows_of_one_id(export):
     pairs = export("id,parent,name\nA,,a\nB,,b\nC,A,first\nC,B,second\n", "pairs", fields=["name"])
 
-    assert_rows(pairs, [("A", "A", "a"), ("A", "C", "a"), ("B", "B", "b"), ("B", "C", "b"), ("C", "C", "first")])
+    assert_rows(
+        pairs, [("A", "A", "a"), ("A", "C", "a"), ("B", "B", "b"), ("B", "C", "b"), ("C", "C", "first")]
+    )
 
 
 def test_export_pairs_by_position(export):

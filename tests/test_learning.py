@@ -30,7 +30,9 @@ def test_role_mining_finds_planted_teams(spark, tmp_path):
     warehouse = write_warehouse(
         tmp_path,
         crm_users=[{"user_id": user} for user in users],
-        record_shares=[{"object_type": "Case", "record_id": record, "principal_id": user} for user, record in grants],
+        record_shares=[
+            {"object_type": "Case", "record_id": record, "principal_id": user} for user, record in grants
+        ],
     )
 
     found = {frozenset(row.user_id for row in group) for group in mined_groups(spark, warehouse)}
@@ -40,7 +42,9 @@ def test_role_mining_finds_planted_teams(spark, tmp_path):
 
 def test_role_mining_reports_exact_savings(spark, warehouse):
     records = defaultdict(set)
-    for user, *record in rows_of(read_table(spark, warehouse, "record_shares").select("principal_id", "object_type", "record_id")):
+    for user, *record in rows_of(
+        read_table(spark, warehouse, "record_shares").select("principal_id", "object_type", "record_id")
+    ):
         records[user].add(tuple(record))
 
     for group in mined_groups(spark, warehouse):
@@ -48,7 +52,10 @@ def test_role_mining_reports_exact_savings(spark, warehouse):
         common = {record for record, count in holders.items() if count >= max(0.75 * len(group), 2)}
         for row in group:
             assert (row.group_size, row.group_records) == (len(group), len(common))
-            assert (row.shares_replaced, row.access_added) == (len(common & records[row.user_id]), len(common - records[row.user_id]))
+            assert (row.shares_replaced, row.access_added) == (
+                len(common & records[row.user_id]),
+                len(common - records[row.user_id]),
+            )
             assert row.shares_saved == sum(holders[record] - 1 for record in common) > 0
 
 
@@ -60,11 +67,18 @@ def test_grants_outside_a_roles_habits_score_highest(spark, tmp_path):
     warehouse = write_warehouse(
         tmp_path,
         crm_roles=[{"role_id": f"r{n}", "parent_role_id": f"department{n // 4}"} for n in range(12)],
-        crm_users=[{"user_id": login, "login": login, "role_id": f"r{n}"} for login, n in (roles | {"sees all": 0}).items()],
+        crm_users=[
+            {"user_id": login, "login": login, "role_id": f"r{n}"}
+            for login, n in (roles | {"sees all": 0}).items()
+        ],
         filter_grants=[{"login": login, "territory": value} for login, value in usual | planted],
     )
 
-    scored = unusual_grant_scores(spark, warehouse).where("label_name = 'territory'").select("login", "value", "score")
+    scored = (
+        unusual_grant_scores(spark, warehouse)
+        .where("label_name = 'territory'")
+        .select("login", "value", "score")
+    )
     scores = {(login, value): score for login, value, score in rows_of(scored)}
 
     assert scores.keys() == usual | planted
@@ -75,9 +89,13 @@ def test_grants_outside_a_roles_habits_score_highest(spark, tmp_path):
 def test_every_grant_gets_one_finite_score(spark, warehouse):
     expected = set()
     for label in ("territory", "product_line", "team"):
-        rows = set(rows_of(read_table(spark, warehouse, "filter_grants").select("login", label).dropna(subset="login")))
+        rows = set(
+            rows_of(read_table(spark, warehouse, "filter_grants").select("login", label).dropna(subset="login"))
+        )
         restricted = {login for login, value in rows if value is not None}
-        expected |= {(login, label, value) for login, value in rows if value is not None or login not in restricted}
+        expected |= {
+            (login, label, value) for login, value in rows if value is not None or login not in restricted
+        }
 
     scored = unusual_grant_scores(spark, warehouse).collect()
 
@@ -85,4 +103,6 @@ def test_every_grant_gets_one_finite_score(spark, warehouse):
     alike = Counter((row.role_id, row.label_name, row.value) for row in scored if row.role_id is not None)
     for row in scored:
         assert 0 <= row.score < math.inf
-        assert row.peers_with_grant == max(alike[row.role_id, row.label_name, row.value] - 1, 0) <= row.peer_grants
+        assert row.peers_with_grant == max(
+            alike[row.role_id, row.label_name, row.value] - 1, 0
+        ) <= row.peer_grants

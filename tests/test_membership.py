@@ -7,13 +7,17 @@ from sightline.jobs import nightly
 from sightline.jobs.membership import check_user_feed, sync_users
 from sightline.operators.membership import UserColumns
 from sightline.plans.membership_sql import NIGHTLY_TENANT_REFRESH
-from sightline.storage import files
 from sightline.sources.service import ServiceState
+from sightline.storage import files
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stop, write_text, write_warehouse
 
 ANN, BO, CY, BOT = (f"{name}@example.com" for name in ("ann", "bo", "cy", "bot"))
 
-MEMBERS = {"t1": {BOT: "admin", ANN: "viewer", CY: "viewer"}, "t2": {BOT: "admin", CY: "editor"}, "t3": {CY: "admin"}}
+MEMBERS = {
+    "t1": {BOT: "admin", ANN: "viewer", CY: "viewer"},
+    "t2": {BOT: "admin", CY: "editor"},
+    "t3": {CY: "admin"},
+}
 
 FEED = f"""pid,code,user,first_name,role,password
 t1,c2,{ANN},,viewer,made-up-secret
@@ -35,7 +39,12 @@ def state(spark, tmp_path):
             for realm, login, role in [*rows, ("directory", ANN, None), ("directory", CY, None)]
         ],
         service_objects=[
-            {"uri": f"/{tenant}/metadata/custom_id", "tenant_id": tenant, "object_type": "setting", "body": code}
+            {
+                "uri": f"/{tenant}/metadata/custom_id",
+                "tenant_id": tenant,
+                "object_type": "setting",
+                "body": code,
+            }
             for tenant, code in (("t1", "c1"), ("t2", "c2"))
         ],
     )
@@ -65,8 +74,16 @@ def members_of(state):
         ({"mode": "directory"}, {}, True),
         ({"tenant": "t1"}, {"t1": {BOT: "admin", ANN: "admin", BO: None}}, True),
         ({"mode": "one_tenant", "tenant": "t1"}, {"t1": {BOT: "admin", ANN: "admin"}}, False),
-        ({"mode": "all_tenants"}, {"t1": {BOT: "admin", ANN: "admin"}, "t2": {BOT: "admin", BO: "editor"}}, False),
-        ({"mode": "custom_id"}, {"t1": {BOT: "admin", BO: "editor"}, "t2": {BOT: "admin", ANN: "admin"}}, False),
+        (
+            {"mode": "all_tenants"},
+            {"t1": {BOT: "admin", ANN: "admin"}, "t2": {BOT: "admin", BO: "editor"}},
+            False,
+        ),
+        (
+            {"mode": "custom_id"},
+            {"t1": {BOT: "admin", BO: "editor"}, "t2": {BOT: "admin", ANN: "admin"}},
+            False,
+        ),
         ({"mode": "custom_id", "tenant": "t2"}, {"t2": {BOT: "admin", ANN: "admin"}}, False),
     ],
     ids=["directory", "directory_and_tenant", "one_tenant", "all_tenants", "custom_id", "custom_id_of_one"],
@@ -76,7 +93,9 @@ def test_a_mode_changes_only_its_part_and_a_second_run_only_keeps(sync, state, o
 
     assert members_of(state) == MEMBERS | changed
     accounts = [(ANN, "Stored", ANN), (BO, "Bo", BO)] if adds_accounts else [(ANN, "Stored", None)]
-    assert_rows(state.table("directory").select("login", "first_name", "email"), [*accounts, (CY, "Stored", None)])
+    assert_rows(
+        state.table("directory").select("login", "first_name", "email"), [*accounts, (CY, "Stored", None)]
+    )
 
     again = sync(**options)
     for plan in (again.directory, again.members):
@@ -94,7 +113,9 @@ def test_set_aside_rows_are_reported_without_passwords(spark, sync, state, tmp_p
     assert_rows(report("unknown_tenants").select("tenant_id"), [("nowhere",)])
     assert_rows(report("failed_tenants"), [("t3",)])
     assert (ANN, f"/{ANN}") in rows_of(state.table("members", "t2").select("login", "user_uri"))
-    for folder in {path.parent for name in ("state", "reports") for path in (tmp_path / name).rglob("*.parquet")}:
+    for folder in {
+        path.parent for name in ("state", "reports") for path in (tmp_path / name).rglob("*.parquet")
+    }:
         assert "made-up-secret" not in str(rows_of(spark.read.parquet(str(folder))))
 
 
@@ -113,9 +134,17 @@ def test_a_stopped_sync_changes_nothing_and_a_rerun_completes_it(sync, state, mo
     [
         ({"mode": "everything"}, ValueError, "mode must be one of"),
         ({"mode": "one_tenant"}, ValueError, "tenant must not be empty"),
-        ({"mode": "directory", "ignore_failures": False}, DataError, "1 rows have an unusable login: 'not a login'"),
+        (
+            {"mode": "directory", "ignore_failures": False},
+            DataError,
+            "1 rows have an unusable login: 'not a login'",
+        ),
         ({"mode": "custom_id", "tenant": "t3"}, DataError, "no custom_id"),
-        ({"mode": "one_tenant", "tenant": "t1", "columns": UserColumns(login="user")}, DataError, "no column tenant_id"),
+        (
+            {"mode": "one_tenant", "tenant": "t1", "columns": UserColumns(login="user")},
+            DataError,
+            "no column tenant_id",
+        ),
     ],
 )
 def test_a_sync_fails_before_writing(sync, tmp_path, options, error, message):
@@ -130,7 +159,9 @@ def test_a_checked_feed_is_split_and_takes_the_given_provider(spark, tmp_path):
     check_user_feed(spark, feed=feed, output=str(tmp_path), directory_name="corp", sso_provider="ours")
 
     valid, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("valid", "rejected"))
-    assert_rows(valid.select("email", "last_name", "sso_provider", "directory_name"), [(ANN, None, "ours", "corp")])
+    assert_rows(
+        valid.select("email", "last_name", "sso_provider", "directory_name"), [(ANN, None, "ours", "corp")]
+    )
     assert_rows(rejected.select("problem"), [("missing_login",)])
 
 

@@ -44,7 +44,10 @@ def test_lookup_on_several_keys_with_awkward_names(spark):
     people = spark.createDataFrame([(1, None), (1, 2)], "`a.b` int, `c d` int")
     notes = spark.createDataFrame([(1, None, "found")], "x int, `y``` int, note string")
 
-    assert_rows(joins.lookup_join(people, notes, ["a.b", "c d"], ["x", "y`"]).drop("x", "y`"), [(1, None, "found"), (1, 2, None)])
+    assert_rows(
+        joins.lookup_join(people, notes, ["a.b", "c d"], ["x", "y`"]).drop("x", "y`"),
+        [(1, None, "found"), (1, 2, None)],
+    )
 
 
 def test_full_lookup_adds_all_or_only_the_first_unmatched_rows(left, right):
@@ -93,7 +96,9 @@ def test_a_tiled_join_of_any_kind_is_exact_and_spreads_a_hot_key(spark, how, hot
 
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10000000"])
 def test_spread_join_is_exact_and_spreads_copies_of_one_row(spark, broadcast_bytes):
-    copies = spark.range(600, numPartitions=6).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id % 3 AS a")
+    copies = spark.range(600, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id % 3 AS a"
+    )
     others = spark.range(300).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id AS b")
     limits = {"spark.sightline.broadcastBytes": broadcast_bytes, "spark.sightline.rowsPerTask": "100"}
 
@@ -105,7 +110,9 @@ def test_spread_join_is_exact_and_spreads_copies_of_one_row(spark, broadcast_byt
 
 
 def test_attach_lets_spark_split_a_hot_key(spark):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 10 < 9, 0, id) AS k", "md5(string(id)) AS text")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 10 < 9, 0, id) AS k", "md5(string(id)) AS text"
+    )
     lookup = spark.range(100).groupBy(F.col("id").alias("k")).agg(F.rand().alias("r"))
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -151,4 +158,7 @@ def test_preceding_totals_are_carried_across_slices(spark, lopsided):
     with settings(spark, AS_IF_HUGE):
         totals = ordering.with_preceding(rows, "k", "n", total=(F.sum, F.col("n")))
 
-        assert_rows(totals, [(key, n, sum(ns[:i]) if i else None) for key, ns in groups.items() for i, n in enumerate(ns)])
+        assert_rows(
+            totals,
+            [(key, n, sum(ns[:i]) if i else None) for key, ns in groups.items() for i, n in enumerate(ns)],
+        )

@@ -16,7 +16,10 @@ from tests.support import assert_rows, at, stop, write_parquet, write_warehouse
 
 @pytest.fixture
 def stream(tmp_path):
-    return {"feed": Feed(str(tmp_path / "feed"), str(tmp_path / "checkpoint"), 1), "output": str(tmp_path / "output")}
+    return {
+        "feed": Feed(str(tmp_path / "feed"), str(tmp_path / "checkpoint"), 1),
+        "output": str(tmp_path / "output"),
+    }
 
 
 @pytest.fixture
@@ -40,7 +43,13 @@ def killed_after_writing(monkeypatch):
 
 def version(delivery, record, day, **fields):
     stamp = at(f"2024-01-{day:02d}")
-    return {"delivery_id": delivery, "record_id": record, "object_type": "Case", "system_modstamp": stamp, **fields}
+    return {
+        "delivery_id": delivery,
+        "record_id": record,
+        "object_type": "Case",
+        "system_modstamp": stamp,
+        **fields,
+    }
 
 
 def test_each_row_lands_once_however_often_the_stream_runs(spark, stream, deliver, tmp_path):
@@ -51,7 +60,9 @@ def test_each_row_lands_once_however_often_the_stream_runs(spark, stream, delive
 
     landed = ingest_changes(spark, **stream)
 
-    assert_rows(landed.select("delivery_id", "object_type"), [(1, "Case"), (2, "Lead"), (3, "Case"), (4, "Case")])
+    assert_rows(
+        landed.select("delivery_id", "object_type"), [(1, "Case"), (2, "Lead"), (3, "Case"), (4, "Case")]
+    )
     assert (tmp_path / "output/object_type=Lead").is_dir()
 
 
@@ -66,9 +77,15 @@ def test_field_logs_keep_growing_after_a_stop(spark, stream, deliver):
     assert_rows(logs.where("field = 'stage'").select("delivery_id", "value"), [(1, "New"), (2, None)])
 
 
-def test_late_versions_never_undo_newer_ones(spark, stream, deliver, killed_after_writing, monkeypatch, tmp_path):
+def test_late_versions_never_undo_newer_ones(
+    spark, stream, deliver, killed_after_writing, monkeypatch, tmp_path
+):
     monkeypatch.setattr(upserts, "CHANGES_BEFORE_FOLD", 1)
-    deliver("record_versions", version(1, "kept", 5), *(version(2, name, 5, is_deleted="true") for name in ("gone", "back")))
+    deliver(
+        "record_versions",
+        version(1, "kept", 5),
+        *(version(2, name, 5, is_deleted="true") for name in ("gone", "back")),
+    )
     killed_after_writing(maintain_current_records, spark, **stream)
     deliver("record_versions", version(4, "back", 6))
     maintain_current_records(spark, **stream)
@@ -101,11 +118,26 @@ def test_a_pair_granted_again_is_stored_once(spark, stream, deliver, killed_afte
 
 def test_each_directory_field_takes_its_newest_value(spark, stream, deliver, tmp_path):
     ann = "ann@example.com"
-    stored = {"login": ann, "realm": "directory", "first_name": "stored", "last_name": "stored", "sso_provider": "stored"}
-    folders = {"warehouse": write_warehouse(tmp_path / "warehouse", service_users=[stored]), "reports": str(tmp_path / "reports")}
-    deliver("user_feed", {"line_id": 9, "login": ann, "first_name": ""}, {"line_id": 8, "initial_password": "made-up"})
+    stored = {
+        "login": ann,
+        "realm": "directory",
+        "first_name": "stored",
+        "last_name": "stored",
+        "sso_provider": "stored",
+    }
+    folders = {
+        "warehouse": write_warehouse(tmp_path / "warehouse", service_users=[stored]),
+        "reports": str(tmp_path / "reports"),
+    }
+    deliver(
+        "user_feed",
+        {"line_id": 9, "login": ann, "first_name": ""},
+        {"line_id": 8, "initial_password": "made-up"},
+    )
     upsert_directory(spark, **folders, **stream)
-    deliver("user_feed", {"line_id": 1, "login": ann, "first_name": "late", "last_name": "late", "email": "late"})
+    deliver(
+        "user_feed", {"line_id": 1, "login": ann, "first_name": "late", "last_name": "late", "email": "late"}
+    )
 
     directory = upsert_directory(spark, **folders, **stream)
 

@@ -11,6 +11,7 @@ from sightline.sources.crm import ModelFiles, read_sharing_model_csv
 from sightline.sources.visibility_table import VisibilityTable
 from tests.support import assert_matches_sql, assert_rows, at, csv_rows, rows_of, write_text
 
+# The CRM's exports, with white space between their lines.
 EXPORTS = {
     "UserRole.csv": "Id,ParentRoleId,PortalType R1,,None R2,R1,None R3,R2,None R4,R3,Partner R5,R4,Standard",
     "User.csv": """Id,UserRoleId,ProfileId,IsActive u1,R1,P1,true u2,R3,P1,true u3,R3,P1,false u4,R4,P1,true
@@ -21,7 +22,8 @@ EXPORTS = {
         outer,Regular,,false unflagged,Regular,,""",
     "GroupMember.csv": "GroupId,UserOrGroupId outer,role_up outer,u5 outer,outer unflagged,u4 unflagged,role role,u7",
     "PermissionSet.csv": "Id,ProfileId S1,P1 S2,P2 S3,",
-    "ObjectPermissions.csv": "ParentId,SobjectType,PermissionsViewAllRecords S1,Order,false S2,Order,true S3,Order,true",
+    "ObjectPermissions.csv": """ParentId,SobjectType,PermissionsViewAllRecords
+        S1,Order,false S2,Order,true S3,Order,true""",
 }
 
 RULES = {
@@ -66,7 +68,15 @@ def test_sharing_rule(granted, rule):
 
 
 def test_overlapping_shares_are_explained_and_weighed(spark, reach):
-    rows = [("s1", "role_up"), ("s2", "subtree"), ("s3", "u6"), ("s4", "u7"), ("s5", "u7"), ("s5", "u7"), ("s6", None)]
+    rows = [
+        ("s1", "role_up"),
+        ("s2", "subtree"),
+        ("s3", "u6"),
+        ("s4", "u7"),
+        ("s5", "u7"),
+        ("s5", "u7"),
+        ("s6", None),
+    ]
     shares = spark.createDataFrame(rows, "share_id string, principal_id string").selectExpr(
         "*", "'Order' AS object_type", "'o' AS record_id"
     )
@@ -86,7 +96,9 @@ def test_a_role_with_more_holders_than_a_block_has_seats(spark, reach):
         "string(NULL) AS profile_id",
         "id % 50 != 0 AS is_active",
     )
-    model = SharingModel(users, reach.model.roles, reach.model.groups, reach.model.members, reach.model.permissions)
+    model = SharingModel(
+        users, reach.model.roles, reach.model.groups, reach.model.members, reach.model.permissions
+    )
     share = spark.sql("SELECT 'Order' AS object_type, 'o' AS record_id, 'u299' AS principal_id")
 
     seen_by = visibility.record_visibility(resolve_model(model), share).select("user_id")
@@ -96,13 +108,17 @@ def test_a_role_with_more_holders_than_a_block_has_seats(spark, reach):
 
 def test_export_writes_one_compressed_table_per_type(spark, exports, tmp_path):
     def object_type(name, id_column):
-        shares = write_text(tmp_path / f"{name}Share.csv", f"UserOrGroupId,{id_column}\nu2,o1\nrole,o1\nrole,unlisted\n")
+        shares = write_text(
+            tmp_path / f"{name}Share.csv", f"UserOrGroupId,{id_column}\nu2,o1\nrole,o1\nrole,unlisted\n"
+        )
         records = write_text(tmp_path / f"{name}.csv", 'Id,Note\no1,"two\nlines"\no2,\n')
         return ObjectType(name, shares, records, str(tmp_path / name), share_id_column=id_column)
 
     write_text(tmp_path / "Order/part-00000.csv", "user_id,object_id\nstale,row\n")
 
-    export_visibility(spark, model=exports, object_types=[object_type("Order", "ObjectId"), object_type("Case", "CaseId")])
+    export_visibility(
+        spark, model=exports, object_types=[object_type("Order", "ObjectId"), object_type("Case", "CaseId")]
+    )
 
     shared = [["u1", "o1"], ["u2", "o1"], ["u2", "unlisted"]]
     assert csv_rows(tmp_path / "Case", ["user_id", "object_id"]) == shared
