@@ -1,4 +1,4 @@
-"""Reports that put the CRM's users next to the members of the analytics service."""
+"""Reports that hold access in the analytics service against access in the CRM."""
 
 from __future__ import annotations
 
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import total_amount
 from sightline.functions.text import is_true
 from sightline.operators.hierarchy import build_hierarchy
-from sightline.operators.skew import attach
+from sightline.operators.row_security import RowFilters
+from sightline.operators.skew import attach, broadcast_if_small
 from sightline.operators.trees import nearest_above
+from sightline.storage.scratch import materialize_sized
 
 
 def _loosely(login: str) -> Column:
@@ -54,3 +56,27 @@ def member_totals(members: DataFrame, users: DataFrame, visibility: DataFrame, r
         .agg(F.expr("count(*) AS records"), total_amount("amount").alias("total_amount"))
     )
     return totals.join(members, "login").select("login", "object_type", "role_name", "records", "total_amount")
+
+
+def overexposure(filters: RowFilters, records: DataFrame, users: DataFrame, visibility: DataFrame) -> DataFrame:
+    """Per login, how many of the ``records`` that its filters show are hidden from it in the CRM.
+
+    Returns ``(login, has_active_user, filter_records, overexposed)``. What the filters show is only counted,
+    never listed; the records that the CRM shows as well are found by testing the pairs in ``visibility``.
+    """
+    records, size = materialize_sized(records.select("record_id", *filters.columns))
+    alike = records.groupBy(filters.columns).agg(F.expr("count(*) AS records"))
+    shown = filters.apply(alike).groupBy("login").agg(F.expr("sum(records) AS filter_records"))
+    active = users.where(is_true(F.col("is_active"))).select("user_id", "login")
+    seen = visibility.join(active, "user_id").join(broadcast_if_small(records, size), "record_id")
+    covered = filters.keep_allowed(seen).groupBy("login").agg(F.expr("count(DISTINCT record_id) AS covered"))
+    return (
+        shown.join(covered, "login", "left")
+        .join(active.selectExpr("login", "true AS active").distinct(), "login", "left")
+        .selectExpr(
+            "login",
+            "active IS NOT NULL AS has_active_user",
+            "filter_records",
+            "filter_records - coalesce(covered, 0) AS overexposed",
+        )
+    )

@@ -18,7 +18,7 @@ from sightline.operators import sharing
 from sightline.operators.roles import role_paths
 from sightline.operators.sharing import INTERNAL_SUBTREE, ROLE, SUBTREE, SharingModel
 from sightline.operators.skew import attach, spread_distinct, spread_join
-from sightline.operators.user_sets import list_users, seat_users, union_by
+from sightline.operators.user_sets import Seating, union_by
 from sightline.runtime import concurrently, task_count
 from sightline.storage.scratch import materialize, materialize_measured, materialize_sized
 
@@ -33,10 +33,9 @@ _AUDIENCE = ["kind", "audience_id"]
 
 @dataclass(frozen=True)
 class _Audiences:
-    """The users' ``seats`` and the ``(kind, audience_id, block, mask)`` of all audiences, with their sizes."""
+    """The users' seating and the ``(kind, audience_id, block, mask)`` of all audiences, with their sizes."""
 
-    seats: DataFrame
-    seats_bytes: int
+    seating: Seating
     sets: DataFrame
     sets_bytes: int
     viewers_bytes: int
@@ -51,7 +50,7 @@ class Reach:
     """A resolved sharing model. Its tables are stored, so it can serve any number of jobs or batches.
 
     Attributes:
-        model: The model that was resolved.
+        seating: What the blocks and masks stand for.
         principals: ``(principal_id, block, mask, member_mask)``: everyone a share to the principal
             reaches, and those among them whom it reaches other than as a boss.
         viewers: ``(object_type, block, mask)``: the users with view-all on each type.
@@ -59,7 +58,7 @@ class Reach:
 
     def __init__(self, model: SharingModel, audiences: _Audiences, included: DataFrame) -> None:
         as_member = f"if(kind IN ('{_BOSSES}', '{_BOSSES_IN_SUBTREE}'), 0L, mask)"
-        self.model = model
+        self.seating = audiences.seating
         self.principals, self._principals_bytes = materialize_sized(
             audiences.resolve(included)
             .groupBy("principal_id", "block")
@@ -78,16 +77,6 @@ class Reach:
         """Join rows that have an ``object_type`` to its rows of ``viewers``."""
         return spread_join(records, self.viewers, "object_type", right_bytes=self._audiences.viewers_bytes)
 
-    def as_sets(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``user_id`` of each row by the ``(block, mask)`` that holds just this user."""
-        seats = self._audiences.seats.select("user_id", "block", "mask")
-        size = self._audiences.seats_bytes
-        return spread_join(rows, seats, "user_id", right_bytes=size, left_is_spread=True).drop("user_id")
-
-    def list_users(self, sets: DataFrame) -> DataFrame:
-        """Repeat each row of ``sets`` for every user in its mask, adding ``user_id`` and ``seat``."""
-        return list_users(sets, self._audiences.seats)
-
 
 def resolve_model(model: SharingModel) -> Reach:
     """Resolve every user and group to the active users that a share to it reaches.
@@ -110,7 +99,7 @@ def resolve_users(model: SharingModel) -> Reach:
 def effective_users(model: SharingModel) -> DataFrame:
     """``(group_id, user_id, only_as_boss)`` for everyone, active or not, that each group reaches."""
     reach = Reach(model, *_resolve_parts(model, active_only=False))
-    return reach.list_users(reach.principals).selectExpr(
+    return reach.seating.list_users(reach.principals).selectExpr(
         "principal_id AS group_id", "user_id", "bit_get(member_mask, seat) = 0 AS only_as_boss"
     )
 
@@ -177,8 +166,8 @@ def _in_role_audiences(holders: DataFrame, *kept: str) -> DataFrame:
 def _resolve_audiences(model: SharingModel, *, active_only: bool) -> _Audiences:
     counts = is_true(F.col("is_active")) if active_only else F.lit(True)
     users = model.users.select("user_id", "role_id", "profile_id", counts.alias("counts"))
-    seats, seats_bytes = seat_users(_placed(users, model))
-    seats = seats.withColumn("mask", F.expr("shiftleft(bigint(counts), seat)"))
+    seating = Seating(_placed(users, model))
+    seats = seating.seats
 
     holders = materialize(union_by(seats.where("role_id IS NOT NULL"), "role_id", "above", "internal"))
     under_boss = holders.selectExpr("role_id AS audience_id", "explode(above) AS role_id", "internal")
@@ -186,7 +175,7 @@ def _resolve_audiences(model: SharingModel, *, active_only: bool) -> _Audiences:
         spread_distinct(under_boss),
         holders.select("role_id", "block", "mask"),
         "role_id",
-        right_bytes=seats_bytes,
+        right_bytes=seating.size,
         left_is_spread=True,
     )
     # Portal roles are not part of an internal subtree, but may be bosses of roles that are.
@@ -205,7 +194,7 @@ def _resolve_audiences(model: SharingModel, *, active_only: bool) -> _Audiences:
     sets, sizes = materialize_measured(
         sets, all=total_bytes(sets), viewers=total_bytes(sets, f"kind = '{_VIEWERS}'")
     )
-    return _Audiences(seats, seats_bytes, sets, sizes["all"], sizes["viewers"])
+    return _Audiences(seating, sets, sizes["all"], sizes["viewers"])
 
 
 def _groups_on_held_roles(model: SharingModel) -> DataFrame:

@@ -8,49 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import column
-from sightline.functions.text import is_true
-from sightline.operators.reach import Reach
-from sightline.operators.skew import attach, spread_join
-from sightline.operators.user_sets import union_by
+from sightline.operators.skew import attach, broadcast_if_small, spread_join
+from sightline.storage.scratch import materialize_sized
 
 
-def apply_filters(facts: DataFrame, grants: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Each fact once for every ``login`` whose filters allow it.
+class RowFilters:
+    """The filters of all logins, prepared once for use on any table that has the tested columns.
 
-    ``columns`` maps the labels to enforce, most selective first, to the columns of ``facts`` they test.
     The values of one label are alternatives, and all labels must pass. A label for which a login has no
-    value does not restrict it. A login without any grant on these labels sees nothing.
+    value does not restrict it. A login without any grant on the labels sees nothing.
 
-    Each login is joined to the facts on its *anchor*, the first label that restricts it, and the later
-    labels are checked on the matches. Unrestricted logins anchor on an extra key that all facts carry.
+    Args:
+        grants: The grants.
+        columns: The labels to enforce, most selective first, and the column that each of them tests.
     """
-    unrestricted = len(columns)
-    label_no = F.array_position(F.lit(list(columns)), F.col("label_name")).cast("int") - 1
-    granted = grants.select("login", label_no.alias("_label"), F.col("value").alias("_value"))
-    granted = granted.where("login IS NOT NULL AND _label >= 0")
-    values = granted.where("_value IS NOT NULL").distinct()
-    logins = granted.groupBy("login").agg(
-        F.expr("collect_set(if(_value IS NULL, NULL, _label)) AS _restricted")
-    )
-    anchors = (
-        attach(values, logins, "login", "inner")
-        .where("_label = array_min(_restricted)")
-        .unionByName(
-            logins.where("size(_restricted) = 0").selectExpr("*", f"{unrestricted} AS _label", "'' AS _value")
-        )
-    )
-
-    tested = [column(name).cast("string") for name in columns.values()]
-    keyed = facts.select("*", F.posexplode(F.array(*tested, F.lit(""))).alias("_label", "_value"))
-    seen = spread_join(keyed, anchors, ["_label", "_value"])
-    for number in range(1, len(columns)):
-        allowed = values.where(f"_label = {number}").selectExpr("login", "_value", "true AS _allowed")
-        seen = (
-            attach(seen.withColumn("_value", tested[number]), allowed, ["login", "_value"])
-            .where(f"_allowed OR NOT array_contains(_restricted, {number})")
-            .drop("_allowed")
-        )
-    return seen.select("login", *map(column, facts.columns))
+
+    def __init__(self, grants: DataFrame, columns: Mapping[str, str]) -> None:
+        self.columns = list(dict.fromkeys(columns.values()))
+        # A grant without a value counts as one on an extra last label, whose only value all facts have.
+        self._tested = [*(column(name).cast("string") for name in columns.values()), F.lit("")]
+        label_no = F.array_position(F.lit(list(columns)), F.col("label_name")).cast("int") - 1
+        granted = grants.select("login", label_no.alias("_label"), F.col("value").alias("_value"))
+        granted = granted.where("login IS NOT NULL AND _label >= 0")
+        values = granted.selectExpr(
+            "login", f"if(_value IS NULL, {len(columns)}, _label) AS _label", "coalesce(_value, '') AS _value"
+        ).distinct()
+        logins = values.groupBy("login").agg(F.expr("collect_set(_label) AS _restricted"))
+        self._values, self._size = materialize_sized(attach(values, logins, "login", "inner"))
+
+    def apply(self, facts: DataFrame) -> DataFrame:
+        """Each fact once for every ``login`` whose filters allow it.
+
+        A login is joined to the facts on the first label that restricts it, and the later labels are
+        checked on the matches.
+        """
+        anchors = self._values.where("_label = array_min(_restricted)")
+        keyed = facts.select("*", F.posexplode(F.array(self._tested)).alias("_label", "_value"))
+        matches = spread_join(keyed, anchors, ["_label", "_value"], right_bytes=self._size)
+        return self._passing(matches, from_label=1).select("login", *map(column, facts.columns))
+
+    def keep_allowed(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that the filters of their own ``login`` allow."""
+        logins = broadcast_if_small(self._values.select("login", "_restricted").distinct(), self._size)
+        return self._passing(rows.join(logins, "login"), from_label=0).select(*map(column, rows.columns))
+
+    def _passing(self, rows: DataFrame, *, from_label: int) -> DataFrame:
+        for number in range(from_label, len(self._tested) - 1):
+            allowed = self._values.where(f"_label = {number}").selectExpr("login", "_value", "true AS _allowed")
+            rows = (
+                rows.withColumn("_value", self._tested[number])
+                .join(broadcast_if_small(allowed, self._size), ["login", "_value"], "left")
+                .where(f"_allowed OR NOT array_contains(_restricted, {number})")
+                .drop("_allowed")
+            )
+        return rows
+
+
+def apply_filters(facts: DataFrame, grants: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Each fact once for every ``login`` whose filters allow it. See ``RowFilters``."""
+    return RowFilters(grants, columns).apply(facts)
 
 
 def apply_bridge_filters(
@@ -64,44 +80,4 @@ def apply_bridge_filters(
     values = grants.where((F.col("label_name") == label) & F.expr("login IS NOT NULL AND value IS NOT NULL"))
     links = bridge.select(column(tested).cast("string").alias("value"), column(key)).distinct()
     allowed = spread_join(links, values.select("value", "login").distinct(), "value").drop("value").distinct()
-    return allowed.join(facts, key).select("login", *map(column, facts.columns))
-
-
-def overexposure(filtered: DataFrame, reach: Reach, granted: DataFrame) -> DataFrame:
-    """Per login, how many of the records its row filters show are hidden from it by the sharing rules.
-
-    Args:
-        filtered: Distinct ``(login, record_id)``, as ``apply_filters`` allows them. It is read twice.
-        reach: The resolved sharing model, whose users also have a ``login``.
-        granted: Who sees each record in the CRM, from ``visibility.record_grants``.
-
-    Returns:
-        ``(login, has_active_user, filter_records, overexposed)``
-    """
-    active = reach.model.users.where(is_true(F.col("is_active"))).select("user_id", "login")
-    logins = union_by(reach.as_sets(active), "login").withColumnRenamed("mask", "shown")
-    in_both = (
-        spread_join(filtered, logins, "login", left_is_spread=True)
-        .unionByName(granted, allowMissingColumns=True)
-        .groupBy("record_id", "block")
-        .agg(F.expr("bit_or(shown) & bit_or(mask) AS mask"))
-        .where("mask != 0")
-    )
-    covered = (
-        reach.list_users(in_both)
-        .join(active, "user_id")
-        .groupBy("login")
-        .agg(F.expr("count(DISTINCT record_id) AS covered"))
-    )
-    return (
-        filtered.groupBy("login")
-        .agg(F.expr("count(*) AS filter_records"))
-        .join(covered, "login", "left")
-        .join(active.selectExpr("login", "true AS active").distinct(), "login", "left")
-        .selectExpr(
-            "login",
-            "active IS NOT NULL AS has_active_user",
-            "filter_records",
-            "filter_records - coalesce(covered, 0) AS overexposed",
-        )
-    )
+    return attach(allowed, facts, key, "inner").select("login", *map(column, facts.columns))

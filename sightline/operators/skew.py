@@ -36,6 +36,11 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """``table`` as the right side of a many-to-one join, given a measured bound on its ``size`` in bytes."""
+    return F.broadcast(table) if size <= runtime.broadcast_bytes(table.sparkSession) else splittable(table)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregated ``lookup`` table, which Spark broadcasts if it proves small."""
     return rows.join(splittable(lookup), as_names(on), how)

@@ -11,41 +11,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.functions.columns import total_bytes
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_sort_key
-from sightline.operators.skew import attach
-from sightline.storage.scratch import materialize_sized
+from sightline.operators.skew import broadcast_if_small
+from sightline.storage.scratch import materialize_measured
 
 SEATS_PER_BLOCK = 64
 
 
-def seat_users(users: DataFrame) -> tuple[DataFrame, int]:
-    """Store ``users`` with the ``block`` and ``seat`` of each, and also return the table's size in bytes.
+def union_by(sets: DataFrame, *keys: str) -> DataFrame:
+    """The union of the user sets of each key, as ``(*keys, block, mask)``."""
+    return sets.groupBy(*keys, "block").agg(F.expr("bit_or(mask) AS mask"))
+
 
-    They need a ``user_id``, a ``role_id`` and the array of the roles ``above`` it, nearest first.
+class Seating:
+    """A stored assignment of users to seats, which translates between user ids and sets.
+
+    Args:
+        users: One row per ``user_id``, with its ``role_id``, the array of the roles ``above`` that, nearest
+            first, and whether the user ``counts``. Those who do not are seated, but are in no set.
+
+    Attributes:
+        seats: ``users`` with the ``block`` and ``seat`` of each, and the ``mask`` of that user alone.
+        size: The size in bytes of the ids and places of all users.
     """
-    placed = users.selectExpr(
-        "*", "concat_ws(' ', reverse(cast(above AS array<string>)), role_id) AS _from_top"
-    )
-    return materialize_sized(
-        with_sort_key(placed, ["_from_top", "user_id"], "_number").selectExpr(
+
+    def __init__(self, users: DataFrame) -> None:
+        from_top = "concat_ws(' ', reverse(cast(above AS array<string>)), role_id) AS _from_top"
+        seats = with_sort_key(users.selectExpr("*", from_top), ["_from_top", "user_id"], "_number").selectExpr(
             "* EXCEPT (_from_top, _number)",
             f"_number div {SEATS_PER_BLOCK} AS block",
             f"int(_number % {SEATS_PER_BLOCK}) AS seat",
         )
-    )
+        size = total_bytes(seats.select("user_id", "role_id", "block", "seat"))
+        seats, measured = materialize_measured(seats, size=size)
+        self.seats = seats.withColumn("mask", F.expr("shiftleft(bigint(counts), seat)"))
+        self.size = measured["size"]
 
+    def as_sets(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``user_id`` of each row by the ``(block, mask)`` that holds just this user."""
+        places = broadcast_if_small(self.seats.select("user_id", "block", "mask"), self.size)
+        return rows.join(places, "user_id").drop("user_id")
 
-def union_by(sets: DataFrame, *keys: str) -> DataFrame:
-    """The union of the user sets of each key, as ``(*keys, block, mask)``."""
-    return sets.groupBy(*keys, "block").agg(F.expr("bit_or(mask) AS mask"))
-
-
-def list_users(sets: DataFrame, seats: DataFrame) -> DataFrame:
-    """Repeat each row of ``sets`` for every user in its mask, adding ``user_id`` and ``seat``."""
-    blocks = seats.groupBy("block").agg(ordered_list(F.col("user_id"), "seat").alias("_user_ids"))
-    return (
-        attach(sets, blocks, "block")
-        .selectExpr("* EXCEPT (_user_ids)", "posexplode(_user_ids) AS (seat, user_id)")
-        .where("bit_get(mask, seat) = 1")
-    )
+    def list_users(self, sets: DataFrame) -> DataFrame:
+        """Repeat each row of ``sets`` for every user in its mask, adding ``user_id`` and ``seat``."""
+        blocks = self.seats.groupBy("block").agg(ordered_list(F.col("user_id"), "seat").alias("_user_ids"))
+        return (
+            sets.join(broadcast_if_small(blocks, self.size), "block", "left")
+            .selectExpr("* EXCEPT (_user_ids)", "posexplode(_user_ids) AS (seat, user_id)")
+            .where("bit_get(mask, seat) = 1")
+        )

@@ -41,14 +41,10 @@ def _grants(reach: Reach, shares: DataFrame, records: DataFrame | None) -> DataF
     return shared.unionByName(reach.of_view_all(records.select(*RECORD).distinct()), allowMissingColumns=True)
 
 
-def record_grants(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """``(object_type, record_id, block, mask)``: overlapping sets of the users who see each record."""
-    return _grants(reach, _distinct_shares(shares), records).select(*RECORD, "block", "mask")
-
-
 def record_visibility(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Each granted ``(object_type, user_id, record_id)`` once. Without ``records``, view-all is left out."""
-    return reach.list_users(union_by(record_grants(reach, shares, records), *RECORD)).select(*PAIR)
+    sets = union_by(_grants(reach, _distinct_shares(shares), records), *RECORD)
+    return reach.seating.list_users(sets).select(*PAIR)
 
 
 def user_share_access(model: SharingModel, shares: DataFrame) -> DataFrame:
@@ -59,7 +55,7 @@ def user_share_access(model: SharingModel, shares: DataFrame) -> DataFrame:
         .groupBy(*RECORD, "block")
         .agg(F.expr("bit_or(mask) AS mask"), F.expr("bit_or(member_mask) AS named"))
     )
-    return reach.list_users(sets).selectExpr(*RECORD, "user_id", "bit_get(named, seat) = 1 AS is_direct")
+    return reach.seating.list_users(sets).selectExpr(*RECORD, "user_id", "bit_get(named, seat) = 1 AS is_direct")
 
 
 def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -76,7 +72,7 @@ def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | Non
             F.expr("sort_array(collect_list(if(share_id IS NULL, NULL, struct(share_id, mask)))) AS shares"),
         )
     )
-    return reach.list_users(sets).selectExpr(
+    return reach.seating.list_users(sets).selectExpr(
         *PAIR,
         "filter(shares, share -> bit_get(share.mask, seat) = 1).share_id AS share_ids",
         "bit_get(viewers, seat) = 1 AS by_view_all",
@@ -85,7 +81,7 @@ def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | Non
 
 def _known_sets(reach: Reach, known: DataFrame, shares: DataFrame) -> DataFrame:
     """The ``known`` pairs of the shared records as sets, which are far fewer rows to shuffle."""
-    return reach.as_sets(fetch_by_ids(known.select(*PAIR), shares, RECORD))
+    return reach.seating.as_sets(fetch_by_ids(known.select(*PAIR), shares, RECORD))
 
 
 def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFra
         .groupBy(*RECORD, "block")
         .agg(F.expr("bit_or(mask) & ~coalesce(bit_or(known), 0L) AS mask"))
     )
-    return reach.list_users(sets.where("mask != 0")).select(*PAIR)
+    return reach.seating.list_users(sets.where("mask != 0")).select(*PAIR)
 
 
 def gained_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
@@ -117,7 +113,7 @@ def gained_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> Data
         .withColumn("mask", F.expr("mask & ~coalesce(earlier, 0L)"))
         .where("mask != 0 AND gained_at IS NOT NULL")
     )
-    return reach.list_users(newcomers).select(*PAIR, "gained_at")
+    return reach.seating.list_users(newcomers).select(*PAIR, "gained_at")
 
 
 def share_removal_impact(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -159,5 +155,5 @@ def estimate_visible_records(reach: Reach, shares: DataFrame, records: DataFrame
     shared = attach(reach.principals, shares.groupBy("principal_id").agg(sketch), "principal_id", "inner")
     whole_types = attach(reach.viewers, records.groupBy("object_type").agg(sketch), "object_type", "inner")
     sets = shared.unionByName(whole_types, allowMissingColumns=True).groupBy("block", "mask").agg(merged)
-    per_user = reach.list_users(sets).groupBy("user_id").agg(merged)
+    per_user = reach.seating.list_users(sets).groupBy("user_id").agg(merged)
     return per_user.selectExpr("user_id", "greatest(hll_sketch_estimate(sketch), 1) AS visible_records")

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import total_amount
 from sightline.jobs.filters import SyncOptions, sync_user_filters, sync_variable_filters
 from sightline.operators import expressions, filter_sync, grants, row_security
+from sightline.operators.audits import overexposure
 from sightline.operators.changes import live_records
 from sightline.operators.grant_scores import score_grants
-from sightline.operators.visibility import record_grants
 from sightline.plans.deployment import LABELS, TENANT, VARIABLE
 from sightline.plans.hierarchy import line_organisation
 from sightline.plans.membership import known_users
-from sightline.plans.visibility import visibility_inputs
+from sightline.plans.visibility import record_visibility
 from sightline.runtime import concurrently
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
-from sightline.storage.scratch import materialize, scratch_path
+from sightline.storage.scratch import scratch_path
 
 # The labels that test a column of the records directly, most selective first.
 _RECORD_LABELS = {"territory": "territory", "product_line": "product_line"}
@@ -139,12 +139,13 @@ def apply_bridge_filters(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def filter_overexposure(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many records each login's row filters show that the CRM's own sharing rules would hide."""
-    (reach, shares, records), filtered = concurrently(
+    filters, visibility = concurrently(
         spark,
-        lambda: visibility_inputs(spark, warehouse),
-        lambda: materialize(apply_filters(spark, warehouse).drop("object_type")),
+        lambda: row_security.RowFilters(_grants(spark, warehouse), _RECORD_LABELS),
+        lambda: record_visibility(spark, warehouse),
     )
-    return row_security.overexposure(filtered, reach, record_grants(reach, shares, records))
+    records = _records(spark, warehouse, "record_id", *filters.columns)
+    return overexposure(filters, records, read_table(spark, warehouse, "crm_users"), visibility)
 
 
 def unusual_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The sharing rules, one record per rule, and the jobs that export and refresh visibility."""
 
+from dataclasses import replace
+
 import pytest
 
 from sightline.jobs.visibility import ObjectType, export_visibility, refresh_visibility
 from sightline.operators import visibility
 from sightline.operators.reach import resolve_model
-from sightline.operators.sharing import SharingModel
 from sightline.plans.visibility_sql import RECORD_VISIBILITY
 from sightline.sources.crm import ModelFiles, read_sharing_model_csv
 from sightline.sources.visibility_table import VisibilityTable
@@ -51,8 +52,13 @@ def exports(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def reach(spark, exports):
-    return resolve_model(read_sharing_model_csv(spark, exports))
+def model(spark, exports):
+    return read_sharing_model_csv(spark, exports)
+
+
+@pytest.fixture(scope="module")
+def reach(model):
+    return resolve_model(model)
 
 
 @pytest.fixture(scope="module")
@@ -89,19 +95,16 @@ def test_overlapping_shares_are_explained_and_weighed(spark, reach):
     assert_rows(impact, [("s1", 2, 1), ("s2", 3, 2), ("s3", 1, 0), ("s4", 1, 0), ("s5", 1, 0), ("s6", 0, 0)])
 
 
-def test_a_role_with_more_holders_than_a_block_has_seats(spark, reach):
+def test_a_role_with_more_holders_than_a_block_has_seats(spark, model):
     users = spark.range(300).selectExpr(
         "'u' || id AS user_id",
         "if(id < 200, 'R1', 'R3') AS role_id",
         "string(NULL) AS profile_id",
         "id % 50 != 0 AS is_active",
     )
-    model = SharingModel(
-        users, reach.model.roles, reach.model.groups, reach.model.members, reach.model.permissions
-    )
     share = spark.sql("SELECT 'Order' AS object_type, 'o' AS record_id, 'u299' AS principal_id")
 
-    seen_by = visibility.record_visibility(resolve_model(model), share).select("user_id")
+    seen_by = visibility.record_visibility(resolve_model(replace(model, users=users)), share).select("user_id")
 
     assert_rows(seen_by, [(f"u{n}",) for n in [*range(200), 299] if n % 50])
 
