@@ -18,6 +18,8 @@ from pathlib import Path
 from types import UnionType
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from sightline.jobs import catalog, datasets, extracts, filters, hierarchy, membership, nightly, visibility
 from sightline.session import build_session
 from sightline.streaming import changes, directory
@@ -81,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sightline", description="Run one of Sightline's Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(
             name,
             help=description.splitlines()[0],
@@ -104,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{command.parameters}: {error}")
     try:
         job(build_session(f"sightline {command.job}"), **arguments)
-    except (FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         print(f"sightline {command.job}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.errors import require
 from sightline.operators import catalog
@@ -74,9 +75,7 @@ def plan_exports(
     set_aside = {}
     if source is None:
         require(ids=ids, tenant=tenant)
-        requests = spark.createDataFrame(
-            [(tenant, list(map(str, ids)))], "line_key string, cell_values array<string>"
-        )
+        requests = spark.range(1).select(F.lit(tenant), F.lit(list(map(str, ids)))).toDF("line_key", "cell_values")
     else:
         require(source=source)
         lines = uploads.read_lines(spark, source, folder)

@@ -48,9 +48,7 @@ class _Cursors:
 
     def read(self, object_types: DataFrame) -> DataFrame:
         """``(object_type, cursor)``, null where the cursor is missing or unreadable."""
-        stored = object_types.select("object_type", self._uri).join(
-            self._service.table("settings"), "uri", "left"
-        )
+        stored = object_types.select("object_type", self._uri).join(self._service.table("settings"), "uri", "left")
         return stored.select("object_type", parse_instant(F.col("value")).alias("cursor"))
 
     def store(self, rows: DataFrame, cursor: Column) -> None:
@@ -72,19 +70,16 @@ def _of_types(records: DataFrame, object_types: Sequence[str] | None) -> DataFra
 def _types(versions: DataFrame, object_types: Sequence[str] | None) -> DataFrame:
     if object_types is None:
         return versions.select("object_type").distinct()
-    return versions.sparkSession.createDataFrame([(name,) for name in set(object_types)], "object_type string")
+    names = F.lit(sorted(set(object_types))).cast("array<string>")
+    return versions.sparkSession.range(1).select(F.explode(names).alias("object_type"))
 
 
 def _write(rows: DataFrame, fields: Sequence[str], run_at: Column, output: str) -> None:
-    write_extracts(
-        rows.select("object_type", F.unix_seconds(run_at).alias("run_epoch"), *map(column, fields)), output
-    )
+    write_extracts(rows.select("object_type", F.unix_seconds(run_at).alias("run_epoch"), *map(column, fields)), output)
 
 
 def extract_full(
-    spark: SparkSession, *, warehouse: str, output: str, run_at: datetime, object_types: Sequence[
-        str
-    ] | None = None
+    spark: SparkSession, *, warehouse: str, output: str, run_at: datetime, object_types: Sequence[str] | None = None
 ) -> list[str]:
     """Write all live records, with all their fields, as one extract per object type, and return the fields.
 
@@ -157,9 +152,7 @@ def backfill_extracts(
     versions = _read_versions(spark, warehouse)
     fields = changes.record_fields(versions)
     extracted = _of_types(changes.nightly_changes(versions, first_run, last_run), object_types)
-    counted = changes.nightly_changes(
-        changes.narrowed(versions, ["object_type", "arrived_at"]), first_run, last_run
-    )
+    counted = changes.nightly_changes(changes.narrowed(versions, ["object_type", "arrived_at"]), first_run, last_run)
     ledger = changes.nightly_ledger(counted, _types(versions, object_types), first_run, last_run)
 
     state = Snapshots(spark, f"{output}/_state")
@@ -167,9 +160,7 @@ def backfill_extracts(
         cursors = spark.read.parquet(stored)
         extracted = _after_cursors(extracted, cursors)
         ledger = spark.read.parquet(state.latest("ledger")).unionByName(_after_cursors(ledger, cursors))
-    write = partial(
-        _write, extracted.hint("rebalance", "object_type", "run_at"), fields, F.col("run_at"), output
-    )
+    write = partial(_write, extracted.hint("rebalance", "object_type", "run_at"), fields, F.col("run_at"), output)
     _, ledger = concurrently(spark, write, partial(materialize, ledger))
     state.commit(ledger=ledger, cursors=ledger.groupBy("object_type").agg(F.expr("max(run_at) AS cursor")))
     return ledger

@@ -96,15 +96,14 @@ def sync_user_filters(
         lines = uploads.read_lines(spark, source, folder)
         set_aside["malformed_lines"] = uploads.malformed_lines(lines)
         grants = grants_from_rows(uploads.with_cells(lines), labels[0])
+    elif folder is not None:
+        raise ValueError("only headerless grants can be read from a folder of the staging table")
     else:
         grants = grants_from_columns(uploads.read_upload(spark, source), labels, login_column)
 
-    held = filter_sync.held_filters(
-        service.table("user_filters", tenant), service.table("filter_holders", tenant)
-    )
-    plan, problems = _plan(
-        grants, held, service, read_table(spark, warehouse, "label_elements"), tenant, options
-    )
+    held = filter_sync.held_filters(service.table("user_filters", tenant), service.table("filter_holders", tenant))
+    elements = read_table(spark, warehouse, "label_elements")
+    plan, problems = _plan(grants, held, service, elements, tenant, options)
     if options.dry_run:
         return plan
 
@@ -145,13 +144,9 @@ def sync_variable_filters(
         folder: Read the shorthand from this folder of the staging table at ``shorthand``.
         options: See ``SyncOptions``.
     """
-    require(
-        variable=variable,
-        tenant=tenant,
-        state=state,
-        reports=reports,
-        shorthand_or_definitions=shorthand or definitions,
-    )
+    require(variable=variable, tenant=tenant, state=state, reports=reports)
+    if not (shorthand or definitions):
+        raise ValueError("give shorthand, definitions or both")
     options = options or SyncOptions()
     service = ServiceState(spark, warehouse, state)
     grants, set_aside = [], {}
@@ -164,9 +159,8 @@ def sync_variable_filters(
         grants.append(grants_from_definitions(nested.selectExpr("login", "inline(filters)")))
 
     held = service.table("variable_filters", tenant).where(F.col("variable_id") == variable)
-    plan, problems = _plan(
-        union_all(grants), held, service, read_table(spark, warehouse, "label_elements"), tenant, options
-    )
+    elements = read_table(spark, warehouse, "label_elements")
+    plan, problems = _plan(union_all(grants), held, service, elements, tenant, options)
     plan = plan.select(F.lit(variable).alias("variable_id"), "*")
     if options.dry_run:
         return plan

@@ -72,7 +72,9 @@ def sync_users(
         ignore_failures: Set rows with an unusable login aside instead of failing.
     """
     require_choice("mode", mode, MODES)
-    require(feed=feed, state=state, reports=reports, tenant=tenant or mode not in _MODES_OF_ONE_TENANT)
+    require(feed=feed, state=state, reports=reports)
+    if mode in _MODES_OF_ONE_TENANT:
+        require(tenant=tenant)
     rows = _read_feed(spark, feed, columns or UserColumns(), mode, sso_provider)
     users = rows.where("problem IS NULL")
     tables = {"rejected_users": rows.where("problem IS NOT NULL")}
@@ -125,9 +127,7 @@ def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | Non
     members = service.table("members")
     is_tenant = F.col("tenant_id") == tenant
     if mode in _MODES_OF_ONE_TENANT:
-        wanted = users.where(is_tenant) if mode == "one_tenant" else users.withColumn(
-            "tenant_id", F.lit(tenant)
-        )
+        wanted = users.where(is_tenant) if mode == "one_tenant" else users.withColumn("tenant_id", F.lit(tenant))
         return _Routing(wanted, members.where(is_tenant), members.where(~is_tenant), {})
 
     if mode == "all_tenants":
@@ -137,9 +137,7 @@ def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | Non
         wanted = checked.where("_known")
         reports = {"unknown_tenants": checked.where("_known IS NULL").drop("_known")}
     else:
-        codes = materialize(
-            membership.tenant_codes(service.table("members", tenant), service.table("settings"))
-        )
+        codes = materialize(membership.tenant_codes(service.table("members", tenant), service.table("settings")))
         tenants = codes.where("customer_code IS NOT NULL")
         if tenant and tenants.isEmpty():
             raise DataError(f"tenant {tenant!r} has no {membership.CUSTOM_ID_KEY} setting")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import total_bytes
 from sightline.operators.skew import spread_join
-from sightline.runtime import task_count
 from sightline.storage.scratch import materialize_measured
 
 # With one parent per node a jump adds no rows, so several fit in a pass: two passes cover 16 levels.
@@ -49,7 +48,7 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
         "node",
         "array(node) AS path",
         "parent AS next",
-        "if(false, parent, NULL) AS unknown_parent",
+        f"cast(NULL AS {links.schema['parent'].dataType.simpleString()}) AS unknown_parent",
         "false AS loops",
         "false AS on_cycle",
     )
@@ -64,12 +63,13 @@ def _extend_paths(paths: DataFrame) -> DataFrame:
     beyond = ", ".join(f"coalesce({hop}.path, array())" for hop in _HOPS[1:])
     dead_ends = [f"{hop}.unknown_parent" for hop in _HOPS]
     dead_ends += [f"if({hop} IS NULL, {last}.next, NULL)" for last, hop in pairwise(_HOPS)]
+    met_loop = " OR ".join(f"{hop}.loops" for hop in _HOPS)
     walks = _jump(paths).selectExpr(
         "hop0.node",
         f"concat(hop0.path, {beyond}) AS walk",
         f"{_HOPS[-1]}.next",
         f"coalesce({', '.join(dead_ends)}) AS unknown_parent",
-        f"({' OR '.join(f'{hop}.loops' for hop in _HOPS)}) AS met_loop",
+        f"{met_loop} AS met_loop",
         "hop0.on_cycle",
     )
     loops = "(met_loop OR array_contains(walk, next)) IS TRUE"
@@ -91,13 +91,12 @@ def find_tops(links: DataFrame) -> DataFrame:
     paths are kept, so the work stays near linear even in one long chain.
     """
     climbs = links.selectExpr("node", "node AS top", "0L AS steps", "parent AS next")
+    tops = ", ".join(f"{hop}.top" for hop in reversed(_HOPS))
+    levels = " + ".join(f"coalesce({hop}.steps + 1, 0)" for hop in _HOPS)
     covered = 1
     while True:
         climbs = _jump(climbs).selectExpr(
-            "hop0.node",
-            f"coalesce({', '.join(f'{hop}.top' for hop in reversed(_HOPS))}) AS top",
-            f"{' + '.join(f'coalesce({hop}.steps + 1, 0)' for hop in _HOPS)} - 1 AS steps",
-            f"{_HOPS[-1]}.next",
+            "hop0.node", f"coalesce({tops}) AS top", f"{levels} - 1 AS steps", f"{_HOPS[-1]}.next"
         )
         covered *= JUMPS_PER_PASS + 1
         climbs, measured = materialize_measured(climbs, levels=F.expr("max(if(next IS NULL, steps + 1, 0))"))
@@ -120,11 +119,7 @@ def transitive_closure(edges: DataFrame, inherited: str | None = None) -> DataFr
     pairs = edges.selectExpr("node", "parent AS ancestor", *carried, "1 AS distance")
     covered = 1
     while True:
-        pairs = (
-            pairs.repartition(task_count(edges.sparkSession), "node", "ancestor")
-            .groupBy("node", "ancestor", *carried)
-            .agg(F.expr("min(distance) AS distance"))
-        )
+        pairs = pairs.groupBy("node", "ancestor", *carried).agg(F.expr("min(distance) AS distance"))
         is_longest = f"distance = {covered}"
         pairs, measured = materialize_measured(pairs, longest=total_bytes(pairs, is_longest))
         if not measured["longest"]:
@@ -149,9 +144,8 @@ def longest_climbs(tops: DataFrame, edges: DataFrame) -> DataFrame:
     A node not yet settled keeps its ``tip``s, the nodes exactly ``covered`` steps above it, and is
     settled as soon as all of them are.
     """
-    state = edges.selectExpr("node", "parent AS tip").unionByName(
-        tops.selectExpr("node", "0 AS steps"), allowMissingColumns=True
-    )
+    settled = tops.selectExpr("node", "0 AS steps")
+    state = edges.selectExpr("node", "parent AS tip").unionByName(settled, allowMissingColumns=True)
     covered = 1
     while True:
         state, measured = materialize_measured(
@@ -169,7 +163,7 @@ def longest_climbs(tops: DataFrame, edges: DataFrame) -> DataFrame:
         )
         further = climbing.selectExpr("node AS tip", "tip AS next_tip")
         still_climbing = (
-            spread_join(climbing, further, "tip", right_bytes=measured["size"])
+            spread_join(climbing, further, "tip", right_bytes=measured["size"], left_is_spread=True)
             .selectExpr("node", "next_tip AS tip")
             .distinct()
         )

@@ -75,9 +75,7 @@ class Hierarchy:
         """Distinct ``(node, parent, is_primary)`` between nodes."""
         join = spread_join if self.position_column else DataFrame.join
         held = join(self.named, self._holders, "parent")
-        return held.groupBy(
-            "node", F.col("holder").alias("parent")
-        ).agg(F.expr("any(is_primary) AS is_primary"))
+        return held.groupBy("node", F.col("holder").alias("parent")).agg(F.expr("any(is_primary) AS is_primary"))
 
     @cached_property
     def unknown(self) -> DataFrame:
@@ -183,9 +181,7 @@ def direct_relations(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFr
     """``(manager_id, subordinate_id, is_primary)`` per edge, with the ``fields`` of both ends."""
     relations = hierarchy.edges.selectExpr("parent AS manager_id", "node AS subordinate_id", "is_primary")
     for end in ("subordinate", "manager") if fields else ():
-        relations = relations.join(
-            hierarchy.fields(fields, id_as=f"{end}_id", prefix=f"{end}_"), f"{end}_id", "left"
-        )
+        relations = relations.join(hierarchy.fields(fields, id_as=f"{end}_id", prefix=f"{end}_"), f"{end}_id", "left")
     return relations
 
 

@@ -1,81 +1,51 @@
 """Whom a share to each user or group reaches, worked out once per principal rather than once per share.
 
-A principal stands for a few *audiences*, such as "the holders of this role" or "the bosses of that role".
-Each audience, a ``(kind, audience_id)``, is resolved once to a set of users (see ``user_sets``), however
-many principals include it.
+A principal is the union of a few of the sets in ``audiences``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import total_bytes
 from sightline.functions.text import is_true
-from sightline.operators import sharing
-from sightline.operators.roles import role_paths
-from sightline.operators.sharing import INTERNAL_SUBTREE, ROLE, SUBTREE, SharingModel
-from sightline.operators.skew import attach, spread_distinct, spread_join
-from sightline.operators.user_sets import Seating, union_by
+from sightline.operators.audiences import AUDIENCE, BOSSES, BOSSES_IN_SUBTREE, USER, Audiences, role_group_audiences
+from sightline.operators.sharing import INTERNAL_SUBTREE, SharingModel, nested_groups
+from sightline.operators.skew import spread_join
 from sightline.runtime import concurrently, task_count
-from sightline.storage.scratch import materialize, materialize_measured, materialize_sized
-
-# The kinds of audience besides the three types of role group.
-_USER = "User"
-_VIEWERS = "Viewers"
-_BOSSES = "Bosses"
-_BOSSES_IN_SUBTREE = "BossesInSubtree"
-
-_AUDIENCE = ["kind", "audience_id"]
-
-
-@dataclass(frozen=True)
-class _Audiences:
-    """The users' seating and the ``(kind, audience_id, block, mask)`` of all audiences, with their sizes."""
-
-    seating: Seating
-    sets: DataFrame
-    sets_bytes: int
-    viewers_bytes: int
-
-    def resolve(self, included: DataFrame) -> DataFrame:
-        return spread_join(
-            spread_distinct(included), self.sets, _AUDIENCE, right_bytes=self.sets_bytes, left_is_spread=True
-        )
+from sightline.storage.scratch import materialize, materialize_sized
 
 
 class Reach:
     """A resolved sharing model. Its tables are stored, so it can serve any number of jobs or batches.
 
+    Args:
+        audiences: The model's audiences.
+        included: ``(principal_id, kind, audience_id)`` for each audience of each principal.
+
     Attributes:
         seating: What the blocks and masks stand for.
         principals: ``(principal_id, block, mask, member_mask)``: everyone a share to the principal
             reaches, and those among them whom it reaches other than as a boss.
-        viewers: ``(object_type, block, mask)``: the users with view-all on each type.
     """
 
-    def __init__(self, model: SharingModel, audiences: _Audiences, included: DataFrame) -> None:
-        as_member = f"if(kind IN ('{_BOSSES}', '{_BOSSES_IN_SUBTREE}'), 0L, mask)"
+    def __init__(self, audiences: Audiences, included: DataFrame) -> None:
+        as_member = f"if(kind IN ('{BOSSES}', '{BOSSES_IN_SUBTREE}'), 0L, mask)"
+        self._audiences = audiences
         self.seating = audiences.seating
-        self.principals, self._principals_bytes = materialize_sized(
+        self.principals, self._size = materialize_sized(
             audiences.resolve(included)
             .groupBy("principal_id", "block")
             .agg(F.expr("bit_or(mask) AS mask"), F.expr(f"bit_or({as_member}) AS member_mask"))
         )
-        viewers = audiences.sets.where(f"kind = '{_VIEWERS}'")
-        self.viewers = viewers.selectExpr("audience_id AS object_type", "block", "mask")
-        self._audiences = audiences
 
     def of_shares(self, shares: DataFrame) -> DataFrame:
         """Join evenly spread rows that have a ``principal_id`` to its rows of ``principals``."""
-        size = self._principals_bytes
-        return spread_join(shares, self.principals, "principal_id", right_bytes=size, left_is_spread=True)
+        return spread_join(shares, self.principals, "principal_id", right_bytes=self._size, left_is_spread=True)
 
     def of_view_all(self, records: DataFrame) -> DataFrame:
-        """Join rows that have an ``object_type`` to its rows of ``viewers``."""
-        return spread_join(records, self.viewers, "object_type", right_bytes=self._audiences.viewers_bytes)
+        """Join rows that have an ``object_type`` to the ``(block, mask)`` rows of its view-all users."""
+        return self._audiences.resolve_viewers(records)
 
 
 def resolve_model(model: SharingModel) -> Reach:
@@ -84,151 +54,66 @@ def resolve_model(model: SharingModel) -> Reach:
     An id that is both a user's and a group's means the user. Inactive users are in no set, but still
     hold their roles and pass access on to their bosses.
     """
-    audiences, of_groups = _resolve_parts(model, active_only=True)
+    audiences, of_groups = _resolve_groups(model, active_only=True)
     user_ids = model.users.selectExpr("user_id AS principal_id")
-    return Reach(
-        model, audiences, of_groups.join(user_ids, "principal_id", "left_anti").union(_of_users(model))
-    )
+    return Reach(audiences, of_groups.join(user_ids, "principal_id", "left_anti").union(_of_users(model)))
 
 
 def resolve_users(model: SharingModel) -> Reach:
     """Like ``resolve_model``, but for shares to users only."""
-    return Reach(model, _resolve_audiences(model, active_only=True), _of_users(model))
+    return Reach(Audiences(model, active_only=True), _of_users(model))
 
 
 def effective_users(model: SharingModel) -> DataFrame:
     """``(group_id, user_id, only_as_boss)`` for everyone, active or not, that each group reaches."""
-    reach = Reach(model, *_resolve_parts(model, active_only=False))
+    reach = Reach(*_resolve_groups(model, active_only=False))
     return reach.seating.list_users(reach.principals).selectExpr(
         "principal_id AS group_id", "user_id", "bit_get(member_mask, seat) = 0 AS only_as_boss"
     )
 
 
-def role_group_holders(model: SharingModel) -> DataFrame:
-    """``(group_id, user_id, group_type)`` for the users, active or not, of the groups defined by a role.
-
-    A group reaches each user in one way only, so there is nothing to merge and no need for sets.
-    """
-    holders = _placed(model.users.select("role_id", "user_id").where("role_id IS NOT NULL"), model)
-    groups = _groups_on_held_roles(model).selectExpr("group_id", "group_type AS kind", "role_id AS audience_id")
-    reached = spread_join(_in_role_audiences(holders, "user_id"), groups, _AUDIENCE)
-    return reached.selectExpr("group_id", "user_id", "kind AS group_type")
+def _of_users(model: SharingModel) -> DataFrame:
+    """``(principal_id, kind, audience_id)`` for every user: a share to a user always reaches their bosses."""
+    both = f"stack(2, '{USER}', user_id, '{BOSSES}', role_id) AS (kind, audience_id)"
+    return model.users.selectExpr("user_id AS principal_id", both)
 
 
-def _resolve_parts(model: SharingModel, *, active_only: bool) -> tuple[_Audiences, DataFrame]:
+def _resolve_groups(model: SharingModel, *, active_only: bool) -> tuple[Audiences, DataFrame]:
     """The audiences, and the ``(principal_id, kind, audience_id)`` of each group and the groups nested in it.
 
-    Where no group on a path sets the flag, listed users bring their bosses and role groups do not.
+    The role tree and the nesting of the groups are walked side by side.
     """
     audiences, (nested, nested_bytes), own = concurrently(
         model.users.sparkSession,
-        lambda: _resolve_audiences(model, active_only=active_only),
-        lambda: materialize_sized(sharing.nested_groups(model)),
+        lambda: Audiences(model, active_only=active_only),
+        lambda: materialize_sized(nested_groups(model)),
         lambda: materialize(_own_audiences(model)),
     )
     applies = is_true(F.col("includes_bosses")) | F.expr(
         "included = 'always' OR (included = 'unless_refused' AND includes_bosses IS NULL)"
     )
-    included = spread_join(
-        own, nested, "group_id", right_bytes=nested_bytes, left_is_spread=True
-    ).where(applies)
-    return audiences, included.selectExpr("top_group_id AS principal_id", *_AUDIENCE)
-
-
-def _internal_roles(model: SharingModel) -> DataFrame:
-    is_internal = F.col("portal_type").isin(*sharing.INTERNAL_PORTAL_TYPES)
-    return model.roles.select("role_id", is_internal.alias("internal"))
-
-
-def _placed(users: DataFrame, model: SharingModel) -> DataFrame:
-    """Add whether each user's role is ``internal``, and the roles ``above`` it."""
-    return (
-        users.join(role_paths(model.roles), "role_id", "left")
-        .join(_internal_roles(model), "role_id", "left")
-        .withColumn("above", F.expr("coalesce(above, array())"))
-    )
-
-
-def _in_subtrees(holders: DataFrame) -> DataFrame:
-    """Each placed row once for its role and for every role above, as ``audience_id``."""
-    return holders.selectExpr(
-        "*", "explode(array_prepend(array_remove(above, role_id), role_id)) AS audience_id"
-    )
-
-
-def _in_role_audiences(holders: DataFrame, *kept: str) -> DataFrame:
-    """``(kind, audience_id, *kept)`` for each role, subtree and internal subtree that a placed row is in."""
-    kinds = f"if(audience_id = role_id, '{ROLE}', NULL), '{SUBTREE}', if(internal, '{INTERNAL_SUBTREE}', NULL)"
-    rows = _in_subtrees(holders).selectExpr(f"explode(array({kinds})) AS kind", "audience_id", *kept)
-    return rows.where("kind IS NOT NULL")
-
-
-def _resolve_audiences(model: SharingModel, *, active_only: bool) -> _Audiences:
-    counts = is_true(F.col("is_active")) if active_only else F.lit(True)
-    users = model.users.select("user_id", "role_id", "profile_id", counts.alias("counts"))
-    seating = Seating(_placed(users, model))
-    seats = seating.seats
-
-    holders = materialize(union_by(seats.where("role_id IS NOT NULL"), "role_id", "above", "internal"))
-    under_boss = holders.selectExpr("role_id AS audience_id", "explode(above) AS role_id", "internal")
-    bosses = spread_join(
-        spread_distinct(under_boss),
-        holders.select("role_id", "block", "mask"),
-        "role_id",
-        right_bytes=seating.size,
-        left_is_spread=True,
-    )
-    # Portal roles are not part of an internal subtree, but may be bosses of roles that are.
-    over_internal = under_boss.where("internal").select("role_id").distinct()
-    viewers = attach(seats, sharing.view_all_profiles(model), "profile_id", "inner")
-    others = {
-        _USER: seats.withColumnRenamed("user_id", "audience_id"),
-        _VIEWERS: viewers.withColumnRenamed("object_type", "audience_id"),
-        _BOSSES: bosses,
-        _BOSSES_IN_SUBTREE: _in_subtrees(attach(holders, over_internal, "role_id", "left_semi")),
-    }
-    members = _in_role_audiences(holders, "block", "mask")
-    for kind, rows in others.items():
-        members = members.union(rows.selectExpr(f"'{kind}'", "audience_id", "block", "mask"))
-    sets = union_by(members.where("mask != 0"), *_AUDIENCE)
-    sets, sizes = materialize_measured(
-        sets, all=total_bytes(sets), viewers=total_bytes(sets, f"kind = '{_VIEWERS}'")
-    )
-    return _Audiences(seating, sets, sizes["all"], sizes["viewers"])
-
-
-def _groups_on_held_roles(model: SharingModel) -> DataFrame:
-    """The role groups that reach anybody. A group on a vacant role is empty, whoever is above or below."""
-    groups = model.role_groups.selectExpr("group_id", "group_type", "related_id AS role_id")
-    return (
-        attach(groups, model.users.select("role_id").distinct(), "role_id", "left_semi")
-        .join(_internal_roles(model), "role_id", "left")
-        .where(f"group_type != '{INTERNAL_SUBTREE}' OR internal")
-    )
-
-
-def _of_users(model: SharingModel) -> DataFrame:
-    """``(principal_id, kind, audience_id)`` for every user: a share to a user always reaches their bosses."""
-    both = f"stack(2, '{_USER}', user_id, '{_BOSSES}', role_id) AS (kind, audience_id)"
-    return model.users.selectExpr("user_id AS principal_id", both)
+    inherited = spread_join(own, nested, "group_id", right_bytes=nested_bytes, left_is_spread=True)
+    return audiences, inherited.where(applies).selectExpr("top_group_id AS principal_id", *AUDIENCE)
 
 
 def _own_audiences(model: SharingModel) -> DataFrame:
-    """``(group_id, kind, audience_id)`` for what each group reaches by itself, and when that is ``included``."""
+    """``(group_id, kind, audience_id)`` for what each group reaches by itself, and when that is ``included``.
+
+    Where no group on a path sets the include-bosses flag, listed users bring their bosses and roles do not.
+    """
+    of_listed_user = f"""stack(2,
+        '{USER}', member_id, 'always',
+        '{BOSSES}', role_id, 'unless_refused'
+    ) AS (kind, audience_id, included)"""
+    of_role = f"""stack(3,
+        kind, audience_id, 'always',
+        '{BOSSES}', audience_id, 'on_request',
+        '{BOSSES_IN_SUBTREE}', if(kind = '{INTERNAL_SUBTREE}', audience_id, NULL), 'on_request'
+    )"""
     listed = (
         model.members.join(model.list_groups, "group_id", "left_semi")
         .join(model.users.selectExpr("user_id AS member_id", "role_id"), "member_id")
-        .selectExpr(
-            "group_id",
-            f"stack(2, '{_USER}', member_id, 'always', '{_BOSSES}', role_id, 'unless_refused')"
-            " AS (kind, audience_id, included)",
-        )
-    )
-    internal_top = f"if(group_type = '{INTERNAL_SUBTREE}', role_id, NULL)"
-    by_role = _groups_on_held_roles(model).selectExpr(
-        "group_id",
-        f"stack(3, group_type, role_id, 'always', '{_BOSSES}', role_id, 'on_request',"
-        f" '{_BOSSES_IN_SUBTREE}', {internal_top}, 'on_request') AS (kind, audience_id, included)",
+        .selectExpr("group_id", of_listed_user)
     )
-    own = listed.union(by_role).where("audience_id IS NOT NULL").distinct()
-    return own.repartition(task_count(own.sparkSession))
+    own = listed.union(role_group_audiences(model).selectExpr("group_id", of_role))
+    return own.where("audience_id IS NOT NULL").distinct().repartition(task_count(own.sparkSession))

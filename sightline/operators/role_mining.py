@@ -22,9 +22,7 @@ def cluster_users(
     A cluster is everyone who ends up following the same user, and has that user's id.
     """
     min_hashes = F.array([F.min(F.xxhash64(F.lit(seed), "record")) for seed in range(hashes)])
-    users = materialize(
-        grants.groupBy("user_id").agg(F.expr("count(*) AS records"), min_hashes.alias("hashes"))
-    )
+    users = materialize(grants.groupBy("user_id").agg(F.expr("count(*) AS records"), min_hashes.alias("hashes")))
     buckets = users.selectExpr("user_id", "records", "explode(hashes) AS bucket")
     leaders = buckets.groupBy("bucket").agg(F.expr("min(struct(user_id, records)) AS leader"))
     candidates = (
@@ -67,9 +65,7 @@ def candidate_groups(
     held = grants.join(members, "user_id")
     holders = held.groupBy("cluster_id", "record").agg(F.expr("count(*) AS holders"))
     common = materialize(
-        attach(
-            holders.where("holders > 1"), sizes, "cluster_id"
-        ).where(f"holders >= {min_support} * group_size")
+        attach(holders.where("holders > 1"), sizes, "cluster_id").where(f"holders >= {min_support} * group_size")
     )
     groups = common.groupBy("cluster_id", "group_size").agg(
         F.expr("count(*) AS group_records"), F.expr("sum(holders - 1) AS shares_saved")

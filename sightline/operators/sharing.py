@@ -49,12 +49,19 @@ class SharingModel:
         permissions = permission_sets.selectExpr("profile_id", "inline(object_permissions)")
         return cls(users, roles, groups.drop("member_ids"), members, permissions)
 
+    @property
+    def internal_roles(self) -> DataFrame:
+        """Each ``role_id``, and whether it is ``internal``."""
+        return self.roles.select("role_id", F.col("portal_type").isin(*INTERNAL_PORTAL_TYPES).alias("internal"))
+
     @property
     def role_groups(self) -> DataFrame:
+        """The groups whose users follow from a role."""
         return self.groups.where(_is_role_group())
 
     @property
     def list_groups(self) -> DataFrame:
+        """The groups that list their members, those without a type included."""
         return self.groups.where(~_is_role_group())
 
 
@@ -87,9 +94,7 @@ def _nesting_edges(model: SharingModel) -> DataFrame:
         model.members.join(inner, "member_id")
         .join(model.users.selectExpr("user_id AS member_id"), "member_id", "left_anti")
         .join(outer, "group_id")
-        .selectExpr(
-            "group_id AS node", "member_id AS parent", "coalesce(outer_flag, inner_flag) AS includes_bosses"
-        )
+        .selectExpr("group_id AS node", "member_id AS parent", "coalesce(outer_flag, inner_flag) AS includes_bosses")
     )
 
 

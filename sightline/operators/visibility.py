@@ -153,7 +153,7 @@ def estimate_visible_records(reach: Reach, shares: DataFrame, records: DataFrame
     sketch = F.expr(f"hll_sketch_agg(xxhash64(object_type, record_id), {SKETCH_PRECISION}) AS sketch")
     merged = F.expr("hll_union_agg(sketch) AS sketch")
     shared = attach(reach.principals, shares.groupBy("principal_id").agg(sketch), "principal_id", "inner")
-    whole_types = attach(reach.viewers, records.groupBy("object_type").agg(sketch), "object_type", "inner")
+    whole_types = reach.of_view_all(records.groupBy("object_type").agg(sketch))
     sets = shared.unionByName(whole_types, allowMissingColumns=True).groupBy("block", "mask").agg(merged)
     per_user = reach.seating.list_users(sets).groupBy("user_id").agg(merged)
     return per_user.selectExpr("user_id", "greatest(hll_sketch_estimate(sketch), 1) AS visible_records")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.jobs.visibility import refresh_visibility
-from sightline.operators import reach, sharing, visibility
+from sightline.operators import audiences, reach, sharing, visibility
 from sightline.operators.reach import Reach
 from sightline.operators.role_mining import candidate_groups
 from sightline.plans.deployment import GROUP_SIMILARITY, VISIBILITY_STORED_AT
@@ -18,9 +18,7 @@ from sightline.storage.scratch import scratch_path
 def visibility_inputs(spark: SparkSession, warehouse: str) -> tuple[Reach, DataFrame, DataFrame]:
     """The resolved sharing model, the shares and the records, deleted ones included."""
     resolved = reach.resolve_model(read_sharing_model(spark, warehouse))
-    return resolved, read_table(spark, warehouse, "record_shares"), read_table(
-        spark, warehouse, "record_versions"
-    )
+    return resolved, read_table(spark, warehouse, "record_shares"), read_table(spark, warehouse, "record_versions")
 
 
 def record_visibility(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -66,7 +64,7 @@ def classify_share_principals(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def role_group_holders(spark: SparkSession, warehouse: str) -> DataFrame:
     """The users of the groups that are defined by a role, with or without the roles below it."""
-    return reach.role_group_holders(read_sharing_model(spark, warehouse))
+    return audiences.role_group_holders(read_sharing_model(spark, warehouse))
 
 
 def group_listed_members(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -43,6 +43,8 @@ def read_csv(
         encoding=encoding,
         multiLine=multiline,
         escape='"',
+        # By default this is NUL, which would then vanish from quoted cells.
+        charToEscapeQuoteEscaping='"',
         nullValue=_UNUSED_NULL_SPELLING,
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
@@ -81,9 +83,7 @@ def write_in_narrowest_encoding(rows: DataFrame, folder: str) -> dict[str, str]:
     needs_unicode = any_of(text.isNotNull() & text.rlike(r"[^\x00-\xFF]") for text in texts)
     tables = {"ISO-8859-1": rows.where(~needs_unicode), "UTF-8": rows.where(needs_unicode)}
     paths = {encoding: f"{folder}/{encoding}" for encoding in tables}
-    writes = [
-        partial(write_csv, table, paths[encoding], encoding=encoding) for encoding, table in tables.items()
-    ]
+    writes = [partial(write_csv, table, paths[encoding], encoding=encoding) for encoding, table in tables.items()]
     concurrently(rows.sparkSession, *writes)
     return paths
 

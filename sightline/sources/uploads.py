@@ -35,7 +35,8 @@ def read_upload(
     read = partial(read_csv, spark, path, encoding=encoding, position_column=position_column)
     if not files.has_file_over(spark, path, runtime.file_bytes_per_task(spark)):
         return read()
-    if _read_pieces(spark, path, encoding).where("opens").isEmpty():
+    breaks_in_cell = F.col("opens") | F.col("text").rlike(r"\r(?!\z)")
+    if _read_pieces(spark, path, encoding).where(breaks_in_cell).isEmpty():
         return read(multiline=False)
 
     names = read_csv(spark, path, encoding=encoding).columns
@@ -105,9 +106,7 @@ def _join_broken_records(pieces: DataFrame) -> DataFrame:
     )
     continues = "(stays OR closes) AND (flips - coalesce(settled, 0)) % 2 = 1"
     pieces = materialize(
-        pieces.selectExpr(
-            "line_id", "file_name", "text", "closes", f"if({continues}, opened_at, line_id) AS start"
-        )
+        pieces.selectExpr("line_id", "file_name", "text", "closes", f"if({continues}, opened_at, line_id) AS start")
     )
     complete = pieces.where("closes AND start != line_id").selectExpr("start", "start AS record_id")
     return (

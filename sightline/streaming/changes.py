@@ -17,9 +17,7 @@ _LOG_ENTRIES = "delivery_id bigint, field string, value string, record_id string
 def ingest_changes(spark: SparkSession, *, feed: Feed, output: str) -> DataFrame:
     """Append each row of the feed exactly once to a table split by ``object_type``, and return that table."""
     feed.run(
-        feed.read(
-            spark, _VERSIONS
-        ).writeStream.format("parquet").partitionBy("object_type").option("path", output)
+        feed.read(spark, _VERSIONS).writeStream.format("parquet").partitionBy("object_type").option("path", output)
     )
     # Spark files empty text and null under the same folder name, and an object type is never null.
     return spark.read.schema(_VERSIONS).parquet(output).fillna({"object_type": ""})

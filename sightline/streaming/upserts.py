@@ -19,9 +19,7 @@ class UpsertTable:
     on repeats, and then neither batch boundaries nor a replayed batch can change the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema

@@ -17,9 +17,7 @@ def run(spark, tmp_path):
     def export(**parameters):
         source = write_text(tmp_path / "users.csv", "ID,MANAGERID\nA,\nB,A\n")
         folders = {"source": source, "output": str(tmp_path / "output"), "reports": str(tmp_path / "reports")}
-        return cli.main(
-            ["export-hierarchy", write_text(tmp_path / "job.json", json.dumps(folders | parameters))]
-        )
+        return cli.main(["export-hierarchy", write_text(tmp_path / "job.json", json.dumps(folders | parameters))])
 
     return export
 
@@ -29,9 +27,11 @@ def test_a_job_runs_from_a_parameter_file(run, tmp_path):
     assert csv_rows(tmp_path / "output") == [["A", "B", "A"], ["B", "B"]]
 
 
-def test_a_refused_job_explains_itself(run, capsys):
+def test_a_refused_job_explains_itself(run, capsys, tmp_path):
     assert run(form="tree") == 1
     assert "form must be one of pairs, lists, levels" in capsys.readouterr().err
+    assert run(form="pairs", source=str(tmp_path / "absent.csv")) == 1
+    assert "Path does not exist" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
@@ -53,9 +53,7 @@ def test_nested_parameters_become_dataclasses_and_times():
         return cli.job_arguments(cli.JOBS[job], parameters)
 
     paths = dict.fromkeys(("source", "tenant", "warehouse", "state", "reports"), "x")
-    sync = arguments(
-        "sync-user-filters", labels=[{"name": "dept", "column": 2}], options={"dry_run": True}, **paths
-    )
+    sync = arguments("sync-user-filters", labels=[{"name": "dept", "column": 2}], options={"dry_run": True}, **paths)
 
     assert (sync["labels"], sync["options"]) == ([Label("dept", 2)], SyncOptions(dry_run=True))
     assert arguments("export-visibility", model={"folder": "f"}, object_types=[])["model"] == ModelFiles("f")

@@ -14,7 +14,7 @@ from sightline.sources.csv_files import read_csv, write_csv, write_in_narrowest_
 from tests.odd_warehouse import TEXTS
 from tests.support import AS_IF_HUGE, assert_rows, csv_rows, rows_of, settings, write_text
 
-AWKWARD = [*TEXTS, "\r", "\n", "\t", '"', '""', "#not a comment", "\x00", '\\"', "x" * 50_000]
+AWKWARD = [*TEXTS, "\r", "\n", "\t", '"', '""', "#not a comment", "\x00", '"\x00,', '\\"', "x" * 50_000]
 
 cells = st.none() | st.text(alphabet='a ,"\r\n\\é😀', max_size=5)
 
@@ -90,9 +90,7 @@ def test_ragged_files_are_read_back_whole_even_when_split_inside_cells(spark, tm
     rng = random.Random(3)
     awkward = [*TEXTS, "\n", '\n"\n', '",\n,"', "a\n\nb\n", "\r"]
     rows = [(f"key{n}", rng.choices(awkward, k=rng.randint(0, 6))) for n in range(200)]
-    write_ragged_csv(
-        spark.createDataFrame(rows, "k string, v array<string>").coalesce(2), str(tmp_path), ["k"], "v"
-    )
+    write_ragged_csv(spark.createDataFrame(rows, "k string, v array<string>").coalesce(2), str(tmp_path), ["k"], "v")
 
     with settings(spark, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "500"}):
         read_back = uploads.with_cells(uploads.read_lines(spark, str(tmp_path)))
@@ -117,7 +115,7 @@ def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
     assert_rows(read_csv(spark, path).select("a"), [("1",)])
 
 
-@pytest.mark.parametrize("text", ["one line", 'two\n"lines"'])
+@pytest.mark.parametrize("text", ["one line", 'two\n"lines"', "bare\rreturn"])
 def test_a_large_upload_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, text):
     rows = [(str(n), [text, None, ""][n % 3]) for n in range(300)]
     write_csv(spark.createDataFrame(rows, "line_id string, `a.b` string").coalesce(1), str(tmp_path))
