@@ -49,7 +49,8 @@ def export_hierarchy(
             per node that lists them; ``levels`` for one column per level.
         id_column: The column that identifies a node.
         manager_column: The column that names its manager.
-        position_column: A column of positions, if managers are named by position rather than by id.
+        position_column: A column of positions, if managers are named by position rather than by id. A row
+            without an id stands for a vacant position and takes the position as its id.
         fields: Further columns to copy to the output.
         file_order: List the reports of a manager in file order rather than by id.
         fail_on_unknown: Fail on a manager who is not in the file.
@@ -59,6 +60,8 @@ def export_hierarchy(
     require(source=source, output=output, reports=reports)
     require_choice("form", form, FORMS)
     lines = read_upload(spark, source, encoding=encoding, position_column=_LINE)
+    if position_column:
+        lines = lines.withColumn(id_column, F.coalesce(column(id_column), column(position_column)))
     kept = [name for name in dict.fromkeys([*fields, position_column]) if name not in (None, id_column)]
     nodes = _one_row_per_id(lines, id_column, manager_column, kept)
     hierarchy = build_hierarchy(

@@ -102,8 +102,20 @@ class Hierarchy:
 
     @cached_property
     def reachable(self) -> DataFrame:
-        """``graph.transitive_closure`` of the edges."""
-        return graph.transitive_closure(self.edges)
+        """``graph.transitive_closure`` of the edges. Positions are walked first and their holders joined last."""
+        if not self.position_column:
+            return graph.transitive_closure(self.edges)
+        named = self.named.select("node", "parent")
+        between_positions = named.join(self._holders.toDF("position", "node"), "node").drop("node")
+        above = graph.transitive_closure(between_positions.withColumnRenamed("position", "node"))
+        further = spread_join(named, above.withColumnRenamed("node", "parent"), "parent")
+        positions = (
+            named.selectExpr("node", "parent", "1 AS distance")
+            .union(further.selectExpr("node", "ancestor", "distance + 1"))
+            .groupBy("node", "parent")
+            .agg(F.expr("min(distance) AS distance"))
+        )
+        return spread_join(positions, self._holders, "parent").selectExpr("node", "holder AS ancestor", "distance")
 
 
 def build_hierarchy(

@@ -4,7 +4,7 @@
     <logs>/log=<field>/extract=<id>/*.csv                      headerless
 
 A write replaces only the innermost folders that it has rows for. Repeating it therefore adds nothing
-twice, and it never touches what other runs or extracts wrote.
+twice, and it never touches what other runs or extracts wrote. A type without rows in a run gets no folder.
 """
 
 from __future__ import annotations

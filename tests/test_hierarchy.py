@@ -1,13 +1,16 @@
 """Hierarchy operators on hand-made organisations, and the export job."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from sightline import DataError
 from sightline.jobs.hierarchy import export_hierarchy
 from sightline.operators import hierarchy, roles, trees
+from sightline.operators.graph import transitive_closure
 from sightline.operators.hierarchy import build_hierarchy
-from tests.support import assert_rows, csv_rows, write_text
+from tests.support import assert_rows, csv_rows, rows_of, write_text
 
 TREE = "id,parent,name\nA,,name_a\nB,A,name_b\nC,A,name_c\nD,B,name_d\nE,B,name_e\n"
 
@@ -121,10 +124,20 @@ def test_export_pairs_merges_the_rows_of_one_id(export):
     assert_rows(pairs, [("A", "A", "a"), ("A", "C", "a"), ("B", "B", "b"), ("B", "C", "b"), ("C", "C", "first")])
 
 
-def test_export_pairs_by_position(export):
-    pairs = export("id,role,parent\nann,head,\nbo,head,\ncy,staff,head\n", "pairs", position_column="role")
+def test_export_pairs_by_position_crosses_a_vacancy(export):
+    pairs = export("id,role,parent\nann,head,\nbo,head,\n,lead,head\ncy,staff,lead\n", "pairs", position_column="role")
+
+    above = pairs.where("subordinate_id = 'cy'").select("user_id")
+    assert_rows(above, [("ann",), ("bo",), ("lead",), ("cy",)])
+
+
+def test_walking_positions_gives_the_closure_of_the_edges(spark):
+    rng = random.Random(2)
+    rows = [(n, rng.choice([None, *range(12)]), rng.sample(range(14), rng.randint(0, 2))) for n in range(20)]
+    people = spark.createDataFrame(rows, "id int, position int, above array<int>")
+    org = build_hierarchy(people, "id", "above", position_column="position")
 
-    assert_rows(pairs.where("user_id != subordinate_id"), [("ann", "cy"), ("bo", "cy")])
+    assert_rows(org.reachable, rows_of(transitive_closure(org.edges)))
 
 
 def test_export_lists(export, tmp_path):

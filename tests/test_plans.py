@@ -1,5 +1,7 @@
 """Every ready-made query with a fixed result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sightline.plans import (
@@ -18,7 +20,7 @@ from sightline.plans import (
     visibility,
     visibility_sql,
 )
-from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan
 
 STATEMENTS = {
     hierarchy.direct_relations: hierarchy_sql.DIRECT_RELATIONS,
@@ -90,19 +92,33 @@ STATEMENTS = {
     lookups.shares_by_record: lookups_sql.SHARES_BY_RECORD,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_warehouse, odd_warehouse):
+    """The running comparison of every selected test. Each mostly waits for tiny jobs, so they run side by side.
 
-@each_query
-def test_on_the_sample_tables(spark, sample_warehouse, query):
-    result = query(spark, sample_warehouse)
+    The odd tables are queried with the plans meant for huge ones, and in a time zone other than UTC.
+    """
+    strained = spark.newSession()
+    for key, value in {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Los_Angeles"}.items():
+        strained.conf.set(key, value)
+    setups = {"sample": (spark, sample_warehouse), "odd": (strained, odd_warehouse)}
 
-    assert_matches_sql(result, STATEMENTS[query], sample_warehouse)
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    def compare(query, tables):
+        session, warehouse = setups[tables]
+        result = query(session, warehouse)
+        assert_matches_sql(result, STATEMENTS[query], warehouse)
+        return result
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_tables_with_the_plans_for_huge_ones_in_another_time_zone(spark, odd_warehouse, query):
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(query(spark, odd_warehouse), STATEMENTS[query], odd_warehouse)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_a_query_matches_its_sql_without_products_or_python(comparisons, query, tables):
+    plan = physical_plan(comparisons[query, tables].result())
+
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
