@@ -16,18 +16,20 @@ def cluster_users(
     """``(user_id, cluster_id)`` for the users with similar records, from distinct ``(user_id, record)``.
 
     Two users have the same MinHash as often as their records overlap (Broder, 1997). Under each of
-    ``hashes`` hash functions, every user is compared with just the least user who has the same MinHash, so
-    the work stays linear even if everyone has the same records. A user then follows the least of these
-    with whom they really share ``min_shared`` records and a Jaccard similarity of ``min_similarity``.
-    A cluster is everyone who ends up following the same user, and has that user's id.
+    ``hashes`` hash functions, every user is compared with just one *leader* who has the same MinHash, so
+    the work stays linear even if everyone has the same records. The leader is the one with the fewest
+    records, which keeps a member of two teams from merging them.
+
+    A user follows the most similar leader with whom they really share ``min_shared`` records and a Jaccard
+    similarity of ``min_similarity``. A cluster is everyone who ends up at the same user, and has that id.
     """
     min_hashes = F.array([F.min(F.xxhash64(F.lit(seed), "record")) for seed in range(hashes)])
-    users = materialize(grants.groupBy("user_id").agg(F.expr("count(*) AS records"), min_hashes.alias("hashes")))
-    buckets = users.selectExpr("user_id", "records", "explode(hashes) AS bucket")
-    leaders = buckets.groupBy("bucket").agg(F.expr("min(struct(user_id, records)) AS leader"))
+    users = grants.groupBy("user_id").agg(F.expr("count(*) AS records"), min_hashes.alias("hashes"))
+    buckets = materialize(users.where(f"records >= {min_shared}")).selectExpr("*", "explode(hashes) AS bucket")
+    leaders = buckets.groupBy("bucket").agg(F.expr("min(struct(records, user_id)) AS leader"))
     candidates = (
         attach(buckets, leaders, "bucket", "inner")
-        .where("user_id != leader.user_id")
+        .where(f"user_id != leader.user_id AND leader.records >= {min_similarity} * records")
         .selectExpr("user_id", "leader.user_id AS leader_id", "records + leader.records AS together")
         .distinct()
     )
@@ -36,16 +38,28 @@ def cluster_users(
         .join(grants.withColumnRenamed("user_id", "leader_id"), ["leader_id", "record"], "left_semi")
         .groupBy("user_id", "leader_id", "together")
         .agg(F.expr("count(*) AS shared"))
-        .where(f"shared >= {min_shared} AND shared >= {min_similarity} * (together - shared)")
+        .withColumn("similarity", F.expr("shared / (together - shared)"))
+        .where(f"shared >= {min_shared} AND similarity >= {min_similarity}")
     )
     links = (
-        followed.selectExpr("stack(2, user_id, leader_id, leader_id, NULL) AS (node, parent)")
+        followed.selectExpr("user_id AS node", "leader_id", "similarity")
+        .union(followed.selectExpr("leader_id", "NULL", "0"))
         .groupBy("node")
-        .agg(F.expr("min(parent) AS parent"))
+        .agg(F.expr("max(struct(similarity, leader_id)).leader_id AS parent"))
     )
     return find_tops(materialize(links)).selectExpr("node AS user_id", "top AS cluster_id")
 
 
+def _replaceable_grants(shares: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, record)`` of the shares to single users. An owner's share cannot be replaced."""
+    return (
+        shares.where("row_cause IS DISTINCT FROM 'Owner'")
+        .selectExpr("principal_id AS user_id", "struct(object_type, record_id) AS record")
+        .distinct()
+        .join(users, "user_id", "left_semi")
+    )
+
+
 def candidate_groups(
     shares: DataFrame, users: DataFrame, *, min_similarity: float = 0.5, min_support: float = 0.75
 ) -> DataFrame:
@@ -55,11 +69,7 @@ def candidate_groups(
     have now. ``shares_replaced`` is how many of them the user has, and ``access_added`` how many the user
     would gain; at a support of 1 nobody gains any. ``shares_saved`` is the whole group's net saving.
     """
-    grants = materialize(
-        shares.selectExpr("principal_id AS user_id", "struct(object_type, record_id) AS record")
-        .distinct()
-        .join(users, "user_id", "left_semi")
-    )
+    grants = materialize(_replaceable_grants(shares, users))
     members = cluster_users(grants, min_similarity=min_similarity)
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS group_size"))
     held = grants.join(members, "user_id")

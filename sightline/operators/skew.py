@@ -129,7 +129,8 @@ def _tiles(side: DataFrame, keys: list[str], cuts: DataFrame, *, own: str, other
     same when a lost task is run again, and it still tells exact copies apart. A row with a null key
     matches nothing and may go anywhere.
     """
-    salt = F.xxhash64(*map(column, side.columns), F.spark_partition_id())
+    hashable = [column(name) for name, kind in side.dtypes if "map<" not in kind]
+    salt = F.xxhash64(*hashable, F.spark_partition_id())
     own_slice = F.when(_has_key(keys), F.pmod(salt, F.expr(f"coalesce({own}_cuts, 1)"))).otherwise(salt)
     return (
         side.join(cuts, keys, "left")

@@ -17,7 +17,7 @@ LABELS = (
     Label("team", "team", over="share", to="record"),
 )
 
-# How much two users' records must overlap to suggest a group. Most of a user's records are their own.
+# How much the records of two users must overlap to suggest a group.
 GROUP_SIMILARITY = 0.2
 
 FULL_EXTRACT_AT = datetime(2024, 4, 9, tzinfo=UTC)

@@ -58,10 +58,10 @@ def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
     return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and its folder if needed."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file, and its folder if needed. Returns False if it was there already."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    return file_system.createNewFile(location)
 
 
 def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:

@@ -16,29 +16,53 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.runtime import concurrently
 from sightline.storage import files
 
+_CLAIM = "_STARTED"
 _MARKER = "_COMMITTED"
 
 
 class Snapshots:
-    """The snapshots under ``root``. Only one job may commit to them at a time."""
+    """The snapshots under ``root``, as one job sees them."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
+        self._read: dict[str, str | None] = {}
 
     def _numbers(self) -> list[str]:
         return [name for name in files.list_names(self._spark, self._root) if name.isdigit()]
 
-    def latest(self, table: str) -> str | None:
-        """The path of the newest committed version of ``table``, if it has one."""
+    def _find(self, table: str) -> str | None:
         for number in reversed(self._numbers()):
             path = f"{self._root}/{number}/{table}"
             if files.exists(self._spark, path) and files.exists(self._spark, f"{self._root}/{number}/{_MARKER}"):
                 return path
         return None
 
+    def _claim_folder(self) -> str:
+        number = max(map(int, self._numbers()), default=0) + 1
+        while not files.touch(self._spark, f"{self._root}/{number:08d}/{_CLAIM}"):
+            number += 1
+        return f"{self._root}/{number:08d}"
+
+    def latest(self, table: str) -> str | None:
+        """The path of the newest committed version of ``table``, if it has one."""
+        path = self._find(table)
+        self._read.setdefault(table, path)
+        return path
+
     def commit(self, **tables: DataFrame) -> None:
-        """Write new versions of ``tables`` and make them current in one step."""
-        folder = f"{self._root}/{max(map(int, self._numbers()), default=0) + 1:08d}"
-        concurrently(self._spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+        """Write new versions of ``tables`` and make them current in one step.
+
+        Fails if another job has committed one of them since this one first read it, rather than undo that.
+        """
+        folder = self._claim_folder()
+        paths = {name: f"{folder}/{name}" for name in tables}
+        concurrently(self._spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+        for name in tables.keys() & self._read.keys():
+            if self._find(name) != self._read[name]:
+                raise RuntimeError(f"another job changed {name} in {self._root} meanwhile; run this one again")
+        self._publish(folder)
+        self._read |= paths
+
+    def _publish(self, folder: str) -> None:
         files.touch(self._spark, f"{folder}/{_MARKER}")

@@ -11,7 +11,7 @@ from sightline.operators.grants import Label
 from sightline.operators.row_security import apply_filters
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
-from sightline.storage import files
+from sightline.storage.snapshots import Snapshots
 from tests.support import Stopped, assert_rows, rows_of, stop, write_text, write_warehouse
 
 BOTH = "[attr] IN ([e10], [e9])"
@@ -152,7 +152,7 @@ def test_a_sync_keeps_uris_drops_unheld_filters_and_then_only_keeps(spark, sync,
 
 def test_a_stopped_sync_changes_nothing_and_a_rerun_completes_it(sync, state, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "touch", stop)
+        patch.setattr(Snapshots, "_publish", stop)
         sync(LENIENT)
     assert_rows(state.table("user_filters", "main").select("filter_uri"), [("f1",), ("f2",), ("f3",)])
 

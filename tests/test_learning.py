@@ -38,11 +38,25 @@ def test_role_mining_finds_planted_teams(spark, tmp_path):
     assert found == set(map(frozenset, teams))
 
 
+def test_neither_a_member_of_two_teams_nor_owned_records_blur_the_teams(spark, tmp_path):
+    teams = {name: [f"{name}{n}" for n in range(8)] for name in ("east", "west")}
+    grants = [(user, f"{name}-{n}") for name in teams for user in [*teams[name], "both"] for n in range(10)]
+    owned = [{"record_id": f"own-{n}", "principal_id": "east0", "row_cause": "Owner"} for n in range(200)]
+    warehouse = write_warehouse(
+        tmp_path,
+        crm_users=[{"user_id": user} for user in dict(grants)],
+        record_shares=[{"record_id": record, "principal_id": user} for user, record in grants] + owned,
+    )
+
+    found = {frozenset(row.user_id for row in group) - {"both"} for group in mined_groups(spark, warehouse)}
+
+    assert found == set(map(frozenset, teams.values()))
+
+
 def test_role_mining_reports_exact_savings(spark, warehouse):
     records = defaultdict(set)
-    for user, *record in rows_of(
-        read_table(spark, warehouse, "record_shares").select("principal_id", "object_type", "record_id")
-    ):
+    shares = read_table(spark, warehouse, "record_shares").where("row_cause IS DISTINCT FROM 'Owner'")
+    for user, *record in rows_of(shares.select("principal_id", "object_type", "record_id")):
         records[user].add(tuple(record))
 
     for group in mined_groups(spark, warehouse):

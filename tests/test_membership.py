@@ -8,7 +8,7 @@ from sightline.jobs.membership import check_user_feed, sync_users
 from sightline.operators.membership import UserColumns
 from sightline.plans.membership_sql import NIGHTLY_TENANT_REFRESH
 from sightline.sources.service import ServiceState
-from sightline.storage import files
+from sightline.storage.snapshots import Snapshots
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stop, write_text, write_warehouse
 
 ANN, BO, CY, BOT = (f"{name}@example.com" for name in ("ann", "bo", "cy", "bot"))
@@ -117,7 +117,7 @@ def test_set_aside_rows_are_reported_without_passwords(spark, sync, state, tmp_p
 
 def test_a_stopped_sync_changes_nothing_and_a_rerun_completes_it(sync, state, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "touch", stop)
+        patch.setattr(Snapshots, "_publish", stop)
         sync(tenant="t3")
     assert members_of(state) == MEMBERS
 

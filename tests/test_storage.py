@@ -1,4 +1,4 @@
-"""Where intermediate tables go."""
+"""Scratch tables and snapshots."""
 
 from types import SimpleNamespace
 
@@ -7,6 +7,7 @@ import pytest
 from sightline.runtime import concurrently
 from sightline.storage import files
 from sightline.storage.scratch import CHECKPOINT_DIR, materialize, materialize_sized, scratch_path, scratch_scope
+from sightline.storage.snapshots import Snapshots
 
 
 def test_tables_are_stored_in_the_shared_checkpoint_folder(spark):
@@ -36,3 +37,15 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
     assert not any(files.exists(spark, path) for path in inside)
     assert outside.count() == materialize(outside).count() == 3
+
+
+def test_a_commit_does_not_undo_one_made_meanwhile(spark, tmp_path):
+    slow, fast = Snapshots(spark, str(tmp_path)), Snapshots(spark, str(tmp_path))
+    assert slow.latest("members") is None
+    fast.commit(members=spark.range(1))
+
+    slow.commit(catalog=spark.range(2))
+    with pytest.raises(RuntimeError, match="another job changed members"):
+        slow.commit(members=spark.range(3))
+
+    assert [spark.read.parquet(fast.latest(name)).count() for name in ("members", "catalog")] == [1, 2]
