@@ -180,7 +180,7 @@ def _plan(
     grants: DataFrame, held: DataFrame, service: ServiceState, elements: DataFrame, tenant: str, options: SyncOptions
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Run the checks that ``options`` ask for; return the plan and the reports of what it leaves out."""
-    grants = materialize(grants)
+    grants = materialize(grants.distinct())
     users = service.table("members", tenant)
     if options.use_directory:
         users = known_users(users, service.table("directory"))

@@ -68,9 +68,9 @@ def role_group_audiences(model: SharingModel) -> DataFrame:
     A group on a vacant role is empty whoever is below it, and so is an internal group on a portal role.
     """
     groups = model.role_groups.selectExpr("group_id", "group_type", "related_id AS role_id")
+    held = model.users.select("role_id").distinct().join(model.internal_roles, "role_id", "left")
     return (
-        attach(groups, model.users.select("role_id").distinct(), "role_id", "left_semi")
-        .join(model.internal_roles, "role_id", "left")
+        attach(groups, held, "role_id", "inner")
         .where(f"group_type != '{INTERNAL_SUBTREE}' OR internal")
         .selectExpr("group_id", "group_type AS kind", "role_id AS audience_id")
     )
@@ -88,11 +88,8 @@ def role_group_holders(model: SharingModel) -> DataFrame:
 
 def _placed(users: DataFrame, model: SharingModel) -> DataFrame:
     """Add whether each user's role is ``internal``, and the roles ``above`` it."""
-    return (
-        users.join(role_paths(model.roles), "role_id", "left")
-        .join(model.internal_roles, "role_id", "left")
-        .withColumn("above", F.expr("coalesce(above, array())"))
-    )
+    roles = role_paths(model.roles).join(model.internal_roles, "role_id")
+    return attach(users, roles, "role_id").withColumn("above", F.expr("coalesce(above, array())"))
 
 
 def _in_subtrees(holders: DataFrame) -> DataFrame:

@@ -43,13 +43,14 @@ def member_totals(members: DataFrame, users: DataFrame, visibility: DataFrame, r
     A member sees what any CRM user with the same login sees. Only logins that several users share can
     see a record twice, so only their pairs are shuffled to count it once.
     """
-    accounts = users.select("user_id", "login").join(members, "login", "left_semi")
-    sharing = accounts.groupBy("login").agg(F.expr("count(*) > 1 AS shared"))
-    seen = visibility.join(attach(accounts, sharing, "login", "inner"), "user_id").drop("user_id")
+    sharing = users.groupBy("login").agg(F.expr("count(*) > 1 AS shared")).join(members, "login", "left_semi")
+    accounts = attach(users.select("user_id", "login"), sharing, "login", "inner")
+    seen = visibility.join(broadcast_if_small(*materialize_sized(accounts)), "user_id").drop("user_id")
+    amounts = broadcast_if_small(*materialize_sized(records.select("object_type", "record_id", "amount")))
     totals = (
         seen.where("NOT shared")
         .union(seen.where("shared").distinct())
-        .join(records.select("object_type", "record_id", "amount"), ["object_type", "record_id"])
+        .join(amounts, ["object_type", "record_id"])
         .groupBy("login", "object_type")
         .agg(F.expr("count(*) AS records"), total_amount("amount").alias("total_amount"))
     )

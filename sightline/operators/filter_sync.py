@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import diff_rows
+from sightline.storage.scratch import materialize
 
 IDENTITY = ["user_uri", "expression"]
 
@@ -32,7 +33,8 @@ def current_filters(filters: DataFrame, holders: DataFrame) -> DataFrame:
 
 def plan_filter_changes(wanted: DataFrame, current: DataFrame) -> DataFrame:
     """Every wanted row to ``create`` and every current row to ``delete``, each with all its columns."""
-    return diff_rows(wanted, current, IDENTITY)
+    # A diff reads each side twice, and compiled filters are costly to make.
+    return diff_rows(materialize(wanted), current, IDENTITY)
 
 
 def reconcile_filters(wanted: DataFrame, held: DataFrame) -> DataFrame:

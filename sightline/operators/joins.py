@@ -8,27 +8,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import Names, all_of, as_names, column, quoted
+from sightline.functions.columns import Names, as_names, column
 from sightline.operators.grouping import first_per_key, last_per_key
-from sightline.operators.skew import look_up, splittable
+from sightline.operators.skew import look_up, splittable, spread_join
 
 
-def _keys_match(left_keys: list[str], right_keys: list[str]) -> Column:
-    """Null-safe equality between the sides aliased ``l`` and ``r``."""
-    pairs = zip(left_keys, right_keys, strict=True)
-    return all_of(F.expr(f"l.{quoted(left)} <=> r.{quoted(right)}") for left, right in pairs)
+def _key(names: Names) -> Column:
+    """The key columns as one struct, in which null equals null."""
+    return F.struct([column(name).alias(f"part{index}") for index, name in enumerate(as_names(names))])
 
 
-def _without_match(rows: DataFrame, keys: list[str], other: DataFrame, other_keys: list[str]) -> DataFrame:
-    present = splittable(other.select(*map(column, other_keys)).distinct())
-    return rows.alias("l").join(present.alias("r"), _keys_match(keys, other_keys), "left_anti")
+def _without_match(rows: DataFrame, keys: Names, other: DataFrame, other_keys: Names) -> DataFrame:
+    present = other.select(_key(other_keys).alias("_key")).distinct()
+    return rows.join(splittable(present), _key(keys) == F.col("_key"), "left_anti")
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_on: Names, right_on: Names | None = None) -> DataFrame:
     """Left outer join in which null keys match, and the left value wins a name clash even when null."""
-    condition = _keys_match(as_names(left_on), as_names(right_on or left_on))
-    added = [f"r.{quoted(name)}" for name in right.columns if name not in left.columns]
-    return left.alias("l").join(right.alias("r"), condition, "left").selectExpr("l.*", *added)
+    added = [column(name) for name in right.columns if name not in left.columns]
+    keyed = right.select(_key(right_on or left_on).alias("_key"), *added)
+    return spread_join(left.withColumn("_key", _key(left_on)), keyed, "_key", "left").drop("_key")
 
 
 def lookup_join_full(
@@ -44,11 +43,11 @@ def lookup_join_full(
     With ``first_unmatched_by`` only the first such row of each key is added. The two halves are joined
     apart because Spark cannot split a hot key of a full outer join.
     """
-    left_keys, right_keys = as_names(left_on), as_names(right_on or left_on)
-    unmatched = _without_match(right, right_keys, left, left_keys)
+    right_on = right_on or left_on
+    unmatched = _without_match(right, right_on, left, left_on)
     if first_unmatched_by:
-        unmatched = first_per_key(unmatched, right_keys, first_unmatched_by)
-    return lookup_join(left, right, left_keys, right_keys).unionByName(unmatched, allowMissingColumns=True)
+        unmatched = first_per_key(unmatched, right_on, first_unmatched_by)
+    return lookup_join(left, right, left_on, right_on).unionByName(unmatched, allowMissingColumns=True)
 
 
 def fetch_by_ids(rows: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
@@ -86,7 +85,7 @@ def diff_rows(desired: DataFrame, current: DataFrame, on: Names | None = None) -
     Rows are compared on the columns ``on``, by default all of ``desired``, and null equals null. One
     match removes all copies on both sides; copies without a match all stay.
     """
-    keys = as_names(on or desired.columns)
+    keys = on or desired.columns
     create = _without_match(desired, keys, current, keys).selectExpr("'create' AS action", "*")
     delete = _without_match(current, keys, desired, keys).selectExpr("'delete' AS action", "*")
     return create.unionByName(delete, allowMissingColumns=True)

@@ -71,13 +71,9 @@ def _is_role_group() -> Column:
 
 def classify_principals(rows: DataFrame, model: SharingModel, principal: str = "principal_id") -> DataFrame:
     """Add ``kind``: ``user`` if the id is a user's, else ``group`` if it is a group's, else ``unknown``."""
-    users = model.users.select(F.col("user_id").alias(principal), F.lit("user").alias("_as_user"))
-    groups = model.groups.select(F.col("group_id").alias(principal), F.lit("group").alias("_as_group"))
-    return (
-        rows.join(users, principal, "left")
-        .join(groups, principal, "left")
-        .selectExpr("* EXCEPT (_as_user, _as_group)", "coalesce(_as_user, _as_group, 'unknown') AS kind")
-    )
+    ids = model.users.selectExpr("user_id AS id", "true AS is_user").union(model.groups.selectExpr("group_id", "false"))
+    kinds = ids.groupBy(F.col("id").alias(principal)).agg(F.expr("if(any(is_user), 'user', 'group') AS kind"))
+    return attach(rows, kinds, principal).fillna({"kind": "unknown"})
 
 
 def listed_members(model: SharingModel) -> DataFrame:
@@ -90,9 +86,9 @@ def _nesting_edges(model: SharingModel) -> DataFrame:
     """An edge from each list group to each group it lists, with the flag that the two of them set."""
     outer = model.list_groups.selectExpr("group_id", "includes_bosses AS outer_flag")
     inner = model.groups.selectExpr("group_id AS member_id", "includes_bosses AS inner_flag")
+    inner = inner.join(model.users.selectExpr("user_id AS member_id"), "member_id", "left_anti")
     return (
-        model.members.join(inner, "member_id")
-        .join(model.users.selectExpr("user_id AS member_id"), "member_id", "left_anti")
+        attach(model.members, inner, "member_id", "inner")
         .join(outer, "group_id")
         .selectExpr("group_id AS node", "member_id AS parent", "coalesce(outer_flag, inner_flag) AS includes_bosses")
     )
@@ -127,12 +123,11 @@ def audit_model(model: SharingModel) -> DataFrame:
     known_roles = model.roles.select("role_id")
     holders = model.users.where("role_id IS NOT NULL")
     role_groups = model.role_groups.selectExpr("group_id", "related_id AS role_id")
+    vacant_roles = known_roles.join(holders.select("role_id").distinct(), "role_id", "left_anti")
     subjects = {
         "unknown_role": holders.join(known_roles, "role_id", "left_anti").select("user_id"),
         "unknown_related_role": role_groups.join(known_roles, "role_id", "left_anti").select("group_id"),
-        "vacant_role": role_groups.join(known_roles, "role_id", "left_semi")
-        .transform(attach, holders.select("role_id").distinct(), "role_id", "left_anti")
-        .select("group_id"),
+        "vacant_role": attach(role_groups, vacant_roles, "role_id", "left_semi").select("group_id"),
         "ignored_members": model.members.select("group_id").join(role_groups, "group_id", "left_semi"),
         "unknown_member": listed_members(model).where("kind = 'unknown'").select("group_id"),
         "cycle": graph.transitive_closure(_nesting_edges(model)).where("node = ancestor").select("node"),

@@ -42,7 +42,7 @@ def test_lookup_matches_nulls_and_keeps_the_left_value(left, right):
 
 def test_lookup_on_several_keys_with_awkward_names(spark):
     people = spark.createDataFrame([(1, None), (1, 2)], "`a.b` int, `c d` int")
-    notes = spark.createDataFrame([(1, None, "found")], "x int, `y``` int, note string")
+    notes = spark.createDataFrame([(1, None, "found")], "x bigint, `y``` int, note string")
 
     assert_rows(
         joins.lookup_join(people, notes, ["a.b", "c d"], ["x", "y`"]).drop("x", "y`"),
