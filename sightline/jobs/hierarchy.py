@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from sightline.errors import DataError, fail_on_rows, require, require_choice
 from sightline.functions.columns import column
 from sightline.operators import trees
-from sightline.operators.hierarchy import build_hierarchy, closure_pairs, violations
+from sightline.operators.hierarchy import build_hierarchy, closure_pairs, descendant_lists, nodes_on_cycles, violations
 from sightline.runtime import concurrently
-from sightline.sources.csv_files import write_csv, write_ragged_csv
+from sightline.sources.csv_files import read_csv, write_csv, write_ragged_csv
 from sightline.sources.uploads import read_upload
 from sightline.storage.files import write_table
 from sightline.storage.scratch import materialize_measured
@@ -52,7 +53,7 @@ def export_hierarchy(
         position_column: A column of positions, if managers are named by position rather than by id. A row
             without an id stands for a vacant position and takes the position as its id.
         fields: Further columns to copy to the output.
-        file_order: List the reports of a manager in file order rather than by id.
+        file_order: In a tree, list the reports of a manager in file order rather than by id.
         fail_on_unknown: Fail on a manager who is not in the file.
         strict: Fail, before anything is written, unless there is one root, no cycle and no second manager.
         encoding: The encoding of ``source``.
@@ -76,21 +77,21 @@ def export_hierarchy(
     if form == "pairs":
         pairs = closure_pairs(hierarchy, fields)
         write_csv(pairs, output)
-        return pairs
+        return read_csv(spark, output, schema=pairs.schema)
 
-    left_out = trees.unrooted_nodes(hierarchy)
-    if form == "lists":
-        lists = trees.closure_lists(hierarchy, fields, order_by=_LINE if file_order else None)
-        concurrently(
-            spark,
-            lambda: write_ragged_csv(lists, output, ["node", *fields], "subordinate_ids"),
-            lambda: write_table(left_out.where("reason = 'on_cycle'"), f"{reports}/left_out"),
-        )
-        return lists
+    report = partial(write_table, path=f"{reports}/left_out")
+    if form == "levels":
+        levels = trees.flatten_levels(hierarchy, fields)
+        concurrently(spark, partial(write_csv, levels, output), partial(report, trees.unrooted_nodes(hierarchy)))
+        return read_csv(spark, output, schema=levels.schema)
 
-    levels = trees.flatten_levels(hierarchy, fields)
-    concurrently(spark, lambda: write_csv(levels, output), lambda: write_table(left_out, f"{reports}/left_out"))
-    return levels
+    if hierarchy.has_single_parents:
+        lists = trees.closure_lists(hierarchy, fields, order_by=_LINE if file_order else None)
+    else:
+        lists = descendant_lists(hierarchy, fields)
+    write = partial(write_ragged_csv, lists, output, ["node", *fields], "subordinate_ids")
+    concurrently(spark, write, partial(report, nodes_on_cycles(hierarchy).selectExpr("node", "'on_cycle' AS reason")))
+    return lists
 
 
 def _one_row_per_id(lines: DataFrame, id_column: str, manager_column: str, kept: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def first_and_last(rows: DataFrame, key: Names, order_by: Names, fields: Sequenc
 
 
 def ordered_list(value: Column, order_by: Names) -> Column:
-    """An aggregate: the array of a group's ``value``s, repeats included, sorted by ``order_by``."""
+    """An aggregate: the array of a group's ``value``s, repeats included, sorted by ``order_by`` and value."""
     entry = F.struct(*map(column, as_names(order_by)), value.alias("_value"))
     return F.sort_array(F.collect_list(entry)).getField("_value")
 

@@ -189,6 +189,18 @@ def closure_pairs(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFrame
     return pairs.join(hierarchy.fields(fields, id_as="user_id"), "user_id", "left") if fields else pairs
 
 
+def descendant_lists(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFrame:
+    """``trees.closure_lists`` for any hierarchy. A list is ordered by distance and then id, the node itself last."""
+    lists = (
+        closure(hierarchy)
+        .withColumn("is_self", F.col("distance") == 0)
+        .groupBy(F.col("ancestor_id").alias("node"))
+        .agg(ordered_list(F.col("descendant_id"), ["is_self", "distance"]).alias("subordinate_ids"))
+        .join(nodes_on_cycles(hierarchy), "node", "left_anti")
+    )
+    return hierarchy.fields(fields).join(lists, "node", "right")
+
+
 def direct_relations(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFrame:
     """``(manager_id, subordinate_id, is_primary)`` per edge, with the ``fields`` of both ends."""
     relations = hierarchy.edges.selectExpr("parent AS manager_id", "node AS subordinate_id", "is_primary")
@@ -224,19 +236,22 @@ def assign_levels(hierarchy: Hierarchy, *, below: DataFrame | None = None, stric
     return levels
 
 
+def nodes_on_cycles(hierarchy: Hierarchy) -> DataFrame:
+    """Each ``node`` from which following managers can lead back to it."""
+    if hierarchy.has_single_parents:
+        return hierarchy.paths.where("on_cycle").select("node")
+    return hierarchy.reachable.where("node = ancestor").select("node")
+
+
 def violations(hierarchy: Hierarchy) -> DataFrame:
     """``(node, violation)`` for everything that keeps the hierarchy from being a single tree."""
     roots = hierarchy.nodes.join(hierarchy.named, "node", "left_anti")
-    if hierarchy.has_single_parents:
-        on_cycle = hierarchy.paths.where("on_cycle")
-    else:
-        on_cycle = hierarchy.reachable.where("node = ancestor")
     several_roots = roots.where(roots.select(F.count("*")).scalar() > 1)
     return (
         several_roots.selectExpr("node", "'several_roots' AS violation")
         .union(_with_several_managers(hierarchy).selectExpr("node", "'several_managers'"))
         .union(hierarchy.unknown.selectExpr("node", "'unknown_manager'").distinct())
-        .union(on_cycle.selectExpr("node", "'cycle'"))
+        .union(nodes_on_cycles(hierarchy).selectExpr("node", "'cycle'"))
     )
 
 

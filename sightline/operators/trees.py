@@ -29,14 +29,7 @@ def closure_lists(hierarchy: Hierarchy, fields: Sequence[str] = (), order_by: st
     rank. The list of a root holds its whole tree; ``closure_pairs`` has no such limit on the tree's size.
     """
     paths = hierarchy.paths.where("NOT on_cycle")
-    if order_by:
-        sort_keys = hierarchy.fields([order_by], id_as="step", prefix="by_").selectExpr(
-            "step", "struct(* EXCEPT (step), step) AS step_key"
-        )
-        steps = paths.selectExpr("node", "posexplode(path) AS (distance, step)").join(sort_keys, "step")
-        paths = paths.join(steps.groupBy("node").agg(ordered_list(F.col("step_key"), "distance").alias("keys")), "node")
-    else:
-        paths = paths.withColumn("keys", F.col("path"))
+    paths = _with_sort_keys(paths, hierarchy, order_by) if order_by else paths.withColumn("keys", F.col("path"))
     places = paths.selectExpr("node", "path", "reverse(slice(keys, 2, size(keys))) AS above", "keys[0] AS own")
     lists = (
         with_sort_key(places, ["above", "own"], "rank")
@@ -53,6 +46,14 @@ def closure_lists(hierarchy: Hierarchy, fields: Sequence[str] = (), order_by: st
     return hierarchy.fields(fields).join(lists, "node", "right")
 
 
+def _with_sort_keys(paths: DataFrame, hierarchy: Hierarchy, order_by: str) -> DataFrame:
+    """Add ``keys``: for each node on the path, what orders it among the reports of its manager."""
+    sort_keys = hierarchy.fields([order_by]).toDF("step", "order")
+    steps = paths.selectExpr("node", "posexplode(path) AS (distance, step)").join(sort_keys, "step")
+    keys = steps.groupBy("node").agg(ordered_list(F.struct("order", "step"), "distance").alias("keys"))
+    return paths.join(keys, "node")
+
+
 def count_levels(hierarchy: Hierarchy) -> int:
     """The number of levels of the deepest tree that has a proper root."""
     return hierarchy.paths.where(_REACHES_ROOT).selectExpr("coalesce(max(size(path)), 0)").first()[0]

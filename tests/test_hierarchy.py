@@ -159,6 +159,12 @@ def test_a_list_gives_the_reports_and_then_the_list_of_each(export, file_order,
     assert_rows(lists.where("node = 'A'"), [("A", list(expected))])
 
 
+def test_with_several_managers_a_list_goes_by_distance(export):
+    lists = export("id,parent\nA,\nZ,A\nB,Z\nC,B\nC,A\nL,L\n", "lists")
+
+    assert_rows(lists, [("A", list("CZBA")), ("Z", list("BCZ")), ("B", list("CB")), ("C", ["C"])])
+
+
 def test_export_lists_reports_nodes_on_a_cycle(spark, export, tmp_path):
     lists = export("id,parent\nA,B\nB,A\nC,A\nD,C\n", "lists")
 
