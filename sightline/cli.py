@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 
 from sightline.jobs import catalog, datasets, extracts, filters, hierarchy, membership, nightly, visibility
+from sightline.plans.runner import run_query
 from sightline.session import build_session
 from sightline.streaming import changes, directory
 from sightline.streaming.visibility import stream_visibility
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "update-catalog": catalog.update_catalog,
     "plan-exports": catalog.plan_exports,
     "refresh-tenant": nightly.refresh_tenant,
+    "run-query": run_query,
     "stream-changes": changes.ingest_changes,
     "stream-field-logs": changes.stream_field_logs,
     "stream-current-records": changes.maintain_current_records,

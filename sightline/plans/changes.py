@@ -14,6 +14,20 @@ from sightline.sources.extracts import read_extracts
 from sightline.sources.warehouse import read_table
 from sightline.storage.scratch import scratch_path
 
+__all__ = [
+    "approx_arrival_lag",
+    "approx_field_cardinality",
+    "changed_id_batches",
+    "changes_behind_cursor",
+    "extract_backfill",
+    "fetch_records_by_ids",
+    "field_change_history",
+    "first_and_last_versions",
+    "full_extract_job",
+    "incremental_extract_job",
+    "month_end_snapshots",
+]
+
 _TEXT_FIELDS = ("owner_id", "modified_by_id", "record_name", "territory", "product_line", "stage")
 _CONTENT_FIELDS = (*_TEXT_FIELDS, "amount", "close_date", "description")
 
@@ -95,7 +109,7 @@ def month_end_snapshots(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def approx_field_cardinality(spark: SparkSession, warehouse: str) -> DataFrame:
-    """About how many distinct values each text field has per type, to judge which could be a filter label."""
+    """About how many distinct values each text field has per type, to tell which could be a filter label."""
     return profiling.field_cardinality(_versions(spark, warehouse), ["record_id", *_TEXT_FIELDS, "description"])
 
 

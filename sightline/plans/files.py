@@ -16,6 +16,16 @@ from sightline.sources.warehouse import read_table, table_path
 from sightline.storage.files import write_table
 from sightline.storage.scratch import scratch_path
 
+__all__ = [
+    "catalog_bulk_update_job",
+    "catalog_export_job",
+    "csv_encoding_round_trip",
+    "dataset_load_job",
+    "export_plan_job",
+    "read_headed_csv",
+    "read_ragged_csv",
+]
+
 
 def _checked_lines(spark: SparkSession, warehouse: str, folders: list[str], quarantine: str | None) -> DataFrame:
     lines = read_table(spark, warehouse, "staged_lines").where(F.col("folder").isin(folders))

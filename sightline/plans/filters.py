@@ -20,6 +20,26 @@ from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
 from sightline.storage.scratch import scratch_path
 
+__all__ = [
+    "apply_bridge_filters",
+    "apply_filters",
+    "collect_filter_definitions",
+    "compile_filters",
+    "current_filters",
+    "describe_filters",
+    "filter_overexposure",
+    "filtered_stage_totals",
+    "filters_by_login",
+    "filters_from_hierarchy",
+    "label_cardinality",
+    "missing_filter_users",
+    "missing_filter_values",
+    "plan_filter_changes",
+    "ragged_filters_sync_job",
+    "unusual_grant_scores",
+    "variable_filters_sync_job",
+]
+
 # The labels that test a column of the records directly, most selective first.
 _RECORD_LABELS = {"territory": "territory", "product_line": "product_line"}
 

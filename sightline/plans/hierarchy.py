@@ -10,6 +10,22 @@ from sightline.operators.changes import live_records
 from sightline.operators.hierarchy import Hierarchy, build_hierarchy
 from sightline.sources.warehouse import read_table
 
+__all__ = [
+    "check_relations",
+    "classify_nodes",
+    "colleagues",
+    "direct_relations",
+    "hierarchy_depths",
+    "hierarchy_levels",
+    "manager_chains",
+    "matrix_descendants",
+    "role_based_subordinates",
+    "role_hierarchy_edges",
+    "role_rollup",
+    "subordinate_record_access",
+    "validate_hierarchy",
+]
+
 
 def line_organisation(spark: SparkSession, warehouse: str) -> Hierarchy:
     """The users under their line managers."""

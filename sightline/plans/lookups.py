@@ -8,6 +8,13 @@ from sightline.operators.grouping import group_rows
 from sightline.operators.joins import lookup_join, lookup_join_full
 from sightline.sources.warehouse import read_table
 
+__all__ = [
+    "shares_by_record",
+    "users_permission_full_lookup",
+    "users_permission_lookup",
+    "users_roles_full_join",
+]
+
 
 def users_permission_lookup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each user with the permission sets of their profile. Null profiles match, so this grants no access."""

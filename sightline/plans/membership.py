@@ -14,6 +14,14 @@ from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table
 from sightline.storage.scratch import scratch_path
 
+__all__ = [
+    "known_users",
+    "leaver_access_audit",
+    "membership_row_diff",
+    "nightly_tenant_refresh",
+    "normalize_user_feed",
+]
+
 _MEMBERSHIP = ("tenant_id", "login", "role_name")
 
 

@@ -14,6 +14,24 @@ from sightline.sources.crm import read_sharing_model
 from sightline.sources.warehouse import read_table
 from sightline.storage.scratch import scratch_path
 
+__all__ = [
+    "approx_visible_records",
+    "classify_share_principals",
+    "group_effective_users",
+    "group_listed_members",
+    "nested_group_walk",
+    "record_visibility",
+    "role_group_holders",
+    "role_mining",
+    "share_removal_impact",
+    "sharing_model_audit",
+    "user_share_access",
+    "view_all_pairs",
+    "view_all_users",
+    "visibility_explained",
+    "visibility_refresh",
+]
+
 
 def visibility_inputs(spark: SparkSession, warehouse: str) -> tuple[Reach, DataFrame, DataFrame]:
     """The resolved sharing model, the shares and the records, deleted ones included."""

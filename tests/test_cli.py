@@ -27,6 +27,17 @@ def test_a_job_runs_from_a_parameter_file(run, tmp_path):
     assert csv_rows(tmp_path / "output") == [["A", "B", "A"], ["B", "B"]]
 
 
+def test_a_ready_made_query_runs_by_name(spark, sample_warehouse, tmp_path, capsys):
+    def run_query(name):
+        parameters = {"query": name, "warehouse": sample_warehouse, "output": str(tmp_path / "output")}
+        return cli.main(["run-query", write_text(tmp_path / "job.json", json.dumps(parameters))])
+
+    assert run_query("filters.label_cardinality") == 0
+    assert spark.read.parquet(str(tmp_path / "output")).columns[0] == "label_name"
+    assert run_query("filters.labels") == 1
+    assert "label_cardinality" in capsys.readouterr().err
+
+
 def test_a_refused_job_explains_itself(run, capsys, tmp_path):
     assert run(form="tree") == 1
     assert "form must be one of pairs, lists, levels" in capsys.readouterr().err

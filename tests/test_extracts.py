@@ -5,10 +5,23 @@ from decimal import Decimal
 import pytest
 
 from sightline.jobs.extracts import Extract, backfill_extracts, extract_full, extract_incremental, log_fields
+from sightline.operators.changes import extract_changes, live_records
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
 from sightline.storage.snapshots import Snapshots
-from tests.support import Stopped, assert_rows, at, csv_files, csv_rows, rows_of, stop, write_text, write_warehouse
+from tests.support import (
+    Stopped,
+    assert_rows,
+    at,
+    csv_files,
+    csv_rows,
+    physical_plan,
+    rows_of,
+    settings,
+    stop,
+    write_text,
+    write_warehouse,
+)
 
 VERSIONS = [
     ("Account", "too-old", "2024-01-01T23:59:59", "false"),
@@ -104,6 +117,22 @@ def test_windows_meet_exactly_and_cursors_never_move_back(spark, folders, increm
     }
 
 
+def test_the_scan_skips_versions_before_every_window(spark, folders):
+    versions = read_table(spark, folders["warehouse"], "record_versions")
+    windows = spark.sql("SELECT 'Account' AS object_type, TIMESTAMP '2024-01-03T00:00:00Z' AS window_start")
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(extract_changes(versions, windows, at("2024-02-01")))
+
+    assert "GreaterThanOrEqual(system_modstamp" in plan
+
+
+def test_live_records_read_only_the_fields_asked_for(spark, folders):
+    plan = physical_plan(live_records(read_table(spark, folders["warehouse"], "record_versions"), ["amount"]))
+
+    assert "amount" in plan and "description" not in plan
+
+
 def test_a_later_restart_neither_loses_nor_repeats_a_stopped_run(incremental, extracted, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Snapshots, "commit", stop)
