@@ -66,12 +66,13 @@ def export_visibility(
         compression: Any of Spark's codecs for text files, or ``none``.
     """
     require(model=model)
+    if len({kind.output for kind in object_types}) < len(object_types):
+        raise ValueError("each object type needs an output of its own")
 
     def resolve() -> Reach:
-        in_warehouse = isinstance(model, str)
-        return resolve_model(
-            read_sharing_model(spark, model) if in_warehouse else read_sharing_model_csv(spark, model, encoding)
-        )
+        if isinstance(model, str):
+            return resolve_model(read_sharing_model(spark, model))
+        return resolve_model(read_sharing_model_csv(spark, model, encoding))
 
     def read_inputs(kind: ObjectType) -> tuple[DataFrame, DataFrame]:
         read = partial(read_upload, spark, encoding=encoding)

@@ -45,6 +45,8 @@ def _placed_grants(grants: DataFrame, users: DataFrame, roles: DataFrame) -> Dat
 
 def _peer_evidence(grants: DataFrame) -> DataFrame:
     """Add for each circle the peers' grants on the label, ``<circle>_all``, and of the value, ``<circle>_same``."""
+    # Wrapped in a struct, a null value joins like any other.
+    grants = grants.withColumn("item", F.struct("value"))
     evidence = grants
     for circle in _CIRCLES:
         key = ["label_name"] if circle == "company" else ["label_name", f"{circle}_id"]
@@ -52,7 +54,8 @@ def _peer_evidence(grants: DataFrame) -> DataFrame:
         totals = [F.expr(f"sum({circle}_same) AS {circle}_all")]
         if circle == "company":
             totals.append(F.expr("count(*) AS label_values"))
-        evidence = attach(evidence, attach(same, same.groupBy(key).agg(*totals), key), [*key, "item"]).withColumns(
+        counts = attach(same, same.groupBy(key).agg(*totals), key)
+        evidence = attach(evidence, counts, [*key, "item"]).withColumns(
             {
                 f"{circle}_same": F.expr(f"coalesce({circle}_same - 1, 0)"),
                 f"{circle}_all": F.expr(f"coalesce({circle}_all - own, 0)"),
@@ -66,11 +69,11 @@ def score_grants(grants: DataFrame, users: DataFrame, roles: DataFrame) -> DataF
 
     A null value stands for having no restriction on the label. ``peer_grants`` counts the grants of the
     others in the role on this label, and ``peers_with_grant`` those of the same value. Logins without a
-    role are judged against the company alone. Each label's smoothing weight is learned as the one under
+    role are compared with the company alone. Each label's smoothing weight is learned as the one under
     which its grants, each held out in turn, are least surprising.
     """
     placed = materialize(_placed_grants(grants, users, roles))
-    evidence = materialize(_peer_evidence(placed.withColumn("item", F.struct("value"))))
+    evidence = materialize(_peer_evidence(placed))
     losses = ", ".join(f"struct(avg({_surprise(f'{w}D')}) AS loss, {w}D AS weight)" for w in SMOOTHING_WEIGHTS)
     weights = evidence.groupBy("label_name").agg(F.expr(f"least({losses}).weight AS weight"))
     return look_up(evidence, weights, "label_name").selectExpr(

@@ -88,9 +88,8 @@ class Hierarchy:
         """``(node, parent)`` with exactly one row per node. Fails if a node has several managers."""
         if self.has_single_parents:
             parent = column(self.parent_columns[0])
-            return self.rows.select(
-                column(self.id_column), F.when(self._names_someone(parent), parent)
-            ).toDF("node", "parent")
+            named = F.when(self._names_someone(parent), parent)
+            return self.rows.select(column(self.id_column).alias("node"), named.alias("parent"))
         fail_on_rows(_with_several_managers(self), "nodes have several managers")
         unknown = self.unknown.join(self.edges, "node", "left_anti").groupBy("node").agg(F.min("parent"))
         return self.nodes.join(self.edges.select("node", "parent").union(unknown), "node", "left")

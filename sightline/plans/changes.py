@@ -74,9 +74,8 @@ def changed_id_batches(spark: SparkSession, warehouse: str) -> DataFrame:
     end = deployment.INCREMENTAL_EXTRACT_AT
     changed = changes.changed_between(_versions(spark, warehouse), end - changes.LOOK_BACK, end)
     ids = changed.select("object_type", "record_id").distinct()
-    return list_batches(
-        ids, "object_type", "record_id", changes.IDS_PER_REQUEST
-    ).withColumnRenamed("batch", "record_ids")
+    batches = list_batches(ids, "object_type", "record_id", changes.IDS_PER_REQUEST)
+    return batches.withColumnRenamed("batch", "record_ids")
 
 
 def changes_behind_cursor(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -129,6 +129,13 @@ def test_export_writes_one_compressed_table_per_type(spark, exports, tmp_path):
     assert {path.suffix for path in (tmp_path / "Order").glob("part-*")} == {".gz"}
 
 
+def test_types_cannot_overwrite_each_others_output(spark, exports):
+    kinds = [ObjectType(name, "shares.csv", "records.csv", "same") for name in ("Order", "Case")]
+
+    with pytest.raises(ValueError, match="output of its own"):
+        export_visibility(spark, model=exports, object_types=kinds)
+
+
 def test_a_refresh_completes_the_table_and_repeating_it_adds_nothing(spark, odd_warehouse, tmp_path):
     arguments = {"warehouse": odd_warehouse, "table": str(tmp_path), "since": at("2024-03-01")}
     write_text(tmp_path / "addition=1/part-00000.parquet", "made-up remains of a merge that was stopped")
