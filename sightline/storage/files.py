@@ -6,7 +6,7 @@ They go through Hadoop's ``FileSystem``, so they work on every path that Spark c
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -73,6 +73,13 @@ def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def removable_path(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], object]]:
+    """A new, uniquely named path in ``parent``, and a function that removes what has been written there."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    return path, partial(file_system.delete, location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Make a new, uniquely named folder in ``parent`` that is removed again when the block ends."""

@@ -1,19 +1,19 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result there cuts its lineage, lets it outlive any executor, and gives the optimizer its real
-size. Each application works in a new subfolder of its own, which is removed when it ends.
+size. Each application works in a new subfolder of its own, which is removed when it ends. Where no checkpoint
+folder is set, the SQL warehouse folder serves, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
-from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,17 +21,15 @@ from sightline.functions.columns import total_bytes
 from sightline.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return Path(tempfile.gettempdir()).as_uri()
-    raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return (configured or spark.conf.get(WAREHOUSE_DIR)).rstrip("/")
 
 
 @lru_cache(maxsize=8)
@@ -39,10 +37,13 @@ def _application_folder(spark: SparkSession, shared_folder: str) -> str:
     return files.folder_until_exit(spark, shared_folder, "sightline")
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """An unused path that all executors can reach, valid until the application or ``scratch_scope`` ends."""
-    folder = _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -58,9 +59,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table."""
-    path = scratch_path(rows.sparkSession)
+    spark = rows.sparkSession
+    path, remove = files.removable_path(spark, _current_folder(spark), "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
