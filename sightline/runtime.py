@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.sightline.broadcastBytes"
 ROWS_PER_TASK = "spark.sightline.rowsPerTask"
-FILE_BYTES_PER_TASK = "spark.sightline.fileBytesPerTask"
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -27,11 +26,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
-def file_bytes_per_task(spark: SparkSession) -> int:
-    """The size above which an uploaded CSV file is read by several tasks."""
-    return int(spark.conf.get(FILE_BYTES_PER_TASK, str(256 * 1024 * 1024)))
-
-
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that makes far more rows than it reads, which Spark would size by its input."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -26,22 +26,18 @@ def read_csv(
     encoding: str = "UTF-8",
     header: bool = True,
     schema: StructType | str | None = None,
-    multiline: bool = True,
-    position_column: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that share one header. Without a ``schema`` all cells are text.
+    """Read back CSV files that the writers here made. Without a ``schema`` all cells are text.
 
-    A file whose header differs fails the read; ``uploads.headed_rows`` handles such files. With
-    ``multiline`` quoted cells may hold line breaks, but Spark then reads each file in one task;
-    ``uploads.read_upload`` avoids that for large files. ``position_column`` names a column to add that
-    sorts the rows by file name and then in file order.
+    Spark reads each file in one task, which suits files that one task wrote. A file whose header differs fails
+    the read. Files from elsewhere go through ``uploads.read_upload``, which checks and splits them.
     """
-    rows = spark.read.csv(
+    return spark.read.csv(
         path,
         schema=schema,
         header=header,
         encoding=encoding,
-        multiLine=multiline,
+        multiLine=True,
         escape='"',
         # By default this is NUL, which would then vanish from quoted cells.
         charToEscapeQuoteEscaping='"',
@@ -51,10 +47,6 @@ def read_csv(
         # Line ends are detected from the first line break, which only a header keeps out of a cell.
         lineSep=None if header else "\n",
     )
-    if position_column:
-        position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
-        rows = rows.withColumn(position_column, F.expr(position))
-    return rows
 
 
 def csv_writer(rows: DataFrame, *, header: bool = True, quote_all: bool = False) -> DataFrameWriter:

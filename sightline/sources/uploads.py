@@ -6,44 +6,70 @@ and ids that rise in upload order. Lines come from a staging table or straight f
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline import runtime
-from sightline.errors import fail_on_rows
+from sightline.errors import DataError, fail_on_rows, require_choice
 from sightline.functions.cells import ends_inside_quotes, is_well_formed, split_cells
+from sightline.functions.columns import total_bytes
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_preceding, with_sort_key
-from sightline.operators.skew import look_up
-from sightline.sources.csv_files import read_csv
+from sightline.operators.skew import look_up, spread_join
 from sightline.sources.warehouse import SCHEMAS
-from sightline.storage import files
-from sightline.storage.scratch import materialize, materialize_measured
+from sightline.storage.scratch import materialize, materialize_measured, release
 
 
 def read_upload(
     spark: SparkSession, path: str, *, encoding: str = "UTF-8", position_column: str | None = None
 ) -> DataFrame:
-    """``read_csv`` for files that share one header and may be of any size.
+    """The text cells of CSV files that share one header. Files of any size are read alike, by many tasks.
 
-    Spark reads a whole file in one task if its cells may hold line breaks. So large files are first
-    searched for such cells, and if they have any are put together from their lines.
-    """
-    read = partial(read_csv, spark, path, encoding=encoding, position_column=position_column)
-    if not files.has_file_over(spark, path, runtime.file_bytes_per_task(spark)):
-        return read()
-    breaks_in_cell = F.col("opens") | F.col("text").rlike(r"\r(?!\z)")
-    if _read_pieces(spark, path, encoding).where(breaks_in_cell).isEmpty():
-        return read(multiline=False)
+    Lines end with LF or CRLF, quoted cells keep every character, and empty lines are skipped. Missing cells are
+    null and extra ones are ignored. A header cell that is empty or repeats another is named ``_c<position>``.
+    ``position_column`` names a column to add that sorts the rows by file name and then in file order.
 
-    names = read_csv(spark, path, encoding=encoding).columns
-    lines = materialize(read_file_lines(spark, path, encoding))
-    fail_on_rows(malformed_lines(lines).select("file_name"), "lines are not CSV")
-    position = [F.col("line_id").alias(position_column)] if position_column else []
-    return _under_headers(lines, names).select(*_cells_named(names), *position)
+    Raises:
+        DataError: The headers differ or are missing, or a line is not RFC 4180 CSV in the given ``encoding``.
+    """
+    pieces = _read_pieces(spark, path, encoding)
+    pieces, measured = materialize_measured(pieces, open_cells=F.count_if("opens"))
+    if measured["open_cells"]:
+        lines = materialize(_as_lines(_join_broken_records(materialize(_numbered(pieces)))))
+        release(pieces)
+    else:
+        lines = _as_lines(pieces.withColumn("line_id", F.struct("block", "row")))
+
+    names, data = _below_shared_header(lines, path)
+    cells = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
+    position = [F.struct("file_name", "line_id").alias(position_column)] if position_column else []
+    return data.withColumn("cells", split_cells(F.col("line_text"))).select(*cells, *position)
+
+
+def _below_shared_header(lines: DataFrame, path: str) -> tuple[list[str], DataFrame]:
+    """Check every line, and return the column names and the lines that hold data."""
+    is_bad = ~is_well_formed(F.col("line_text")).eqNullSafe(True)
+    per_file = lines.where("line_text IS DISTINCT FROM ''").groupBy("file_name").agg(
+        F.expr("min(line_id) AS header_id"),
+        F.to_json(split_cells(F.expr("min_by(line_text, line_id)"))).alias("header"),
+        F.count_if(is_bad).alias("bad_lines"),
+    )
+    per_file, measured = materialize_measured(
+        per_file, bad=F.sum("bad_lines"), least=F.min("header"), greatest=F.max("header"), size=total_bytes(per_file)
+    )
+    if measured["bad"]:
+        fail_on_rows(lines.where(is_bad).select("file_name"), "lines are not CSV")
+    if measured["least"] is None:
+        raise DataError(f"{path} has no header")
+    if measured["least"] != measured["greatest"]:
+        raise DataError(f"the files at {path} have different headers: {measured['least']} and {measured['greatest']}")
+    cells = json.loads(measured["least"])
+    names = [cell if cell and cell not in cells[:place] else f"_c{place}" for place, cell in enumerate(cells)]
+    headers = per_file.select("file_name", "header_id")
+    placed = spread_join(lines, headers, "file_name", right_bytes=measured["size"], left_is_spread=True)
+    return names, placed.where("line_text != '' AND line_id != header_id")
 
 
 def read_lines(spark: SparkSession, path: str, folder: str | None = None, encoding: str = "UTF-8") -> DataFrame:
@@ -57,27 +83,42 @@ def read_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """The lines of UTF-8 or ISO-8859-1 files, by file name and then in file order.
 
     Large files are read by many tasks, even though quoted cells may hold line breaks. A quote that is
-    never properly closed makes its own line malformed and does not swallow the lines after it.
+    never properly closed makes its own line malformed and does not swallow the lines after it. Bytes that
+    are not valid in the encoding fail the call.
     """
-    pieces = with_sort_key(_read_pieces(spark, path, encoding), ["file_name", "block", "row"], "line_id")
-    pieces, measured = materialize_measured(pieces.drop("block", "row"), open_cells=F.count_if("opens"))
-    records = _join_broken_records(pieces) if measured["open_cells"] else pieces
-    return records.select("line_id", "file_name", _without_line_end(F.col("text")).alias("line_text"))
+    pieces, measured = materialize_measured(
+        _numbered(_read_pieces(spark, path, encoding)),
+        open_cells=F.count_if("opens"),
+        unreadable=F.expr("count_if(text IS NULL)"),
+    )
+    if measured["unreadable"]:
+        fail_on_rows(pieces.where("text IS NULL").select("file_name"), f"lines are not {encoding}")
+    return _as_lines(_join_broken_records(pieces) if measured["open_cells"] else pieces)
 
 
 def _read_pieces(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The ``text`` between line feeds, where it stands, and whether as a record's start it ``opens`` a cell."""
-    pieces = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("text"),
+    """The ``text`` between line feeds, null if unreadable; where it stands; and whether it ``opens`` a cell."""
+    require_choice("encoding", encoding.upper(), ("UTF-8", "ISO-8859-1"))
+    text = "try_validate_utf8(value)" if encoding.upper() == "UTF-8" else "decode(binary(value), 'ISO-8859-1')"
+    pieces = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row",
+        f"{text} AS text",
     )
-    return pieces.withColumn("opens", ends_inside_quotes(F.col("text")))
+    return pieces.withColumn("opens", F.col("text").contains('"') & ends_inside_quotes(F.col("text")))
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    return with_sort_key(pieces, ["file_name", "block", "row"], "line_id").drop("block", "row")
+
+
+def _as_lines(records: DataFrame) -> DataFrame:
+    return records.select("line_id", "file_name", _without_line_end(F.col("text")).alias("line_text"))
 
 
 def _without_line_end(text: Column) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _join_broken_records(pieces: DataFrame) -> DataFrame:
@@ -147,21 +188,14 @@ def headed_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     A file's first usable line is its header. A repeated name means its first column. Missing cells and
     columns are null, and extra ones are ignored.
     """
-    return _under_headers(lines, columns).select(*lines.columns, *_cells_named(columns))
-
-
-def _under_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines with their ``cells``, and the ``_places`` of ``names`` in the header of their file."""
     header = split_cells(F.expr("min_by(line_text, line_id)"))
-    places = F.transform(F.lit(list(names)), lambda name: F.array_position("_header", name).cast("int") - 1)
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("_header", name).cast("int") - 1)
     headers = (
         _usable(lines)
         .groupBy("file_name")
         .agg(F.expr("min(line_id) AS _header_id"), header.alias("_header"))
         .select("file_name", "_header_id", places.alias("_places"))
     )
-    return look_up(with_cells(lines), headers, "file_name", "inner").where("line_id != _header_id")
-
-
-def _cells_named(names: Sequence[str]) -> list[Column]:
-    return [F.expr(f"get(cells, _places[{index}])").alias(name) for index, name in enumerate(names)]
+    data = look_up(with_cells(lines), headers, "file_name", "inner").where("line_id != _header_id")
+    cells = [F.expr(f"get(cells, _places[{index}])").alias(name) for index, name in enumerate(columns)]
+    return data.select(*lines.columns, *cells)

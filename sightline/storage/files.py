@@ -5,6 +5,7 @@ They go through Hadoop's ``FileSystem``, so they work on every path that Spark c
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,7 +13,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from sightline.functions.columns import column
 from sightline.runtime import concurrently
 
 # How the names of data files, markers and checksums in a folder written by Spark begin.
@@ -50,12 +53,19 @@ def last_modified(spark: SparkSession, path: str) -> int:
     return max((status.getModificationTime() for status in _list(spark, path)), default=0)
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether any of the files that Spark would read at ``path`` is larger than ``size`` bytes."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) and file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to ``folder``, that match a glob such as ``*/name``."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = file_system.globStatus(location) or []
+    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+
+def partition_folder(spark: SparkSession, name: str, value: str) -> str:
+    """The name of the folder in which Spark files the rows whose partition column ``name`` has ``value``."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(name, value)
 
 
 def touch(spark: SparkSession, path: str) -> bool:
@@ -92,24 +102,26 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         file_system.delete(location, True)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
     """Fail if ``path`` holds anything but earlier Spark output, so that a mistyped path costs no data."""
-    foreign = [name for name in list_names(spark, path) if not name.startswith(_OUTPUT_PREFIXES)]
+    own = (*_OUTPUT_PREFIXES, f"{partition_by}=") if partition_by else _OUTPUT_PREFIXES
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not replaced: {foreign[0]!r} is not the output of an earlier run")
 
 
-def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of any number of Parquet folders."""
     rows = spark.read.schema(schema).parquet(*folders)
     return rows if folders else rows.limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return the written table."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    check_replaceable(rows.sparkSession, path, partition_by)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*map(column, rows.columns)) if partition_by else written
 
 
 def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -27,18 +27,19 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that scratch folders are made in."""
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     return (configured or spark.conf.get(WAREHOUSE_DIR)).rstrip("/")
 
 
 @lru_cache(maxsize=8)
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.folder_until_exit(spark, shared_folder, "sightline")
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return files.folder_until_exit(spark, parent, "sightline")
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return _scope_folder.get() or _application_folder(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
@@ -49,7 +50,7 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made in a block when it ends, so that a long run does not pile them up."""
-    with files.temporary_folder(spark, _shared_folder(spark), "sightline") as folder:
+    with files.temporary_folder(spark, shared_folder(spark), "sightline") as folder:
         outer = _scope_folder.set(folder)
         try:
             yield

@@ -8,6 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sightline import DataError
 from sightline.functions.cells import is_well_formed, join_cells, split_cells
 from sightline.sources import uploads
 from sightline.sources.csv_files import read_csv, write_csv, write_in_narrowest_encoding, write_ragged_csv
@@ -119,7 +120,7 @@ def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
 def test_a_large_upload_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, text):
     rows = [(str(n), [text, None, ""][n % 3]) for n in range(300)]
     write_csv(spark.createDataFrame(rows, "line_id string, `a.b` string").coalesce(1), str(tmp_path))
-    small_tasks = {"spark.sightline.fileBytesPerTask": "500", "spark.sql.files.maxPartitionBytes": "500"}
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "500"}
 
     with settings(spark, {**AS_IF_HUGE, **small_tasks}):
         upload = uploads.read_upload(spark, str(tmp_path), position_column="position")
@@ -128,10 +129,28 @@ def test_a_large_upload_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_pat
         assert rows_of(upload.orderBy("position").drop("position")) == rows
 
 
-@pytest.mark.parametrize("file_bytes_per_task", ["1", "1000"])
-def test_a_stray_quote_fails_an_upload_rather_than_merging_rows(spark, tmp_path, file_bytes_per_task):
-    path = write_text(tmp_path / "upload.csv", 'a,b\n1,"stray\n2,fine\n3,"quoted"\n')
-
-    with settings(spark, {"spark.sightline.fileBytesPerTask": file_bytes_per_task}):
-        with pytest.raises(Exception, match="Unescaped quote|lines are not CSV"):
-            uploads.read_upload(spark, path).collect()
+UPLOADS = {
+    "different headers": ([b'a,b\n1,"x\ny"\n', b"a,c\n2,3\n"], "different headers"),
+    "a quote inside a bare cell": ([b'a,b\n1,5" disk\n2,"x\ny"\n'], "lines are not CSV"),
+    "a stray quote": ([b'a,b\n1,"stray\n2,fine\n3,"quoted"\n'], "lines are not CSV"),
+    "line ends of CR alone": ([b"a,b\r1,2\r3,4\r"], "lines are not CSV"),
+    "an invalid byte": ([b"a,b\n1,\xff\n"], "lines are not CSV"),
+    "no header": ([b"\n\n"], "has no header"),
+    "CRLF in a cell": ([b'a,b\r\n1,"x\r\ny"\r\n'], [("1", "x\r\ny")]),
+    "a line of spaces": ([b"a,b\n   \n\n1,2,3\n", b'"a",b'], [("   ", None), ("1", "2")]),
+}
+
+
+@pytest.mark.parametrize("case", UPLOADS)
+@pytest.mark.parametrize("bytes_per_task", ["7", "128m"])
+def test_an_upload_means_the_same_however_it_is_split(spark, tmp_path, case, bytes_per_task):
+    contents, expected = UPLOADS[case]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task}):
+        if isinstance(expected, str):
+            with pytest.raises(DataError, match=expected):
+                uploads.read_upload(spark, str(tmp_path))
+        else:
+            assert_rows(uploads.read_upload(spark, str(tmp_path)), expected)
