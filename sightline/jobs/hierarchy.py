@@ -16,7 +16,7 @@ from sightline.runtime import concurrently
 from sightline.sources.csv_files import read_csv, write_csv, write_ragged_csv
 from sightline.sources.uploads import read_upload
 from sightline.storage.files import write_table
-from sightline.storage.scratch import materialize_measured
+from sightline.storage.scratch import materialize, materialize_measured
 
 FORMS = ("pairs", "lists", "levels")
 
@@ -71,7 +71,7 @@ def export_hierarchy(
     if strict:
         found = violations(hierarchy).where("violation != 'unknown_manager'")
         fail_on_rows(found, "violations keep the hierarchy from being one tree")
-        if nodes.isEmpty():
+        if hierarchy.roots.isEmpty():
             raise DataError("the hierarchy has no root")
 
     if form == "pairs":
@@ -89,6 +89,7 @@ def export_hierarchy(
         lists = trees.closure_lists(hierarchy, fields, order_by=_LINE if file_order else None)
     else:
         lists = descendant_lists(hierarchy, fields)
+    lists = materialize(lists)
     write = partial(write_ragged_csv, lists, output, ["node", *fields], "subordinate_ids")
     concurrently(spark, write, partial(report, nodes_on_cycles(hierarchy).selectExpr("node", "'on_cycle' AS reason")))
     return lists

@@ -12,7 +12,7 @@ from sightline.errors import require_choice
 from sightline.operators.grants import FILTER_KEY
 from sightline.operators.grouping import ordered_list
 from sightline.operators.hierarchy import Hierarchy
-from sightline.operators.skew import attach
+from sightline.operators.skew import attach, look_up
 from sightline.operators.trees import spread_upward
 
 # The forms of the service's filter language.
@@ -42,7 +42,7 @@ def resolve_values(grants: DataFrame, elements: DataFrame) -> DataFrame:
     dictionary = elements.groupBy("label_name", F.col("display_value").alias("value")).agg(
         F.expr("max(element_uri) AS element_uri")
     )
-    return attach(grants, attach(dictionary, attributes, "label_name"), ["label_name", "value"])
+    return look_up(grants, attach(dictionary, attributes, "label_name"), ["label_name", "value"])
 
 
 def compile_resolved(resolved: DataFrame, *, on_empty: str = "allow") -> DataFrame:
@@ -99,7 +99,7 @@ def describe_filters(filters: DataFrame, elements: DataFrame) -> DataFrame:
     pieces = pieces.selectExpr("*", f"if(piece RLIKE {token}, regexp_extract(piece, {token}), NULL) AS element_uri")
     shown = F.expr("coalesce('[' || display_value || substring(piece, length(element_uri) + 2), piece)")
     return (
-        pieces.join(elements.select("element_uri", "display_value"), "element_uri", "left")
+        look_up(pieces, elements.select("element_uri", "display_value"), "element_uri")
         .groupBy("filter_uri")
         .agg(
             F.when(F.count("piece") > 0, F.array_join(ordered_list(shown, "place"), "")).alias("readable"),

@@ -1,20 +1,21 @@
 """Following ``(node, parent)`` links to any depth, with or without cycles.
 
-Walking up one level per Spark job would cost as many jobs as the graph is deep. Every function here
-instead joins what is known so far to itself, which multiplies the depth covered in each pass. A pass
-ends in a stored table, so lineage stays short and a lost executor costs only its running tasks.
+Walking up one level per Spark job would cost as many jobs as the graph is deep. Walks of the whole graph
+instead join what is known so far to itself, which multiplies the depth covered in each pass. A pass ends in
+a stored table that replaces the last, so lineage stays short and a lost executor costs only its running tasks.
 """
 
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import total_bytes
 from sightline.operators.skew import spread_join
-from sightline.storage.scratch import materialize_measured
+from sightline.storage.scratch import materialize, materialize_measured, materialize_sized, release
 
 # With one parent per node a jump adds no rows, so several fit in a pass: two passes cover 16 levels.
 JUMPS_PER_PASS = 3
@@ -22,6 +23,19 @@ JUMPS_PER_PASS = 3
 _HOPS = [f"hop{number}" for number in range(JUMPS_PER_PASS + 1)]
 
 
+class _Passes:
+    """Stores the state of a walk after each pass, and then frees the state that the pass started from."""
+
+    def __init__(self) -> None:
+        self._stored: list[DataFrame] = []
+
+    def store(self, state: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        state, measured = materialize_measured(state, **aggregates)
+        release(*self._stored)
+        self._stored = [state]
+        return state, measured
+
+
 def _jump(known: DataFrame) -> DataFrame:
     """Each row of ``known`` as the struct ``hop0``, the row of its ``next`` node as ``hop1``, and so on.
 
@@ -52,8 +66,9 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
         "false AS loops",
         "false AS on_cycle",
     )
+    passes = _Passes()
     while True:
-        paths, measured = materialize_measured(_extend_paths(paths), unfinished=F.count("next"))
+        paths, measured = passes.store(_extend_paths(paths), unfinished=F.count("next"))
         if not measured["unfinished"]:
             return paths.drop("next")
 
@@ -93,13 +108,13 @@ def find_tops(links: DataFrame) -> DataFrame:
     climbs = links.selectExpr("node", "node AS top", "0L AS steps", "parent AS next")
     tops = ", ".join(f"{hop}.top" for hop in reversed(_HOPS))
     levels = " + ".join(f"coalesce({hop}.steps + 1, 0)" for hop in _HOPS)
-    covered = 1
+    covered, passes = 1, _Passes()
     while True:
         climbs = _jump(climbs).selectExpr(
             "hop0.node", f"coalesce({tops}) AS top", f"{levels} - 1 AS steps", f"{_HOPS[-1]}.next"
         )
         covered *= JUMPS_PER_PASS + 1
-        climbs, measured = materialize_measured(climbs, levels=F.expr("max(if(next IS NULL, steps + 1, 0))"))
+        climbs, measured = passes.store(climbs, levels=F.expr("max(if(next IS NULL, steps + 1, 0))"))
         # Every climb over fewer than `covered` levels has ended. Levels have no gaps, so if the last of
         # them is empty, whatever still climbs is going around a cycle.
         if (measured["levels"] or 0) < covered - 1:
@@ -117,11 +132,11 @@ def transitive_closure(edges: DataFrame, inherited: str | None = None) -> DataFr
     """
     carried = [inherited] if inherited else []
     pairs = edges.selectExpr("node", "parent AS ancestor", *carried, "1 AS distance")
-    covered = 1
+    covered, passes = 1, _Passes()
     while True:
         pairs = pairs.groupBy("node", "ancestor", *carried).agg(F.expr("min(distance) AS distance"))
         is_longest = f"distance = {covered}"
-        pairs, measured = materialize_measured(pairs, longest=total_bytes(pairs, is_longest))
+        pairs, measured = passes.store(pairs, longest=total_bytes(pairs, is_longest))
         if not measured["longest"]:
             return pairs
         further = pairs.where(is_longest).selectExpr("node AS ancestor", "struct(* EXCEPT (node)) AS further")
@@ -146,9 +161,9 @@ def longest_climbs(tops: DataFrame, edges: DataFrame) -> DataFrame:
     """
     settled = tops.selectExpr("node", "0 AS steps")
     state = edges.selectExpr("node", "parent AS tip").unionByName(settled, allowMissingColumns=True)
-    covered = 1
+    covered, passes = 1, _Passes()
     while True:
-        state, measured = materialize_measured(
+        state, measured = passes.store(
             state, levels=F.expr("max(steps) + 1"), unsettled=F.count("tip"), size=total_bytes(state)
         )
         settled = state.where("tip IS NULL").drop("tip")
@@ -169,3 +184,33 @@ def longest_climbs(tops: DataFrame, edges: DataFrame) -> DataFrame:
         )
         state = still_climbing.unionByName(settled.unionByName(newly_settled), allowMissingColumns=True)
         covered *= 2
+
+
+def nodes_on_cycles(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that ``(node, parent)`` edges lead back to.
+
+    Only nodes that ``longest_climbs`` cannot settle have a cycle above them, and only their edges are closed.
+    """
+    tops = edges.selectExpr("parent AS node").distinct().join(edges, "node", "left_anti")
+    settled = longest_climbs(tops, edges).selectExpr("node AS parent")
+    return transitive_closure(edges.join(settled, "parent", "left_anti")).where("node = ancestor").select("node")
+
+
+def reached_from(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """``(start, node, distance)`` for each ``node`` of ``starts`` and all that ``steps``, rows (from, to), lead to.
+
+    The work follows the size of the answer rather than of the graph, and the passes follow its depth.
+    """
+    steps, size = materialize_sized(steps.toDF("node", "next"))
+    reached, covered, passes = materialize(starts.selectExpr("node AS start", "node", "0 AS distance")), 0, _Passes()
+    while True:
+        frontier = reached.where(f"distance = {covered}")
+        for _ in _HOPS:
+            onward = spread_join(frontier, steps, "node", right_bytes=size, left_is_spread=True)
+            frontier = onward.selectExpr("start", "next AS node", "distance + 1 AS distance").distinct()
+            reached = reached.union(frontier)
+        covered += len(_HOPS)
+        shortest = reached.groupBy("start", "node").agg(F.expr("min(distance) AS distance"))
+        reached, measured = passes.store(shortest, farthest=F.max("distance"))
+        if measured["farthest"] != covered:
+            return reached

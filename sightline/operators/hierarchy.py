@@ -16,7 +16,8 @@ from sightline.functions.text import is_blank
 from sightline.operators import graph
 from sightline.operators.grouping import ordered_list
 from sightline.operators.joins import fetch_by_ids
-from sightline.operators.skew import attach, spread_join
+from sightline.operators.skew import attach, look_up, spread_join
+from sightline.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,11 @@ class Hierarchy:
         named = self.rows.select(column(self.id_column).alias("node"), F.inline(F.concat(*parents)))
         return named.where(self._names_someone(F.col("parent")))
 
+    @cached_property
+    def roots(self) -> DataFrame:
+        """Each ``node`` that names no parent."""
+        return self.nodes.join(self.named, "node", "left_anti")
+
     @cached_property
     def _holders(self) -> DataFrame:
         position = column(self.position_column or self.id_column)
@@ -167,25 +173,27 @@ def closure(hierarchy: Hierarchy, *, include_self: bool = True) -> DataFrame:
     return pairs if include_self else pairs.where("distance > 0")
 
 
-def _closure_of(hierarchy: Hierarchy, nodes: DataFrame, end: str, include_self: bool) -> DataFrame:
-    pairs = closure(hierarchy, include_self=include_self)
-    return fetch_by_ids(pairs, nodes.toDF(end), end)
+def _reached_from(hierarchy: Hierarchy, nodes: DataFrame, steps: DataFrame, include_self: bool) -> DataFrame:
+    reached = graph.reached_from(fetch_by_ids(hierarchy.nodes, nodes.toDF("node"), "node"), steps)
+    return reached if include_self else reached.where("distance > 0")
 
 
 def descendants(hierarchy: Hierarchy, of: DataFrame, *, include_self: bool = False) -> DataFrame:
-    """The rows of ``closure`` for everyone below the nodes listed in the single column of ``of``."""
-    return _closure_of(hierarchy, of, "ancestor_id", include_self)
+    """The rows of ``closure`` for everyone below the nodes in the single column of ``of``, found from those nodes."""
+    reached = _reached_from(hierarchy, of, hierarchy.edges.select("parent", "node"), include_self)
+    return reached.selectExpr("start AS ancestor_id", "node AS descendant_id", "distance")
 
 
 def ancestors(hierarchy: Hierarchy, of: DataFrame, *, include_self: bool = False) -> DataFrame:
-    """The rows of ``closure`` for everyone above the nodes listed in the single column of ``of``."""
-    return _closure_of(hierarchy, of, "descendant_id", include_self)
+    """The rows of ``closure`` for everyone above the nodes in the single column of ``of``, found from those nodes."""
+    reached = _reached_from(hierarchy, of, hierarchy.edges.select("node", "parent"), include_self)
+    return reached.selectExpr("node AS ancestor_id", "start AS descendant_id", "distance")
 
 
 def closure_pairs(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFrame:
     """``(user_id, subordinate_id)`` for everyone at or below each node, with the upper node's ``fields``."""
     pairs = closure(hierarchy).selectExpr("ancestor_id AS user_id", "descendant_id AS subordinate_id")
-    return pairs.join(hierarchy.fields(fields, id_as="user_id"), "user_id", "left") if fields else pairs
+    return look_up(pairs, hierarchy.fields(fields, id_as="user_id"), "user_id") if fields else pairs
 
 
 def descendant_lists(hierarchy: Hierarchy, fields: Sequence[str] = ()) -> DataFrame:
@@ -239,12 +247,13 @@ def nodes_on_cycles(hierarchy: Hierarchy) -> DataFrame:
     """Each ``node`` from which following managers can lead back to it."""
     if hierarchy.has_single_parents:
         return hierarchy.paths.where("on_cycle").select("node")
-    return hierarchy.reachable.where("node = ancestor").select("node")
+    edges = materialize(hierarchy.edges.select("node", "parent"))
+    return graph.nodes_on_cycles(edges)
 
 
 def violations(hierarchy: Hierarchy) -> DataFrame:
     """``(node, violation)`` for everything that keeps the hierarchy from being a single tree."""
-    roots = hierarchy.nodes.join(hierarchy.named, "node", "left_anti")
+    roots = hierarchy.roots
     several_roots = roots.where(roots.select(F.count("*")).scalar() > 1)
     return (
         several_roots.selectExpr("node", "'several_roots' AS violation")
@@ -299,14 +308,9 @@ def check_relations(hierarchy: Hierarchy, pairs: DataFrame, first: str, second:
 
     All four flags are false for a node and itself, and for ids that are not nodes.
     """
-    above = closure(hierarchy, include_self=False).selectExpr(
-        "stack(2, ancestor_id, descendant_id, distance, NULL, descendant_id, ancestor_id, NULL, distance)"
-        " AS (one, other, _down, _up)"
-    )
-    related = above.groupBy(F.col("one").alias(first), F.col("other").alias(second)).agg(
-        F.expr("min(_down) AS _down"), F.expr("min(_up) AS _up")
-    )
-    return attach(pairs, related, [first, second]).select(
+    related = closure(hierarchy, include_self=False)
+    downward = attach(pairs, related.toDF(first, second, "_down"), [first, second])
+    return attach(downward, related.toDF(second, first, "_up"), [first, second]).select(
         *map(column, pairs.columns),
         F.expr("_down <=> 1 AS manages_directly"),
         F.expr("_down IS NOT NULL AS manages"),

@@ -15,6 +15,7 @@ from sightline.operators import graph
 from sightline.operators.grouping import ordered_list
 from sightline.operators.hierarchy import Hierarchy
 from sightline.operators.ordering import with_sort_key
+from sightline.operators.skew import look_up
 
 _REACHES_ROOT = "NOT loops AND unknown_parent IS NULL"
 
@@ -104,7 +105,8 @@ def spread_upward(hierarchy: Hierarchy, facts: DataFrame, owner: str) -> DataFra
     Facts whose owner is not a node are dropped.
     """
     paths = hierarchy.paths.select(F.col("node").alias(owner), F.col("path").alias("_path"))
-    return facts.join(paths, owner).selectExpr("* EXCEPT (_path)", "posexplode(_path) AS (distance, ancestor_id)")
+    owned = look_up(facts, paths, owner, "inner")
+    return owned.selectExpr("* EXCEPT (_path)", "posexplode(_path) AS (distance, ancestor_id)")
 
 
 def roll_up(hierarchy: Hierarchy, facts: DataFrame, owner: str, measures: Sequence[str]) -> DataFrame:

@@ -199,6 +199,7 @@ def test_export_levels_reports_what_has_no_root(spark, export, tmp_path):
         ("A,\nB,C\nC,B\n", {"strict": True}, "cycle"),
         ("A,\nB,A\nC,A\nC,B\n", {"strict": True}, "several_managers"),
         ("", {"strict": True}, "no root"),
+        ("A,X\nB,A\n", {"strict": True}, "no root"),
         ("A,gone\n", {"fail_on_unknown": True}, "unknown manager.*gone"),
     ],
 )
