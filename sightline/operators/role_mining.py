@@ -15,17 +15,19 @@ def cluster_users(
 ) -> DataFrame:
     """``(user_id, cluster_id)`` for the users with similar records, from distinct ``(user_id, record)``.
 
-    Two users have the same MinHash as often as their records overlap (Broder, 1997). Under each of
-    ``hashes`` hash functions, every user is compared with just one *leader* who has the same MinHash, so
-    the work stays linear even if everyone has the same records. The leader is the one with the fewest
-    records, which keeps a member of two teams from merging them.
+    Two users have the same MinHash as often as their records overlap (Broder, 1997). Users meet in buckets,
+    and in each bucket everyone is compared with just one *leader*, so the work stays linear even if everyone has
+    the same records. The leader is the one with the fewest records, which keeps a member of two teams from merging
+    them. Outsiders who hold a few of a team's records cannot take over its buckets: a bucket of one MinHash is
+    for users of about one size, and the others need a band of two, four or all ``hashes`` MinHashes to agree.
 
     A user follows the most similar leader with whom they really share ``min_shared`` records and a Jaccard
     similarity of ``min_similarity``. A cluster is everyone who ends up at the same user, and has that id.
     """
     min_hashes = F.array([F.min(F.xxhash64(F.lit(seed), "record")) for seed in range(hashes)])
     users = grants.groupBy("user_id").agg(F.expr("count(*) AS records"), min_hashes.alias("hashes"))
-    buckets = materialize(users.where(f"records >= {min_shared}")).selectExpr("*", "explode(hashes) AS bucket")
+    users = materialize(users.where(f"records >= {min_shared}"))
+    buckets = users.selectExpr("user_id", "records", f"explode(array({', '.join(_bucket_keys(hashes))})) AS bucket")
     leaders = buckets.groupBy("bucket").agg(F.expr("min(struct(records, user_id)) AS leader"))
     candidates = (
         attach(buckets, leaders, "bucket", "inner")
@@ -50,6 +52,13 @@ def cluster_users(
     return find_tops(materialize(links)).selectExpr("node AS user_id", "top AS cluster_id")
 
 
+def _bucket_keys(hashes: int) -> list[str]:
+    """Size classes span a factor of four and are staggered, so that no border always parts two similar users."""
+    singles = [f"xxhash64(hashes[{n}], floor(log(4, records) + {n / hashes}D))" for n in range(hashes)]
+    bands = [(start, width) for width in {2, 4, hashes} for start in range(0, hashes - width + 1, width)]
+    return singles + [f"xxhash64(slice(hashes, {start + 1}, {width}))" for start, width in bands]
+
+
 def _replaceable_grants(shares: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct ``(user_id, record)`` of the shares to single users. An owner's share cannot be replaced."""
     return (

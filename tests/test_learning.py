@@ -38,6 +38,26 @@ def test_role_mining_finds_planted_teams(spark, tmp_path):
     assert found == set(map(frozenset, teams))
 
 
+@pytest.mark.parametrize(("presence", "least_found"), [(1.0, 20), (0.9, 19)])
+def test_small_outsiders_do_not_hide_teams(spark, tmp_path, presence, least_found):
+    rng = random.Random(7)
+    teams = [[f"member{team}-{n}" for n in range(10)] for team in range(20)]
+    grants = []
+    for team, members in enumerate(teams):
+        for n in range(20):
+            holders = [user for user in members if rng.random() < presence]
+            grants += [(user, f"{team}-{n}") for user in (*holders, f"out{team}-{n}", f"out{team}-{(n + 1) % 20}")]
+    warehouse = write_warehouse(
+        tmp_path,
+        crm_users=[{"user_id": user} for user in dict(grants)],
+        record_shares=[{"record_id": record, "principal_id": user} for user, record in grants],
+    )
+
+    found = {frozenset(row.user_id for row in group) for group in mined_groups(spark, warehouse)}
+
+    assert len(found & set(map(frozenset, teams))) >= least_found
+
+
 def test_neither_a_member_of_two_teams_nor_owned_records_blur_the_teams(spark, tmp_path):
     teams = {name: [f"{name}{n}" for n in range(8)] for name in ("east", "west")}
     grants = [(user, f"{name}-{n}") for name in teams for user in [*teams[name], "both"] for n in range(10)]
