@@ -21,6 +21,8 @@ from typing import Any
 from pyspark.errors import AnalysisException
 
 from sightline.jobs import catalog, datasets, extracts, filters, hierarchy, membership, nightly, visibility
+from sightline.jobs.provisioning import provision_tenant
+from sightline.jobs.replicas import reconcile_replica
 from sightline.plans.runner import run_query
 from sightline.session import build_session
 from sightline.streaming import changes, directory
@@ -30,13 +32,17 @@ JOBS: dict[str, Callable[..., Any]] = {
     "export-hierarchy": hierarchy.export_hierarchy,
     "export-visibility": visibility.export_visibility,
     "refresh-visibility": visibility.refresh_visibility,
+    "revoke-visibility": visibility.revoke_visibility,
     "sync-user-filters": filters.sync_user_filters,
     "sync-variable-filters": filters.sync_variable_filters,
     "sync-users": membership.sync_users,
     "check-user-feed": membership.check_user_feed,
+    "provision-tenant": provision_tenant,
+    "extract-objects": extracts.extract_objects,
     "extract-full": extracts.extract_full,
     "extract-incremental": extracts.extract_incremental,
     "backfill-extracts": extracts.backfill_extracts,
+    "reconcile-replica": reconcile_replica,
     "write-month-ends": extracts.write_month_ends,
     "log-fields": extracts.log_fields,
     "load-dataset": datasets.load_dataset,

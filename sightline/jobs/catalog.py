@@ -17,9 +17,12 @@ from sightline.storage.scratch import materialize
 
 
 def export_catalog(
-    spark: SparkSession, *, warehouse: str, output: str, object_types: Sequence[str] = (
-        "report",
-    ), state: str | None = None
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    output: str,
+    object_types: Sequence[str] = ("report",),
+    state: str | None = None,
 ) -> DataFrame:
     """Replace ``output`` with CSV of ``type, uri, title, summary, tags``, and return what it then holds."""
     require(output=output, object_types=object_types)
@@ -49,9 +52,7 @@ def update_catalog(
         malformed_lines=uploads.malformed_lines(lines),
         rejected_edits=edits.where("problem IS NOT NULL"),
     )
-    updated = catalog.apply_edits(objects, edits)
-    service.commit(catalog=updated.drop("edit_line_id"))
-    return updated
+    return service.commit(catalog=catalog.apply_edits(objects, edits))["catalog"]
 
 
 def plan_exports(

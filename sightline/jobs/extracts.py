@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.errors import require
+from sightline.errors import require, require_choice
 from sightline.functions.columns import column
 from sightline.functions.times import SECONDS_PER_DAY, epoch_seconds, format_instant, instant, parse_instant
 from sightline.functions.uris import setting_uri
@@ -19,7 +19,15 @@ from sightline.operators import changes
 from sightline.operators.history import field_log, month_end_snapshots
 from sightline.operators.joins import union_all
 from sightline.runtime import concurrently
-from sightline.sources.extracts import write_extracts, write_field_logs
+from sightline.sources.extracts import (
+    extract_folder,
+    run_folders,
+    write_extract,
+    write_extracts,
+    write_field_logs,
+    write_run,
+)
+from sightline.sources.objects import CRM_OBJECTS, SourceObject
 from sightline.sources.service import ServiceState
 from sightline.sources.uploads import read_upload
 from sightline.sources.warehouse import read_all_columns
@@ -74,8 +82,36 @@ def _types(versions: DataFrame, object_types: Sequence[str] | None) -> DataFrame
     return versions.sparkSession.range(1).select(F.explode(names).alias("object_type"))
 
 
-def _write(rows: DataFrame, fields: Sequence[str], run_at: Column, output: str) -> None:
-    write_extracts(rows.select("object_type", F.unix_seconds(run_at).alias("run_epoch"), *map(column, fields)), output)
+def _extracted_columns(records: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
+    return records.select("object_type", *map(column, fields), *more)
+
+
+def extract_objects(
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    output: str,
+    run_at: datetime,
+    objects: Sequence[SourceObject | str] = ("User",),
+) -> dict[str, str]:
+    """Write one extract per object, each from its own source and with its own fields; return their folders.
+
+    An object is a name from ``CRM_OBJECTS`` or a ``SourceObject``. One without records gets a bare header.
+    Earlier runs stay, and repeating a run replaces only its own extracts.
+    """
+    require(output=output, objects=objects)
+    for name in (each for each in objects if isinstance(each, str)):
+        require_choice("an object", name, CRM_OBJECTS)
+    sources = list(dict.fromkeys(CRM_OBJECTS.get(each, each) for each in objects))
+    folders = {source.name: extract_folder(spark, output, source.name, epoch_seconds(run_at)) for source in sources}
+    if len(folders) < len(sources):
+        raise ValueError("each object needs a name of its own")
+
+    def extract(source: SourceObject) -> None:
+        write_extract(source.read(spark, warehouse), folders[source.name])
+
+    concurrently(spark, *(partial(extract, source) for source in sources))
+    return folders
 
 
 def extract_full(
@@ -84,12 +120,17 @@ def extract_full(
     """Write all live records, with all their fields, as one extract per object type, and return the fields.
 
     The fields are whatever columns the feed has. ``run_at`` names the run and filters nothing. Earlier
-    runs stay, and repeating a run replaces only its own extracts. By default all types are extracted.
+    runs stay, and repeating a run replaces only its own extracts. By default all types are extracted. A type
+    without live records gets a bare header.
     """
     require(output=output)
     versions = _read_versions(spark, warehouse)
     fields = changes.record_fields(versions)
-    _write(_of_types(changes.live_records(versions), object_types), fields, instant(run_at), output)
+    epoch = epoch_seconds(run_at)
+    due = [extract_folder(spark, output, name, epoch) for (name,) in _types(versions, object_types).toLocalIterator()]
+    if object_types is None:
+        due += run_folders(spark, output, epoch)
+    write_run(_extracted_columns(_of_types(changes.live_records(versions), object_types), fields), output, epoch, due)
     return fields
 
 
@@ -107,7 +148,8 @@ def extract_incremental(
 
     Cursors lie in the settings of ``tenant`` and are committed to ``state`` only after the data is written.
     A run that stopped is first finished under its own run time, so nothing is lost or extracted twice even
-    if the restart comes later. Returns the extracted rows with ``window_start`` and ``next_cursor``.
+    if the restart comes later. A type without changes gets a bare header. Returns the extracted rows with
+    ``window_start`` and ``next_cursor``.
     """
     require(output=output, state=state, tenant=tenant)
     versions = _read_versions(spark, warehouse)
@@ -119,7 +161,12 @@ def extract_incremental(
         files.touch(spark, f"{started}/{epoch}")
         windows = materialize(changes.extract_windows(cursors.read(_types(versions, object_types)), moment))
         changed = materialize(changes.extract_changes(versions, windows, moment))
-        _write(changed, changes.record_fields(versions), instant(moment), output)
+        # A type whose cursor has passed this run keeps the extract that the run gave it before.
+        written, due = run_folders(spark, output, epoch), []
+        for name, is_open in windows.select("object_type", F.col("window_start") < instant(moment)).toLocalIterator():
+            if (folder := extract_folder(spark, output, name, epoch)) not in written or is_open:
+                due.append(folder)
+        write_run(_extracted_columns(changed, changes.record_fields(versions)), output, epoch, due)
         cursors.store(windows, F.col("next_cursor"))
         files.touch(spark, f"{finished}/{epoch}")
         return changed
@@ -160,7 +207,8 @@ def backfill_extracts(
         cursors = spark.read.parquet(stored)
         extracted = _after_cursors(extracted, cursors)
         ledger = spark.read.parquet(state.latest("ledger")).unionByName(_after_cursors(ledger, cursors))
-    write = partial(_write, extracted.hint("rebalance", "object_type", "run_at"), fields, F.col("run_at"), output)
+    runs = _extracted_columns(extracted, fields, F.unix_seconds("run_at").alias("run_epoch"))
+    write = partial(write_extracts, runs.hint("rebalance", "object_type", "run_epoch"), output)
     _, ledger = concurrently(spark, write, partial(materialize, ledger))
     state.commit(ledger=ledger, cursors=ledger.groupBy("object_type").agg(F.expr("max(run_at) AS cursor")))
     return ledger
@@ -171,11 +219,9 @@ def _after_cursors(rows: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def write_month_ends(spark: SparkSession, *, warehouse: str, output: str, fields: Sequence[str]) -> DataFrame:
-    """Write the ``fields`` of all records as of each month's end, one Parquet folder per month; return them."""
+    """Replace ``output`` with the ``fields`` of all records as of each month's end, a folder per month; return them."""
     require(output=output)
-    snapshots = month_end_snapshots(_read_versions(spark, warehouse), fields)
-    snapshots.write.option("partitionOverwriteMode", "dynamic").parquet(output, "overwrite", "month_start")
-    return spark.read.schema(snapshots.schema).parquet(output).select(*map(column, snapshots.columns))
+    return files.write_table(month_end_snapshots(_read_versions(spark, warehouse), fields), output, "month_start")
 
 
 def log_fields(

@@ -60,7 +60,7 @@ class SyncOptions:
 def sync_user_filters(
     spark: SparkSession,
     *,
-    source: str,
+    source: str | DataFrame,
     labels: Sequence[Label],
     tenant: str,
     warehouse: str,
@@ -77,14 +77,14 @@ def sync_user_filters(
 
     Args:
         spark: The session.
-        source: CSV with a header and one column per label. With a single label that names no column it
-            is headerless instead, and each line is a login and any number of values.
+        source: Rows, or CSV with a header, with one column per label. With a single label that names no
+            column the CSV is headerless instead, and each line is a login and any number of values.
         labels: The labels to filter on.
         tenant: The tenant to sync. No other is touched.
         warehouse: The folder with the tenant's value dictionary and the service's export.
         state: The folder that the service's next tables are committed to.
         reports: A folder for the plan and for unknown logins, missing values and malformed lines.
-        login_column: The name or position of the login in a file with a header.
+        login_column: The name or position of the login. Headerless lines need a position.
         folder: Read headerless lines from this folder of the staging table at ``source``.
         options: See ``SyncOptions``.
     """
@@ -92,10 +92,14 @@ def sync_user_filters(
     options = options or SyncOptions()
     service = ServiceState(spark, warehouse, state)
     set_aside = {}
-    if len(labels) == 1 and labels[0].column is None:
+    if isinstance(source, DataFrame):
+        grants = grants_from_columns(source, labels, login_column)
+    elif len(labels) == 1 and labels[0].column is None:
+        if not isinstance(login_column, int):
+            raise ValueError(f"headerless grants have no column {login_column!r}; give its position")
         lines = uploads.read_lines(spark, source, folder)
         set_aside["malformed_lines"] = uploads.malformed_lines(lines)
-        grants = grants_from_rows(uploads.with_cells(lines), labels[0])
+        grants = grants_from_rows(uploads.with_cells(lines), labels[0], login_column)
     elif folder is not None:
         raise ValueError("only headerless grants can be read from a folder of the staging table")
     else:
@@ -109,10 +113,8 @@ def sync_user_filters(
 
     plan = write_tables(spark, reports, plan=plan, **problems, **set_aside)["plan"]
     after = filter_sync.next_filters(plan, held, new_object_uri(tenant, F.col("user_uri"), F.col("expression")))
-    service.commit(
-        user_filters=service.replacing("user_filters", after.drop("user_uri").distinct(), tenant_id=tenant),
-        filter_holders=service.replacing("filter_holders", filter_sync.filter_lists(after), tenant_id=tenant),
-    )
+    lists = filter_sync.filter_lists(after.withColumn("login", F.lit(None).cast("string")))
+    service.commit(tenant, user_filters=after.drop("user_uri").distinct(), filter_holders=lists)
     return plan
 
 
@@ -125,7 +127,7 @@ def sync_variable_filters(
     state: str,
     reports: str,
     shorthand: str | None = None,
-    definitions: str | None = None,
+    definitions: str | DataFrame | None = None,
     folder: str | None = None,
     options: SyncOptions | None = None,
 ) -> DataFrame:
@@ -140,7 +142,7 @@ def sync_variable_filters(
         reports: A folder for the plan, for what was set aside, and for ``creations``, the new filters in
             batches of one request each.
         shorthand: Headerless CSV whose lines are a login, a label and any number of values.
-        definitions: JSON lines of full definitions, in the shape that ``grants.filters_by_login`` returns.
+        definitions: Full definitions, as rows or JSON lines in the shape that ``grants.filters_by_login`` returns.
         folder: Read the shorthand from this folder of the staging table at ``shorthand``.
         options: See ``SyncOptions``.
     """
@@ -155,10 +157,12 @@ def sync_variable_filters(
         set_aside["malformed_lines"] = uploads.malformed_lines(lines)
         grants.append(grants_from_shorthand(uploads.with_cells(lines)))
     if definitions:
-        nested = spark.read.json(definitions, schema=_DEFINITIONS_SCHEMA, mode="FAILFAST")
-        grants.append(grants_from_definitions(nested.selectExpr("login", "inline(filters)")))
+        if isinstance(definitions, str):
+            definitions = spark.read.json(definitions, schema=_DEFINITIONS_SCHEMA, mode="FAILFAST")
+        grants.append(grants_from_definitions(definitions.selectExpr("login", "inline(filters)")))
 
-    held = service.table("variable_filters", tenant).where(F.col("variable_id") == variable)
+    stored, is_synced = service.table("variable_filters", tenant), F.col("variable_id").eqNullSafe(variable)
+    held = stored.where(is_synced)
     elements = read_table(spark, warehouse, "label_elements")
     plan, problems = _plan(union_all(grants), held, service, elements, tenant, options)
     plan = plan.select(F.lit(variable).alias("variable_id"), "*")
@@ -169,10 +173,8 @@ def sync_variable_filters(
     new_uri = new_object_uri(tenant, F.lit(variable), F.col("user_uri"), F.col("expression"))
     creations = filter_sync.created_filters(plan, new_uri).selectExpr("struct(*) AS filter")
     write_table(list_batches(creations, [], "filter", FILTERS_PER_REQUEST), f"{reports}/creations")
-    after = filter_sync.next_filters(plan, held, new_uri)
-    service.commit(
-        variable_filters=service.replacing("variable_filters", after, tenant_id=tenant, variable_id=variable)
-    )
+    after = filter_sync.next_filters(plan, held, new_uri).withColumn("variable_id", F.lit(variable))
+    service.commit(tenant, variable_filters=stored.where(~is_synced).drop("tenant_id").unionByName(after))
     return plan
 
 

@@ -35,7 +35,7 @@ class _Routing:
 
     wanted: DataFrame
     synced: DataFrame
-    untouched: DataFrame
+    untouched: DataFrame | None
     reports: dict[str, DataFrame]
 
 
@@ -48,13 +48,16 @@ def sync_users(
     reports: str,
     mode: str = "directory_and_tenant",
     tenant: str | None = None,
-    whitelist: Sequence[str] = (),
+    caller: str | None = None,
+    whitelist: Sequence[str] | None = None,
     columns: UserColumns | None = None,
     sso_provider: str | None = None,
     ignore_failures: bool = False,
 ) -> SyncPlans:
     """Sync a user file into the service's tables: the directory first, so that no member lacks an account.
 
+    A removed member loses their filter list in the same commit. A sync of one tenant writes no other's rows.
+
     Args:
         spark: The session.
         feed: CSV with a header, or a table. Later rows win; CSV without a line id is taken in file order.
@@ -66,7 +69,8 @@ def sync_users(
             id, and ``all_tenants`` does so for every tenant in the file. ``custom_id`` syncs ``tenant``, or
             else every tenant, from the rows that carry the code in its settings.
         tenant: The tenant, for the modes that take one.
-        whitelist: Logins that are never removed, such as the account that runs the sync.
+        caller: The login of the account that runs the sync. Without a ``whitelist`` it is never removed.
+        whitelist: The logins that are never removed. Every mode but ``directory`` needs this or ``caller``.
         columns: The file's column names, where they differ from the defaults.
         sso_provider: A provider to set for everyone, whatever the file says.
         ignore_failures: Set rows with an unusable login aside instead of failing.
@@ -75,6 +79,7 @@ def sync_users(
     require(feed=feed, state=state, reports=reports)
     if mode in _MODES_OF_ONE_TENANT:
         require(tenant=tenant)
+    protected = () if mode == "directory" else membership.protected_logins(caller, whitelist)
     rows = _read_feed(spark, feed, columns or UserColumns(), mode, sso_provider)
     users = rows.where("problem IS NULL")
     tables = {"rejected_users": rows.where("problem IS NOT NULL")}
@@ -87,7 +92,7 @@ def sync_users(
     routing = None if mode == "directory" else _route(users, service, mode, tenant)
     if routing:
         tables |= {
-            "members_plan": membership.plan_members(routing.wanted, routing.synced, whitelist),
+            "members_plan": membership.plan_members(routing.wanted, routing.synced, protected),
             **routing.reports,
         }
     written = write_tables(spark, reports, **tables)
@@ -97,7 +102,12 @@ def sync_users(
         service.commit(directory=plans.directory.drop("action"))
     if routing:
         synced = membership.members_after(plans.members, service.table("directory"))
-        service.commit(members=routing.untouched.unionByName(synced))
+        scope = None if mode == "all_tenants" else tenant
+        service.commit(
+            scope,
+            members=routing.untouched.unionByName(synced) if scope is None else synced,
+            filter_holders=membership.holders_after(plans.members, service.table("filter_holders", scope)),
+        )
     return plans
 
 
@@ -124,11 +134,11 @@ def _read_feed(
 
 
 def _route(users: DataFrame, service: ServiceState, mode: str, tenant: str | None) -> _Routing:
-    members = service.table("members")
+    members = service.table("members", None if mode == "all_tenants" else tenant)
     is_tenant = F.col("tenant_id") == tenant
     if mode in _MODES_OF_ONE_TENANT:
         wanted = users.where(is_tenant) if mode == "one_tenant" else users.withColumn("tenant_id", F.lit(tenant))
-        return _Routing(wanted, members.where(is_tenant), members.where(~is_tenant), {})
+        return _Routing(wanted, members, None, {})
 
     if mode == "all_tenants":
         known = members.selectExpr("tenant_id", "true AS _known").distinct()

@@ -3,31 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.errors import require
 from sightline.jobs.membership import sync_users
-from sightline.operators.audits import member_totals
+from sightline.operators.audits import login_totals
 from sightline.operators.changes import live_records
+from sightline.operators.membership import protected_logins
 from sightline.operators.reach import resolve_model
-from sightline.operators.visibility import record_visibility
+from sightline.operators.user_sets import Seating
+from sightline.operators.visibility import PAIR, visible_sets
 from sightline.runtime import concurrently
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.warehouse import read_table
 from sightline.storage import files
+from sightline.storage.scratch import materialize
 
 
 def refresh_tenant(
-    spark: SparkSession, *, warehouse: str, state: str, output: str, tenant: str, whitelist: Sequence[str] = ()
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    state: str,
+    output: str,
+    tenant: str,
+    caller: str | None = None,
+    whitelist: Sequence[str] | None = None,
 ) -> DataFrame:
     """Refresh a tenant, and return how many live records of each type, worth how much, each member sees.
 
     ``output`` is the folder of one night's run. It gets a Parquet table per stage: ``live_records``,
-    ``visibility`` and ``members``, which run side by side, and then ``report``. Starting again with the same
-    folder skips the stages that have finished. Unusable logins are set aside under ``sync``.
+    ``visibility``, ``login_totals`` and, beside them, ``members``; then ``report``. Starting again with the same
+    folder skips the stages that have finished. Unusable logins are set aside under ``sync``. ``caller`` and
+    ``whitelist`` say who is never removed, as in ``sync_users``.
     """
     require(state=state, output=output, tenant=tenant)
+    protected = protected_logins(caller, whitelist)
     versions = read_table(spark, warehouse, "record_versions")
     model = read_sharing_model(spark, warehouse)
 
@@ -35,8 +48,14 @@ def refresh_tenant(
         path = f"{output}/{name}"
         return spark.read.parquet(path) if files.is_finished(spark, path) else files.write_table(compute(), path)
 
-    def resolve_visibility() -> DataFrame:
-        return record_visibility(resolve_model(model), read_table(spark, warehouse, "record_shares"), versions)
+    @cache
+    def resolve_sets() -> tuple[Seating, DataFrame]:
+        reach = resolve_model(model)
+        return reach.seating, materialize(visible_sets(reach, read_table(spark, warehouse, "record_shares"), versions))
+
+    def list_pairs() -> DataFrame:
+        seating, sets = resolve_sets()
+        return seating.list_users(sets).select(*PAIR)
 
     def sync_members() -> DataFrame:
         plans = sync_users(
@@ -47,15 +66,19 @@ def refresh_tenant(
             reports=f"{output}/sync",
             mode="one_tenant",
             tenant=tenant,
-            whitelist=whitelist,
+            whitelist=protected,
             ignore_failures=True,
         )
         return plans.members.where("action != 'remove'").select("login", "role_name")
 
-    live, visibility, members = concurrently(
-        spark,
-        lambda: stage("live_records", lambda: live_records(versions)),
-        lambda: stage("visibility", resolve_visibility),
-        lambda: stage("members", sync_members),
-    )
-    return stage("report", lambda: member_totals(members, model.users, visibility, live))
+    def total_access() -> DataFrame:
+        live, _ = concurrently(
+            spark,
+            lambda: stage("live_records", lambda: live_records(versions)),
+            lambda: stage("visibility", list_pairs),
+        )
+        return stage("login_totals", lambda: login_totals(*resolve_sets(), model.users, live))
+
+    totals, members = concurrently(spark, total_access, lambda: stage("members", sync_members))
+    report = totals.join(members, "login").select("login", "object_type", "role_name", "records", "total_amount")
+    return stage("report", lambda: report)

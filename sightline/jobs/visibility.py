@@ -14,13 +14,16 @@ from sightline.errors import require
 from sightline.functions.columns import column
 from sightline.functions.times import instant
 from sightline.operators.reach import Reach, resolve_model
-from sightline.operators.visibility import gained_visibility, record_visibility
+from sightline.operators.sharing_changes import changed_model, remaining_shares
+from sightline.operators.visibility import PAIR, gained_visibility, lost_visibility, record_visibility, visible_sets
 from sightline.runtime import concurrently
 from sightline.sources.crm import ModelFiles, read_sharing_model, read_sharing_model_csv
 from sightline.sources.csv_files import write_csv
 from sightline.sources.uploads import read_upload
 from sightline.sources.visibility_table import VisibilityTable
 from sightline.sources.warehouse import read_table
+from sightline.storage.files import write_table
+from sightline.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -96,14 +99,41 @@ def refresh_visibility(spark: SparkSession, *, warehouse: str, table: str, since
 
     A table that does not exist yet is first built from the older shares and the view-all permissions.
     Returns the pairs that were new, with ``gained_at``, the time of the first share that grants each.
-    Repeating the merge, also after a stop, adds nothing twice. Access that was withdrawn is not removed.
+    Repeating the merge, also after a stop, adds nothing twice. ``revoke_visibility`` removes withdrawn access.
     """
     require(table=table)
     reach = resolve_model(read_sharing_model(spark, warehouse))
     shares = read_table(spark, warehouse, "record_shares")
     is_new = F.col("created_at") >= instant(since)
     stored = VisibilityTable(spark, table)
-    if not stored.additions():
-        records = read_table(spark, warehouse, "record_versions")
-        stored.add(0, lambda _: record_visibility(reach, shares.where(~is_new), records))
-    return stored.add(max(stored.additions()) + 1, partial(gained_visibility, reach, shares.where(is_new)))
+    if not stored.exists():
+        stored.add(record_visibility(reach, shares.where(~is_new), read_table(spark, warehouse, "record_versions")))
+    return stored.add(gained_visibility(reach, shares.where(is_new), stored.read(near=shares.where(is_new))))
+
+
+def revoke_visibility(spark: SparkSession, *, warehouse: str, table: str, reports: str) -> DataFrame:
+    """Bring the visibility table at ``table`` in line with the logged ``sharing_changes``, and return who lost what.
+
+    A table that does not exist yet is first built as it was before the changes. The lost pairs are written to
+    ``lost`` under ``reports``, and the table is then replaced in one step. Access that any path still grants is
+    not lost, and a change that was undone costs nothing. Repeating the job, also after a stop, leaves the same table.
+    """
+    require(table=table, reports=reports)
+    model = read_sharing_model(spark, warehouse)
+    names = ("record_shares", "record_versions", "sharing_changes")
+    shares, records, changes = (read_table(spark, warehouse, name) for name in names)
+    stored = VisibilityTable(spark, table)
+
+    def read_before() -> DataFrame:
+        if not stored.exists():
+            stored.add(record_visibility(resolve_model(model), shares, records))
+        return stored.read()
+
+    def resolve_after() -> tuple[Reach, DataFrame]:
+        reach = resolve_model(changed_model(model, changes))
+        return reach, materialize(visible_sets(reach, remaining_shares(shares, changes), records))
+
+    before, (reach, after) = concurrently(spark, read_before, resolve_after)
+    lost = write_table(lost_visibility(reach, before, after), f"{reports}/lost")
+    stored.replace(reach.seating.list_users(after).select(*PAIR))
+    return lost

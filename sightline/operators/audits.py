@@ -13,7 +13,9 @@ from sightline.operators.hierarchy import build_hierarchy
 from sightline.operators.row_security import RowFilters
 from sightline.operators.skew import attach, broadcast_if_small
 from sightline.operators.trees import nearest_above
-from sightline.storage.scratch import materialize_sized
+from sightline.operators.user_sets import Seating
+from sightline.operators.visibility import RECORD
+from sightline.storage.scratch import materialize, materialize_sized
 
 
 def _loosely(login: str) -> Column:
@@ -37,38 +39,33 @@ def leaver_memberships(members: DataFrame, users: DataFrame) -> DataFrame:
     return attach(members.select("*", _loosely("login")), leavers, "person", "inner").drop("person")
 
 
-def member_totals(members: DataFrame, users: DataFrame, visibility: DataFrame, records: DataFrame) -> DataFrame:
-    """Per member and ``object_type``, the number and ``total_amount`` of the ``records`` that the member sees.
+def login_totals(seating: Seating, sets: DataFrame, users: DataFrame, records: DataFrame) -> DataFrame:
+    """Per ``login`` and ``object_type``, the number and ``total_amount`` of the ``records`` that the login sees.
 
-    A member sees what any CRM user with the same login sees. Only logins that several users share can
-    see a record twice, so only their pairs are shuffled to count it once.
+    ``sets`` are the ``visible_sets``, and a login sees what any of its ``users`` sees. Amounts are joined to the
+    sets, which are expanded only in the stage that sums them.
     """
-    sharing = users.groupBy("login").agg(F.expr("count(*) > 1 AS shared")).join(members, "login", "left_semi")
-    accounts = attach(users.select("user_id", "login"), sharing, "login", "inner")
-    seen = visibility.join(broadcast_if_small(*materialize_sized(accounts)), "user_id").drop("user_id")
-    amounts = broadcast_if_small(*materialize_sized(records.select("object_type", "record_id", "amount")))
-    totals = (
-        seen.where("NOT shared")
-        .union(seen.where("shared").distinct())
-        .join(amounts, ["object_type", "record_id"])
-        .groupBy("login", "object_type")
-        .agg(F.expr("count(*) AS records"), total_amount("amount").alias("total_amount"))
-    )
-    return totals.join(members, "login").select("login", "object_type", "role_name", "records", "total_amount")
+    amounts = records.select(*RECORD, "amount")
+    seen = seating.list_logins(materialize(attach(sets, amounts, RECORD, "inner")), users)
+    totals = F.expr("count(*) AS records"), total_amount("amount").alias("total_amount")
+    return seen.groupBy("login", "object_type").agg(*totals)
 
 
-def overexposure(filters: RowFilters, records: DataFrame, users: DataFrame, visibility: DataFrame) -> DataFrame:
+def overexposure(
+    filters: RowFilters, records: DataFrame, users: DataFrame, seating: Seating, sets: DataFrame
+) -> DataFrame:
     """Per login, how many of the ``records`` that its filters show are hidden from it in the CRM.
 
     Returns ``(login, has_active_user, filter_records, overexposed)``. What the filters show is only counted,
-    never listed; the records that the CRM shows as well are found by testing the pairs in ``visibility``.
+    never listed. What the CRM shows as well is found by filtering ``sets``, the ``visible_sets`` by ``record_id``.
     """
     records, size = materialize_sized(records.select("record_id", *filters.columns))
     alike = records.groupBy(filters.columns).agg(F.expr("count(*) AS records"))
     shown = filters.apply(alike).groupBy("login").agg(F.expr("sum(records) AS filter_records"))
     active = users.where(is_true(F.col("is_active"))).select("user_id", "login")
-    seen = visibility.join(active, "user_id").join(broadcast_if_small(records, size), "record_id")
-    covered = filters.keep_allowed(seen).groupBy("login").agg(F.expr("count(DISTINCT record_id) AS covered"))
+    allowed = filters.keep_allowed(sets.join(broadcast_if_small(records, size), "record_id"), seating.as_sets(active))
+    seen = seating.list_logins(materialize(allowed.select("record_id", "block", "mask")), active)
+    covered = seen.groupBy("login").agg(F.expr("count(*) AS covered"))
     return (
         shown.join(covered, "login", "left")
         .join(active.selectExpr("login", "true AS active").distinct(), "login", "left")

@@ -124,3 +124,23 @@ def changes_behind_cursor(versions: DataFrame) -> DataFrame:
         "first_arrival",
         "(last_in_time > system_modstamp) IS TRUE AS superseded",
     )
+
+
+def replica_drift(replica: DataFrame, source: DataFrame) -> DataFrame:
+    """Per ``record_id`` in either table, its ``status`` and the ``delivery_id`` that each holds.
+
+    A record is ``missing`` from the replica, a ``ghost`` that only the replica has, ``stale`` if a field differs,
+    and otherwise ``current``. Fields are compared by a digest, so that the records themselves are not shuffled.
+    """
+    fields = [name for name in source.columns if name not in DELIVERY_COLUMNS]
+    # JSON would cut times to milliseconds.
+    exact = {name: F.unix_micros(column(name)) for name, kind in source.dtypes if kind == "timestamp"}
+    digest = F.sha2(F.to_json(F.struct(*(exact.get(name, column(name)).alias(name) for name in fields))), 256)
+
+    def digests(records: DataFrame, side: str) -> DataFrame:
+        return records.select("record_id", F.col("delivery_id").alias(f"{side}_delivery_id"), digest.alias(side))
+
+    status = """CASE WHEN replica IS NULL THEN 'missing' WHEN source IS NULL THEN 'ghost'
+                     WHEN replica = source THEN 'current' ELSE 'stale' END AS status"""
+    both = digests(replica, "replica").join(digests(source, "source"), "record_id", "full")
+    return both.selectExpr("record_id", status, "replica_delivery_id", "source_delivery_id")

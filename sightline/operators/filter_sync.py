@@ -56,5 +56,5 @@ def next_filters(plan: DataFrame, held: DataFrame, new_uri: Column) -> DataFrame
 
 
 def filter_lists(held: DataFrame) -> DataFrame:
-    """Per ``user_uri``, the ascending ``filter_uris`` that the user holds."""
-    return held.groupBy("user_uri").agg(F.expr("sort_array(collect_set(filter_uri)) AS filter_uris"))
+    """Per ``user_uri`` and ``login``, the ascending ``filter_uris`` that the user holds."""
+    return held.groupBy("user_uri", "login").agg(F.expr("sort_array(collect_set(filter_uri)) AS filter_uris"))

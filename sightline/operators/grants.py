@@ -50,10 +50,12 @@ def grants_from_columns(rows: DataFrame, labels: Sequence[Label], login_column:
     return rows.select(column_at(rows, login_column).alias("login"), F.inline(F.array(grants)))
 
 
-def grants_from_rows(rows: DataFrame, label: Label) -> DataFrame:
-    """Grants from rows whose ``cells`` are a login and then any number of values of one label."""
-    values = F.expr("explode_outer(slice(cells, 2, size(cells))) AS value")
-    return rows.select(F.expr("get(cells, 0) AS login"), *_describe(label), values)
+def grants_from_rows(rows: DataFrame, label: Label, login_position: int = 0) -> DataFrame:
+    """Grants from rows whose ``cells`` are a login, at the given position, and any number of values of one label."""
+    if login_position < 0:
+        raise ValueError(f"the position of the login cannot be {login_position}")
+    values = F.expr(f"explode_outer(filter(cells, (cell, place) -> place != {login_position})) AS value")
+    return rows.select(F.get("cells", login_position).alias("login"), *_describe(label), values)
 
 
 def grants_from_shorthand(rows: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def plan_directory(users: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def protected_logins(caller: str | None, whitelist: Sequence[str] | None) -> Sequence[str]:
+    """Who is never removed: the ``whitelist`` if there is one, even an empty one, and else the ``caller``."""
+    if whitelist is None and not caller:
+        raise ValueError("give the caller's login or a whitelist, so that a sync cannot remove its own account")
+    return [caller] if whitelist is None else whitelist
+
+
 def plan_members(users: DataFrame, members: DataFrame, whitelist: Sequence[str] = ()) -> DataFrame:
     """Plan to ``add``, ``update``, ``remove`` or ``keep`` each ``(tenant_id, login)``, for all tenants at once.
 
@@ -125,6 +132,14 @@ def members_after(plan: DataFrame, directory: DataFrame) -> DataFrame:
     return plan.where("action IN ('keep', 'update')").unionByName(added).drop("action")
 
 
+def holders_after(plan: DataFrame, holders: DataFrame) -> DataFrame:
+    """The filter lists that a plan leaves: a list goes once every member it belongs to is removed."""
+    owners = plan.selectExpr("tenant_id", "user_uri", "explode(array(login, NULL)) AS login", "action")
+    owner = F.struct("tenant_id", "user_uri", "login")
+    gone = owners.groupBy(owner.alias("_owner")).agg(F.expr("every(action = 'remove') AS _gone")).where("_gone")
+    return holders.join(gone, owner == F.col("_owner"), "left_anti")
+
+
 def tenant_codes(members: DataFrame, settings: DataFrame) -> DataFrame:
     """Each ``tenant_id`` with the ``customer_code`` in its settings, or null."""
     tenants = members.select("tenant_id").distinct()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import column
 from sightline.operators.skew import attach, broadcast_if_small, spread_join
-from sightline.storage.scratch import materialize_sized
+from sightline.operators.user_sets import union_by
+from sightline.storage.scratch import materialize, materialize_sized
 
 
 class RowFilters:
@@ -45,15 +46,25 @@ class RowFilters:
         anchors = self._values.where("_label = array_min(_restricted)")
         keyed = facts.select("*", F.posexplode(F.array(self._tested)).alias("_label", "_value"))
         matches = spread_join(keyed, anchors, ["_label", "_value"], right_bytes=self._size)
-        return self._passing(matches, from_label=1).select("login", *map(column, facts.columns))
+        return self._passing_later_labels(matches).select("login", *map(column, facts.columns))
 
-    def keep_allowed(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` that the filters of their own ``login`` allow."""
-        logins = broadcast_if_small(self._values.select("login", "_restricted").distinct(), self._size)
-        return self._passing(rows.join(logins, "login"), from_label=0).select(*map(column, rows.columns))
+    def keep_allowed(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
+        """Take out of each fact's ``(block, mask)`` set of users those whose login's filters do not allow it.
 
-    def _passing(self, rows: DataFrame, *, from_label: int) -> DataFrame:
-        for number in range(from_label, len(self._tested) - 1):
+        ``seats`` has the ``login``, ``block`` and ``mask`` of each user. Filters become sets of users too.
+        """
+        held = materialize(spread_join(seats, self._values, "login", right_bytes=self._size, left_is_spread=True))
+        kept = sets
+        for number, tested in enumerate(self._tested[:-1]):
+            granted = union_by(held.where(f"_label = {number}"), "_value").withColumnRenamed("mask", "_granted")
+            free = union_by(held.where(f"NOT array_contains(_restricted, {number})")).withColumnRenamed("mask", "_free")
+            kept = attach(attach(kept.withColumn("_value", tested), granted, ["_value", "block"]), free, "block")
+            kept = kept.withColumn("mask", F.expr("mask & (coalesce(_granted, 0L) | coalesce(_free, 0L))"))
+            kept = kept.where("mask != 0").select(*map(column, sets.columns))
+        return kept
+
+    def _passing_later_labels(self, rows: DataFrame) -> DataFrame:
+        for number in range(1, len(self._tested) - 1):
             allowed = self._values.where(f"_label = {number}").selectExpr("login", "_value", "true AS _allowed")
             rows = (
                 rows.withColumn("_value", self._tested[number])

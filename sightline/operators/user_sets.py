@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import total_bytes
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_sort_key
-from sightline.operators.skew import broadcast_if_small
-from sightline.storage.scratch import materialize_measured
+from sightline.operators.skew import attach, broadcast_if_small
+from sightline.storage.scratch import materialize_measured, materialize_sized
 
 SEATS_PER_BLOCK = 64
 
@@ -54,11 +54,42 @@ class Seating:
         places = broadcast_if_small(self.seats.select("user_id", "block", "mask"), self.size)
         return rows.join(places, "user_id").drop("user_id")
 
+    def outside_all_sets(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``user_id`` is unknown or does not count."""
+        counting = broadcast_if_small(self.seats.where("counts").select("user_id"), self.size)
+        return rows.join(counting, "user_id", "left_anti")
+
     def list_users(self, sets: DataFrame) -> DataFrame:
         """Repeat each row of ``sets`` for every user in its mask, adding ``user_id`` and ``seat``."""
         blocks = self.seats.groupBy("block").agg(ordered_list(F.col("user_id"), "seat").alias("_user_ids"))
-        return (
-            sets.join(broadcast_if_small(blocks, self.size), "block", "left")
-            .selectExpr("* EXCEPT (_user_ids)", "posexplode(_user_ids) AS (seat, user_id)")
-            .where("bit_get(mask, seat) = 1")
+        seated = _with_seats(sets.join(broadcast_if_small(blocks, self.size), "block", "left"))
+        return seated.selectExpr("* EXCEPT (_user_ids)", "_user_ids[seat] AS user_id")
+
+    def list_logins(self, sets: DataFrame, users: DataFrame) -> DataFrame:
+        """The other columns of the stored ``sets``, once for every ``login`` that one of the set's ``users`` has.
+
+        Only a login of several users can come up twice, so only those rows are shuffled to drop repeats.
+        """
+        holders = users.groupBy("login").agg(F.expr("count(*) AS holders"))
+        named = attach(users.select("user_id", "login"), holders, "login", "inner")
+        blocks = self.seats.join(named, "user_id", "left").groupBy("block").agg(
+            ordered_list(F.col("login"), "seat").alias("_logins"),
+            F.expr("bit_or(if(holders = 1, mask, 0L)) AS _sole"),
+            F.expr("bit_or(if(holders > 1, mask, 0L)) AS _shared"),
         )
+        joined = sets.join(broadcast_if_small(*materialize_sized(blocks)), "block")
+
+        def listed(part: str) -> DataFrame:
+            seated = _with_seats(joined.withColumn("mask", F.expr(f"mask & {part}")))
+            return seated.selectExpr(*sets.drop("block", "mask").columns, "_logins[seat] AS login")
+
+        return listed("_sole").union(listed("_shared").distinct())
+
+
+def _with_seats(sets: DataFrame) -> DataFrame:
+    """One row per set bit of ``mask``, with its ``seat``. The n-th set bit is found by bisection on bit counts."""
+    rows = sets.where("mask != 0").selectExpr("*", "explode(sequence(0, bit_count(mask) - 1)) AS _nth", "0 AS seat")
+    for width in (32, 16, 8, 4, 2, 1):
+        bits_below = f"bit_count(mask & ~shiftleft(-1L, seat + {width}))"
+        rows = rows.withColumn("seat", F.expr(f"if({bits_below} <= _nth, seat + {width}, seat)"))
+    return rows.drop("_nth")

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import fetch_by_ids
+from sightline import runtime
+from sightline.functions.columns import Names, as_names
 from sightline.operators.ordering import has_large_group
 from sightline.operators.reach import Reach, resolve_users
 from sightline.operators.sharing import SharingModel, view_all_users
 from sightline.operators.skew import attach, spread_join
 from sightline.operators.user_sets import union_by
+from sightline.storage.scratch import materialize_sized
 
 RECORD = ("object_type", "record_id")
 PAIR = ("object_type", "user_id", "record_id")
@@ -41,10 +43,14 @@ def _grants(reach: Reach, shares: DataFrame, records: DataFrame | None) -> DataF
     return shared.unionByName(reach.of_view_all(records.select(*RECORD).distinct()), allowMissingColumns=True)
 
 
+def visible_sets(reach: Reach, shares: DataFrame, records: DataFrame | None = None, by: Names = RECORD) -> DataFrame:
+    """``(*by, block, mask)``: the set of users who see each record. Without ``records``, view-all is left out."""
+    return union_by(_grants(reach, _distinct_shares(shares), records), *as_names(by))
+
+
 def record_visibility(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Each granted ``(object_type, user_id, record_id)`` once. Without ``records``, view-all is left out."""
-    sets = union_by(_grants(reach, _distinct_shares(shares), records), *RECORD)
-    return reach.seating.list_users(sets).select(*PAIR)
+    return reach.seating.list_users(visible_sets(reach, shares, records)).select(*PAIR)
 
 
 def user_share_access(model: SharingModel, shares: DataFrame) -> DataFrame:
@@ -80,8 +86,23 @@ def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | Non
 
 
 def _known_sets(reach: Reach, known: DataFrame, shares: DataFrame) -> DataFrame:
-    """The ``known`` pairs of the shared records as sets, which are far fewer rows to shuffle."""
-    return reach.seating.as_sets(fetch_by_ids(known.select(*PAIR), shares, RECORD))
+    """The ``known`` pairs as sets, which merge before any shuffle. Few shared records also filter them first."""
+    touched, size = materialize_sized(shares.select(*RECORD).distinct())
+    if size <= runtime.broadcast_bytes(known.sparkSession):
+        known = known.join(F.broadcast(touched), list(RECORD), "left_semi")
+    return reach.seating.as_sets(known.select(*PAIR))
+
+
+def lost_visibility(reach: Reach, known: DataFrame, granted: DataFrame) -> DataFrame:
+    """The ``known`` pairs that ``granted``, the ``visible_sets`` under ``reach``, do not hold."""
+    sets = (
+        reach.seating.as_sets(known.select(*PAIR))
+        .unionByName(granted.withColumnRenamed("mask", "granted"), allowMissingColumns=True)
+        .groupBy(*RECORD, "block")
+        .agg(F.expr("bit_or(mask) & ~coalesce(bit_or(granted), 0L) AS mask"))
+    )
+    withdrawn = reach.seating.list_users(sets).select(*PAIR)
+    return withdrawn.union(reach.seating.outside_all_sets(known).select(*PAIR))
 
 
 def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
@@ -93,7 +114,7 @@ def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFra
         .groupBy(*RECORD, "block")
         .agg(F.expr("bit_or(mask) & ~coalesce(bit_or(known), 0L) AS mask"))
     )
-    return reach.seating.list_users(sets.where("mask != 0")).select(*PAIR)
+    return reach.seating.list_users(sets).select(*PAIR)
 
 
 def gained_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:

@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from sightline.jobs.extracts import backfill_extracts, extract_full, extract_incremental, write_month_ends
+from pyspark.sql import functions as F
+
+from sightline.functions.columns import column
+from sightline.functions.times import epoch_seconds
+from sightline.jobs.extracts import (
+    backfill_extracts,
+    extract_full,
+    extract_incremental,
+    extract_objects,
+    write_month_ends,
+)
+from sightline.jobs.replicas import reconcile_replica
 from sightline.operators import changes, history, profiling
 from sightline.operators.grouping import first_and_last
-from sightline.operators.joins import fetch_by_ids
+from sightline.operators.joins import fetch_by_ids, union_all
 from sightline.operators.ordering import list_batches
 from sightline.plans import deployment
+from sightline.sources.csv_files import read_csv
 from sightline.sources.extracts import read_extracts
+from sightline.sources.objects import CRM_OBJECTS
 from sightline.sources.warehouse import read_table
 from sightline.storage.scratch import scratch_path
 
@@ -26,6 +38,8 @@ __all__ = [
     "full_extract_job",
     "incremental_extract_job",
     "month_end_snapshots",
+    "replica_reconciliation_job",
+    "sharing_model_extract_job",
 ]
 
 _TEXT_FIELDS = ("owner_id", "modified_by_id", "record_name", "territory", "product_line", "stage")
@@ -69,6 +83,33 @@ def extract_backfill(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def sharing_model_extract_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Extract every object of the sharing model, and return each record with its header, as the files hold it."""
+    run_at, output = deployment.FULL_EXTRACT_AT, scratch_path(spark, "objects")
+    folders = extract_objects(spark, warehouse=warehouse, output=output, run_at=run_at, objects=list(CRM_OBJECTS))
+    extracts = {name: read_csv(spark, folder) for name, folder in folders.items()}
+    return union_all(
+        records.select(
+            F.lit(epoch_seconds(run_at)).cast("bigint").alias("run_epoch"),
+            F.lit(name).alias("object_name"),
+            F.lit(records.columns).alias("field_names"),
+            F.array(*map(column, records.columns)).alias("field_values"),
+        )
+        for name, records in extracts.items()
+    )
+
+
+def replica_reconciliation_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Build a replica from a full extract and two months of nightly ones, and say where it has drifted."""
+    return reconcile_replica(
+        spark,
+        warehouse=warehouse,
+        output=scratch_path(spark, "replica"),
+        full_run=deployment.REPLICA_STARTED_AT,
+        last_run=deployment.LAST_BACKFILL_RUN,
+    )
+
+
 def changed_id_batches(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ids changed in the look-back window, cut into ordered request batches per object type."""
     end = deployment.INCREMENTAL_EXTRACT_AT

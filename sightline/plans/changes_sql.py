@@ -136,3 +136,48 @@ SELECT object_type, field, count(value) AS filled, count(DISTINCT value) AS dist
 FROM field_values JOIN versions USING (delivery_id)
 WHERE field NOT IN ('system_modstamp', 'is_deleted', 'amount', 'close_date') GROUP BY ALL
 """
+
+REPLICA_RECONCILIATION = f"""
+WITH {VERSIONS}, {LIVE},
+runs AS (
+    SELECT *, greatest(date_trunc('day', system_modstamp) + INTERVAL 1 DAY, TIMESTAMP '2024-02-01') AS run_at
+    FROM versions
+),
+extracted AS (
+    FROM runs WHERE arrived_at < run_at AND run_at <= TIMESTAMP '2024-04-01'
+    QUALIFY row_number() OVER (PARTITION BY run_at, record_id {_NEWEST_FIRST}) = 1
+),
+replica AS (
+    FROM extracted WHERE is_deleted IS DISTINCT FROM 'true'
+    QUALIFY row_number() OVER (PARTITION BY record_id {_NEWEST_FIRST}) = 1
+),
+contents AS (SELECT delivery_id, row(*COLUMNS(* EXCLUDE (delivery_id, arrived_at))) AS fields FROM versions)
+SELECT record_id,
+       CASE WHEN r.delivery_id IS NULL THEN 'missing' WHEN s.delivery_id IS NULL THEN 'ghost'
+            WHEN r.fields IS DISTINCT FROM s.fields THEN 'stale' ELSE 'current' END AS status,
+       r.delivery_id AS replica_delivery_id, s.delivery_id AS source_delivery_id
+FROM (FROM replica JOIN contents USING (delivery_id)) r
+FULL JOIN (FROM live JOIN contents USING (delivery_id)) s USING (record_id)
+"""
+
+_STAMPED_SHARES = f"""(
+    SELECT * REPLACE (strftime({utc("created_at")}, {_INSTANT_FORMAT}) AS created_at) FROM record_shares
+)"""
+_OBJECTS = {
+    "User": "(SELECT * EXCLUDE other_manager_ids FROM crm_users)",
+    "UserRole": "crm_roles",
+    "Group": "(SELECT * EXCLUDE member_ids FROM crm_groups)",
+    "GroupMember": "(SELECT group_id, unnest(member_ids) AS member_id FROM crm_groups)",
+    "PermissionSet": "(SELECT * EXCLUDE object_permissions FROM permission_sets)",
+    "ObjectPermissions": "(SELECT permission_set_id, unnest(object_permissions, max_depth := 2) FROM permission_sets)",
+    "Share": _STAMPED_SHARES,
+}
+
+SHARING_MODEL_EXTRACT = "UNION ALL".join(
+    f"""
+    SELECT CAST(1712620800 AS BIGINT) AS run_epoch, '{name}' AS object_name,
+           json_keys(to_json(cells)) AS field_names, [*COLUMNS(*)] AS field_values
+    FROM (SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '') FROM {source}) cells
+    """
+    for name, source in _OBJECTS.items()
+)

@@ -24,6 +24,7 @@ FULL_EXTRACT_AT = datetime(2024, 4, 9, tzinfo=UTC)
 INCREMENTAL_EXTRACT_AT = datetime(2024, 3, 25, tzinfo=UTC)
 FIRST_BACKFILL_RUN = datetime(2024, 1, 2, tzinfo=UTC)
 LAST_BACKFILL_RUN = datetime(2024, 4, 1, tzinfo=UTC)
+REPLICA_STARTED_AT = datetime(2024, 2, 1, tzinfo=UTC)
 VISIBILITY_STORED_AT = datetime(2024, 3, 1, tzinfo=UTC)
 
 DEALS_MANIFEST = """{"columns": [

@@ -11,10 +11,11 @@ from sightline.operators import expressions, filter_sync, grants, row_security
 from sightline.operators.audits import overexposure
 from sightline.operators.changes import live_records
 from sightline.operators.grant_scores import score_grants
+from sightline.operators.visibility import visible_sets
 from sightline.plans.deployment import LABELS, TENANT, VARIABLE
 from sightline.plans.hierarchy import line_organisation
 from sightline.plans.membership import known_users
-from sightline.plans.visibility import record_visibility
+from sightline.plans.visibility import visibility_inputs
 from sightline.runtime import concurrently
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
@@ -36,6 +37,7 @@ __all__ = [
     "missing_filter_values",
     "plan_filter_changes",
     "ragged_filters_sync_job",
+    "staff_grant_scores",
     "unusual_grant_scores",
     "variable_filters_sync_job",
 ]
@@ -151,13 +153,14 @@ def apply_bridge_filters(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def filter_overexposure(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many records each login's row filters show that the CRM's own sharing rules would hide."""
-    filters, visibility = concurrently(
+    filters, (reach, shares, versions) = concurrently(
         spark,
         lambda: row_security.RowFilters(_grants(spark, warehouse), _RECORD_LABELS),
-        lambda: record_visibility(spark, warehouse),
+        lambda: visibility_inputs(spark, warehouse),
     )
     records = _records(spark, warehouse, "record_id", *filters.columns)
-    return overexposure(filters, records, read_table(spark, warehouse, "crm_users"), visibility)
+    sets = visible_sets(reach, shares, versions, by="record_id")
+    return overexposure(filters, records, read_table(spark, warehouse, "crm_users"), reach.seating, sets)
 
 
 def unusual_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -166,6 +169,12 @@ def unusual_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return score_grants(_grants(spark, warehouse), users, roles)
 
 
+def staff_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How unusual each of the grants that the staff handed in for an access review is among role peers."""
+    users, roles, rows = (read_table(spark, warehouse, name) for name in ("crm_users", "crm_roles", "staff_grants"))
+    return score_grants(grants.grants_from_columns(rows, LABELS, "login"), users, roles)
+
+
 def _trial_run(spark: SparkSession, warehouse: str) -> dict:
     """Arguments for a lenient sync of the main tenant into a state of its own."""
     run = scratch_path(spark, "filter-sync")

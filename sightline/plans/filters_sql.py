@@ -2,7 +2,7 @@
 
 from sightline.plans.common_sql import LIVE, PARSED_LINES, TOTAL_AMOUNT
 from sightline.plans.hierarchy_sql import LINE_CLOSURE
-from sightline.plans.membership_sql import KNOWN_USERS
+from sightline.plans.membership_sql import IS_VALID_LOGIN, KNOWN_USERS
 from sightline.plans.visibility_sql import VISIBILITY
 
 COLUMN_GRANTS = """grants AS (
@@ -179,3 +179,23 @@ held AS (
 {ACTIONS}
 SELECT 'var_reach' AS variable_id, * FROM actions
 """
+
+TENANT_PROVISIONING = f"""
+WITH RECURSIVE {LINE_CLOSURE},
+grants AS (
+    SELECT DISTINCT login, 'owner' AS label_name, node AS value, false AS bridged
+    FROM line_closure JOIN crm_users ON user_id = ancestor WHERE is_active = 'true' AND {IS_VALID_LOGIN}
+),
+{COMPILED},
+members AS (FROM service_users WHERE realm = 'main'),
+held AS (
+    SELECT DISTINCT login, uri, body FROM (SELECT login, unnest(filter_uris) AS uri FROM members)
+    JOIN service_objects USING (uri) WHERE object_type = 'user_filter' AND tenant_id = 'main'
+)
+SELECT login,
+       CASE WHEN login NOT IN (SELECT login FROM members) THEN 'add'
+            WHEN expression IS NULL AND login <> 'sync.bot@example.com' THEN 'remove' ELSE 'keep' END AS action,
+       expression, count(uri) FILTER ((body = expression) IS NOT TRUE) AS filters_dropped
+FROM (SELECT login FROM compiled UNION SELECT login FROM members)
+LEFT JOIN compiled USING (login) LEFT JOIN held USING (login) GROUP BY login, expression
+"""

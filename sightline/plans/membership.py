@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.jobs.membership import check_user_feed
 from sightline.jobs.nightly import refresh_tenant
+from sightline.jobs.provisioning import provision_tenant
 from sightline.operators import membership
 from sightline.operators.audits import leaver_memberships
 from sightline.operators.joins import diff_rows
@@ -20,6 +21,7 @@ __all__ = [
     "membership_row_diff",
     "nightly_tenant_refresh",
     "normalize_user_feed",
+    "tenant_provisioning_job",
 ]
 
 _MEMBERSHIP = ("tenant_id", "login", "role_name")
@@ -54,7 +56,13 @@ def nightly_tenant_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the main tenant's nightly chain, and report what each member can then see."""
     run = scratch_path(spark, "nightly")
     return refresh_tenant(
-        spark, warehouse=warehouse, state=f"{run}/state", output=f"{run}/output", tenant=TENANT, whitelist=[
-            SYNC_ACCOUNT
-        ]
+        spark, warehouse=warehouse, state=f"{run}/state", output=f"{run}/output", tenant=TENANT, caller=SYNC_ACCOUNT
+    )
+
+
+def tenant_provisioning_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Provision the main tenant from the CRM's active users, and return each login's action and filter."""
+    run = scratch_path(spark, "provisioning")
+    return provision_tenant(
+        spark, warehouse=warehouse, state=f"{run}/state", reports=f"{run}/reports", tenant=TENANT, caller=SYNC_ACCOUNT
     )

@@ -7,10 +7,10 @@ from sightline.plans.hierarchy_sql import LINE_CLOSURE
 from sightline.plans.visibility_sql import VISIBILITY
 
 _WORD = f"[^@{WHITE_SPACE}]+"
-_IS_VALID = rf"regexp_full_match(login, '{_WORD}@{_WORD}\.{_WORD}')"
+IS_VALID_LOGIN = rf"regexp_full_match(login, '{_WORD}@{_WORD}\.{_WORD}')"
 
 VALID_ROWS = f"""valid_rows AS (
-    SELECT * REPLACE (coalesce(email, login) AS email) FROM user_feed WHERE {_IS_VALID}
+    SELECT * REPLACE (coalesce(email, login) AS email) FROM user_feed WHERE {IS_VALID_LOGIN}
 )"""
 
 # Needs `routed`, the valid rows under the tenant each goes to, and `synced`, the ids of the tenants to sync.
@@ -34,7 +34,7 @@ synced AS (SELECT 'main'),
 NORMALIZE_USER_FEED = f"""
 SELECT line_id, tenant_id, login, first_name, last_name, coalesce(email, login) AS email, role_name,
        sso_provider, 'corp' AS directory_name,
-       CASE WHEN login IS NULL THEN 'missing_login' WHEN NOT {_IS_VALID} THEN 'bad_login' END AS problem
+       CASE WHEN login IS NULL THEN 'missing_login' WHEN NOT {IS_VALID_LOGIN} THEN 'bad_login' END AS problem
 FROM user_feed
 """
 

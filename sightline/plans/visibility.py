@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.jobs.visibility import refresh_visibility
+from sightline.jobs.visibility import refresh_visibility, revoke_visibility
 from sightline.operators import audiences, reach, sharing, visibility
 from sightline.operators.reach import Reach
 from sightline.operators.role_mining import candidate_groups
@@ -25,11 +25,13 @@ __all__ = [
     "role_mining",
     "share_removal_impact",
     "sharing_model_audit",
+    "team_role_mining",
     "user_share_access",
     "view_all_pairs",
     "view_all_users",
     "visibility_explained",
     "visibility_refresh",
+    "visibility_revocation",
 ]
 
 
@@ -65,6 +67,12 @@ def visibility_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     return refresh_visibility(spark, warehouse=warehouse, table=table, since=VISIBILITY_STORED_AT)
 
 
+def visibility_revocation(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Who loses which record as shares are deleted, users change role and members leave groups."""
+    run = scratch_path(spark, "revocation")
+    return revoke_visibility(spark, warehouse=warehouse, table=f"{run}/table", reports=f"{run}/reports")
+
+
 def user_share_access(spark: SparkSession, warehouse: str) -> DataFrame:
     """The access that shares to single users give, directly or by inheritance up the role tree."""
     model = read_sharing_model(spark, warehouse)
@@ -120,3 +128,9 @@ def role_mining(spark: SparkSession, warehouse: str) -> DataFrame:
     """Candidate groups of users who are given the same records, and how many shares each would save."""
     shares, users = (read_table(spark, warehouse, name) for name in ("record_shares", "crm_users"))
     return candidate_groups(shares, users, min_similarity=GROUP_SIMILARITY)
+
+
+def team_role_mining(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The working teams behind the shares to people who work on a record, as candidate groups."""
+    shares, users = (read_table(spark, warehouse, name) for name in ("team_shares", "crm_users"))
+    return candidate_groups(shares, users)

@@ -159,3 +159,37 @@ UNION SELECT group_id, 'unknown_member' FROM listed
       USING (member_id)
 UNION SELECT top_group_id, 'cycle' FROM walk JOIN nesting USING (group_id) WHERE member_id = top_group_id
 """
+
+_LAST_CHANGE = "ORDER BY changed_at DESC, change_id DESC) = 1"
+
+VISIBILITY_REVOCATION = f"""
+WITH moves AS (
+    FROM sharing_changes WHERE change_type = 'role_changed'
+    QUALIFY row_number() OVER (PARTITION BY subject_id {_LAST_CHANGE}
+),
+memberships AS (
+    SELECT subject_id, list(target_id) AS named, list(target_id) FILTER (change_type = 'member_joined') AS joined
+    FROM (
+        FROM sharing_changes WHERE change_type IN ('member_joined', 'member_left') AND target_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY subject_id, target_id {_LAST_CHANGE}
+    ) GROUP BY ALL
+),
+users_after AS (
+    SELECT u.* REPLACE (if(change_id IS NULL, role_id, target_id) AS role_id)
+    FROM crm_users u LEFT JOIN moves ON subject_id = user_id
+),
+groups_after AS (
+    SELECT g.* REPLACE (
+        list_concat([id FOR id IN member_ids IF list_contains(named, id) IS NOT TRUE], joined) AS member_ids
+    ) FROM crm_groups g LEFT JOIN memberships ON subject_id = group_id
+),
+shares_after AS (
+    FROM record_shares ANTI JOIN (FROM sharing_changes WHERE change_type = 'share_deleted') ON subject_id = share_id
+)
+FROM ({RECORD_VISIBILITY})
+EXCEPT
+FROM (
+    WITH crm_users AS (FROM users_after), crm_groups AS (FROM groups_after), record_shares AS (FROM shares_after)
+    FROM ({RECORD_VISIBILITY})
+)
+"""

@@ -3,19 +3,23 @@
     <extracts>/object_type=<type>/run_epoch=<seconds>/*.csv    fully quoted, with a header
     <logs>/log=<field>/extract=<id>/*.csv                      headerless
 
-A write replaces only the innermost folders that it has rows for. Repeating it therefore adds nothing
-twice, and it never touches what other runs or extracts wrote. A type without rows in a run gets no folder.
+A write replaces only its own innermost folders. Repeating it therefore adds nothing twice, and it never
+touches what other runs or extracts wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.functions.columns import quoted
 from sightline.functions.times import as_text
+from sightline.runtime import concurrently
 from sightline.sources.csv_files import csv_writer, read_csv
+from sightline.storage import files
 
 LOG_COLUMNS = ("field", "value", "record_id", "system_modstamp", "source")
 
@@ -29,6 +33,31 @@ def write_extracts(rows: DataFrame, path: str) -> None:
     _replace_partitions(csv_writer(as_text(rows), quote_all=True), path, "object_type", "run_epoch")
 
 
+def extract_folder(spark: SparkSession, path: str, object_type: str, run_epoch: int) -> str:
+    """Where the extract of one type and run lies."""
+    return f"{path}/{files.partition_folder(spark, 'object_type', object_type)}/run_epoch={run_epoch}"
+
+
+def run_folders(spark: SparkSession, path: str, run_epoch: int) -> list[str]:
+    """The extracts that a run has so far."""
+    return [f"{path}/{name}" for name in files.find_paths(spark, path, f"object_type=*/run_epoch={run_epoch}")]
+
+
+def write_extract(records: DataFrame, folder: str) -> None:
+    """Write one extract. It has a header even if there are no ``records``."""
+    files.check_replaceable(records.sparkSession, folder)
+    csv_writer(as_text(records), quote_all=True).save(folder, mode="overwrite")
+
+
+def write_run(rows: DataFrame, path: str, run_epoch: int, due: Iterable[str]) -> None:
+    """Write one run's extract of each ``object_type`` in one pass. ``due`` folders without rows get a bare header."""
+    spark, written = rows.sparkSession, Observation()
+    noted = rows.observe(written, F.collect_set("object_type").alias("types"))
+    write_extracts(noted.withColumn("run_epoch", F.lit(run_epoch)), path)
+    empty = set(due) - {extract_folder(spark, path, name, run_epoch) for name in written.get["types"]}
+    concurrently(spark, *(partial(write_extract, rows.drop("object_type").limit(0), folder) for folder in empty))
+
+
 def read_extracts(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The rows of all extracts under ``path``: ``run_epoch``, ``object_type`` and the ``fields`` as text."""
     schema = ", ".join([*(f"{quoted(name)} string" for name in fields), "object_type string", "run_epoch bigint"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import all_of
 from sightline.sources.warehouse import read_table
 from sightline.storage.snapshots import Snapshots
 
@@ -15,10 +14,11 @@ _PERSON = ("login", "user_uri", "first_name", "last_name", "email", "sso_provide
 _EXPORTED = {
     "directory": ("service_users", "realm = 'directory'", _PERSON),
     "members": ("service_users", "realm != 'directory'", ("realm AS tenant_id", *_PERSON, "role_name")),
+    # A list with a null login belongs to every member who has its user_uri.
     "filter_holders": (
         "service_users",
         "realm != 'directory'",
-        ("realm AS tenant_id", "user_uri", "filter_uris"),
+        ("realm AS tenant_id", "user_uri", "filter_uris", "login"),
     ),
     "user_filters": (
         "service_objects",
@@ -54,18 +54,22 @@ class ServiceState:
         """The current version of a table, or only its rows of one ``tenant``."""
         source, condition, columns = _EXPORTED[name]
         rows = read_table(self._spark, self._warehouse, source).where(condition).selectExpr(*columns)
-        if committed := self._snapshots and self._snapshots.latest(name):
-            rows = self._spark.read.schema(rows.schema).parquet(committed)
-        return rows if tenant is None else rows.where(F.col("tenant_id") == tenant)
+        folders = self._snapshots.folders(name) if self._snapshots else {}
+        read = self._spark.read.schema(rows.schema).parquet
+        if tenant is not None:
+            newest = folders.get(tenant) or folders.get(None)
+            return (read(newest) if newest else rows).where(F.col("tenant_id") == tenant)
+        if whole := folders.pop(None, None):
+            rows = read(whole)
+        return rows.where(~F.col("tenant_id").isin(*folders)).union(read(*folders.values())) if folders else rows
 
-    def replacing(self, name: str, rows: DataFrame, **scope: str) -> DataFrame:
-        """A table with ``rows`` in place of those that have the column values given in ``scope``."""
-        values = {key: F.lit(value) for key, value in scope.items()}
-        in_scope = all_of(F.col(key).eqNullSafe(value) for key, value in values.items())
-        return self.table(name).where(~in_scope).unionByName(rows.withColumns(values))
+    def commit(self, tenant: str | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Make new versions of ``tables`` current, all in one step, and return them as written.
 
-    def commit(self, **tables: DataFrame) -> None:
-        """Make new versions of ``tables`` current, all in one step."""
+        With a ``tenant`` they hold only that tenant's rows, and no other tenant's are written or touched.
+        """
         if self._snapshots is None:
             raise ValueError("a state folder is needed to change the service's tables")
-        self._snapshots.commit(**tables)
+        if tenant is not None:
+            tables = {name: rows.withColumn("tenant_id", F.lit(tenant)) for name, rows in tables.items()}
+        return self._snapshots.commit(tenant, **tables)

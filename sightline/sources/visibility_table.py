@@ -1,43 +1,89 @@
-"""A stored table of ``(object_type, user_id, record_id)`` that grows by numbered additions."""
+"""A stored table of ``(object_type, user_id, record_id)`` that grows by numbered additions.
 
-from __future__ import annotations
+    <path>/additions=<first>-<last>/bucket=<n>/...
+
+All pairs of a record lie in one bucket, sorted by record, so a small batch reads few of them. Every
+``FOLDED_AT_ONCE`` additions are folded into one folder, and so are that many folded ones, which keeps the
+folders few while each pair is rewritten only a few times. A folder replaces those whose numbers it spans.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sightline.operators.visibility import PAIR
+from sightline import runtime
+from sightline.operators.joins import union_all
+from sightline.operators.visibility import PAIR, RECORD
 from sightline.storage import files
 
-_SCHEMA = ", ".join(f"{name} string" for name in PAIR)
-_PREFIX = "addition="
+FOLDED_AT_ONCE = 16
+
+_SCHEMA = ", ".join([*(f"{name} string" for name in PAIR), "bucket int"])
+_PREFIX = "additions="
+_BUCKETS_MARKER = "_buckets-"
 
 
 class VisibilityTable:
-    """Parquet folders ``<path>/addition=<n>`` that share no pair. Stored pairs are never rewritten."""
+    """The table at ``path``. A new one gets as many buckets as the session has shuffle partitions."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        markers = files.find_paths(spark, path, f"{_BUCKETS_MARKER}*")
+        self._buckets = int(markers[0].removeprefix(_BUCKETS_MARKER)) if markers else runtime.task_count(spark)
+
+    def exists(self) -> bool:
+        """Whether anything has been stored. A write that was stopped midway does not count."""
+        return bool(self._spans())
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All stored pairs, or only those in the buckets of the records that ``near`` names."""
+        pairs = self._pairs(self._spans())
+        if near is not None:
+            pairs = pairs.where(F.col("bucket").isin(near.select(F.collect_set(self._bucket())).first()[0]))
+        return pairs.select(*PAIR)
+
+    def add(self, pairs: DataFrame) -> DataFrame:
+        """Store ``pairs``, none of which the table has yet, as the next addition, and return them as stored."""
+        number = self._next_number()
+        added = self._write(pairs, number, number)
+        folded = 1
+        while number and number % (folded * FOLDED_AT_ONCE) == 0:
+            folded *= FOLDED_AT_ONCE
+        if len(spans := [span for span in self._spans() if span[0] > number - folded]) > 1:
+            self._write(self._pairs(spans), spans[-1][0], number)
+        return added
+
+    def replace(self, pairs: DataFrame) -> None:
+        """Make ``pairs`` the whole table, in one step."""
+        self._write(pairs, 0, self._next_number())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*RECORD), F.lit(self._buckets)).cast("int")
 
-    def _folder(self, number: int) -> str:
-        return f"{self._path}/{_PREFIX}{number}"
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self._path}/{_PREFIX}{first}-{last}"
 
-    def additions(self) -> list[int]:
-        """The numbers of the finished additions. One that was stopped midway does not count."""
-        names = files.list_names(self._spark, self._path)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        return [number for number in numbers if files.is_finished(self._spark, self._folder(number))]
+    def _spans(self) -> list[tuple[int, int]]:
+        """The finished folders that no other replaces, newest first."""
+        names = files.find_paths(self._spark, self._path, f"{_PREFIX}*")
+        stored = [tuple(map(int, name.removeprefix(_PREFIX).split("-"))) for name in names]
+        spans: list[tuple[int, int]] = []
+        for first, last in sorted(stored, key=lambda span: (-span[1], span[0])):
+            if (not spans or last < spans[-1][0]) and files.is_finished(self._spark, self._folder(first, last)):
+                spans.append((first, last))
+        return spans
 
-    def read(self) -> DataFrame:
-        """All stored pairs."""
-        return files.read_folders(self._spark, [self._folder(number) for number in self.additions()], _SCHEMA)
+    def _next_number(self) -> int:
+        return max((last + 1 for _, last in self._spans()), default=0)
 
-    def add(self, number: int, missing_from: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store as addition ``number`` the pairs that ``missing_from`` finds the table to lack; return them.
+    def _pairs(self, spans: list[tuple[int, int]]) -> DataFrame:
+        folders = [[self._folder(*span)] for span in spans] or [[]]
+        return union_all(files.read_folders(self._spark, folder, _SCHEMA) for folder in folders)
 
-        Repeating a finished addition changes nothing, and repeating a stopped one completes it.
-        """
-        if files.is_finished(self._spark, self._folder(number)):
-            return self._spark.read.parquet(self._folder(number))
-        return files.write_table(missing_from(self.read()), self._folder(number))
+    def _write(self, pairs: DataFrame, first: int, last: int) -> DataFrame:
+        files.touch(self._spark, f"{self._path}/{_BUCKETS_MARKER}{self._buckets}")
+        clustered = pairs.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        ordered = clustered.sortWithinPartitions("bucket", *RECORD)
+        return files.write_table(ordered, self._folder(first, last), "bucket").drop("bucket")

@@ -35,6 +35,10 @@ SCHEMAS = {
         line_id bigint, tenant_id string, customer_code string, login string, first_name string,
         last_name string, email string, initial_password string, role_name string, sso_provider string""",
     "filter_grants": "login string, territory string, product_line string, team string",
+    "sharing_changes": """
+        change_id bigint, changed_at timestamp, change_type string, subject_id string, target_id string""",
+    "team_shares": "share_id string, object_type string, record_id string, principal_id string, row_cause string",
+    "staff_grants": "login string, territory string, product_line string, team string",
     "staged_lines": "line_id bigint, folder string, file_name string, line_text string",
 }
 
@@ -50,8 +54,8 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def read_all_columns(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a table with whatever columns its files have, those that are declared with their declared type."""
+    """Read a table with every column that any of its files has; declared ones get their declared type."""
     path = table_path(warehouse, name)
-    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
-    fields = [declared.get(field.name, field) for field in spark.read.parquet(path).schema]
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])} if name in SCHEMAS else {}
+    fields = [declared.get(field.name, field) for field in spark.read.parquet(path, mergeSchema=True).schema]
     return spark.read.schema(StructType(fields)).parquet(path)

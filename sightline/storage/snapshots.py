@@ -1,7 +1,8 @@
 """State that a job reads and then replaces, kept as numbered folders of plain Parquet tables.
 
-    <root>/00000007/<table>/...
-    <root>/00000007/_COMMITTED
+    <root>/00000007-<tag>/<table>/...           a whole table
+    <root>/00000008-<tag>/<table>@<scope>/...   only the rows of one scope, such as a tenant, whose name is in hex
+    <root>/00000008-<tag>/_COMMITTED
 
 A snapshot counts only once its marker exists, so the tables of one commit appear together, and a job
 that stops midway leaves the state as it was. Nothing is overwritten or deleted here.
@@ -9,6 +10,7 @@ that stops midway leaves the state as it was. Nothing is overwritten or deleted
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.runtime import concurrently
 from sightline.storage import files
 
-_CLAIM = "_STARTED"
 _MARKER = "_COMMITTED"
 
+# The current folders of a table: the whole one under None, and those of the scopes committed after it.
+Folders = dict[str | None, str]
+
 
 class Snapshots:
     """The snapshots under ``root``, as one job sees them."""
@@ -26,43 +30,51 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        self._read: dict[str, str | None] = {}
-
-    def _numbers(self) -> list[str]:
-        return [name for name in files.list_names(self._spark, self._root) if name.isdigit()]
-
-    def _find(self, table: str) -> str | None:
-        for number in reversed(self._numbers()):
-            path = f"{self._root}/{number}/{table}"
-            if files.exists(self._spark, path) and files.exists(self._spark, f"{self._root}/{number}/{_MARKER}"):
-                return path
-        return None
-
-    def _claim_folder(self) -> str:
-        number = max(map(int, self._numbers()), default=0) + 1
-        while not files.touch(self._spark, f"{self._root}/{number:08d}/{_CLAIM}"):
-            number += 1
-        return f"{self._root}/{number:08d}"
+        self._read: dict[str, Folders] = {}
+
+    def _find(self, table: str) -> Folders:
+        found: Folders = {}
+        for path in reversed(files.find_paths(self._spark, self._root, f"[0-9]*/{{{table},{table}@*}}")):
+            number, name = path.split("/")
+            scope = None if name == table else bytes.fromhex(name.partition("@")[2]).decode()
+            if scope not in found and files.exists(self._spark, f"{self._root}/{number}/{_MARKER}"):
+                found[scope] = f"{self._root}/{path}"
+                if scope is None:
+                    break
+        return found
+
+    def _new_folder(self) -> str:
+        """Jobs that commit at the same moment may take the same number, so each adds a tag of its own."""
+        taken = [int(name[:8]) for name in files.list_names(self._spark, self._root) if name[:8].isdigit()]
+        return f"{self._root}/{max(taken, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def folders(self, table: str) -> Folders:
+        """The committed folders that make up ``table`` now."""
+        found = self._find(table)
+        self._read.setdefault(table, found)
+        return dict(found)
 
     def latest(self, table: str) -> str | None:
-        """The path of the newest committed version of ``table``, if it has one."""
-        path = self._find(table)
-        self._read.setdefault(table, path)
-        return path
+        """The path of the newest committed version of a table that is only ever written whole, if it has one."""
+        return self.folders(table).get(None)
 
-    def commit(self, **tables: DataFrame) -> None:
-        """Write new versions of ``tables`` and make them current in one step.
+    def commit(self, scope: str | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write new versions of ``tables``, or of their rows of one ``scope``, and make them current in one step.
 
-        Fails if another job has committed one of them since this one first read it, rather than undo that.
+        Returns the written tables. Fails if another job has committed any of the same rows since this one first
+        read them, rather than undo that. Commits to different scopes do not get in each other's way.
         """
-        folder = self._claim_folder()
-        paths = {name: f"{folder}/{name}" for name in tables}
-        concurrently(self._spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+        folder = self._new_folder()
+        paths = {name: f"{folder}/{name}" + ("" if scope is None else f"@{scope.encode().hex()}") for name in tables}
+        written = concurrently(self._spark, *(partial(files.write_table, tables[name], paths[name]) for name in tables))
         for name in tables.keys() & self._read.keys():
-            if self._find(name) != self._read[name]:
+            changed = {each for each, _ in self._find(name).items() ^ self._read[name].items()}
+            if changed if scope is None else changed & {None, scope}:
                 raise RuntimeError(f"another job changed {name} in {self._root} meanwhile; run this one again")
         self._publish(folder)
-        self._read |= paths
+        for name in tables.keys() & self._read.keys():
+            self._read[name] = ({} if scope is None else self._read[name]) | {scope: paths[name]}
+        return dict(zip(tables, written, strict=True))
 
     def _publish(self, folder: str) -> None:
         files.touch(self._spark, f"{folder}/{_MARKER}")

@@ -45,5 +45,6 @@ def maintain_current_records(spark: SparkSession, *, feed: Feed, output: str) ->
 
     A deletion is stored as a tombstone, so an older version that arrives after it cannot revive the record.
     """
-    feed.run(feed.read(spark, _VERSIONS).writeStream.foreachBatch(_latest_versions_table(spark, output).upsert))
+    table = _latest_versions_table(spark, output)
+    feed.run(feed.read(spark, _VERSIONS).writeStream.foreachBatch(lambda versions, _batch_id: table.upsert(versions)))
     return read_current_records(spark, output)

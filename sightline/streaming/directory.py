@@ -52,8 +52,10 @@ def upsert_directory(spark: SparkSession, *, feed: Feed, warehouse: str, output:
     table.start_with(_with_lines(accounts.withColumn("line_id", F.lit(None).cast("bigint"))))
 
     def upsert_batch(users: DataFrame, batch_id: int) -> None:
-        files.write_table(users.where("problem IS NOT NULL"), f"{reports}/rejected_users/batch={batch_id}")
-        table.upsert(_with_lines(users.where("problem IS NULL")), batch_id)
+        # Batch ids begin anew with each checkpoint, and so does the id of the stream.
+        batch = f"stream={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/batch={batch_id}"
+        files.write_table(users.where("problem IS NOT NULL"), f"{reports}/rejected_users/{batch}")
+        table.upsert(_with_lines(users.where("problem IS NULL")))
 
     feed.run(normalize_users(feed.read(spark, SCHEMAS["user_feed"])).writeStream.foreachBatch(upsert_batch))
     return read_directory(spark, output)

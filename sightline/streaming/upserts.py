@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sightline.storage import files
 
 # Once this many batches of changes have piled up, the next batch is folded with them into a full table.
 CHANGES_BEFORE_FOLD = 20
 
+_DIGITS = 12
+
 
 class UpsertTable:
     """The newest folder ``<version>-full`` under ``path``, merged with the ``<version>-changes`` after it.
@@ -19,14 +22,16 @@ class UpsertTable:
     on repeats, and then neither batch boundaries nor a replayed batch can change the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
 
     def _version(self, number: int) -> str:
-        return f"{self._path}/{number:012d}"
+        return f"{self._path}/{number:0{_DIGITS}d}"
 
     def _current_folders(self) -> list[str]:
         folders = []
@@ -49,12 +54,11 @@ class UpsertTable:
         if not self._current_folders():
             files.write_table(rows, f"{self._version(0)}-full")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table, unless that batch has already been stored."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge a batch into the table as its next version, whichever stream or job the batch comes from."""
         folders = self._current_folders()
-        stem = self._version(batch_id + 1)
-        if any(folder.startswith(stem) for folder in folders):
-            return
+        names = files.list_names(self._spark, self._path)
+        stem = self._version(max((int(name[:_DIGITS]) for name in names if name[:_DIGITS].isdigit()), default=0) + 1)
         if len(folders) < CHANGES_BEFORE_FOLD:
             files.write_table(self._merge(rows), f"{stem}-changes")
         else:

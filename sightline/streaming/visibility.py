@@ -17,14 +17,15 @@ def stream_visibility(spark: SparkSession, *, feed: Feed, warehouse: str, output
     """Add the new ``(object_type, user_id, record_id)`` of each batch of shares to a table, and return it.
 
     The sharing model in ``warehouse`` is resolved once, at the start. View-all permissions are left out. The
-    table itself says which pairs are known, so there is no streaming state to outgrow the executors.
+    table itself says which pairs are known, so there is no streaming state to outgrow the executors,
+    a replayed batch adds nothing, and the stream can take over a table that a job or another stream has built.
     """
     reach = resolve_model(read_sharing_model(spark, warehouse))
     table = VisibilityTable(spark, output)
 
-    def add_batch(shares: DataFrame, batch_id: int) -> None:
+    def add_batch(shares: DataFrame, _batch_id: int) -> None:
         with scratch_scope(spark):
-            table.add(batch_id, lambda known: new_visibility(reach, shares, known))
+            table.add(new_visibility(reach, shares, table.read(near=shares)))
 
     feed.run(feed.read(spark, SCHEMAS["record_shares"]).writeStream.foreachBatch(add_batch))
     return table.read()

@@ -55,6 +55,7 @@ def odd_tables(seed):
         "user_feed": _feed(rng),
         "filter_grants": _grants(rng),
         "staged_lines": _lines(rng),
+        "sharing_changes": _sharing_changes(rng),
     }
 
 
@@ -76,6 +77,27 @@ def _moment(rng):
     return day + timedelta(seconds=rng.choice([0, 0, 0.5, 9000, 86399.999999]))
 
 
+def _sharing_changes(rng):
+    groups, members = [*GROUPS[:12], "gone", None], [*USERS[:6], *GROUPS[:3], None]
+    choices = {
+        "share_deleted": ([*(f"h{n}" for n in range(200)), None], [None]),
+        "role_changed": ([*USERS[:12], "gone", None], [*ROLES, "gone", None]),
+        "member_joined": (groups, members),
+        "member_left": (groups, members),
+        None: (USERS, ROLES),
+    }
+    return [
+        {
+            "change_id": number,
+            "changed_at": _moment(rng),
+            "change_type": kind,
+            "subject_id": rng.choice(choices[kind][0]),
+            "target_id": rng.choice(choices[kind][1]),
+        }
+        for number, kind in enumerate(rng.choices(list(choices), k=200))
+    ]
+
+
 def _sharing_model(rng):
     profiles = ["p0", "p1", "p2", "p3", "p4", "p5", None]
     users = [

@@ -4,8 +4,18 @@ from decimal import Decimal
 
 import pytest
 
-from sightline.jobs.extracts import Extract, backfill_extracts, extract_full, extract_incremental, log_fields
+from sightline.jobs.extracts import (
+    Extract,
+    backfill_extracts,
+    extract_full,
+    extract_incremental,
+    extract_objects,
+    log_fields,
+    write_month_ends,
+)
+from sightline.jobs.replicas import merge_extracts, reconcile_replica
 from sightline.operators.changes import extract_changes, live_records
+from sightline.sources.objects import SourceObject
 from sightline.sources.service import ServiceState
 from sightline.sources.warehouse import read_table, table_path
 from sightline.storage.snapshots import Snapshots
@@ -178,3 +188,76 @@ def test_later_extracts_add_to_the_logs_and_repeated_ones_do_not(spark, tmp_path
         ["Name", "Acme", "a1", "t1", "Account"],
         ["Name", "Lee", "l1", "t3", "Lead"],
     ]
+
+
+def lead(delivery, record, stamp, arrival=None, **fields):
+    times = {"system_modstamp": at(stamp), "arrived_at": at(arrival or stamp)}
+    return {"delivery_id": delivery, "object_type": "Lead", "record_id": record, **times, **fields}
+
+
+def test_a_field_of_only_a_later_file_is_extracted(spark, folders, tmp_path):
+    versions = read_table(spark, folders["warehouse"], "record_versions")
+    for extra in ("early", "late"):
+        versions.selectExpr("*", f"1 AS {extra}").write.parquet(table_path(tmp_path, "record_versions"), "append")
+
+    fields = extract_full(spark, warehouse=str(tmp_path), output=folders["output"], run_at=at("2024-02-01"))
+
+    assert {"early", "late"} < set(fields)
+
+
+def test_a_type_without_changes_gets_a_bare_header(incremental, tmp_path):
+    incremental("2024-01-31")
+
+    for kind in ("Case", "Lead"):
+        ((header,),) = csv_files(tmp_path / f"extracts/object_type={kind}")
+        assert header[:2] == ["record_id", "system_modstamp"]
+
+
+def test_a_rerun_leaves_no_stale_type_or_month(spark, tmp_path, extracted):
+    first = [lead(1, "a", "2024-01-05"), lead(2, "b", "2024-01-05", object_type="a/b")]
+    for versions in (first, [first[0], lead(3, "a", "2024-01-06", is_deleted="true")]):
+        warehouse = write_warehouse(tmp_path / "warehouse", record_versions=versions)
+        extract_full(spark, warehouse=warehouse, output=str(tmp_path / "extracts"), run_at=at("2024-02-01"))
+        months = write_month_ends(spark, warehouse=warehouse, output=str(tmp_path / "months"), fields=["stage"])
+
+    assert extracted() == [] and len(csv_files(tmp_path / "extracts")) == 2
+    assert months.isEmpty() and not list((tmp_path / "months").glob("month_start=*"))
+
+
+def test_each_object_has_its_own_source_and_fields(spark, tmp_path):
+    groups = [{"group_id": "g", "member_ids": ["u", None, "u"]}, {"group_id": "empty"}]
+    warehouse = write_warehouse(tmp_path / "warehouse", crm_groups=groups)
+    spark.sql("SELECT 7 AS number, array(1) AS tags").write.parquet(table_path(warehouse, "notes"))
+    objects = ["User", "GroupMember", SourceObject("Note", "notes")]
+
+    for day in ("1970-01-01", "1970-01-02", "1970-01-02"):
+        written = extract_objects(spark, warehouse=warehouse, output=str(tmp_path), run_at=at(day), objects=objects)
+
+    assert csv_rows(written["GroupMember"], ["group_id", "member_id"]) == [["g", ""], ["g", "u"], ["g", "u"]]
+    assert csv_rows(tmp_path / "object_type=Note", ["number"]) == [["7"], ["7"]]
+    assert [row[0] for row in csv_rows(written["User"])] == ["user_id"]
+
+
+def test_a_replica_drifts_in_three_ways_and_merges_in_any_order(spark, tmp_path):
+    versions = [
+        lead(1, "current", "2024-01-05"),
+        lead(2, "current", "2024-02-02", stage="Won"),
+        lead(3, "current", "2024-02-02", "2024-02-09", stage="Won"),
+        lead(4, "stale", "2024-01-05"),
+        lead(5, "stale", "2024-01-05", "2024-02-01", stage=""),
+        lead(6, "ghost", "2024-01-05"),
+        lead(7, "ghost", "2024-02-03", is_deleted="true"),
+        lead(8, "missing", "2024-02-03", "2024-02-04"),
+    ]
+    warehouse = write_warehouse(tmp_path / "warehouse", record_versions=versions)
+    runs = {"full_run": at("2024-02-01"), "last_run": at("2024-03-01")}
+
+    drift = reconcile_replica(spark, warehouse=warehouse, output=str(tmp_path), **runs)
+
+    deliveries = {"current": (2, 3), "stale": (4, 5), "ghost": (6, None), "missing": (None, 8)}
+    assert_rows(drift, [(status, status, *ids) for status, ids in deliveries.items()])
+    schema = read_table(spark, warehouse, "record_versions").schema
+    for day in ("2024-02-03", "2024-02-01", "2024-02-01"):
+        epochs = [int(at(day).timestamp())]
+        replica = merge_extracts(spark, str(tmp_path / "extracts"), str(tmp_path / "other"), schema, epochs)
+    assert_rows(replica.select("delivery_id"), [(2,), (4,), (6,)])

@@ -143,7 +143,7 @@ def test_a_sync_keeps_uris_drops_unheld_filters_and_then_only_keeps(spark, sync,
     assert_rows(held.drop("filter_uri"), [("/a", BOTH), ("/b", "TRUE"), ("/c", "FALSE")])
     assert ("f1", "/a", BOTH) in rows_of(held)
     assert_rows(state.table("user_filters", "other"), [("other", "f4", "TRUE")])
-    assert_rows(state.table("filter_holders", "other"), [("other", "/d", ["f4"])])
+    assert_rows(state.table("filter_holders", "other"), [("other", "/d", ["f4"], "d")])
     assert_rows(spark.read.parquet(f"{service['reports']}/unknown_logins"), [("ghost",)])
     assert_rows(spark.read.parquet(f"{service['reports']}/missing_values"), [("dept", "Typo", 1)])
 
@@ -211,3 +211,17 @@ def test_a_variable_sync_batches_creations_and_leaves_the_rest_alone(spark, serv
 
     sync_variable_filters(spark, variable="reach", **inputs, **service)
     assert_rows(state.table("variable_filters"), after)
+
+
+def test_grants_may_be_rows_or_have_the_login_in_any_cell(spark, service, tmp_path):
+    def plan(source, login_column):
+        fixed = {"labels": [Label("dept")], "options": SyncOptions(dry_run=True), **service}
+        return sync_user_filters(spark, source=source, login_column=login_column, **fixed)
+
+    rows = spark.createDataFrame([("Eng", "a"), ("Ops", "a"), (None, "b"), ("Typo", "c")], "dept string, who string")
+    lines = write_text(tmp_path / "grants.csv", "Eng,a,Ops\n,b\nTypo,c\n")
+
+    assert_rows(plan(rows, "who"), PLAN)
+    assert_rows(plan(lines, 1), PLAN)
+    with pytest.raises(ValueError, match="give its position"):
+        plan(lines, "who")

@@ -1,12 +1,16 @@
 """The five modes of the user sync, and the nightly chain. Logins and passwords are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from sightline import DataError
 from sightline.jobs import nightly
 from sightline.jobs.membership import check_user_feed, sync_users
+from sightline.jobs.provisioning import provision_tenant
 from sightline.operators.membership import UserColumns
 from sightline.plans.membership_sql import NIGHTLY_TENANT_REFRESH
+from sightline.runtime import concurrently
 from sightline.sources.service import ServiceState
 from sightline.storage.snapshots import Snapshots
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stop, write_text, write_warehouse
@@ -53,10 +57,12 @@ def state(spark, tmp_path):
 
 @pytest.fixture
 def sync(spark, state, tmp_path):
+    feed = write_text(tmp_path / "feed.csv", FEED)
+
     def run(**options):
         folders = {name: str(tmp_path / name) for name in ("warehouse", "state", "reports")}
         defaults = {"columns": COLUMNS, "whitelist": [BOT], "ignore_failures": True}
-        return sync_users(spark, feed=write_text(tmp_path / "feed.csv", FEED), **folders, **defaults | options)
+        return sync_users(spark, feed=feed, **folders | defaults | options)
 
     return run
 
@@ -129,6 +135,7 @@ def test_a_stopped_sync_changes_nothing_and_a_rerun_completes_it(sync, state, mo
     ("options", "error", "message"),
     [
         ({"mode": "everything"}, ValueError, "mode must be one of"),
+        ({"tenant": "t1", "whitelist": None}, ValueError, "cannot remove its own account"),
         ({"mode": "one_tenant"}, ValueError, "tenant must not be empty"),
         (
             {"mode": "directory", "ignore_failures": False},
@@ -169,3 +176,52 @@ def test_a_restarted_night_skips_its_finished_stages(spark, odd_warehouse, tmp_p
     monkeypatch.setattr(nightly, "resolve_model", stop)
     monkeypatch.setattr(nightly, "live_records", stop)
     assert_matches_sql(nightly.refresh_tenant(spark, **arguments), NIGHTLY_TENANT_REFRESH, odd_warehouse)
+
+
+def test_two_tenants_sync_at_once_keep_the_caller_and_write_only_their_own_rows(spark, sync, state, tmp_path):
+    run = partial(sync, mode="one_tenant", caller=BOT, whitelist=None)
+
+    concurrently(spark, *(partial(run, tenant=tenant, reports=str(tmp_path / tenant)) for tenant in ("t1", "t2")))
+
+    after = MEMBERS | {"t1": {BOT: "admin", ANN: "admin"}, "t2": {BOT: "admin", BO: "editor"}}
+    assert members_of(state) == after
+    holders = state.table("filter_holders").select("tenant_id", "login")
+    assert_rows(holders, [(tenant, login) for tenant in after for login in after[tenant]])
+    written = spark.read.parquet(*map(str, (tmp_path / "state").glob("*/members*")))
+    assert_rows(written.groupBy("tenant_id").count(), [("t1", 2), ("t2", 2)])
+
+
+def test_provisioning_follows_the_crm_and_a_second_run_only_keeps(spark, tmp_path, monkeypatch):
+    staff = [("a", ANN, None, "true"), ("c", CY, "a", "false"), ("b", BO, "c", "true"), ("x", "?", None, "true")]
+    held = [("t1", ANN, ["right", "stale"]), ("t1", CY, ["stale"]), ("t1", BOT, None), ("t2", CY, ["theirs"])]
+    whole_tree = "[attr] IN ([ea], [eb], [ec])"
+    warehouse = write_warehouse(
+        tmp_path / "warehouse",
+        crm_users=[dict(zip(("user_id", "login", "manager_id", "is_active"), row, strict=True)) for row in staff],
+        label_elements=[
+            {"element_uri": f"e{user}", "label_name": "owner", "attribute_uri": "attr", "display_value": user}
+            for user in "abc"
+        ],
+        service_users=[
+            {"realm": realm, "login": login, "user_uri": f"/{login}", "filter_uris": uris}
+            for realm, login, uris in held
+        ],
+        service_objects=[
+            {"uri": uri, "tenant_id": tenant, "object_type": "user_filter", "body": body}
+            for uri, tenant, body in (("right", "t1", whole_tree), ("stale", "t1", None), ("theirs", "t2", "TRUE"))
+        ],
+    )
+    folders = {"warehouse": warehouse, "state": str(tmp_path / "state"), "reports": str(tmp_path / "reports")}
+    provision = partial(provision_tenant, spark, tenant="t1", caller=BOT, **folders)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Snapshots, "_publish", stop)
+        provision()
+
+    first = [(ANN, "keep", whole_tree, 1), (BO, "add", "[attr] IN ([eb])", 0), (BOT, "keep", None, 0)]
+    assert_rows(provision(), [*first, (CY, "remove", None, 1)])
+    assert_rows(provision(), [(login, "keep", expression, 0) for login, _, expression, _ in first])
+    state = ServiceState(spark, warehouse, folders["state"])
+    assert_rows(state.table("directory").select("login"), [(ANN,), (BO,)])
+    assert_rows(state.table("filter_holders").select("tenant_id", "login"), [("t1", ANN), ("t1", BO), ("t2", CY)])
+    stored = state.table("user_filters").where("filter_uri NOT LIKE '/t1/obj/%'")
+    assert_rows(stored.select("filter_uri"), [("right",), ("theirs",)])

@@ -40,6 +40,7 @@ STATEMENTS = {
     visibility.visibility_explained: visibility_sql.VISIBILITY_EXPLAINED,
     visibility.share_removal_impact: visibility_sql.SHARE_REMOVAL_IMPACT,
     visibility.visibility_refresh: visibility_sql.VISIBILITY_REFRESH,
+    visibility.visibility_revocation: visibility_sql.VISIBILITY_REVOCATION,
     visibility.user_share_access: visibility_sql.USER_SHARE_ACCESS,
     visibility.classify_share_principals: visibility_sql.CLASSIFY_SHARE_PRINCIPALS,
     visibility.role_group_holders: visibility_sql.ROLE_GROUP_HOLDERS,
@@ -70,9 +71,12 @@ STATEMENTS = {
     membership.membership_row_diff: membership_sql.MEMBERSHIP_ROW_DIFF,
     membership.leaver_access_audit: membership_sql.LEAVER_ACCESS_AUDIT,
     membership.nightly_tenant_refresh: membership_sql.NIGHTLY_TENANT_REFRESH,
+    membership.tenant_provisioning_job: filters_sql.TENANT_PROVISIONING,
     changes.full_extract_job: changes_sql.FULL_EXTRACT,
     changes.incremental_extract_job: changes_sql.INCREMENTAL_EXTRACT,
     changes.extract_backfill: changes_sql.EXTRACT_BACKFILL,
+    changes.sharing_model_extract_job: changes_sql.SHARING_MODEL_EXTRACT,
+    changes.replica_reconciliation_job: changes_sql.REPLICA_RECONCILIATION,
     changes.changed_id_batches: changes_sql.CHANGED_ID_BATCHES,
     changes.changes_behind_cursor: changes_sql.CHANGES_BEHIND_CURSOR,
     changes.fetch_records_by_ids: changes_sql.FETCH_RECORDS_BY_IDS,

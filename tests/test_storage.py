@@ -6,7 +6,15 @@ import pytest
 
 from sightline.runtime import concurrently
 from sightline.storage import files
-from sightline.storage.scratch import CHECKPOINT_DIR, materialize, materialize_sized, scratch_path, scratch_scope
+from sightline.storage.scratch import (
+    CHECKPOINT_DIR,
+    WAREHOUSE_DIR,
+    materialize,
+    materialize_sized,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from sightline.storage.snapshots import Snapshots
 
 
@@ -16,11 +24,21 @@ def test_tables_are_stored_in_the_shared_checkpoint_folder(spark):
     assert stored and all(spark.conf.get(CHECKPOINT_DIR) in path for path in stored)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_the_shared_warehouse_folder_serves():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={WAREHOUSE_DIR: "hdfs:///warehouse/"}, sparkContext=context)
 
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+    assert shared_folder(session) == "hdfs:///warehouse"
+
+
+def test_only_a_stored_table_itself_is_released(spark):
+    stored = materialize(spark.range(3))
+    paths = stored.inputFiles()
+
+    release(stored.select("id"), spark.read.parquet(*paths))
+    assert stored.count() == 3
+    release(stored)
+    assert not any(files.exists(spark, path) for path in paths)
 
 
 def test_the_measured_size_is_not_hidden_by_compression(spark):
@@ -49,3 +67,19 @@ def test_a_commit_does_not_undo_one_made_meanwhile(spark, tmp_path):
         slow.commit(members=spark.range(3))
 
     assert [spark.read.parquet(fast.latest(name)).count() for name in ("members", "catalog")] == [1, 2]
+
+
+def test_commits_clash_only_if_they_touch_the_same_scope(spark, tmp_path):
+    one, other, late, whole = (Snapshots(spark, str(tmp_path)) for _ in range(4))
+    assert not any(job.folders("members") for job in (one, other, late, whole))
+
+    one.commit("a/b", members=spark.range(1))
+    other.commit("", members=spark.range(2))
+    for job, scope in ((late, "a/b"), (whole, None)):
+        with pytest.raises(RuntimeError, match="another job changed members"):
+            job.commit(scope, members=spark.range(3))
+
+    assert {scope: spark.read.parquet(path).count() for scope, path in one.folders("members").items()} == {
+        "a/b": 1,
+        "": 2,
+    }

@@ -1,10 +1,12 @@
 """The streams, stopped and resumed as files arrive. Logins and passwords are made up for the tests."""
 
 import itertools
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sightline.jobs.visibility import refresh_visibility
 from sightline.storage import files
 from sightline.streaming import upserts
 from sightline.streaming.changes import ingest_changes, maintain_current_records, stream_field_logs
@@ -35,7 +37,7 @@ def killed_after_writing(monkeypatch):
     def run(job, spark, **arguments):
         write_table = files.write_table
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(files, "write_table", lambda rows, path: stop(write_table(rows, path)))
+            patch.setattr(files, "write_table", lambda *args: stop(write_table(*args)))
             job(spark, **arguments)
 
     return run
@@ -139,3 +141,30 @@ def test_each_directory_field_takes_its_newest_value(spark, stream, deliver, tmp
     rejected = spark.read.parquet(str(tmp_path / "reports/rejected_users"))
     assert_rows(rejected.select("line_id", "problem"), [(8, "missing_login")])
     assert "initial_password" not in rejected.columns
+    assert rejected.where("length(stream) = 36").count() == 1
+
+
+def test_a_new_checkpoint_on_an_existing_table_lands_every_row(spark, stream, deliver, tmp_path):
+    deliver("record_versions", version(1, "old", 1))
+    maintain_current_records(spark, **stream)
+    write_parquet(tmp_path / "second/0.parquet", "record_versions", [version(2, "new", 1)])
+    feed = replace(stream["feed"], path=str(tmp_path / "second"), checkpoint=str(tmp_path / "anew"))
+
+    current = maintain_current_records(spark, feed=feed, output=stream["output"])
+
+    assert_rows(current.select("record_id"), [("old",), ("new",)])
+
+
+def test_a_stream_takes_over_a_table_that_a_refresh_built(spark, stream, deliver, tmp_path):
+    old, new = (
+        {"object_type": "Case", "record_id": record, "principal_id": "ann", "created_at": at("2024-01-01")}
+        for record in ("old", "new")
+    )
+    users = [{"user_id": "ann", "is_active": "true"}]
+    warehouse = write_warehouse(tmp_path / "warehouse", crm_users=users, record_shares=[old])
+    refresh_visibility(spark, warehouse=warehouse, table=stream["output"], since=at("2024-02-01"))
+    deliver("record_shares", old, new)
+
+    pairs = stream_visibility(spark, warehouse=warehouse, **stream)
+
+    assert_rows(pairs, [("Case", "ann", "old"), ("Case", "ann", "new")])

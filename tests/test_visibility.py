@@ -4,13 +4,24 @@ from dataclasses import replace
 
 import pytest
 
-from sightline.jobs.visibility import ObjectType, export_visibility, refresh_visibility
+from sightline.jobs.visibility import ObjectType, export_visibility, refresh_visibility, revoke_visibility
 from sightline.operators import visibility
 from sightline.operators.reach import resolve_model
 from sightline.plans.visibility_sql import RECORD_VISIBILITY
+from sightline.sources import visibility_table
 from sightline.sources.crm import ModelFiles, read_sharing_model_csv
 from sightline.sources.visibility_table import VisibilityTable
-from tests.support import assert_matches_sql, assert_rows, at, csv_rows, rows_of, write_text
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    csv_rows,
+    rows_of,
+    stop,
+    write_text,
+    write_warehouse,
+)
 
 # The CRM's exports, with white space between their lines.
 EXPORTS = {
@@ -138,8 +149,63 @@ def test_types_cannot_overwrite_each_others_output(spark, exports):
 
 def test_a_refresh_completes_the_table_and_repeating_it_adds_nothing(spark, odd_warehouse, tmp_path):
     arguments = {"warehouse": odd_warehouse, "table": str(tmp_path), "since": at("2024-03-01")}
-    write_text(tmp_path / "addition=1/part-00000.parquet", "made-up remains of a merge that was stopped")
+    write_text(tmp_path / "additions=1-1/bucket=0/part-00000.parquet", "made-up remains of a merge that was stopped")
 
     assert not refresh_visibility(spark, **arguments).isEmpty()
     assert refresh_visibility(spark, **arguments).isEmpty()
     assert_matches_sql(VisibilityTable(spark, str(tmp_path)).read(), RECORD_VISIBILITY, odd_warehouse)
+
+
+def test_a_small_batch_reads_one_bucket_and_old_additions_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(visibility_table, "FOLDED_AT_ONCE", 2)
+    table = VisibilityTable(spark, str(tmp_path))
+    records = spark.range(400).selectExpr("'Case' AS object_type", "string(id) AS record_id")
+    for user in range(5):
+        table.add(records.selectExpr("*", f"'u{user}' AS user_id"))
+
+    near = rows_of(table.read(near=records.where("record_id = '7'")))
+
+    assert len(near) < 2000 / 4 and sum(record == "7" for _, _, record in near) == 5
+    assert_rows(table.read(), [("Case", f"u{user}", str(record)) for user in range(5) for record in range(400)])
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"additions=0-0", "additions=1-4"}
+
+
+def test_revocation_reports_losses_and_leaves_the_same_table_after_a_stop(spark, tmp_path, monkeypatch):
+    shares = {"deleted": "bo", "twice": "bo", "moved": "ann", "grouped": "team"}
+    log = [
+        ("share_deleted", "deleted", None),
+        ("share_deleted", "twice", None),
+        ("role_changed", "ann", None),
+        ("member_left", "team", "bo"),
+        ("member_left", "team", "ann"),
+        ("member_joined", "team", "bo"),
+        ("member_joined", "team", "boss"),
+    ]
+    warehouse = write_warehouse(
+        tmp_path / "warehouse",
+        crm_roles=[{"role_id": "top"}, {"role_id": "low", "parent_role_id": "top"}],
+        crm_users=[
+            {"user_id": user, "role_id": role, "is_active": "true"}
+            for user, role in (("boss", "top"), ("ann", "low"), ("bo", None))
+        ],
+        crm_groups=[{"group_id": "team", "includes_bosses": "false", "member_ids": ["ann", "bo", "ann"]}],
+        record_shares=[
+            {"share_id": share, "object_type": "Case", "record_id": record, "principal_id": shares[record]}
+            for share, record in [*zip(shares, shares, strict=True), ("other", "twice")]
+        ],
+        sharing_changes=[
+            {"change_id": n, "changed_at": at("2024-04-01"), "change_type": kind, "subject_id": who, "target_id": to}
+            for n, (kind, who, to) in enumerate(log)
+        ],
+    )
+    arguments = {"warehouse": warehouse, "table": str(tmp_path / "table"), "reports": str(tmp_path / "reports")}
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(VisibilityTable, "replace", stop)
+        revoke_visibility(spark, **arguments)
+
+    lost = revoke_visibility(spark, **arguments).drop("object_type")
+
+    assert_rows(lost, [("bo", "deleted"), ("boss", "moved"), ("ann", "grouped")])
+    assert revoke_visibility(spark, **arguments).isEmpty()
+    after = [("bo", "twice"), ("ann", "moved"), ("bo", "grouped"), ("boss", "grouped")]
+    assert_rows(VisibilityTable(spark, arguments["table"]).read().drop("object_type"), after)
