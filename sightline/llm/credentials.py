@@ -22,57 +22,70 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of part. Its span is group 1 of ``regex``, which ends the match, if that has ``min_length`` characters."""
+    """A kind of part. Its span is group 1 of ``regex``, which ends the match, if that has ``min_length`` characters.
+
+    A match holds one of the ``signs``, which are much faster to look for.
+    """
 
     kind: str
     role: str
+    signs: tuple[str, ...]
     regex: str
     min_length: int = 1
 
+    def occurs_in(self, text: Column) -> Column:
+        """Whether ``regex`` matches anywhere."""
+        return any_of(text.contains(sign) for sign in self.signs) & text.rlike(self.regex)
+
 
+_ANYWHERE, _NAMED, _IN_URL = ("",), (":", "="), ("://",)
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _NAME_STARTS = r"(?<![A-Za-z])"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{2,5})?"
 _RANDOM = "[A-Za-z0-9+/]"
 
 STRONG = (
-    Pattern("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 6),
-    Pattern("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})"),
-    Pattern("hex", SECRET, r"([0-9a-f]{24,})"),
+    Pattern("assign", SECRET, _NAMED, rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 6),
+    Pattern("access", IDENTIFIER, ("AKIA",), r"(AKIA[A-Z0-9]{16,})"),
+    Pattern("hex", SECRET, _ANYWHERE, r"([0-9a-f]{24,})"),
 )
 
 WEAK = (
     Pattern(
         "account",
         IDENTIFIER,
+        _NAMED,
         rf"(?i){_NAME_STARTS}(?:user_?(?:name|id)?|login|uid|(?:client|app|key|account)_?s?id|account_?name){_IS}"
         r"([A-Za-z0-9@+_.-]{2,})",
     ),
-    Pattern("session_access", IDENTIFIER, r"(ASIA[A-Z0-9]{16})(?![A-Z0-9])"),
-    Pattern("url_account", IDENTIFIER, r"://([^\s:/@]{1,128})(?=:[^\s/@]{1,256}@)"),
-    Pattern("url_password", SECRET, r"://[^\s:/@]{0,128}:(?![$<{*])([^\s/@]{1,256})(?=@)"),
+    Pattern("session_access", IDENTIFIER, ("ASIA",), r"(ASIA[A-Z0-9]{16})(?![A-Z0-9])"),
+    Pattern("url_account", IDENTIFIER, _IN_URL, r"://([^\s:/@]{1,128})(?=:[^\s/@]{1,256}@)"),
+    Pattern("url_password", SECRET, _IN_URL, r"://[^\s:/@]{0,128}:(?![$<{*])([^\s/@]{1,256})(?=@)"),
     Pattern(
         "named_key",
         SECRET,
+        _NAMED,
         rf"(?i){_NAME_STARTS}(?:pwd|pass(?:word|wd|phrase)?|secret|(?:secret|access|account|private)_?key){_IS}"
         r"""(?![$<{*])([^\s"',;]{3,})""",
     ),
     Pattern(
         "bare_key",
         SECRET,
+        _ANYWHERE,
         rf"(?<!{_RANDOM})(?={_RANDOM}{{32}})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
         rf"({_RANDOM}{{32,88}}+={{0,2}}+)(?!{_RANDOM})",
     ),
-    Pattern("url_host", ENDPOINT, rf"://(?:[^\s/@]{{1,400}}@)?({_HOST})"),
+    Pattern("url_host", ENDPOINT, _IN_URL, rf"://(?:[^\s/@]{{1,400}}@)?({_HOST})"),
     Pattern(
         "named_host",
         ENDPOINT,
+        _NAMED,
         rf"(?i){_NAME_STARTS}(?:host(?:name)?|server|endpoint){_IS}(?![a-z]{{1,20}}://)({_HOST})",
     ),
 )
 
 # A scope ends at an empty line, before a ``[section]`` line and at a ``---`` line.
-_SCOPE_END = Pattern("scope_end", "", r"(\n)(?=[ \t\r]*+\n|\[[^\]\n]{1,100}\][ \t\r]*+\n|---)")
+_SCOPE_END = Pattern("scope_end", "", _ANYWHERE, r"(\n)(?=[ \t\r]*+\n|\[[^\]\n]{1,100}\][ \t\r]*+\n|---)")
 
 PATTERNS = (*STRONG, *WEAK)
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from sightline.llm.arrays import offsets_of, owners_of, ranges
+from sightline.llm.arrays import changes, offsets_of, owners_of
 
 # A guess for a longer word is all but sure to fail, so it is merged straight away.
 LONGEST_GUESS = 64
@@ -40,6 +40,7 @@ class MergeTable:
 
     def __init__(self, size: int, merges: Sequence[tuple[int, int, int]]) -> None:
         self._merged = [merged for _, _, merged in merges]
+        self._token_of_rank = np.array(self._merged, np.int64)
         self._rank_of = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
         self._ranks = _PairTable({(left, right): rank for rank, (left, right, _) in enumerate(merges)}, _NEVER)
         self._born, self._left, self._right = np.full((3, size), -1, np.int64)
@@ -65,19 +66,20 @@ class MergeTable:
     def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words, given as consecutive ``symbols`` of these ``lengths``, and their number per word."""
         bounds = offsets_of(lengths)
-        failed = lengths > LONGEST_GUESS
-        guessed = np.flatnonzero(~failed & (lengths > 0))
+        guessed = np.flatnonzero((lengths > 0) & (lengths <= LONGEST_GUESS))
         placed = self.propose(symbols, bounds[guessed], bounds[guessed + 1])
         words = owners_of(lengths)
         tokens, word = placed[placed >= 0], words[placed >= 0]
         pairs = np.flatnonzero(word[1:] == word[:-1])
         distinct, pair = np.unique(tokens[pairs] << 32 | tokens[pairs + 1], return_inverse=True)
+        failed = np.zeros(len(lengths), bool)
         failed[word[pairs[~self.compatible(distinct >> 32, distinct & 0xFFFFFFFF)[pair]]]] = True
 
-        starts, ends = bounds[:-1][failed], bounds[1:][failed]
-        exact = [self.merge(symbols[span].tolist()) for span in map(slice, starts.tolist(), ends.tolist())]
-        placed[failed[words]] = -1
-        placed[ranges(starts, np.array([len(each) for each in exact], np.int64))] = [t for each in exact for t in each]
+        redone = failed[words]
+        placed[redone] = self.merge_together(symbols[redone], words[redone])
+        for long in np.flatnonzero(lengths > LONGEST_GUESS):
+            exact = self.merge(symbols[bounds[long] : bounds[long + 1]].tolist())
+            placed[bounds[long] : bounds[long] + len(exact)] = exact
         return placed[placed >= 0], np.bincount(words[placed >= 0], minlength=len(lengths))
 
     def propose(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -116,6 +118,24 @@ class MergeTable:
             pending, deadline, left, right = pending[goes_on], deadline[goes_on], left[goes_on], right[goes_on]
         return holds
 
+    def merge_together(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """``merge`` for the symbols of many short ``words``, one merge per word and round. Placed like ``propose``."""
+        placed, at = symbols.astype(np.int64), np.arange(len(symbols))
+        ranks, stale = np.full(len(at), _NEVER, np.int64), at
+        while len(at):
+            stale = stale[(stale >= 0) & (stale < len(at) - 1)]
+            stale = stale[words[stale] == words[stale + 1]]
+            ranks[stale] = self._ranks.get(placed[at[stale]], placed[at[stale + 1]])
+            heads = np.flatnonzero(changes(words))
+            earliest = np.minimum.reduceat(ranks << 32 | np.arange(len(at)), heads) & 0xFFFFFFFF
+            goes_on = ranks[earliest] < _NEVER
+            merging, stays = earliest[goes_on], np.repeat(goes_on, np.diff(heads, append=len(at)))
+            placed[at[merging]], placed[at[merging + 1]] = self._token_of_rank[ranks[merging]], -1
+            ranks[merging], stays[merging + 1] = _NEVER, False
+            merged = np.cumsum(stays)[merging] - 1
+            at, words, ranks, stale = at[stays], words[stays], ranks[stays], np.concatenate([merged - 1, merged])
+        return placed
+
     def merge(self, symbols: Sequence[int]) -> list[int]:
         """The exact encoding of one word: always merge the earliest pair of the table, leftmost first."""
         rank_of = self._rank_of.get

@@ -107,7 +107,7 @@ def _with_counts(docs: DataFrame, *kept: Column | str) -> DataFrame:
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counted = let(all_words, lambda words: let(worded_lines, lambda lines: count(words, lines)))
     return docs.select(*kept, F.explode(F.array(counted)).alias("counts"))

@@ -69,8 +69,8 @@ def test_a_pair_is_compatible_just_if_merging_gives_it(seed):
 
 def test_only_words_whose_guess_fails_are_merged(monkeypatch):
     table, merged = MergeTable(5, [(1, 2, 3), (0, 1, 4)]), []
-    exact = table.merge
-    monkeypatch.setattr(table, "merge", lambda symbols: merged.append(symbols) or exact(symbols))
+    exact = table.merge_together
+    monkeypatch.setattr(table, "merge_together", lambda text, words: merged.append(text.tolist()) or exact(text, words))
     tokens, counts = table.encode(np.array([0, 1, 0, 0, 1, 2]), np.array([3, 3]))
     assert (tokens.tolist(), counts.tolist(), merged) == ([4, 0, 0, 3], [2, 2], [[0, 1, 2]])
 
