@@ -13,6 +13,19 @@ from sightline.llm.line_dedup import dedup_lines
 from sightline.llm.pitman_yor import score_documents
 from sightline.llm.repeats import remove_repeats
 
+__all__ = [
+    "benchmark_leaks",
+    "deduplicated_lines",
+    "language_model_scores",
+    "license_findings",
+    "near_duplicate_components",
+    "page_articles",
+    "quality_verdicts",
+    "repeated_passages",
+    "secret_findings",
+    "token_digests",
+]
+
 VOCABULARY = "word_bpe_49k.json"
 
 

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sightline.llm import bpe, corpus, queries
+from sightline.llm.__main__ import main
 from tests.llm.support import CLASHING, corpus_of, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -54,3 +55,9 @@ def test_a_stage_copes_with_odd_rows_and_an_empty_table(spark, planted, stage, r
     if stage != corpus_pipeline.STAGES[-1]:
         assert result.dtypes == docs.dtypes and all(row[2:] == CLASHING for row in rows)
     assert_rows(stage[1](spark, corpus_of(spark, []), planted[0]), [])
+
+
+def test_a_query_runs_from_the_command_line(spark, planted, tmp_path):
+    main(["quality_verdicts", planted[0], str(tmp_path)])
+
+    assert spark.read.parquet(str(tmp_path)).where("kept").count() == 32
