@@ -119,7 +119,7 @@ class MergeTable:
         return holds
 
     def merge_together(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """``merge`` for the symbols of many short ``words``, one merge per word and round. Placed like ``propose``."""
+        """``merge`` for the symbols of many short ``words``, one merge per word and step. Placed like ``propose``."""
         placed, at = symbols.astype(np.int64), np.arange(len(symbols))
         ranks, stale = np.full(len(at), _NEVER, np.int64), at
         while len(at):

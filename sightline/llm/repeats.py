@@ -9,7 +9,7 @@ routed such that equal ones meet:
    mostly have the same leader and travel as one passage, so a group is a very repetitive text.
 3. A run-length index of each group gives its matching statistics, and long matches are marked.
 
-A group too large for one index is cut into slices. What is still unmarked in the slices goes round again, with
+A group too large for one index is cut into slices. What is still unmarked in the slices is routed again, with
 whole windows as anchors, until no group is cut. Hashes only route: every mark rests on compared bytes.
 """
 
@@ -122,7 +122,7 @@ def _route(passages: DataFrame, window: int, anchor: int, slice_bytes: int) -> t
     """The parts of ``passages`` whose anchors occur twice or more, each with its ``leader``, and their total size.
 
     A leader stands for so short a segment of a document that its distinct windows fill half a slice at most.
-    That is why a group that was cut shrinks each time round.
+    That is why a group that was cut shrinks with every pass.
     """
     segment = slice_bytes // (2 * window)
 
@@ -146,7 +146,7 @@ def _route(passages: DataFrame, window: int, anchor: int, slice_bytes: int) -> t
         stretches = _Stretches(block, window, anchor)
         places = arrays.hash_together([*(block[name][stretches.passage] for name in KEY), stretches.start // segment])
         leaders = np.full(len(stretches.keys), np.iinfo(np.int64).max)
-        np.minimum.at(leaders, stretches.key, (places >> np.uint64(32)).view(np.int64) + 1)
+        np.minimum.at(leaders, stretches.key, (places >> np.uint64(2)).view(np.int64) + 1)
         return {"key": stretches.keys, "count": np.bincount(stretches.key), "leader": leaders}
 
     def leaders_of_repeated(totals: Arrays, _part: int) -> Arrays:
