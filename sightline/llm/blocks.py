@@ -140,9 +140,9 @@ def update_blocks(
 
 def _store(rows: DataFrame, sums: Sequence[str] = ()) -> Blocks:
     """Block numbers are read only from the stored table, so a task that is run again cannot change them."""
-    table, measured = materialize_measured(rows, blocks=F.count("*"))
-    totals = table.agg(*(F.sum(name).alias(name) for name in sums)).first().asDict() if sums else {}
-    return Blocks(table, measured["blocks"], {name: total or 0 for name, total in totals.items()})
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in sums}
+    table, measured = materialize_measured(rows, blocks=F.count("*"), **totals)
+    return Blocks(table, measured["blocks"], {name: measured[name] for name in sums})
 
 
 def _offers(blocks: Blocks, offer: Offer, parts: int, *, asks: bool) -> DataFrame:

@@ -38,9 +38,9 @@ _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, bas
 class PitmanYor:
     """The priors of the context restaurants and of their parent, and the length of the Gibbs chain."""
 
-    discount: float = 0.8
-    strength: float = 100.0
-    parent_discount: float = 0.6
+    discount: float = 0.7
+    strength: float = 10.0
+    parent_discount: float = 0.75
     parent_strength: float = 100.0
     burn_in: int = 3
     samples: int = 3
