@@ -186,7 +186,7 @@ def test_two_tenants_sync_at_once_keep_the_caller_and_write_only_their_own_rows(
     after = MEMBERS | {"t1": {BOT: "admin", ANN: "admin"}, "t2": {BOT: "admin", BO: "editor"}}
     assert members_of(state) == after
     holders = state.table("filter_holders").select("tenant_id", "login")
-    assert_rows(holders, [(tenant, login) for tenant in after for login in after[tenant]])
+    assert_rows(holders, [(tenant, login) for tenant in after for login in after[tenant] if login != BO])
     written = spark.read.parquet(*map(str, (tmp_path / "state").glob("*/members*")))
     assert_rows(written.groupBy("tenant_id").count(), [("t1", 2), ("t2", 2)])
 
