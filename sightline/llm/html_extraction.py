@@ -21,14 +21,15 @@ from sightline.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Run, read_pag
 
 # The share of a block's points that its container and each further ancestor get.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# A sibling of the best container continues it from this share of its score.
-SIBLING_SHARE = 0.2
-# How much more an element counts whose markup says that it is the content.
-CONTENT_BONUS = 3
+# A sibling continues the best container from this share of its score, if its markup is the same, and if not.
+LIKE_SIBLING_SHARE, UNLIKE_SIBLING_SHARE = 0.2, 0.6
+# How much more an element counts whose markup says that it is the content, and one that holds the headline.
+CONTENT_BONUS, HEADLINE_BONUS = 1.8, 1.5
 # A container with a greater share of link text is a menu.
 MENU_LINK_DENSITY = 0.7
 
 _FULL_PARAGRAPH_CHARS = 25
+_RUNNING_TEXT = PARAGRAPHS | {"blockquote", "dl", "ol", "table", "ul"}
 
 # What marks the furniture of a page: tags, ARIA roles, and words in a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
@@ -86,7 +87,7 @@ def main_text(html: str) -> str:
     scores = _scores(elements, kinds, texts, link_density)
     if not any(scores):
         return ""
-    kept = _chosen_containers(elements, scores, link_density)
+    kept = _chosen_containers(elements, texts, scores, link_density)
     for at, element in enumerate(elements):
         is_menu = link_density[at] > MENU_LINK_DENSITY and element.tag in ("div", "ol", "section", "table", "ul")
         if element.parent in kept and not is_menu:
@@ -186,29 +187,40 @@ def _scores(elements: list[Element], kinds: list[int], texts: list[_Block], link
             if not at:
                 break
             at = elements[at].parent
+    for at in {elements[block.holder].parent for block in texts if elements[block.holder].tag == "h1"}:
+        points[at] *= 1 if elements[at].tag in ("", "html", "body") else HEADLINE_BONUS
     return [
         earned * (1 - density) * (CONTENT_BONUS if kind == _CONTENT else density <= MENU_LINK_DENSITY)
         for earned, density, kind in zip(points, link_density, kinds, strict=True)
     ]
 
 
-def _chosen_containers(elements: list[Element], scores: list[float], link_density: list[float]) -> set[int]:
-    """The ``<article>`` around the best container, or else the container itself, and the siblings that continue it."""
-    best = above = max(range(len(elements)), key=scores.__getitem__)
-    least = SIBLING_SHARE * scores[best]
-    while above and elements[above].tag != "article":
-        above = elements[above].parent
-    best = above or best
-    chosen = {best}
-    for at, sibling in enumerate(elements):
-        if at and sibling.parent == elements[best].parent and link_density[at] < 0.5:
-            alike = sibling.tag == elements[best].tag and sibling.attributes == elements[best].attributes
-            if above:
-                continues = sibling.tag == "h1" or alike and scores[at] >= least
-            else:
-                is_text = sibling.tag in PARAGRAPHS or sibling.tag in ("blockquote", "dl", "ol", "table", "ul")
-                is_sequel = alike and (sibling.tag == "section" or bool(sibling.attributes))
-                continues = is_text or is_sequel or scores[at] >= least
-            if continues:
-                chosen.add(at)
-    return chosen
+def _chosen_containers(
+    elements: list[Element], texts: list[_Block], scores: list[float], link_density: list[float]
+) -> set[int]:
+    """The ``<article>`` around the best container, or else the container itself, and the siblings that continue it.
+
+    Where the headline stands in an earlier sibling, all from there on belongs to the article.
+    """
+    best = article = max(range(len(elements)), key=scores.__getitem__)
+    top_score = scores[best]
+    while article and elements[article].tag != "article":
+        article = elements[article].parent
+    best = article or best
+    siblings = [at for at in range(1, len(elements)) if elements[at].parent == elements[best].parent]
+    headlines = _subtree_sums(elements, ((block.holder, 1) for block in texts if elements[block.holder].tag == "h1"))
+    opening = max((at for at in siblings if at <= best and headlines[at]), default=best)
+
+    def continues(at: int) -> bool:
+        sibling = elements[at]
+        alike = sibling.tag == elements[best].tag and sibling.attributes == elements[best].attributes
+        if article:
+            return sibling.tag == "h1" or alike and scores[at] >= LIKE_SIBLING_SHARE * top_score
+        return (
+            opening <= at < best
+            or sibling.tag in _RUNNING_TEXT
+            or alike and (sibling.tag == "section" or "class" in sibling.attributes)
+            or scores[at] >= (LIKE_SIBLING_SHARE if alike else UNLIKE_SIBLING_SHARE) * top_score
+        )
+
+    return {best, *(at for at in siblings if link_density[at] < 0.5 and continues(at))}

@@ -39,6 +39,10 @@ LAYOUTS = {
     f"<div class=part><p>Short.<p>{SECOND}</div>",
     "unseen": f"<title>T</title><style>p{{}}</style><script>a='</p><p>x'</script><!-- <p>no -->{BODY}<p hidden>No</p>",
     "cookie notice": f"<div role=dialog>{CHATTER}</div><div class=cookie-bar>{CHATTER}</div><div>{BODY}</div>",
+    "lead beside the body": f"<div><div class=q1><h1>Title</h1></div><div class=q2>{FIRST}</div>"
+    f"<div class=q3><p>Short.<p>{SECOND}</div></div><div class=q4>Imprint</div>",
+    "meaningless names": f"<main><div class=q1>{BODY}</div><div class=q2><div><p>{FIRST}</div><div><p>{FIRST}</div>"
+    "</div><div class=q3><p>About this site, in short.</div></main>",
     "very deep": "<div>" * 5000 + BODY,
 }
 
