@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
 
     Positions count code points from 0, and ends are exclusive. Matches of one kind are leftmost and do not overlap.
     A secret is ``linked`` if an identifier or endpoint lies at most ``max_gap`` characters away in its scope, and
-    the other way round. A weak part that overlaps a part of an earlier kind is left to that one.
+    vice versa. A weak part that overlaps a part of an earlier kind is left to that one.
     """
     if max_gap < 1:
         raise ValueError(f"max_gap must be positive, not {max_gap}")
@@ -139,7 +139,7 @@ def _steps(rank: int, pattern: Pattern) -> Column:
 
 def _parts(docs: DataFrame) -> DataFrame:
     """Every match of ``PATTERNS`` with its ``start``, ``end`` and ``scope``. No window spans more than one text."""
-    suspects = corpus.keyed_texts(docs).where(any_of(F.col("text").rlike(pattern.regex) for pattern in PATTERNS))
+    suspects = corpus.keyed_texts(docs).where(any_of(pattern.occurs_in(F.col("text")) for pattern in PATTERNS))
     all_steps = F.concat(*(_steps(rank, pattern) for rank, pattern in enumerate((*PATTERNS, _SCOPE_END))))
     steps = suspects.select(*KEY, F.inline(all_steps)).where("advance IS NOT NULL").distinct()
     placed = steps.withColumn("end", F.sum("advance").over(Window.partitionBy(*KEY, "rank").orderBy("number")))
