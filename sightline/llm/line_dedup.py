@@ -78,10 +78,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block
 def normalised_lines(docs: DataFrame) -> DataFrame:
     """``KEY``, ``line_no``, the normalised ``words`` and their hash ``line`` for each line that has any."""
     lines = corpus.keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    tokens = F.regexp_extract_all(F.regexp_replace(F.lower("text"), "[0-9]+", "0"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    spaced = F.regexp_replace(F.regexp_replace(F.lower("text"), "[0-9]+", "0"), r"[^\p{L} \p{N}\p{M}]+ *", " ")
     # As the output of a generator, the words are not computed a second time for the filter.
-    worded = lines.select(*KEY, "line_no", F.explode(F.array(F.array_join(tokens, " "))).alias("words"))
-    return worded.where("words != ''").withColumn("line", F.xxhash64("words"))
+    worded = lines.select(*KEY, "line_no", F.explode(F.array(F.trim(spaced))).alias("words")).where("words != ''")
+    words = F.expr("if(contains(words, '  '), regexp_replace(words, '  +', ' '), words)")
+    return worded.withColumn("words", words).withColumn("line", F.xxhash64("words"))
 
 
 def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
@@ -92,23 +93,42 @@ def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
         "line",
         "array_size(words) AS n_words",
         f"array_distinct(transform(words, word -> pmod(hash(word), {_FEATURES}))) AS features",
-    ).selectExpr("line", "n_words", "explode_outer(features) AS feature")
-    hashed = features.selectExpr("line", "n_words", *(f"xxhash64({n}, feature) AS hash{n}" for n in range(hashes)))
-    votes = hashed.groupBy("line", "n_words").agg(
-        F.expr(f"({2**14 - 1} - count(*) div 2) * {_LANE_ONES} AS handicap"),
+    )
+    threes = features.selectExpr("*", "explode(sequence(0, size(features) - 1, 3)) AS first")
+    tallies = threes.selectExpr(
+        "line",
+        "n_words",
+        "size(features) AS voters",
         *(
-            F.expr(f"sum(shiftright(hash{n}, {bit}) & {_LANE_ONES}) AS votes{n}_{bit}")
+            f"if(first + {at} < size(features), xxhash64({n}, features[first + {at}]), 0L) AS {voter}{n}"
+            for n in range(hashes)
+            for at, voter in enumerate("abc")
+        ),
+    ).selectExpr(
+        # A full adder counts the votes of three features on all bits at once, which leaves a third as many sums.
+        "line",
+        "n_words",
+        "voters",
+        *(f"a{n} ^ b{n} ^ c{n} AS ones{n}" for n in range(hashes)),
+        *(f"a{n} & b{n} | (a{n} | b{n}) & c{n} AS twos{n}" for n in range(hashes)),
+    )
+
+    def lanes(tally: str, bit: int) -> str:
+        return f"shiftright({tally}, {bit}) & {_LANE_ONES}"
+
+    votes = tallies.groupBy("line", "n_words").agg(
+        F.expr(f"({2**14 - 1} - max(voters) div 2) * {_LANE_ONES} AS handicap"),
+        *(
+            F.expr(f"sum({lanes(f'ones{n}', bit)} | shiftleft({lanes(f'twos{n}', bit)}, 1)) AS votes{n}_{bit}")
             for n in range(hashes)
             for bit in range(_LANE_BITS)
         ),
     )
     # With the handicap added, a lane reaches 2 ** 14 just if more than half of the features voted for its bit.
-    majorities = [
-        " | ".join(
-            f"shiftleft(shiftright(votes{n}_{bit} + handicap, 14) & {_LANE_ONES}, {bit})" for bit in range(_LANE_BITS)
-        )
-        for n in range(hashes)
-    ]
+    # Written out term by term, this would generate a method too long for the JVM to compile.
+    append_bit = f"(bits, votes) -> shiftleft(bits, 1) | (shiftright(votes + handicap, 14) & {_LANE_ONES})"
+    counters = [", ".join(f"votes{n}_{bit}" for bit in reversed(range(_LANE_BITS))) for n in range(hashes)]
+    majorities = [f"aggregate(array({listed}), 0L, {append_bit})" for listed in counters]
     fingerprints = votes.selectExpr("line", "n_words", *(f"{bits} AS bits{n}" for n, bits in enumerate(majorities)))
     cut = [
         f"shiftrightunsigned(shiftleft(bits{start // 64}, {start % 64}), {64 - block_bits})"
@@ -129,7 +149,7 @@ def _similar_lines(lines: DataFrame, similarity: float, blocks: int, block_bits:
     members = materialize(look_up(entries, shared, "bucket", "inner"))
     compared = look_up(lines.select("line", "words"), members.select("line").distinct(), "line", "left_semi")
     spellings = materialize(compared.dropDuplicates(["line"]).select("line", _spelling("words").alias("spelling")))
-    components = connected_components(_verified(_neighbours(members), spellings, similarity))
+    components = connected_components(_neighbour_links(members, spellings, similarity))
 
     crowded = attach(members.where("size > 2"), components.withColumnRenamed("node", "line"), "line")
     crowded = materialize(crowded.withColumn("component", F.coalesce("component", "line")).drop("size"))
@@ -138,14 +158,20 @@ def _similar_lines(lines: DataFrame, similarity: float, blocks: int, block_bits:
     return components
 
 
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Pairs of lines that follow each other by length in a slice of a bucket, or that lead two of its slices."""
+def _neighbour_links(members: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
+    """Compare lines that follow each other by length in a slice of a bucket, and the first lines of its slices.
+
+    Each line is linked to the head of its run of similar neighbours, as stars merge in fewer steps than chains.
+    """
     slices = F.ceil(F.col("size") / max(2, runtime.rows_per_task(members.sparkSession)))
     sliced = members.withColumns({"slice": F.pmod("line", slices), "a": F.struct("n_words", "line")})
-    within = sliced.withColumn("b", F.lag("a").over(Window.partitionBy("bucket", "slice").orderBy("n_words", "line")))
-    heads = sliced.where(slices > 1).groupBy("bucket", "slice").agg(F.min("a").alias("a"))
-    between = heads.withColumn("b", F.lag("a").over(Window.partitionBy("bucket").orderBy("a")))
-    return within.select("a", "b").union(between.select("a", "b")).where("b IS NOT NULL")
+    firsts = sliced.where(slices > 1).groupBy("bucket", "slice").agg(F.min("a")).withColumn("slice", F.lit(-1))
+    in_order = Window.partitionBy("bucket", "slice").orderBy("a.n_words", "a.line")
+    chained = sliced.select("bucket", "slice", "a").union(firsts).withColumn("b", F.lag("a").over(in_order))
+    similar = _verified(chained, spellings, similarity).toDF("low", "high")
+    judged = chained.join(similar, F.expr("least(a.line, b.line) = low AND greatest(a.line, b.line) = high"), "left")
+    head = F.last(F.expr("if(low IS NULL, a.line, NULL)"), ignorenulls=True).over(in_order)
+    return judged.select("a.line", head).toDF("a", "b")
 
 
 def _across_components(members: DataFrame) -> DataFrame:
