@@ -65,6 +65,28 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit hashes. Sorting their upper bits with the position below is much faster."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit ``hashes``, ascending, and the position of each hash among them."""
+    order = hash_order(hashes)
+    ordered = hashes[order]
+    is_first = changes(ordered)
+    positions = np.empty(len(order), np.int32)
+    positions[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], positions
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the exclusive ends of the maximal runs of true ``flags``."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
@@ -80,7 +102,8 @@ def hash_together(parts: Iterable[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each position of equally long 64-bit arrays, which depends on their order."""
     state = GOLDEN
     for part in parts:
-        state = (state ^ part.view(np.uint64)) * _SCRAMBLER
+        state = state ^ part.view(np.uint64)
+        state *= _SCRAMBLER
         state ^= state >> np.uint64(32)
         state *= GOLDEN
         state ^= state >> np.uint64(29)

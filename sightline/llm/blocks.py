@@ -11,7 +11,6 @@ as in a tree aggregation. At any size, a group thus has about as many keys as on
 
 from __future__ import annotations
 
-import marshal
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import changes, offsets_of, sized_batches
+from sightline.llm.arrays import changes, hash_order, offsets_of, sized_batches
+from sightline.llm.packing import Arrays, pack, pack_slices, unpack, unpack_slices
 from sightline.storage.scratch import materialize_measured
 
 BLOCK_BYTES = "spark.sightline.llm.blockBytes"
 FAN_OUT = "spark.sightline.llm.fanOut"
 
-Arrays = dict[str, np.ndarray]
 # From a block's arrays to ``key``, distinct ascending 64-bit hashes, and any values, one per key.
 Offer = Callable[[Arrays], Arrays]
 
@@ -56,7 +55,7 @@ def cut_blocks(texts: DataFrame, encode: Callable[[pa.RecordBatch], Arrays], siz
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, size):
-            yield pa.record_batch({"arrays": [_pack(encode(batch))]})
+            yield pa.record_batch({"arrays": [pack(encode(batch))]})
 
     return _store(texts.mapInArrow(cut, "arrays binary").withColumn("block", F.monotonically_increasing_id()))
 
@@ -119,7 +118,7 @@ def with_totals(blocks: Blocks, answers: Sequence[DataFrame], use: Callable[...,
 
     def apply(block: pa.Table, rows: pa.Table) -> pa.Table:
         totals = [_join_parts(rows.filter(rows["topic"].to_numpy() == topic)) for topic in topics]
-        return use(_unpack(block["arrays"][0].as_py()), *totals)
+        return use(unpack(block["arrays"][0].as_py()), *totals)
 
     return blocks.table.groupBy("block").cogroup(tagged.groupBy("block")).applyInArrow(apply, schema)
 
@@ -132,7 +131,7 @@ def update_blocks(
     def as_row(*inputs: Arrays) -> pa.Table:
         arrays = update(*inputs)
         figures = {name: [int(arrays.pop(name))] for name in sums}
-        return pa.table({"arrays": [_pack(arrays)], **figures})
+        return pa.table({"arrays": [pack(arrays)], **figures})
 
     rows = with_totals(blocks, answers, as_row, ", ".join(["arrays binary", *(f"{name} bigint" for name in sums)]))
     return _store(rows.withColumn("block", F.monotonically_increasing_id()), sums)
@@ -149,23 +148,20 @@ def _offers(blocks: Blocks, offer: Offer, parts: int, *, asks: bool) -> DataFram
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, arrays in zip(batch["block"], batch["arrays"], strict=True):
-                yield from _offer_rows(block.as_py(), offer(_unpack(arrays.as_py())), parts, asks).to_batches()
+                yield from _offer_rows(block.as_py(), offer(unpack(arrays.as_py())), parts, asks).to_batches()
 
     return blocks.table.mapInArrow(make, _OFFERS)
 
 
 def _offer_rows(sender: int, offer: Arrays, parts: int, asks: bool) -> pa.Table:
     """One row for each of ``parts`` equal key ranges that the offer has keys in, and one row if it has none."""
-    part_of_key = ((offer["key"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part_of_key = ((offer["key"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
     starts = np.flatnonzero(changes(part_of_key)) if len(part_of_key) else [0]
     return pa.table({
         "sender": [sender] * len(starts),
         "part": part_of_key[starts] if len(part_of_key) else [0],
         "asks": [asks] * len(starts),
-        "arrays": [
-            _pack({name: values[start:stop] for name, values in offer.items()})
-            for start, stop in zip(starts, [*starts[1:], None], strict=True)
-        ],
+        "arrays": pack_slices(offer, [*starts, len(part_of_key)]),
     })
 
 
@@ -173,60 +169,36 @@ class _Merged:
     """The distinct ``keys`` of a group of offers, and the ``totals`` of their values."""
 
     def __init__(self, offers: pa.Table, least: Sequence[str]) -> None:
-        self._offers = offers.sort_by([("asks", "descending"), ("sender", "ascending")])
-        cells = [_unpack(cell.as_py()) for cell in self._offers["arrays"]]
-        self._bounds = offsets_of([len(cell["key"]) for cell in cells])
-        values = _concatenate(cells)
-        self._order = np.argsort(values["key"], kind="stable")
+        offers = offers.sort_by([("asks", "descending"), ("sender", "ascending")])
+        self._asking = offers.drop_columns("arrays").filter(offers["asks"])
+        values, lengths = unpack_slices(offers["arrays"].to_pylist())
+        self._bounds = offsets_of(lengths[: len(self._asking)])
+        self._order = hash_order(values["key"])
         keys = values.pop("key")[self._order]
         self._is_first = changes(keys)
         self._firsts = np.flatnonzero(self._is_first)
         self.keys = keys[self._firsts]
-        self.totals = {
-            name: (np.minimum if name in least else np.add).reduceat(column[self._order], self._firsts, dtype=np.int64)
-            for name, column in values.items()
-        }
+        self.totals = {name: self._total(column, name in least) for name, column in values.items()}
+
+    def _total(self, column: np.ndarray, least: bool) -> np.ndarray:
+        ordered = column.take(self._order, axis=0).astype(np.int64, copy=False)
+        if least:
+            return np.minimum.reduceat(ordered, self._firsts)
+        running = np.cumulative_sum(ordered, axis=0, include_initial=True)
+        return np.diff(running.take(np.append(self._firsts, len(ordered)), axis=0), axis=0)
 
     def answers(self, totals: Arrays) -> pa.Table:
         """For each offer that asks, the ``totals`` of its keys. An owned key goes to one holder, evenly."""
         key_of_entry = np.empty(len(self._order), np.int64)
-        key_of_entry[self._order] = np.cumsum(self._is_first) - 1
-        holders = np.diff(self._firsts, append=len(self._order)).astype(np.uint64)
+        key_of_entry[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        holders = np.diff(self._firsts, append=len(self._order)).astype(np.uint32)
         owned = np.zeros(len(self._order), bool)
-        owned[self._order[self._firsts + (self.keys % holders).astype(np.int64)]] = totals["owned"]
-        asking = self._offers.filter(self._offers["asks"])
-        cells = []
-        for number in range(len(asking)):
-            entries = slice(self._bounds[number], self._bounds[number + 1])
-            answer = {name: column[key_of_entry[entries]] for name, column in totals.items()}
-            cells.append(_pack(answer | {"owned": owned[entries]}))
-        return pa.table({"block": asking["sender"], "part": asking["part"], "arrays": pa.array(cells, pa.binary())})
+        owned[self._order[self._firsts + self.keys.astype(np.uint32) % holders]] = totals["owned"]
+        asked = key_of_entry[: self._bounds[-1]]
+        answers = {name: column.take(asked, axis=0) for name, column in totals.items() if name != "owned"}
+        cells = pa.array(pack_slices(answers | {"owned": owned[: len(asked)]}, self._bounds), pa.binary())
+        return pa.table({"block": self._asking["sender"], "part": self._asking["part"], "arrays": cells})
 
 
 def _join_parts(answers: pa.Table) -> Arrays:
-    return _concatenate([_unpack(cell.as_py()) for cell in answers.sort_by("part")["arrays"]])
-
-
-def _concatenate(cells: list[Arrays]) -> Arrays:
-    return {name: np.concatenate([cell.pop(name) for cell in cells]) for name in list(cells[0])}
-
-
-def _pack(arrays: Arrays) -> bytes:
-    """Compress arrays into one cell. Numbers are narrowed and laid out byte by byte, which compresses best."""
-    codec, fields = pa.Codec("zstd", 1), {}
-    for name, array in arrays.items():
-        narrow = array
-        if array.dtype.kind == "i" and array.min(initial=0) >= 0:
-            narrow = array.astype(np.min_scalar_type(array.max(initial=0)))
-        planes = np.ravel(narrow).view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes()
-        fields[name] = (array.dtype.str, narrow.dtype.str, array.shape, codec.compress(planes, asbytes=True))
-    return marshal.dumps(fields)
-
-
-def _unpack(cell: bytes) -> Arrays:
-    codec, arrays = pa.Codec("zstd"), {}
-    for name, (kind, narrow, shape, compressed) in marshal.loads(cell).items():
-        count, width = math.prod(shape), np.dtype(narrow).itemsize
-        planes = np.frombuffer(codec.decompress(compressed, count * width), np.uint8).reshape(width, count)
-        arrays[name] = np.stack(planes, axis=1).view(narrow).reshape(shape).astype(kind, copy=False)
-    return arrays
+    return unpack_slices(answers.sort_by("part")["arrays"].to_pylist())[0]

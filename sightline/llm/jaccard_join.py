@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from typing import Any
 
 import numpy as np
@@ -24,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm import arrays, blocks, corpus
-from sightline.llm.blocks import Arrays
 from sightline.llm.components import connected_components, merge_components
 from sightline.llm.corpus import KEY
+from sightline.llm.packing import Arrays
 from sightline.llm.prefix_tree import OrderedSet, similar_sets
 from sightline.operators.skew import attach, look_up
 from sightline.storage.scratch import materialize, materialize_measured, release
@@ -128,7 +127,7 @@ def _sieve(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFra
         return {"key": keys, "count": counts}
 
     def judge(block: Arrays, totals: Arrays) -> pa.Table:
-        is_own = totals["count"][np.unique(block.pop("shingles"), return_inverse=True)[1]] == 1
+        is_own = totals["count"][arrays.distinct_hashes(block.pop("shingles"))[1]] == 1
         sizes = block["n_shingles"]
         own = arrays.sums_by(arrays.owners_of(block.pop("lengths")), is_own, len(sizes))
         return pa.table(block | {"linkable": (sizes > 0) & (sizes - own >= _least_overlap(sizes, threshold))})
@@ -145,7 +144,7 @@ def _order_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Da
 
     def encode(batch: pa.RecordBatch) -> Arrays:
         sets = _shingle_sets(batch["text"], shingle_words)
-        keys, members = np.unique(np.concatenate(sets), return_inverse=True)
+        keys, members = arrays.distinct_hashes(np.concatenate(sets))
         sizes = np.array([len(shingles) for shingles in sets])
         return {"set_id": batch["set_id"].to_numpy(), "size": sizes, "key": keys, "members": members}
 

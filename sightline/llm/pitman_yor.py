@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm import arrays, blocks, corpus
-from sightline.llm.blocks import Arrays, Blocks
+from sightline.llm.blocks import Blocks
+from sightline.llm.packing import Arrays
 from sightline.llm.seating import draw_tables
 from sightline.storage.scratch import materialize, release
 
@@ -118,12 +119,12 @@ def _encode(batch: pa.RecordBatch) -> Arrays:
 
 
 def _pair_keys(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    return arrays.hash_together([words[contexts], words[dishes]])
+    return arrays.hash_together([words])[contexts] ^ words[dishes]
 
 
 def _pairs(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """The keys of a block's distinct pairs of context and token, and the pair of each token."""
-    return np.unique(_pair_keys(block["words"], np.roll(block["tokens"], 1), block["tokens"]), return_inverse=True)
+    return arrays.distinct_hashes(_pair_keys(block["words"], np.roll(block["tokens"], 1), block["tokens"]))
 
 
 def _training(block: Arrays) -> np.ndarray:
@@ -131,7 +132,7 @@ def _training(block: Arrays) -> np.ndarray:
 
 
 def _word_counts(block: Arrays) -> Arrays:
-    order = np.argsort(block["words"])
+    order = arrays.hash_order(block["words"])
     counts = np.bincount(block["tokens"][_training(block)], minlength=len(order))
     return {"key": block["words"][order], "count": counts[order]}
 
@@ -143,7 +144,7 @@ def _pair_counts(block: Arrays) -> Arrays:
 
 def _ranked_tokens(block: Arrays) -> np.ndarray:
     """Each token as an index into the block's word totals."""
-    return np.argsort(np.argsort(block["words"])).astype(np.int32)[block["tokens"]]
+    return arrays.distinct_hashes(block["words"])[1][block["tokens"]]
 
 
 def _first_seating(model: PitmanYor, block: Arrays, words: Arrays, pairs: Arrays) -> Arrays:
@@ -231,22 +232,22 @@ def _reseat(model: PitmanYor, sweep: int, seating: Arrays, words: Arrays) -> Arr
 
 
 def _ask_words(model: PitmanYor, block: Arrays) -> Arrays:
-    return _word_counts(block) | dict.fromkeys(_SAMPLED, np.zeros((len(block["words"]), model.samples), np.int8))
+    return _word_counts(block) | dict.fromkeys(_SAMPLED, np.zeros((len(block["words"]), model.samples), np.int64))
 
 
 def _sampled_words(seating: Arrays) -> Arrays:
     owned = seating["count"] > 0
-    return {name: seating[name][owned] for name in ("key", *_SAMPLED)} | {"count": np.zeros(owned.sum(), np.int8)}
+    return {name: seating[name][owned] for name in ("key", *_SAMPLED)} | {"count": np.zeros(owned.sum(), np.int64)}
 
 
 def _ask_pairs(block: Arrays) -> Arrays:
     counts = _pair_counts(block)
-    return counts | {"joiners": np.zeros(len(counts["key"]), np.int8)}
+    return counts | {"joiners": np.zeros_like(counts["count"])}
 
 
 def _sampled_pairs(seating: Arrays) -> Arrays:
     keys = _pair_keys(seating["key"], seating["contexts"], seating["dishes"])
-    return {"key": keys, "count": np.zeros(len(keys), np.int8), "joiners": seating["sampled_joiners"]}
+    return {"key": keys, "count": np.zeros(len(keys), np.int64), "joiners": seating["sampled_joiners"]}
 
 
 def _score(model: PitmanYor, totals: _Totals, block: Arrays, words: Arrays, pairs: Arrays) -> pa.Table:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from sightline import runtime
 from sightline.llm import arrays, blocks, corpus
-from sightline.llm.blocks import Arrays
 from sightline.llm.corpus import KEY, KEY_SCHEMA
+from sightline.llm.packing import Arrays
 from sightline.llm.run_index import LARGEST_SYMBOL, RunIndex
 from sightline.operators.skew import look_up
 from sightline.storage.scratch import materialize_measured, release
@@ -115,7 +115,7 @@ class _Stretches:
         grams, anchors = _grams(block["text"]), self.first + block["anchor_offsets"]
         shifts = [*range(0, anchor - _GRAM, _GRAM), anchor - _GRAM]
         hashes = arrays.hash_together(grams[anchors + shift] for shift in shifts)
-        self.keys, self.key = np.unique(hashes, return_inverse=True)
+        self.keys, self.key = arrays.distinct_hashes(hashes)
 
 
 def _route(passages: DataFrame, window: int, anchor: int, slice_bytes: int) -> tuple[DataFrame, int]:

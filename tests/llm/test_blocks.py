@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sightline.llm import arrays, blocks, corpus
+from sightline.llm import arrays, blocks, corpus, packing
 from sightline.llm.components import connected_components
 from tests.llm.support import TINY_BLOCKS, corpus_of, odd_rows, prose, words_of
 from tests.support import assert_rows, rows_of, settings
@@ -27,6 +27,22 @@ def test_words_split_only_at_ascii_white_space():
     assert words.take(tokens).to_pylist() == [word for text in texts for word in words_of(text)]
 
 
+def test_packed_arrays_come_back_unchanged():
+    given = {
+        "signed": np.array([-1, 0, 2**40]),
+        "zeros": np.zeros((4, 3), np.int64),
+        "floats": np.array([0.5, -0.0], np.float32),
+        "flags": np.array([True, False])[::-1],
+        "nothing": np.empty((0, 2), np.uint64),
+    }
+    np.testing.assert_equal(packing.unpack(packing.pack(given)), given, strict=True)
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_told_apart():
+    hashes = np.random.default_rng(0).integers(2**63, 2**63 + 50, 200, dtype=np.uint64)
+    np.testing.assert_equal(arrays.distinct_hashes(hashes), np.unique(hashes, return_inverse=True))
+
+
 @pytest.mark.parametrize("fan_out", ["2", "256"])
 def test_every_block_gets_the_totals_and_each_key_has_one_owner(spark, fan_out):
     rng = random.Random(1)
