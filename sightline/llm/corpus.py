@@ -32,6 +32,7 @@ _NULL_ID = 2**63 - 1
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 
@@ -104,12 +105,15 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def lean_storage(spark: SparkSession) -> Iterator[None]:
-    """In this block, stored tables are compressed hard and a step's shuffle files go as soon as it has ended."""
-    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    """In this block, stored tables are compressed with zstd and a step's shuffle files go as soon as it has ended."""
+    before = {name: spark.conf.get(name, None) for name in _LEAN_SETTINGS}
     for name, value in _LEAN_SETTINGS.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

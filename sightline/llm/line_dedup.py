@@ -11,6 +11,8 @@ main component are compared with the rest of it, so no link that could change a
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,13 @@ from sightline.storage.scratch import materialize, release
 WORDS_ALIGNED_AT_ONCE = 500
 
 # One 64-bit sum counts the votes on four bits of the fingerprint, in lanes of 16 bits.
-_LANE_BITS = 16
+_LANE = range(16)
 _LANE_ONES = 0x0001000100010001
-# Words are hashed to so few features that no line, however long, can overflow a lane.
-_FEATURES = 32749
+# Lines with more distinct words than a lane can count share one fingerprint, so they are compared directly.
+_MOST_VOTERS = 2**15 - 1
+
+# A run of anything but letters that begins with no space. The letters are spelled out as that is matched fastest.
+_NOT_LETTERS = rf"[^ {string.ascii_lowercase}](?<![\p{{L}}\p{{M}}])[^\p{{L}}\p{{M}}]*"
 
 # Words are spelled as single characters from this range, which holds no surrogates.
 _FIRST_LETTER, _LETTERS = 0x1000, 0xC000
@@ -38,8 +43,8 @@ _FIRST_LETTER, _LETTERS = 0x1000, 0xC000
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block_bits: int = 32) -> DataFrame:
     """Remove all but the first occurrence of each connected group of equal or similar lines.
 
-    Lines end at ``\\n``. They are compared in lower case, without punctuation, and with every number as 0. The first
-    occurrence is the one with the least ``doc_id`` and line number. Lines without a letter or digit always stay,
+    Lines end at ``\\n``. They are compared in lower case and without punctuation or numbers. The first
+    occurrence is the one with the least ``doc_id`` and line number. Lines without a letter always stay,
     and a null text stays null. Null ids come last, different texts under one id are ordered by their hash, and
     repeated rows are one document, so each of them keeps the same lines.
 
@@ -78,7 +83,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block
 def normalised_lines(docs: DataFrame) -> DataFrame:
     """``KEY``, ``line_no``, the normalised ``words`` and their hash ``line`` for each line that has any."""
     lines = corpus.keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    spaced = F.regexp_replace(F.regexp_replace(F.lower("text"), "[0-9]+", "0"), r"[^\p{L} \p{N}\p{M}]+ *", " ")
+    spaced = F.regexp_replace(F.lower("text"), _NOT_LETTERS, " ")
     # As the output of a generator, the words are not computed a second time for the filter.
     worded = lines.select(*KEY, "line_no", F.explode(F.array(F.trim(spaced))).alias("words")).where("words != ''")
     words = F.expr("if(contains(words, '  '), regexp_replace(words, '  +', ' '), words)")
@@ -88,19 +93,26 @@ def normalised_lines(docs: DataFrame) -> DataFrame:
 def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
     """``line``, ``n_words`` and the ``blocks`` of the SimHash of each distinct one of ``normalised_lines``."""
     hashes = -(-blocks * block_bits // 64)
-    split = lines.select("line", "words").dropDuplicates(["line"]).selectExpr("line", "split(words, ' ') AS words")
-    features = split.selectExpr(
+    features = (
+        lines.select("line", "words")
+        .dropDuplicates(["line"])
+        .selectExpr("line", "split(words, ' ') AS words")
+        .selectExpr("line", "array_size(words) AS n_words", "array_distinct(words) AS features")
+        .withColumn("features", F.expr(f"if(size(features) > {_MOST_VOTERS}, array(''), features)"))
+    )
+    threes = features.selectExpr("*", "explode(sequence(0, size(features) - 1, 3)) AS first").selectExpr(
         "line",
-        "array_size(words) AS n_words",
-        f"array_distinct(transform(words, word -> pmod(hash(word), {_FEATURES}))) AS features",
+        "n_words",
+        "first",
+        "size(features) AS voters",
+        *(f"xxhash64(get(features, first + {at})) AS {voter}" for at, voter in enumerate("abc")),
     )
-    threes = features.selectExpr("*", "explode(sequence(0, size(features) - 1, 3)) AS first")
     tallies = threes.selectExpr(
         "line",
         "n_words",
-        "size(features) AS voters",
+        "voters",
         *(
-            f"if(first + {at} < size(features), xxhash64({n}, features[first + {at}]), 0L) AS {voter}{n}"
+            f"if(first + {at} < voters, xxhash64({voter} ^ {n}L), 0L) AS {voter}{n}"
             for n in range(hashes)
             for at, voter in enumerate("abc")
         ),
@@ -113,23 +125,23 @@ def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
         *(f"a{n} & b{n} | (a{n} | b{n}) & c{n} AS twos{n}" for n in range(hashes)),
     )
 
-    def lanes(tally: str, bit: int) -> str:
-        return f"shiftright({tally}, {bit}) & {_LANE_ONES}"
+    def lanes(value: str, bit: int) -> str:
+        return f"shiftright({value}, {bit}) & {_LANE_ONES}"
 
+    def count(n: int, bit: int) -> str:
+        return f"sum({lanes(f'ones{n}', bit)} | shiftleft({lanes(f'twos{n}', bit)}, 1))"
+
+    # With the handicap added, a lane reaches 2 ** 14 just if more than half of the features voted for its bit.
     votes = tallies.groupBy("line", "n_words").agg(
-        F.expr(f"({2**14 - 1} - max(voters) div 2) * {_LANE_ONES} AS handicap"),
-        *(
-            F.expr(f"sum({lanes(f'ones{n}', bit)} | shiftleft({lanes(f'twos{n}', bit)}, 1)) AS votes{n}_{bit}")
-            for n in range(hashes)
-            for bit in range(_LANE_BITS)
-        ),
+        F.expr(f"coalesce(({2**14 - 1} - max(voters) div 2) * {_LANE_ONES}, 0L) AS handicap"),
+        *(F.expr(f"coalesce({count(n, bit)}, 0L) AS votes{n}_{bit}") for n in range(hashes) for bit in _LANE),
     )
-    # With the handicap added, a lane reaches 2 ** 14 just if more than half of the features voted for its bit.
-    # Written out term by term, this would generate a method too long for the JVM to compile.
-    append_bit = f"(bits, votes) -> shiftleft(bits, 1) | (shiftright(votes + handicap, 14) & {_LANE_ONES})"
-    counters = [", ".join(f"votes{n}_{bit}" for bit in reversed(range(_LANE_BITS))) for n in range(hashes)]
-    majorities = [f"aggregate(array({listed}), 0L, {append_bit})" for listed in counters]
-    fingerprints = votes.selectExpr("line", "n_words", *(f"{bits} AS bits{n}" for n, bits in enumerate(majorities)))
+    majorities = [
+        " | ".join(f"shiftleft({lanes(f'votes{n}_{bit} + handicap', 14)}, {bit})" for bit in _LANE) + f" AS bits{n}"
+        for n in range(hashes)
+    ]
+    # A generator over values without nulls gets a method of its own, short enough for the JVM to compile.
+    fingerprints = votes.selectExpr(f"inline(array(struct(line, n_words, {', '.join(majorities)})))")
     cut = [
         f"shiftrightunsigned(shiftleft(bits{start // 64}, {start % 64}), {64 - block_bits})"
         for start in range(0, blocks * block_bits, block_bits)

@@ -40,7 +40,7 @@ def test_a_fingerprint_bit_is_the_majority_of_its_features(spark):
     rng = random.Random(1)
     lines = normalised_lines(corpus_of(spark, [(count, " ".join(prose(rng, count))) for count in (1, 2, 7, 3000)]))
     features = lines.selectExpr(
-        "line", "array_distinct(transform(split(words, ' '), w -> xxhash64(0, pmod(hash(w), 32749)))) AS hashes"
+        "line", "array_distinct(transform(split(words, ' '), word -> xxhash64(xxhash64(word)))) AS hashes"
     )
     for hashes, blocks in rows_of(features.join(simhash_blocks(lines, 2, 32), "line").select("hashes", "blocks")):
         bits = sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
