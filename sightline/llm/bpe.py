@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -48,7 +49,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, *, decoded: bool = False)
     the ids decoded again. Nothing is truncated or padded, and a null or empty text has no tokens. Every row is
     encoded by itself, whatever its id; other columns are ignored.
     """
-    codec = corpus.broadcast_object(docs.sparkSession, Codec(tokenizer))
+    codec = _broadcast_codec(docs.sparkSession, tokenizer)
     size = blocks.block_bytes(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,18 +68,24 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     A vocabulary without a decoder gives its tokens joined by spaces. Null and unknown ids are left out, and a null
     list gives an empty text.
     """
-    codec = corpus.broadcast_object(encoded.sparkSession, Codec(tokenizer))
+    codec = _broadcast_codec(encoded.sparkSession, tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(_ROWS_PER_OUTPUT):
                 yield pa.record_batch({"doc_id": part["doc_id"], "text": codec.value.decode(part["ids"])})
 
-    known = F.filter(F.coalesce("ids", F.array()), lambda token: token.between(0, len(codec.value.spellings) - 1))
-    rows = encoded.select(F.col("doc_id").cast("bigint"), known.cast("array<int>").alias("ids"))
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, array()) AS ids")
     return rows.mapInArrow(decode, "doc_id bigint, text string")
 
 
+def _broadcast_codec(spark: SparkSession, path: str) -> Broadcast:
+    """Fails at once, rather than in every task, if the vocabulary is not supported."""
+    source = Path(path).read_text(encoding="utf-8")
+    _word_pattern(json.loads(source))
+    return corpus.broadcast_built(spark, Codec, source)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: the byte itself if it is visible, else the next one from U+0100."""
     spare = iter(range(256, 512))
@@ -130,10 +137,9 @@ def _concatenated(lists: pa.ListArray, picks: pa.Array, bounds: np.ndarray) -> p
 
 
 class Codec:
-    """A vocabulary file, ready to encode and decode Arrow arrays."""
+    """The content of a vocabulary file, ready to encode and decode Arrow arrays."""
 
-    def __init__(self, path: str) -> None:
-        source = Path(path).read_text(encoding="utf-8")
+    def __init__(self, source: str) -> None:
         settings, library = json.loads(source), Tokenizer.from_str(source)
         self._word = regex.compile(_word_pattern(settings))
         self._lowercase = _LOWERCASE in _steps(settings["normalizer"], "normalizers")
@@ -169,11 +175,13 @@ class Codec:
         return _concatenated(self._encode_chunks(chunks.dictionary), chunks.indices, np.searchsorted(cuts, bounds))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of token ids."""
-        bounds = pc.subtract(ids.offsets, ids.offsets[0])
+        """The text of each list of token ids, without those that are null or unknown."""
+        tokens = ids.flatten().fill_null(-1).to_numpy()
+        known = (tokens >= 0) & (tokens < len(self.spellings))
+        bounds = arrays.offsets_of(known)[ids.offsets.to_numpy() - ids.offsets[0].as_py()].astype(np.int32)
         if self._token_bytes is None:
-            return pc.binary_join(pa.ListArray.from_arrays(bounds, self.spellings.take(ids.flatten())), " ")
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self._token_bytes.take(ids.flatten())), b"")
+            return pc.binary_join(pa.ListArray.from_arrays(bounds, self.spellings.take(tokens[known])), " ")
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self._token_bytes.take(tokens[known])), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _bytes(self, letters: str) -> bytes:

@@ -90,17 +90,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-class _WithCode:
-    def __init__(self, value: object) -> None:
-        self._value = value
+class _Call:
+    """Unpickles as the result of a call."""
 
-    def __reduce__(self) -> tuple[Callable[[bytes], object], tuple[bytes]]:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+    def __init__(self, function: Callable[..., object], *arguments: object) -> None:
+        self._call = function, arguments
 
+    def __reduce__(self) -> tuple[Callable[..., object], tuple[object, ...]]:
+        return self._call
 
-def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package together with its code, which a plain broadcast would leave behind."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+
+def broadcast_built(spark: SparkSession, build: Callable[..., object], *inputs: object) -> Broadcast:
+    """A broadcast of ``build(*inputs)``. Only the code and the inputs travel, and each Python worker builds it once."""
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(_Call(build, *inputs))))
 
 
 @contextmanager

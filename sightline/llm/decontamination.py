@@ -94,7 +94,7 @@ def find_leaks(
     for number in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == number
         tables = (table.where(in_shard).toArrow() for table in (worded, postings))
-        shard = corpus.broadcast_object(spark, _Shard(*tables))
+        shard = corpus.broadcast_built(spark, _Shard, *tables)
         search = partial(_search, shard, evidence.score, blocks.block_bytes(spark))
         found.append(materialize(texts.mapInArrow(search, schema)))
         shard.destroy()

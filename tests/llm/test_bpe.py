@@ -29,7 +29,8 @@ TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=20).map
 
 @cache
 def both(name):
-    return Codec(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    source = Path(tokenizer_file(name)).read_text(encoding="utf-8")
+    return Codec(source), Tokenizer.from_str(source)
 
 
 def assert_like_library(name, texts):
@@ -75,11 +76,11 @@ def test_only_words_whose_guess_fails_are_merged(monkeypatch):
     assert (tokens.tolist(), counts.tolist(), merged) == ([4, 0, 0, 3], [2, 2], [[0, 1, 2]])
 
 
-def test_a_vocabulary_with_other_rules_is_refused(tmp_path):
+def test_a_vocabulary_with_other_rules_is_refused(spark, tmp_path):
     vocabulary = json.loads(Path(tokenizer_file(WORD_LEVEL)).read_text())
     (tmp_path / "other.json").write_text(json.dumps(vocabulary | {"normalizer": {"type": "NFKC"}}))
     with pytest.raises(ValueError, match="supported"):
-        Codec(str(tmp_path / "other.json"))
+        encode_documents(corpus_of(spark, []), str(tmp_path / "other.json"))
 
 
 def test_odd_rows_survive_a_round_trip(spark):
