@@ -17,6 +17,7 @@ from sightline.llm.decision_list import Rule, first_match, learn_rules
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# A power of two, since windows are hashed by doubling.
 REPEAT_WINDOW = 8
 
 # The classes of characters that are counted.
@@ -98,7 +99,7 @@ def _with_counts(docs: DataFrame, *kept: Column | str) -> DataFrame:
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word)),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
@@ -131,6 +132,20 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda first: F.xxhash64(F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. The hashes of two neighbouring runs of words give that of a run twice as long."""
+
+    def doubled(runs: Column, width: int) -> Column:
+        def joined(bound: Column) -> Column:
+            following = F.slice(bound, width + 1, F.size(bound))
+            return F.zip_with(bound, following, lambda left, right: left.bitwiseXOR(F.shiftleft(right, width)))
+
+        return let(runs, joined)
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        hashes, width = doubled(hashes, width), 2 * width
+    return F.slice(hashes, 1, F.size(words) - REPEAT_WINDOW + 1)
