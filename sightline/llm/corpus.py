@@ -85,6 +85,15 @@ def unpack_row(rows: DataFrame, **changes: Column) -> DataFrame:
     return rows.select(*(fields | {name: value.alias(name) for name, value in changes.items()}).values())
 
 
+def least_hashes(rows: DataFrame, hashed: Column, count: int) -> DataFrame:
+    """A sample of at most ``count`` rows, those with the least 64-bit hash.
+
+    Only about twice as many get as far as the limit, which would otherwise take ``count`` rows from every partition.
+    """
+    bound = min((2 * count + 100) * 2**64 // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(hashed <= bound).orderBy(hashed).limit(count)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row even if ``body`` uses it inside an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -31,7 +31,7 @@ def train_license_model(docs: DataFrame, max_paragraphs: int = 500) -> LicenseMo
 
     They are chosen by their hash, so the model does not depend on how ``docs`` is partitioned. It may be empty.
     """
-    drawn = corpus.keyed_texts(docs).orderBy("version").limit(max_paragraphs)
+    drawn = corpus.least_hashes(corpus.keyed_texts(docs), F.xxhash64(*KEY), max_paragraphs)
     paragraphs = drawn.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"))
     ordinary = paragraphs.where((F.length("text") <= LONGEST_EXAMPLE) & ~F.col("text").rlike(CUES))
     return fit_license_model([row.text for row in ordinary.orderBy(F.xxhash64("text")).take(max_paragraphs)])

@@ -52,7 +52,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     conflicting ones the worst counts. Unless both good and bad documents pass the fixed rules, no rule is learned.
     """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.expr("min(int(quality)) = 0 AS bad"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = corpus.least_hashes(known, F.xxhash64("doc_id"), max_examples)
     labelled = docs.select("doc_id", corpus.whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     measured = _with_counts(labelled, F.xxhash64("doc_id", "text").alias("draw"), "bad").where(~_base_failed())
     rows = measured.select("draw", "bad", _ratios().alias("ratios")).orderBy("draw").take(max_examples)
