@@ -18,7 +18,8 @@ _CELL = rf'(?>{_OPEN_CELL}"|[^",\r\n]*+)'
 
 def is_well_formed(record: Column) -> Column:
     """Whether every cell is wholly quoted, with inner quotes doubled, or free of quotes, CR and LF."""
-    return matches_wholly(record, rf"{_CELL}(?:,{_CELL})*+")
+    has_line_break = record.contains("\r") | record.contains("\n")
+    return F.when(record.contains('"'), matches_wholly(record, rf"{_CELL}(?:,{_CELL})*+")).otherwise(~has_line_break)
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -26,16 +27,21 @@ def ends_inside_quotes(text: Column) -> Column:
     return matches_wholly(text, rf"(?:{_CELL},)*+{_OPEN_CELL}")
 
 
-def _unquote(cell: Column) -> Column:
+def unquote(cell: Column) -> Column:
+    """The value of one of the ``raw_cells``."""
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(cell != "", cell)
 
 
+def raw_cells(record: Column) -> Column:
+    """The cells of a well-formed record as they are written, quotes included."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a well-formed record."""
-    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
-    raw_cells = F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
-    return F.transform(raw_cells, _unquote)
+    return F.transform(raw_cells(record), unquote)
 
 
 def _quote(cell: Column) -> Column:

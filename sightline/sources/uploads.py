@@ -9,11 +9,11 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.errors import DataError, fail_on_rows, require_choice
-from sightline.functions.cells import ends_inside_quotes, is_well_formed, split_cells
+from sightline.functions.cells import ends_inside_quotes, is_well_formed, raw_cells, split_cells, unquote
 from sightline.functions.columns import total_bytes
 from sightline.operators.grouping import ordered_list
 from sightline.operators.ordering import with_preceding, with_sort_key
@@ -34,18 +34,47 @@ def read_upload(
     Raises:
         DataError: The headers differ or are missing, or a line is not RFC 4180 CSV in the given ``encoding``.
     """
-    pieces = _read_pieces(spark, path, encoding)
-    pieces, measured = materialize_measured(pieces, open_cells=F.count_if("opens"))
-    if measured["open_cells"]:
-        lines = materialize(_as_lines(_join_broken_records(materialize(_numbered(pieces)))))
+    pieces, found = materialize_measured(
+        _read_pieces(spark, path, encoding),
+        odd=F.sum("odd"),
+        opening=F.count_if("opens"),
+        closing=F.count_if((F.col("odd") == 1) & _closes_cell()),
+    )
+    if found["odd"]:
+        if found["odd"] % 2 or found["odd"] > 2 * min(found["opening"], found["closing"]):
+            raise DataError(f"lines are not CSV: the quotes in {path} do not pair up")
+        lines = materialize(_as_lines(_join_between_odd_quotes(pieces)))
         release(pieces)
     else:
         lines = _as_lines(pieces.withColumn("line_id", F.struct("block", "row")))
 
     names, data = _below_shared_header(lines, path)
-    cells = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
+    cells = [unquote(F.get("cells", place)).alias(name) for place, name in enumerate(names)]
     position = [F.struct("file_name", "line_id").alias(position_column)] if position_column else []
-    return data.withColumn("cells", split_cells(F.col("line_text"))).select(*cells, *position)
+    return data.withColumn("cells", raw_cells(F.col("line_text"))).select(*cells, *position)
+
+
+def _join_between_odd_quotes(pieces: DataFrame) -> DataFrame:
+    """The records of files that must be well-formed throughout, for one shuffle of their text.
+
+    In such a file a broken record runs from one ``odd`` piece to the next. Any other file yields a malformed record.
+    """
+
+    def odd_before(order: str, *group: str) -> Column:
+        return F.sum("odd").over(Window.partitionBy(*group).orderBy(order)) - F.col("odd")
+
+    # One extra row per block carries in the count of all earlier blocks. It has no number and sorts first.
+    blocks = pieces.groupBy("file_name", "block").agg(F.sum("odd").alias("odd"))
+    counted = (
+        pieces.unionByName(blocks.withColumn("odd", odd_before("block", "file_name")), allowMissingColumns=True)
+        .withColumns({"before": odd_before("row", "file_name", "block"), "line_id": F.struct("block", "row")})
+        .where("row IS NOT NULL")
+    )
+    is_whole = F.expr("text IS NULL OR odd = 0 AND before % 2 = 0")
+    broken = counted.where(~is_whole).groupBy("file_name", F.expr("before div 2 AS number"))
+    text = F.array_join(ordered_list(F.col("text"), "line_id"), "\n")
+    joined = broken.agg(F.min("line_id").alias("line_id"), text.alias("text")).drop("number")
+    return counted.where(is_whole).select(joined.columns).union(joined)
 
 
 def _below_shared_header(lines: DataFrame, path: str) -> tuple[list[str], DataFrame]:
@@ -97,7 +126,10 @@ def read_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
 
 
 def _read_pieces(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The ``text`` between line feeds, null if unreadable; where it stands; and whether it ``opens`` a cell."""
+    """The ``text`` between line feeds, null if unreadable; where it stands; and whether it ``opens`` a cell.
+
+    ``odd`` is 1 if it has an odd number of quotes, else 0.
+    """
     require_choice("encoding", encoding.upper(), ("UTF-8", "ISO-8859-1"))
     text = "try_validate_utf8(value)" if encoding.upper() == "UTF-8" else "decode(binary(value), 'ISO-8859-1')"
     pieces = spark.read.text(path, lineSep="\n").selectExpr(
@@ -106,11 +138,13 @@ def _read_pieces(spark: SparkSession, path: str, encoding: str) -> DataFrame:
         "monotonically_increasing_id() AS row",
         f"{text} AS text",
     )
-    return pieces.withColumn("opens", F.col("text").contains('"') & ends_inside_quotes(F.col("text")))
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    pieces = pieces.withColumn("odd", F.coalesce(quotes % 2, F.lit(0)).cast("bigint"))
+    return pieces.withColumn("opens", (F.col("odd") == 1) & ends_inside_quotes(F.col("text")))
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    return with_sort_key(pieces, ["file_name", "block", "row"], "line_id").drop("block", "row")
+    return with_sort_key(pieces, ["file_name", "block", "row"], "line_id").drop("block", "row", "odd")
 
 
 def _as_lines(records: DataFrame) -> DataFrame:
@@ -121,19 +155,17 @@ def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _closes_cell() -> Column:
+    return is_well_formed(_without_line_end(F.concat(F.lit('"'), "text")))
+
+
 def _join_broken_records(pieces: DataFrame) -> DataFrame:
-    """Put records that were cut at a line break inside a quoted cell together again.
+    """Put records that were cut at a line break inside a quoted cell together again, among malformed lines.
 
     Most pieces show by themselves whether they end inside quotes. The rest either keep the state they
     start in or flip it, so that state follows from the flips since the last piece that showed it.
     """
-    as_continuation = F.concat(F.lit('"'), "text")
-    pieces = pieces.withColumns(
-        {
-            "stays": ends_inside_quotes(as_continuation),
-            "closes": is_well_formed(_without_line_end(as_continuation)),
-        }
-    )
+    pieces = pieces.withColumns({"stays": ends_inside_quotes(F.concat(F.lit('"'), "text")), "closes": _closes_cell()})
     pieces = with_preceding(
         pieces,
         "file_name",

@@ -135,6 +135,14 @@ UPLOADS = {
     "a stray quote": ([b'a,b\n1,"stray\n2,fine\n3,"quoted"\n'], "lines are not CSV"),
     "line ends of CR alone": ([b"a,b\r1,2\r3,4\r"], "lines are not CSV"),
     "an invalid byte": ([b"a,b\n1,\xff\n"], "lines are not CSV"),
+    "an invalid byte inside a broken cell": ([b'a,b\n1,"x\n\xff\ny"\n'], "lines are not CSV"),
+    "two quotes that only open": ([b'a,b\n1,"x\n2,fine\n3,"y\n'], "lines are not CSV"),
+    "a quote closed in the next file": ([b'a,b\n1,"x\n', b'a,b\ny"\n'], "lines are not CSV"),
+    "a quote closed before it opens": ([b'a,b\n1,x"\n2,"y\n'], "lines are not CSV"),
+    "broken cells side by side": (
+        [b'a,b\n"x\n\n""y""\n","z\n"\n"\n",\n1,2\n'],
+        [('x\n\n"y"\n', "z\n"), ("\n", None), ("1", "2")],
+    ),
     "no header": ([b"\n\n"], "has no header"),
     "CRLF in a cell": ([b'a,b\r\n1,"x\r\ny"\r\n'], [("1", "x\r\ny")]),
     "a line of spaces": ([b"a,b\n   \n\n1,2,3\n", b'"a",b'], [("   ", None), ("1", "2")]),
