@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import quoted
 from sightline.functions.times import as_text
-from sightline.runtime import concurrently
+from sightline.runtime import concurrently, unless_set
 from sightline.sources.csv_files import csv_writer, read_csv
 from sightline.storage import files
 
 LOG_COLUMNS = ("field", "value", "record_id", "system_modstamp", "source")
 
+# A task keeps this many logs open, which spares sorting every cell by its field. Spark sorts what lies beyond.
+OPEN_LOGS = 64
+
 
 def _replace_partitions(writer: DataFrameWriter, path: str, *partition_by: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path, mode="overwrite")
@@ -69,7 +72,8 @@ def read_extracts(spark: SparkSession, path: str, fields: Sequence[str]) -> Data
 def write_field_logs(entries: DataFrame, path: str) -> None:
     """Add ``entries``, which have the ``LOG_COLUMNS`` and an ``extract`` id, to the log of each field."""
     rows = entries.selectExpr(*LOG_COLUMNS, "field AS log", "extract")
-    _replace_partitions(csv_writer(rows, header=False), path, "log", "extract")
+    with unless_set(entries.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_LOGS)):
+        _replace_partitions(csv_writer(rows, header=False), path, "log", "extract")
 
 
 def read_field_logs(spark: SparkSession, path: str) -> DataFrame:
