@@ -1,10 +1,11 @@
 """Keeping one occurrence of each line and of its near copies, with Spark's built-in functions only.
 
-Lines are normalised, and each distinct one gets a SimHash of its words. Fingerprints that differ in fewer bits than
-they have blocks agree on a whole block, by the pigeonhole principle, and many that differ in more do too. Two lines
-are linked if they agree on a block and their edit similarity, counted in words, reaches the threshold.
+Lines are normalised, and two are linked if their edit similarity, counted in words, reaches the threshold. An edit
+spoils only the few *runs* of consecutive words that it touches. So a line with too many runs of its own has no
+partner and is set aside, and two similar lines share one of the rarest runs of each (the prefix filter).
 
-The lines of a *bucket*, those that agree on one block, are not all compared. Each is compared with its neighbour
+A *bucket* holds the lines that agree on a block of their SimHash, which gathers the closest copies, or on one of their
+rarest runs, which misses no similar pair. Its lines are not all compared. Each is compared with its neighbour
 by length, which connects a family of near copies in linear time. Only lines that this leaves outside the bucket's
 main component are compared with the rest of it, so no link that could change a group is skipped.
 """
@@ -12,6 +13,7 @@ main component are compared with the rest of it, so no link that could change a
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ from sightline.storage.scratch import materialize, release
 # Longer lines are compared piece by piece, which takes linear time and can only overstate their distance.
 WORDS_ALIGNED_AT_ONCE = 500
 
+# Longer runs are more often a line's own. Shorter ones are less often spoiled, so only rarer ones need a bucket.
+# Neither length changes a result.
+_SIEVE_RUN, _BUCKET_RUN = 4, 2
+# The runs of all lines take more space than the text, so they are counted one share at a time.
+_SIEVE_PASSES = 4
+
 # One 64-bit sum counts the votes on four bits of the fingerprint, in lanes of 16 bits.
 _LANE = range(16)
 _LANE_ONES = 0x0001000100010001
@@ -51,8 +59,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block
     Args:
         docs: The corpus.
         similarity: The least ``1 - word edits / words of the longer line`` of two linked lines, ties included.
-        blocks: Blocks per fingerprint. Similar lines less than this many bits apart are sure to be found.
-        block_bits: 16, 32 or 64. Wider blocks collide less by chance, and find fewer of the more distant lines.
+        blocks: Blocks per fingerprint. Lines less than this many bits apart are sure to share one.
+        block_bits: 16, 32 or 64. Wider blocks collide less by chance. The result depends on neither setting.
 
     Returns:
         Every row with all its columns, with the remaining lines as ``text`` and with ``n_removed_lines``.
@@ -61,10 +69,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block
     if blocks < 1 or not 0 < similarity <= 1:
         raise ValueError("blocks must be positive, and similarity above 0 and at most 1")
     with corpus.lean_storage(docs.sparkSession):
-        lines = materialize(normalised_lines(docs))
+        lines = materialize(normalised_lines(docs).withColumn("n_words", F.array_size(F.split("words", " "))))
         groups = _similar_lines(lines, similarity, blocks, block_bits).withColumnRenamed("node", "line")
         place = F.struct(*KEY, "line_no").alias("place")
-        occurrences = look_up(lines.drop("words"), groups, "line").select(
+        occurrences = look_up(lines.drop("words", "n_words"), groups, "line").select(
             place, F.coalesce("component", "line").alias("component")
         )
         firsts = occurrences.groupBy("component").agg(F.expr("min(place) AS first"), F.expr("count(*) AS copies"))
@@ -151,25 +159,85 @@ def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
 
 def _similar_lines(lines: DataFrame, similarity: float, blocks: int, block_bits: int) -> DataFrame:
     """The connected components of the linked lines."""
-    # A line so short that not even one added word is allowed equals its partners, and needs no links.
-    fingerprints = simhash_blocks(lines, blocks, block_bits).where(_allowed_edits(F.col("n_words") + 1, similarity) > 0)
-    fingerprints = materialize(fingerprints)
-    entries = fingerprints.selectExpr("line", "n_words", "posexplode(blocks)").selectExpr(
-        "xxhash64(pos, col) AS bucket", "line", "n_words"
-    )
+    hopeful = _hopeful_lines(lines, similarity)
+    by_block = simhash_blocks(hopeful, blocks, block_bits).selectExpr("line", "n_words", "posexplode(blocks)")
+    by_block = by_block.selectExpr("xxhash64(pos, col) AS bucket", "line", "n_words", "false AS by_run")
+    by_run = _rarest_runs(hopeful, similarity).selectExpr("run AS bucket", "line", "n_words", "true AS by_run")
+    entries = materialize(by_block.union(by_run))
     shared = entries.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
-    members = materialize(look_up(entries, shared, "bucket", "inner"))
-    compared = look_up(lines.select("line", "words"), members.select("line").distinct(), "line", "left_semi")
-    spellings = materialize(compared.dropDuplicates(["line"]).select("line", _spelling("words").alias("spelling")))
+    members = materialize(attach(entries, shared, "bucket", "inner"))
+    compared = look_up(hopeful, members.select("line").distinct(), "line", "left_semi")
+    spellings = materialize(compared.select("line", _spelling("words").alias("spelling")))
+    release(hopeful, entries)
     components = connected_components(_neighbour_links(members, spellings, similarity))
 
-    crowded = attach(members.where("size > 2"), components.withColumnRenamed("node", "line"), "line")
-    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "line")).drop("size"))
+    crowded = attach(members.where("by_run AND size > 2"), components.withColumnRenamed("node", "line"), "line")
+    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "line")).drop("size", "by_run"))
     components = merge_components(components, _verified(_across_components(crowded), spellings, similarity))
-    release(fingerprints, members, spellings, crowded)
+    release(members, spellings, crowded)
     return components
 
 
+def _hopeful_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """``line``, ``words`` and ``n_words`` of the distinct lines, without those that provably have no partner."""
+    # A line so short that not even one added word is allowed equals its partners, and needs no links.
+    lines = lines.select("line", "words", "n_words").where(_allowed_edits(F.col("n_words") + 1, similarity) > 0)
+    counts = []
+    for number in range(_SIEVE_PASSES):
+        in_pass = f"pmod(xxhash64(words[start]), {_SIEVE_PASSES}) = {number}"
+        runs, spoilable = _runs(lines, _SIEVE_RUN, similarity, in_pass)
+        holders = runs.groupBy("run").agg(F.expr("min(line) AS line"), F.expr("max(line) AS last"))
+        own = holders.where("line = last").groupBy("line").agg(F.expr("0 AS n_words"), F.expr("count(*) AS own"))
+        counts.append(materialize(own))
+    totals = (
+        reduce(DataFrame.union, counts, lines.selectExpr("line", "n_words", "0L AS own"))
+        .groupBy("line")
+        .agg(F.expr("max(n_words) AS n_words"), F.expr("sum(own) AS own"))
+    )
+    hopeful = look_up(lines, totals.where(F.col("own") <= spoilable).select("line"), "line", "left_semi")
+    hopeful = materialize(hopeful.distinct())
+    release(*counts)
+    return hopeful
+
+
+def _rarest_runs(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(line, n_words, run)``, such that any two similar lines have a run in common.
+
+    Of the runs that both hold, the rarest comes after spoiled ones only. Runs that occur once come first of all,
+    so they count as spoiled and are left out.
+    """
+    runs, spoilable = _runs(lines, _BUCKET_RUN, similarity)
+    repeated = runs.groupBy("run").agg(F.expr("count(*) AS copies")).where("copies > 1")
+    ranked = (
+        attach(runs, repeated, "run", "inner")
+        .groupBy("line", "n_words", "n_runs")
+        .agg(F.expr("sort_array(collect_list(struct(copies, run))).run AS runs"))
+    )
+    needed = F.greatest(spoilable + 1 - (F.col("n_runs") - F.size("runs")), F.lit(0))
+    return ranked.select("line", "n_words", F.explode(F.array_distinct(F.slice("runs", 1, needed))).alias("run"))
+
+
+def _runs(lines: DataFrame, length: int, similarity: float, chosen: str = "true") -> tuple[DataFrame, Column]:
+    """``(line, n_words, n_runs, run)`` for each ``chosen`` run, and how many of a line's runs a partner may lack.
+
+    Runs reach over both ends of a line. An edit spoils at most ``length`` runs of the longer line, so they are
+    shortened until the allowed edits cannot spoil all. The bound then holds for the shorter line too.
+    """
+    while length * (1 - similarity) > 1:
+        length -= 1
+    margin = " " * (length - 1)
+    padded = lines.selectExpr(
+        "line",
+        "n_words",
+        f"n_words + {length - 1} AS n_runs",
+        f"split('{margin}' || words || '{margin}', ' ') AS words",
+    )
+    words = ", ".join(f"words[start + {at}]" for at in range(length))
+    starts = padded.selectExpr("*", "explode(sequence(0, n_runs - 1)) AS start").where(chosen)
+    runs = starts.selectExpr("line", "n_words", "n_runs", f"xxhash64({words}) AS run")
+    return runs, _allowed_edits(F.col("n_words") * length, similarity)
+
+
 def _neighbour_links(members: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
     """Compare lines that follow each other by length in a slice of a bucket, and the first lines of its slices.
 

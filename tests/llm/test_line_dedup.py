@@ -19,16 +19,13 @@ def word_edits(left, right):
     return costs[-1]
 
 
-def by_all_pairs(docs, rows):
-    lines = normalised_lines(docs)
-    described = lines.join(simhash_blocks(lines, 8, 32), "line").select("doc", "line_no", "words", "blocks")
-    found = sorted(rows_of(described))
+def by_all_pairs(docs, rows, percent=80):
+    found = sorted(rows_of(normalised_lines(docs).select("doc", "line_no", "words")))
     group = list(range(len(found)))
     for a, b in combinations(range(len(found)), 2):
         left, right = found[a][2].split(), found[b][2].split()
-        if group[a] != group[b] and any(x == y for x, y in zip(found[a][3], found[b][3], strict=True)):
-            if 5 * word_edits(left, right) <= max(len(left), len(right)):
-                group = [group[a] if each == group[b] else each for each in group]
+        if group[a] != group[b] and 100 * word_edits(left, right) <= (100 - percent) * max(len(left), len(right)):
+            group = [group[a] if each == group[b] else each for each in group]
     removed = {found[at][:2] for at in range(len(found)) if group.index(group[at]) < at}
     return [
         (doc, "\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) not in removed))
@@ -63,6 +60,21 @@ def test_groups_equal_those_of_all_pairs(spark, conf):
         assert_rows(dedup_lines(docs).select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("percent", [80, 40])
+def test_every_pair_at_the_threshold_is_found(spark, percent):
+    rng, rows = random.Random(3), []
+    for length, change in product((4, 5, 9, 10, 20, 41), ("replace", "insert", "delete")):
+        line = prose(rng, length)
+        copy, edits = list(line), length * (100 - percent) // (percent if change == "insert" else 100)
+        for at in (length * (2 * edit + 1) // (2 * edits) for edit in reversed(range(edits))):
+            copy[at : at + (change != "insert")] = prose(rng, change != "delete")
+        rows.append((len(rows), f"{' '.join(line)}\n{' '.join(copy)}"))
+    docs = corpus_of(spark, rows)
+    expected = by_all_pairs(docs, rows, percent)
+    assert not any("\n" in text for _, text in expected)
+    assert_rows(dedup_lines(docs, percent / 100).select("doc_id", "text"), expected)
+
+
 def test_normalisation_order_odd_rows_and_very_long_lines(spark):
     long_line = list(map("".join, product("abcdefghijklmno", repeat=4)))
     rows = [
