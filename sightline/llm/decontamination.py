@@ -2,8 +2,9 @@
 
 Items are cut into short *entries*, whose BM25 weights are computed by Spark over the whole benchmark. Documents are
 cut into overlapping *passages*, such that any quoted entry lies wholly in one. Every passage is a query, and
-retrieves every entry for which it scores a given share of what the entry itself would. The document is then
-compared with the question and the answer of each retrieved item.
+retrieves every entry for which it scores a given share of what the entry itself would. A quote or a question can be
+too light for that, so passages also retrieve each item whose runs of words they hold enough of to make a leak. The
+document is then compared with the question and the answer of each retrieved item.
 
 The corpus is never shuffled. The index is broadcast in shards of a measured size, with one pass per shard.
 """
@@ -38,6 +39,8 @@ K1, B = 1.2, 0.75
 # A word of an item counts as found if it lies in a run of this many words that the document has too.
 MATCH_WORDS = 3
 
+_MATCHES_AT_ONCE = 250_000
+
 _FINDINGS = {
     "doc": pa.int64(),
     "version": pa.int64(),
@@ -55,7 +58,7 @@ class Evidence:
     """What it takes to call a document contaminated. All bounds are inclusive.
 
     Attributes:
-        score: The share of an entry's own BM25 score from which it is retrieved.
+        score: The share of an entry's own BM25 score from which it is retrieved, whatever the order of its words.
         overlap: The share of the words of a question or answer that must be found for it to have leaked.
         quote_words: So many consecutive words of an item contaminate even if its question has not leaked.
         words: Fewer matched words never do, so that an item such as "yes" removes nothing.
@@ -94,7 +97,7 @@ def find_leaks(
     for number in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == number
         tables = (table.where(in_shard).toArrow() for table in (worded, postings))
-        shard = corpus.broadcast_built(spark, _Shard, *tables)
+        shard = corpus.broadcast_built(spark, _Shard, *tables, evidence)
         search = partial(_search, shard, evidence.score, blocks.block_bytes(spark))
         found.append(materialize(texts.mapInArrow(search, schema)))
         shard.destroy()
@@ -185,7 +188,7 @@ def _bm25_postings(worded: DataFrame, words: int, entries: int) -> DataFrame:
 class _Shard:
     """The index of some items, and their words as numbers of its ``vocabulary``."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table) -> None:
+    def __init__(self, items: pa.Table, postings: pa.Table, evidence: Evidence) -> None:
         items = items.sort_by("item")
         postings = postings.sort_by([("item", "ascending"), ("entry", "ascending"), ("term", "ascending")])
         terms = postings["term"].combine_chunks().dictionary_encode()
@@ -195,11 +198,90 @@ class _Shard:
         self.items = items["item"].to_numpy()
         self.item_of_entry = np.searchsorted(self.items, postings["item"].to_numpy()[opens_entry])
         self.parts = [self._numbered(items[part].combine_chunks()) for part in ("question", "answer")]
+        self.runs = _ItemRuns(*(part.to_pylist() for part in self.parts), evidence)
+        self._postings = terms.indices.to_numpy(), postings["entry"].to_numpy(), postings["weight"].to_numpy()
+        self._item_postings = np.append(np.searchsorted(postings["item"].to_numpy(), self.items), len(postings))
+
+    def score(self, item: int, passage: np.ndarray) -> float:
+        """What the terms of a ``passage`` score for the best entry of an item."""
+        terms, entries, weights = (field[slice(*self._item_postings[item : item + 2])] for field in self._postings)
+        return float(np.bincount(entries, weights * np.isin(terms, passage)).max())
 
     def _numbered(self, lists: pa.ListArray) -> pa.ListArray:
         return pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, self.vocabulary))
 
 
+class _ItemRuns:
+    """The runs of words that the overlap check looks for, which bound what it can find in a stretch of text.
+
+    A part that is shorter than a run could match anywhere. It is taken as found, and is looked for only where such
+    parts alone have enough words for a leak.
+    """
+
+    def __init__(self, questions: list[list[int]], answers: list[list[int]], evidence: Evidence) -> None:
+        self._evidence = evidence
+        sizes = np.array([list(map(len, questions)), list(map(len, answers))], np.int64)
+        self._question_words, self._short = sizes[0], sizes * (sizes < MATCH_WORDS)
+        self._spans = PASSAGE_WORDS + 2 * (sizes.sum(axis=0) + ENTRY_WORDS)
+        rows = defaultdict(list)
+        for item, (question, answer) in enumerate(zip(questions, answers, strict=True)):
+            runs = list(enumerate(_runs(question + answer, MATCH_WORDS)))
+            if self._short[:, item].sum() >= evidence.words:
+                runs += [run for run in ((0, question), (len(question), answer)) if 0 < len(run[1]) < MATCH_WORDS]
+            for offset, run in runs:
+                rows[len(run)].append((item, offset, len(run), *run))
+        tables = [np.array(some, np.int64).T.copy() for some in rows.values()] or [np.zeros((4, 0), np.int64)]
+        hashes = np.concatenate([arrays.hash_together(table[3:]) for table in tables])
+        order = np.argsort(hashes)
+        self._lengths, self._hashes = list(rows), hashes[order]
+        self._items, self._offsets, self._sizes = np.hstack([table[:3] for table in tables])[:, order]
+        self._occupied = np.zeros(32 << len(hashes).bit_length(), bool)
+        self._occupied[self._slots(hashes)] = True
+
+    def search(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(doc, item, position)`` of each run that may be part of a leak, in the documents between ``bounds``."""
+        if not self._lengths:
+            return
+        matches = np.hstack([self._matches(tokens.astype(np.int64), length) for length in self._lengths])
+        positions, firsts, counts = matches[:, np.argsort(matches[0])]
+        docs = np.searchsorted(bounds, positions, "right") - 1
+        heads = np.flatnonzero(arrays.changes(docs))
+        cuts = heads[arrays.changes(arrays.offsets_of(counts)[heads] // _MATCHES_AT_ONCE)]
+        for some in np.split(np.arange(len(docs)), cuts)[1:]:
+            each, runs = np.repeat(some, counts[some]), arrays.ranges(firsts[some], counts[some])
+            order = np.argsort(self._items[runs], kind="stable")
+            order = order[(positions[each] + self._sizes[runs] <= bounds[docs[each] + 1])[order]]
+            yield from self._sufficient(docs[each[order]], positions[each[order]], runs[order])
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._occupied) - 1)
+
+    def _matches(self, tokens: np.ndarray, length: int) -> np.ndarray:
+        """Three rows: where known runs of this length begin, the first of the items' equal runs, and their number."""
+        count = max(len(tokens) - length + 1, 0)
+        hashes = arrays.hash_together(tokens[shift : shift + count] for shift in range(length))
+        positions = np.flatnonzero(self._occupied[self._slots(hashes)])
+        firsts, ends = (np.searchsorted(self._hashes, hashes[positions], side) for side in ("left", "right"))
+        return np.array([positions, firsts, ends - firsts])[:, ends > firsts]
+
+    def _sufficient(self, docs: np.ndarray, positions: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Of matches in order of item and position, those whose stretch covers enough of the item.
+
+        A stretch ends at a gap that the surroundings of no passage span.
+        """
+        items, sizes = self._items[runs], self._sizes[runs]
+        opens = arrays.changes(items) | arrays.changes(docs) | (np.diff(positions, prepend=0) > self._spans[items])
+        stretches, item, width = np.cumsum(opens) - 1, items[opens], self._spans.max()
+        covered = arrays.sorted_set(arrays.ranges(stretches * width + self._offsets[runs], sizes))
+        owners, offsets = np.divmod(covered, width)
+        asked, short = self._question_words[item], self._short[:, item]
+        words = np.bincount(owners, minlength=len(item)) + short.sum(axis=0)
+        overlap = (arrays.sums_by(owners, offsets < asked[owners], len(item)) + short[0]) / np.maximum(asked, 1)
+        enough = (overlap >= self._evidence.overlap) | (words >= self._evidence.quote_words)
+        kept = (enough & (words >= self._evidence.words))[stretches]
+        return zip(docs[kept].tolist(), items[kept].tolist(), positions[kept].tolist(), strict=True)
+
+
 def _search(shard: Broadcast, score: float, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sized_batches(batches, size):
         lengths, tokens, terms = _terms(batch["text"])
@@ -218,6 +300,15 @@ def _search(shard: Broadcast, score: float, size: int, batches: Iterator[pa.Reco
         for passage, entry, reached in shard.value.index.search(*queries, score):
             hits[docs[passage], shard.value.item_of_entry[entry]].append((reached, starts[passage]))
 
+        leading = arrays.offsets_of(counts)
+        quoting = {
+            (leading[doc] + min((position - bounds[doc]) // _STRIDE, counts[doc] - 1), item)
+            for doc, item, position in shard.value.runs.search(tokens, bounds)
+        }
+        for passage, item in quoting:
+            reached = shard.value.score(item, tokens[starts[passage] : ends[passage]])
+            hits[docs[passage], item].append((reached, starts[passage]))
+
         rows = []
         for (doc, item), found in hits.items():
             parts = [part[item].as_py() for part in shard.value.parts]
@@ -252,7 +343,8 @@ def _found_words(text: list[int], part: list[int]) -> np.ndarray:
 
 def _overlaps(text: list[int], question: list[int], answer: list[int]) -> dict[str, float | None]:
     in_question, in_answer = _found_words(text, question), _found_words(text, answer)
-    starts, ends = arrays.true_runs(np.concatenate([in_question, in_answer]))
+    # A quote may pass from the question into the answer with less than a run on one side.
+    starts, ends = arrays.true_runs(np.concatenate([in_question, in_answer]) | _found_words(text, question + answer))
     return {
         "question_overlap": in_question.mean() if question else None,
         "answer_overlap": in_answer.mean() if answer else None,

@@ -7,7 +7,7 @@ import pytest
 
 from sightline.llm import queries
 from sightline.llm.block_max import BlockMaxIndex
-from sightline.llm.decontamination import contamination_report, drop_contaminated, find_leaks, split_items
+from sightline.llm.decontamination import Evidence, contamination_report, drop_contaminated, find_leaks, split_items
 from tests.llm.support import CLASHING, corpus_of, odd_rows, prose, sample_rows
 from tests.support import assert_rows, rows_of
 
@@ -57,6 +57,31 @@ def test_planted_leaks_are_found_alike_with_one_shard_or_several(spark):
     assert_rows(find_leaks(docs, items, shard_words=120), rows_of(whole))
 
 
+@pytest.mark.parametrize("length", [12, 13])
+def test_a_quote_counts_by_its_length_at_every_offset(spark, length):
+    rng = random.Random(2)
+    item = prose(rng, 64)
+    items = spark.createDataFrame([(1, " ".join(item[:44]), " ".join(item[44:]))], ITEMS)
+    offsets = range(len(item) - length + 1)
+    rows = [(at, " ".join(["x"] * 3 * at + item[at : at + length] + ["x"] * (at % 2) * 90)) for at in offsets]
+    found = contamination_report(corpus_of(spark, rows), items)
+    assert_rows(found.select("doc_id", "contaminated"), [(at, length == 13) for at in offsets])
+
+
+def test_a_light_question_leaks_without_its_long_answer(spark):
+    rng = random.Random(3)
+    question = prose(rng, 10)
+    items = spark.createDataFrame([(1, " ".join(question), " ".join(prose(rng, 22)))], ITEMS)
+    rows = [(count, " ".join(["x"] * 60 + question[:count] + ["x"] * 60)) for count in (5, 6, 10)]
+    assert_rows(find_leaks(corpus_of(spark, rows), items).select("doc", "leak"), [(6, "question"), (10, "question")])
+
+
+def test_a_question_shorter_than_a_run_leaks_if_the_evidence_allows(spark):
+    items = spark.createDataFrame([(1, "Why so?", " ".join(prose(random.Random(4), 22)))], ITEMS)
+    found = find_leaks(corpus_of(spark, [(1, "But why so"), (2, "why"), (3, "so why")]), items, Evidence(words=2))
+    assert_rows(found.select("doc", "leak"), [(1, "question")])
+
+
 def test_only_contaminated_rows_go(spark):
     question = "Which made-up river runs through the town of Exampleton?"
     items = spark.createDataFrame([(1, question, "The Sample"), (2, "one", None)], ITEMS)
