@@ -26,7 +26,8 @@ from sightline.llm.corpus import KEY
 from sightline.operators.skew import attach, look_up, spread_join
 from sightline.storage.scratch import materialize, release
 
-# Longer lines are compared piece by piece, which takes linear time and can only overstate their distance.
+# Longer lines are first compared piece by piece, in linear time. That can overstate their distance, so the pairs
+# that it does not accept are then aligned whole.
 WORDS_ALIGNED_AT_ONCE = 500
 
 # Longer runs are more often a line's own. Shorter ones are less often spoiled, so only rarer ones need a bucket.
@@ -293,7 +294,9 @@ def _verified(pairs: DataFrame, spellings: DataFrame, similarity: float) -> Data
         return F.when((left < 0) | (first == second), left).otherwise(after)
 
     pieces = F.sequence(F.lit(1), F.col("longer"), F.lit(WORDS_ALIGNED_AT_ONCE))
-    return spelled.where(F.aggregate(pieces, allowed, spend) >= 0).select("a", "b")
+    in_pieces = F.aggregate(pieces, allowed, spend) >= 0
+    whole = F.call_function("levenshtein", F.col("a_text"), F.col("b_text"), allowed) >= 0
+    return spelled.where(in_pieces | ((F.col("longer") > WORDS_ALIGNED_AT_ONCE) & whole)).select("a", "b")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -90,5 +90,14 @@ def test_normalisation_order_odd_rows_and_very_long_lines(spark):
     assert_rows(found, [(doc, text, *CLASHING, removed) for doc, text, removed in expected])
 
 
+def test_long_lines_are_similar_however_far_their_words_are_shifted(spark):
+    rng, rows, expected = random.Random(4), [], []
+    for doc, (length, added, removed) in enumerate([(5000, 60, 1), (1000, 250, 1), (1000, 251, 0)]):
+        line = prose(rng, length)
+        rows.append((doc, f"{' '.join(line)}\n{' '.join(line[-added:] + line)}"))
+        expected.append((doc, removed))
+    assert_rows(dedup_lines(corpus_of(spark, rows)).select("doc_id", "n_removed_lines"), expected)
+
+
 def test_an_empty_corpus(spark):
     assert_rows(dedup_lines(corpus_of(spark, [])), [])
