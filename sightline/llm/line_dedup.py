@@ -53,9 +53,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block
     """Remove all but the first occurrence of each connected group of equal or similar lines.
 
     Lines end at ``\\n``. They are compared in lower case and without punctuation or numbers. The first
-    occurrence is the one with the least ``doc_id`` and line number. Lines without a letter always stay,
-    and a null text stays null. Null ids come last, different texts under one id are ordered by their hash, and
-    repeated rows are one document, so each of them keeps the same lines.
+    occurrence is the one with the least ``doc_id`` and line number. A line with numbers but no letter matches only
+    its exact copies, apart from white space at the ends. Lines with neither always stay, and a null text stays null.
+    Null ids come last, different texts under one id are ordered by their hash, and repeated rows are one document,
+    so each of them keeps the same lines.
 
     Args:
         docs: The corpus.
@@ -90,13 +91,19 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8, block
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
-    """``KEY``, ``line_no``, the normalised ``words`` and their hash ``line`` for each line that has any."""
+    """``KEY``, ``line_no``, the normalised ``words`` and their hash ``line`` for each line with a letter or number.
+
+    A line without letters has no words, and its trimmed text is hashed instead.
+    """
     lines = corpus.keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     spaced = F.regexp_replace(F.lower("text"), _NOT_LETTERS, " ")
     # As the output of a generator, the words are not computed a second time for the filter.
-    worded = lines.select(*KEY, "line_no", F.explode(F.array(F.trim(spaced))).alias("words")).where("words != ''")
+    worded = lines.select("*", F.explode(F.array(F.trim(spaced))).alias("words"))
+    has_words = F.col("words") != ""
+    worded = worded.where(has_words | F.col("text").rlike(r"\p{N}"))
     words = F.expr("if(contains(words, '  '), regexp_replace(words, '  +', ' '), words)")
-    return worded.withColumn("words", words).withColumn("line", F.xxhash64("words"))
+    key = F.when(has_words, F.col("words")).otherwise(F.btrim("text", F.lit(string.whitespace)))
+    return worded.withColumn("words", words).withColumn("line", F.xxhash64(key)).drop("text")
 
 
 def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
@@ -160,7 +167,7 @@ def simhash_blocks(lines: DataFrame, blocks: int, block_bits: int) -> DataFrame:
 
 def _similar_lines(lines: DataFrame, similarity: float, blocks: int, block_bits: int) -> DataFrame:
     """The connected components of the linked lines."""
-    hopeful = _hopeful_lines(lines, similarity)
+    hopeful = _hopeful_lines(lines.where("words != ''"), similarity)
     by_block = simhash_blocks(hopeful, blocks, block_bits).selectExpr("line", "n_words", "posexplode(blocks)")
     by_block = by_block.selectExpr("xxhash64(pos, col) AS bucket", "line", "n_words", "false AS by_run")
     by_run = _rarest_runs(hopeful, similarity).selectExpr("run AS bucket", "line", "n_words", "true AS by_run")

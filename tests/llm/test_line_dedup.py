@@ -99,5 +99,12 @@ def test_long_lines_are_similar_however_far_their_words_are_shifted(spark):
     assert_rows(dedup_lines(corpus_of(spark, rows)).select("doc_id", "n_removed_lines"), expected)
 
 
+def test_lines_of_numbers_lose_only_their_exact_copies(spark):
+    # The dates and figures are made up for the test.
+    rows = [(1, "2024-01-05\n1 2 3 4 5\n---"), (2, " 2024-01-05\r\n2024-01-06\n1 2 3 4 5\n1 2 3 4 6\n---")]
+    found = dedup_lines(corpus_of(spark, rows)).select("doc_id", "text", "n_removed_lines")
+    assert_rows(found, [(*rows[0], 0), (2, "2024-01-06\n1 2 3 4 6\n---", 2)])
+
+
 def test_an_empty_corpus(spark):
     assert_rows(dedup_lines(corpus_of(spark, [])), [])
