@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
+from sightline.llm import line_dedup
 from sightline.llm.line_dedup import dedup_lines, normalised_lines, simhash_blocks
 from tests.llm.support import CLASHING, corpus_of, edited, odd_rows, prose
 from tests.support import AS_IF_HUGE, assert_rows, rows_of, settings
@@ -75,6 +76,29 @@ def test_every_pair_at_the_threshold_is_found(spark, percent):
     assert_rows(dedup_lines(docs, percent / 100).select("doc_id", "text"), expected)
 
 
+def test_lines_that_quote_a_family_are_not_paired_with_all_of_it(spark, monkeypatch):
+    rng, paired = random.Random(5), []
+    original = prose(rng, 40)
+    family = [original] + [edited(rng, original, 2) for _ in range(100)]
+    quotes = [prose(rng, 12) + original[12:] for _ in range(10)]
+    rows = list(enumerate(map(" ".join, family + quotes)))
+    verify = line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda *args: paired.append(args[0].count()) or verify(*args))
+
+    kept = dedup_lines(corpus_of(spark, rows)).where("n_removed_lines = 0").select("doc_id", "text")
+
+    assert_rows(kept, rows[:1] + rows[len(family) :])
+    assert paired[-1] < len(family) * len(quotes) / 4
+
+
+def test_variants_around_the_threshold_are_grouped_as_by_all_pairs(spark):
+    rng = random.Random(6)
+    original = prose(rng, 25)
+    rows = [(doc, " ".join(edited(rng, original, rng.randint(1, 14)))) for doc in range(150)]
+    docs = corpus_of(spark, rows)
+    assert_rows(dedup_lines(docs).select("doc_id", "text"), by_all_pairs(docs, rows))
+
+
 def test_normalisation_order_odd_rows_and_very_long_lines(spark):
     long_line = list(map("".join, product("abcdefghijklmno", repeat=4)))
     rows = [
