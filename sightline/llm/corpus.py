@@ -75,8 +75,8 @@ def join_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
 def list_by_document(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """``doc_id`` of each row, and as the array ``name`` the sorted rows of ``findings`` that have its ``KEY``."""
     listed = findings.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(*findings.drop(*KEY).columns))).alias(name))
-    found = attach(docs.select(*key_columns()), listed, KEY)
-    return found.select(id_of().alias("doc_id"), F.coalesce(name, F.array()).alias(name))
+    found = attach(docs.select(F.col("doc_id").cast("bigint"), *key_columns()), listed, KEY)
+    return found.select("doc_id", F.coalesce(name, F.array()).alias(name))
 
 
 def unpack_row(rows: DataFrame, **changes: Column) -> DataFrame:

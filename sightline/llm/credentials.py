@@ -90,36 +90,42 @@ _SCOPE_END = Pattern("scope_end", "", _ANYWHERE, r"(\n)(?=[ \t\r]*+\n|\[[^\]\n]{
 PATTERNS = (*STRONG, *WEAK)
 
 
-def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame, max_gap: int = 200, *, whole_matches: bool = False) -> DataFrame:
     """One row per span: ``KEY``, ``start``, ``rank`` (in ``PATTERNS``), ``end``, ``kind``, ``role`` and ``linked``.
 
     Positions count code points from 0, and ends are exclusive. Matches of one kind are leftmost and do not overlap.
     A secret is ``linked`` if an identifier or endpoint lies at most ``max_gap`` characters away in its scope, and
     vice versa. A weak part that overlaps a part of an earlier kind is left to that one.
+
+    The span of an assignment is its value. With ``whole_matches``, a strong part is reported from where its match
+    begins, which takes in the name. Links are judged on the values either way.
     """
     if max_gap < 1:
         raise ValueError(f"max_gap must be positive, not {max_gap}")
     parts = materialize(_parts(docs))
     overlaps = F.expr("other.start < end AND start < other.end")
     completes = F.expr(f"(role = '{SECRET}') != (other.role = '{SECRET}')")
-    judged = _nearby(parts, max_gap).groupBy(*KEY, "start", "rank", "end", "kind", "role").agg(
+    judged = _nearby(parts, max_gap).groupBy(*KEY, "start", "rank", "end", "kind", "role", "match_start").agg(
         F.bool_or(completes & ~overlaps).alias("linked"),
         F.bool_or(overlaps & F.expr("other.rank < rank")).alias("taken"),
     )
-    return judged.where(f"rank < {len(STRONG)} OR linked AND NOT taken").drop("taken")
+    is_strong = f"rank < {len(STRONG)}"
+    if whole_matches:
+        judged = judged.withColumn("start", F.expr(f"if({is_strong}, match_start, start)"))
+    return judged.where(f"{is_strong} OR linked AND NOT taken").drop("taken", "match_start")
 
 
-def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_gap: int = 200, *, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and the ``spans`` of ``find_secrets`` for each row, ordered by start and then by kind.
 
     A null or empty text has none. Repeated rows get equal results, a null id is passed on, and other columns
     are ignored.
     """
-    return corpus.list_by_document(docs, find_secrets(docs, max_gap), "spans")
+    return corpus.list_by_document(docs, find_secrets(docs, max_gap, whole_matches=whole_matches), "spans")
 
 
 def _steps(rank: int, pattern: Pattern) -> Column:
-    """For each match in turn: how far it ends after the one before, and the length of its span."""
+    """For each match in turn: how far it ends after the one before, its length, and that of its span."""
     gaps = F.split("text", pattern.regex).alias("gap")
     matches, spans = (F.regexp_extract_all("text", F.lit(pattern.regex), group) for group in (0, 1))
 
@@ -131,6 +137,7 @@ def _steps(rank: int, pattern: Pattern) -> Column:
             F.lit(pattern.role).alias("role"),
             number.alias("number"),
             (F.length(found["gap"]) + F.length(found["match"])).alias("advance"),
+            F.length(found["match"]).alias("matched"),
             F.when(length >= pattern.min_length, length).alias("length"),
         )
 
@@ -146,7 +153,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     ends_scope = F.col("kind") == _SCOPE_END.kind
     return (
         placed.where("length IS NOT NULL")
-        .selectExpr(*KEY, "end - length AS start", "end", "rank", "kind", "role")
+        .selectExpr(*KEY, "end - length AS start", "end", "rank", "kind", "role", "end - matched AS match_start")
         .withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy(KEY).orderBy("start")))
         .where(~ends_scope)
     )

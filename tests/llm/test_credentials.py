@@ -22,7 +22,7 @@ BASE = {
 
 def base_findings(doc, text):
     spans = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -47,6 +47,14 @@ def test_strong_spans_equal_those_of_plain_matching(spark, tmp_path):
     assert_rows(queries.secret_findings(spark, str(tmp_path)).drop("spans"), [base_findings(*row) for row in rows])
 
 
+def test_findings_span_whole_assignments_and_keep_the_greatest_id(spark, tmp_path):
+    # The account and its secrets are made up for the test.
+    rows = [(1, f'😀 token = "{"0f" * 12}"'), (2**63 - 1, "user: bob\npassword: madeup123")]
+    corpus_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans")
+    assert_rows(found, [(1, "assign:2:35,hex:11:35"), (2**63 - 1, "account:6:9,assign:10:29")])
+
+
 def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
     cases = {
         f"checksum {BARE_KEY}": [],
