@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from sightline.errors import require
 from sightline.functions.columns import column
 from sightline.functions.times import instant
-from sightline.operators.reach import Reach, resolve_model
+from sightline.operators.reach import Listing, Reach, resolve_model
 from sightline.operators.sharing_changes import changed_model, remaining_shares
-from sightline.operators.visibility import PAIR, gained_visibility, lost_visibility, record_visibility, visible_sets
+from sightline.operators.visibility import gained_visibility, lost_visibility, pairs_of, record_visibility
 from sightline.runtime import concurrently
 from sightline.sources.crm import ModelFiles, read_sharing_model, read_sharing_model_csv
 from sightline.sources.csv_files import write_csv
@@ -23,7 +23,7 @@ from sightline.sources.uploads import read_upload
 from sightline.sources.visibility_table import VisibilityTable
 from sightline.sources.warehouse import read_table
 from sightline.storage.files import write_table
-from sightline.storage.scratch import materialize
+from sightline.storage.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -126,14 +126,16 @@ def revoke_visibility(spark: SparkSession, *, warehouse: str, table: str, report
 
     def read_before() -> DataFrame:
         if not stored.exists():
-            stored.add(record_visibility(resolve_model(model), shares, records))
-        return stored.read()
+            stored.add(record_visibility(resolve_model(model), shares, records, listed=True))
+        return stored.read_lists()
 
-    def resolve_after() -> tuple[Reach, DataFrame]:
+    def resolve_after() -> tuple[Reach, Listing]:
         reach = resolve_model(changed_model(model, changes))
-        return reach, materialize(visible_sets(reach, remaining_shares(shares, changes), records))
+        return reach, reach.listing
 
-    before, (reach, after) = concurrently(spark, read_before, resolve_after)
-    lost = write_table(lost_visibility(reach, before, after), f"{reports}/lost")
-    stored.replace(reach.seating.list_users(after).select(*PAIR))
+    before, (reach, _) = concurrently(spark, read_before, resolve_after)
+    after = materialize(lost_visibility(reach, before, remaining_shares(shares, changes), records))
+    lost = write_table(pairs_of(after, "lost_ids"), f"{reports}/lost")
+    stored.replace(after.drop("lost_ids").where("size(user_ids) > 0"))
+    release(after)
     return lost

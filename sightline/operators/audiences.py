@@ -58,8 +58,11 @@ class Audiences:
 
     def resolve_viewers(self, rows: DataFrame) -> DataFrame:
         """Join rows that have an ``object_type`` to the ``(block, mask)`` rows of its view-all users."""
-        viewers = self._sets.where(f"kind = '{VIEWERS}'").selectExpr("audience_id AS object_type", "block", "mask")
-        return spread_join(rows, viewers, "object_type", right_bytes=self._sizes["viewers"])
+        return spread_join(rows, self.viewers(), "object_type", right_bytes=self._sizes["viewers"])
+
+    def viewers(self) -> DataFrame:
+        """``(object_type, block, mask)``: the view-all users of each type."""
+        return self._sets.where(f"kind = '{VIEWERS}'").selectExpr("audience_id AS object_type", "block", "mask")
 
 
 def role_group_audiences(model: SharingModel) -> DataFrame:

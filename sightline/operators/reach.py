@@ -5,6 +5,9 @@ A principal is the union of a few of the sets in ``audiences``.
 
 from __future__ import annotations
 
+from contextvars import copy_context
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,48 @@ from sightline.functions.text import is_true
 from sightline.operators.audiences import AUDIENCE, BOSSES, BOSSES_IN_SUBTREE, USER, Audiences, role_group_audiences
 from sightline.operators.sharing import INTERNAL_SUBTREE, SharingModel, nested_groups
 from sightline.operators.skew import spread_join
+from sightline.operators.user_lists import merge_lists
+from sightline.operators.user_sets import union_by
 from sightline.runtime import concurrently, task_count
 from sightline.storage.scratch import materialize, materialize_sized
 
+# A principal that reaches at most this many users is kept as one list of them.
+LISTED_USERS = 256
+
+
+class Listing:
+    """Whom each principal reaches as ``user_lists``, so that a share stays one row.
+
+    Wide principals, whose masks are well filled, remain sets until the shares of a record have been merged.
+    """
+
+    def __init__(self, audiences: Audiences, principals: DataFrame) -> None:
+        self._seating = audiences.seating
+        sets = principals.select("principal_id", "block", "mask")
+        sizes = sets.groupBy("principal_id").agg(F.expr("sum(bit_count(mask)) AS users"))
+        wide = materialize(sizes.where(f"users > {LISTED_USERS}").select("principal_id"))
+        narrow = self._seating.list_users(sets.join(wide, "principal_id", "left_anti"))
+        viewers = merge_lists(self._seating.as_lists(audiences.viewers()), ["object_type"])
+        self._narrow, self._wide, self._viewers = concurrently(
+            sets.sparkSession,
+            lambda: materialize_sized(narrow.groupBy("principal_id").agg(F.collect_list("user_id").alias("user_ids"))),
+            lambda: materialize_sized(sets.join(wide, "principal_id", "left_semi")),
+            lambda: materialize_sized(viewers.select("object_type", "user_ids")),
+        )
+
+    def of_shares(self, shares: DataFrame) -> DataFrame:
+        """Replace the ``principal_id`` of evenly spread rows by lists of the ``user_ids`` that it reaches."""
+        narrow, wide = (
+            spread_join(shares, table, "principal_id", right_bytes=size, left_is_spread=True).drop("principal_id")
+            for table, size in (self._narrow, self._wide)
+        )
+        return narrow.unionByName(self._seating.as_lists(union_by(wide, *shares.drop("principal_id").columns)))
+
+    def of_view_all(self, records: DataFrame) -> DataFrame:
+        """Join rows that have an ``object_type`` to the lists of its view-all users."""
+        viewers, size = self._viewers
+        return spread_join(records, viewers, "object_type", right_bytes=size)
+
 
 class Reach:
     """A resolved sharing model. Its tables are stored, so it can serve any number of jobs or batches.
@@ -32,6 +74,7 @@ class Reach:
     def __init__(self, audiences: Audiences, included: DataFrame) -> None:
         as_member = f"if(kind IN ('{BOSSES}', '{BOSSES_IN_SUBTREE}'), 0L, mask)"
         self._audiences = audiences
+        self._context = copy_context()
         self.seating = audiences.seating
         self.principals, self._size = materialize_sized(
             audiences.resolve(included)
@@ -39,6 +82,11 @@ class Reach:
             .agg(F.expr("bit_or(mask) AS mask"), F.expr(f"bit_or({as_member}) AS member_mask"))
         )
 
+    @cached_property
+    def listing(self) -> Listing:
+        """The same reach as lists. They are stored on first use, in the scratch scope of the other tables."""
+        return self._context.copy().run(Listing, self._audiences, self.principals)
+
     def of_shares(self, shares: DataFrame) -> DataFrame:
         """Join evenly spread rows that have a ``principal_id`` to its rows of ``principals``."""
         return spread_join(shares, self.principals, "principal_id", right_bytes=self._size, left_is_spread=True)

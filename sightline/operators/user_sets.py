@@ -61,10 +61,18 @@ class Seating:
 
     def list_users(self, sets: DataFrame) -> DataFrame:
         """Repeat each row of ``sets`` for every user in its mask, adding ``user_id`` and ``seat``."""
-        blocks = self.seats.groupBy("block").agg(ordered_list(F.col("user_id"), "seat").alias("_user_ids"))
-        seated = _with_seats(sets.join(broadcast_if_small(blocks, self.size), "block", "left"))
+        seated = _with_seats(self._with_user_ids(sets))
         return seated.selectExpr("* EXCEPT (_user_ids)", "_user_ids[seat] AS user_id")
 
+    def as_lists(self, sets: DataFrame) -> DataFrame:
+        """Replace the ``(block, mask)`` of each row by the list of its ``user_ids``."""
+        listed = "filter(_user_ids, (id, seat) -> bit_get(mask, seat) = 1) AS user_ids"
+        return self._with_user_ids(sets).selectExpr("* EXCEPT (_user_ids, block, mask)", listed)
+
+    def _with_user_ids(self, sets: DataFrame) -> DataFrame:
+        blocks = self.seats.groupBy("block").agg(ordered_list(F.col("user_id"), "seat").alias("_user_ids"))
+        return sets.join(broadcast_if_small(blocks, self.size), "block", "left")
+
     def list_logins(self, sets: DataFrame, users: DataFrame) -> DataFrame:
         """The other columns of the stored ``sets``, once for every ``login`` that one of the set's ``users`` has.
 

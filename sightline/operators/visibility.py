@@ -1,12 +1,13 @@
 """Who sees which record, and why.
 
 ``shares`` have ``object_type, record_id, principal_id``; their records need not exist. ``records`` have
-``object_type, record_id`` and are what view-all permissions apply to. Both may hold repeated rows.
+``object_type, record_id`` and are what view-all permissions apply to. Both may hold repeated rows. ``known`` pairs
+come one to a row, or as the ``user_lists`` of their records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline import runtime
@@ -15,6 +16,7 @@ from sightline.operators.ordering import has_large_group
 from sightline.operators.reach import Reach, resolve_users
 from sightline.operators.sharing import SharingModel, view_all_users
 from sightline.operators.skew import attach, spread_join
+from sightline.operators.user_lists import as_lists, gathered, merge_lists
 from sightline.operators.user_sets import union_by
 from sightline.storage.scratch import materialize_sized
 
@@ -48,8 +50,28 @@ def visible_sets(reach: Reach, shares: DataFrame, records: DataFrame | None = No
     return union_by(_grants(reach, _distinct_shares(shares), records), *as_names(by))
 
 
-def record_visibility(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Each granted ``(object_type, user_id, record_id)`` once. Without ``records``, view-all is left out."""
+def _listed_grants(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``(object_type, record_id, user_ids)`` for every share and for view-all, not yet merged."""
+    shared = reach.listing.of_shares(shares.select(*RECORD, "principal_id"))
+    if records is None:
+        return shared
+    return shared.unionByName(reach.listing.of_view_all(records.select(*RECORD).distinct()))
+
+
+def pairs_of(lists: DataFrame, user_ids: str = "user_ids") -> DataFrame:
+    """``(object_type, user_id, record_id)`` for every user in the lists of records."""
+    return lists.withColumn("user_id", F.explode(user_ids)).select(*PAIR)
+
+
+def record_visibility(
+    reach: Reach, shares: DataFrame, records: DataFrame | None = None, *, listed: bool = False
+) -> DataFrame:
+    """Each granted ``(object_type, user_id, record_id)`` once. Without ``records``, view-all is left out.
+
+    If ``listed``, the pairs come as the ``user_lists`` of their records.
+    """
+    if listed:
+        return merge_lists(_listed_grants(reach, shares, records), RECORD).drop("lane")
     return reach.seating.list_users(visible_sets(reach, shares, records)).select(*PAIR)
 
 
@@ -93,16 +115,18 @@ def _known_sets(reach: Reach, known: DataFrame, shares: DataFrame) -> DataFrame:
     return reach.seating.as_sets(known.select(*PAIR))
 
 
-def lost_visibility(reach: Reach, known: DataFrame, granted: DataFrame) -> DataFrame:
-    """The ``known`` pairs that ``granted``, the ``visible_sets`` under ``reach``, do not hold."""
-    sets = (
-        reach.seating.as_sets(known.select(*PAIR))
-        .unionByName(granted.withColumnRenamed("mask", "granted"), allowMissingColumns=True)
-        .groupBy(*RECORD, "block")
-        .agg(F.expr("bit_or(mask) & ~coalesce(bit_or(granted), 0L) AS mask"))
-    )
-    withdrawn = reach.seating.list_users(sets).select(*PAIR)
-    return withdrawn.union(reach.seating.outside_all_sets(known).select(*PAIR))
+def _compare(granted: DataFrame, known: DataFrame, **aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of each record's lanes over both kinds of lists, which ``is_known`` tells apart."""
+    granted, known = granted.withColumn("is_known", F.lit(False)), known.withColumn("is_known", F.lit(True))
+    return merge_lists(granted.unionByName(known, allowMissingColumns=True), RECORD, **aggregates)
+
+
+def lost_visibility(reach: Reach, known: DataFrame, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per record, lists of the ``user_ids`` who see it and of the ``lost_ids``: those in ``known`` who do not."""
+    users = F.array_distinct(gathered("NOT is_known"))
+    lost = F.array_except(gathered("is_known"), gathered("NOT is_known"))
+    granted = _listed_grants(reach, shares, records)
+    return _compare(granted, as_lists(known, RECORD), user_ids=users, lost_ids=lost).drop("lane")
 
 
 def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:

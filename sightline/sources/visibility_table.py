@@ -5,6 +5,8 @@
 All pairs of a record lie in one bucket, sorted by record, so a small batch reads few of them. Every
 ``FOLDED_AT_ONCE`` additions are folded into one folder, and so are that many folded ones, which keeps the
 folders few while each pair is rewritten only a few times. A folder replaces those whose numbers it spans.
+
+A stored row holds one pair, or several pairs of a record as a list of ``user_ids``.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 
 from sightline import runtime
 from sightline.operators.joins import union_all
-from sightline.operators.visibility import PAIR, RECORD
+from sightline.operators.user_lists import bucket_of
+from sightline.operators.visibility import PAIR, RECORD, pairs_of
 from sightline.storage import files
 
 FOLDED_AT_ONCE = 16
 
-_SCHEMA = ", ".join([*(f"{name} string" for name in PAIR), "bucket int"])
+_SCHEMA = ", ".join([*(f"{name} string" for name in PAIR), "user_ids array<string>", "bucket int"])
 _PREFIX = "additions="
 _BUCKETS_MARKER = "_buckets-"
 
@@ -39,10 +42,14 @@ class VisibilityTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All stored pairs, or only those in the buckets of the records that ``near`` names."""
-        pairs = self._pairs(self._spans())
+        return pairs_of(self.read_lists(near))
+
+    def read_lists(self, near: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but as ``(object_type, record_id, user_ids)``, with any number of lists per record."""
+        lists = self._lists(self._spans())
         if near is not None:
-            pairs = pairs.where(F.col("bucket").isin(near.select(F.collect_set(self._bucket())).first()[0]))
-        return pairs.select(*PAIR)
+            lists = lists.where(F.col("bucket").isin(near.select(F.collect_set(self._bucket())).first()[0]))
+        return lists.drop("bucket")
 
     def add(self, pairs: DataFrame) -> DataFrame:
         """Store ``pairs``, none of which the table has yet, as the next addition, and return them as stored."""
@@ -52,7 +59,7 @@ class VisibilityTable:
         while number and number % (folded * FOLDED_AT_ONCE) == 0:
             folded *= FOLDED_AT_ONCE
         if len(spans := [span for span in self._spans() if span[0] > number - folded]) > 1:
-            self._write(self._pairs(spans), spans[-1][0], number)
+            self._write(self._lists(spans).drop("bucket"), spans[-1][0], number)
         return added
 
     def replace(self, pairs: DataFrame) -> None:
@@ -60,7 +67,7 @@ class VisibilityTable:
         self._write(pairs, 0, self._next_number())
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*RECORD), F.lit(self._buckets)).cast("int")
+        return bucket_of(RECORD, self._buckets)
 
     def _folder(self, first: int, last: int) -> str:
         return f"{self._path}/{_PREFIX}{first}-{last}"
@@ -78,12 +85,16 @@ class VisibilityTable:
     def _next_number(self) -> int:
         return max((last + 1 for _, last in self._spans()), default=0)
 
-    def _pairs(self, spans: list[tuple[int, int]]) -> DataFrame:
+    def _lists(self, spans: list[tuple[int, int]]) -> DataFrame:
         folders = [[self._folder(*span)] for span in spans] or [[]]
-        return union_all(files.read_folders(self._spark, folder, _SCHEMA) for folder in folders)
+        rows = union_all(files.read_folders(self._spark, folder, _SCHEMA) for folder in folders)
+        return rows.selectExpr(*RECORD, "coalesce(user_ids, array(user_id)) AS user_ids", "bucket")
 
     def _write(self, pairs: DataFrame, first: int, last: int) -> DataFrame:
         files.touch(self._spark, f"{self._path}/{_BUCKETS_MARKER}{self._buckets}")
-        clustered = pairs.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        clustered = pairs.withColumn("bucket", self._bucket())
+        # Merged lists come shuffled by bucket already, if the table has as many buckets as the session.
+        if "bucket" not in pairs.columns or self._buckets != runtime.task_count(self._spark):
+            clustered = clustered.hint("rebalance", "bucket")
         ordered = clustered.sortWithinPartitions("bucket", *RECORD)
         return files.write_table(ordered, self._folder(first, last), "bucket").drop("bucket")

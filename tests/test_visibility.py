@@ -12,12 +12,14 @@ from sightline.sources import visibility_table
 from sightline.sources.crm import ModelFiles, read_sharing_model_csv
 from sightline.sources.visibility_table import VisibilityTable
 from tests.support import (
+    AS_IF_HUGE,
     Stopped,
     assert_matches_sql,
     assert_rows,
     at,
     csv_rows,
     rows_of,
+    settings,
     stop,
     write_text,
     write_warehouse,
@@ -209,3 +211,23 @@ def test_revocation_reports_losses_and_leaves_the_same_table_after_a_stop(spark,
     assert revoke_visibility(spark, **arguments).isEmpty()
     after = [("bo", "twice"), ("ann", "moved"), ("bo", "grouped"), ("boss", "grouped")]
     assert_rows(VisibilityTable(spark, arguments["table"]).read().drop("object_type"), after)
+
+
+def test_losses_take_one_row_per_record_and_a_crowded_record_is_split(spark, model):
+    users = spark.range(300).selectExpr(
+        "'u' || id AS user_id", "'R3' AS role_id", "string(NULL) AS profile_id", "true AS is_active"
+    )
+    columns = "object_type string, record_id string"
+    shares = [("Case", "wide", "role"), ("Case", "wide", "u1"), ("Case", "narrow", "u1"), ("Case", "narrow", "u299")]
+    shares = spark.createDataFrame(shares, f"{columns}, principal_id string")
+    known = [("Case", "wide", ["u1", "gone"]), ("Case", "narrow", ["u1", "u2"])]
+    known = spark.createDataFrame(known, f"{columns}, user_ids array<string>")
+    reach = resolve_model(replace(model, users=users))
+
+    with settings(spark, AS_IF_HUGE | {"spark.sightline.rowsPerTask": "50"}):
+        found = rows_of(visibility.lost_visibility(reach, known, shares).select("record_id", "user_ids", "lost_ids"))
+
+    wide = [seen for record, seen, _ in found if record == "wide"]
+    assert sorted(sum(wide, ())) == sorted(f"u{n}" for n in range(300)) and max(map(len, wide)) < 100
+    assert [sorted(seen) for record, seen, _ in found if record == "narrow"] == [["u1", "u299"]]
+    assert sorted((record, user) for record, _, lost in found for user in lost) == [("narrow", "u2"), ("wide", "gone")]
