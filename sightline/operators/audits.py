@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import total_amount
 from sightline.functions.text import is_true
 from sightline.operators.hierarchy import build_hierarchy
+from sightline.operators.reach import Reach
 from sightline.operators.row_security import RowFilters
 from sightline.operators.skew import attach, broadcast_if_small
 from sightline.operators.trees import nearest_above
 from sightline.operators.user_sets import Seating
-from sightline.operators.visibility import RECORD
+from sightline.operators.visibility import RECORD, visible_sets
 from sightline.storage.scratch import materialize, materialize_sized
 
 
@@ -52,19 +53,28 @@ def login_totals(seating: Seating, sets: DataFrame, users: DataFrame, records: D
 
 
 def overexposure(
-    filters: RowFilters, records: DataFrame, users: DataFrame, seating: Seating, sets: DataFrame
+    filters: RowFilters, records: DataFrame, users: DataFrame, reach: Reach, shares: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """Per login, how many of the ``records`` that its filters show are hidden from it in the CRM.
 
     Returns ``(login, has_active_user, filter_records, overexposed)``. What the filters show is only counted,
-    never listed. What the CRM shows as well is found by filtering ``sets``, the ``visible_sets`` by ``record_id``.
+    never listed. What the CRM shows as well is found by filtering the ``visible_sets`` of ``shares`` and ``versions``
+    before they are merged by ``record_id``, so that little more than the sets that pass is shuffled.
     """
     records, size = materialize_sized(records.select("record_id", *filters.columns))
     alike = records.groupBy(filters.columns).agg(F.expr("count(*) AS records"))
     shown = filters.apply(alike).groupBy("login").agg(F.expr("sum(records) AS filter_records"))
     active = users.where(is_true(F.col("is_active"))).select("user_id", "login")
-    allowed = filters.keep_allowed(sets.join(broadcast_if_small(records, size), "record_id"), seating.as_sets(active))
-    seen = seating.list_logins(materialize(allowed.select("record_id", "block", "mask")), active)
+    described = broadcast_if_small(records, size)
+    allowed = visible_sets(
+        reach,
+        shares.select(*RECORD, "principal_id").join(described, "record_id"),
+        versions.select(*RECORD).join(described, "record_id"),
+        by="record_id",
+        keep=lambda sets: filters.keep_allowed(sets, reach.seating.as_sets(active)),
+        fields=filters.columns,
+    )
+    seen = reach.seating.list_logins(materialize(allowed), active)
     covered = seen.groupBy("login").agg(F.expr("count(*) AS covered"))
     return (
         shown.join(covered, "login", "left")

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import column
-from sightline.operators.skew import attach, broadcast_if_small, spread_join
+from sightline.operators.skew import attach, broadcast_if_small, look_up, spread_join
 from sightline.operators.user_sets import union_by
 from sightline.storage.scratch import materialize, materialize_sized
 
+# The values granted to a block of users each set two bits in a bitmap of this many 64-bit words.
+_BITMAP_WORDS = 16
+_WORD = f"int(pmod(shiftright(xxhash64(_value), 6), {_BITMAP_WORDS}))"
+_BITS = "(shiftleft(1L, int(xxhash64(_value) & 63)) | shiftleft(1L, hash(_value) & 63))"
+
 
 class RowFilters:
     """The filters of all logins, prepared once for use on any table that has the tested columns.
@@ -51,14 +56,22 @@ class RowFilters:
     def keep_allowed(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
         """Take out of each fact's ``(block, mask)`` set of users those whose login's filters do not allow it.
 
-        ``seats`` has the ``login``, ``block`` and ``mask`` of each user. Filters become sets of users too.
+        ``seats`` has the ``login``, ``block`` and ``mask`` of each user. Filters become sets of users too. A bitmap
+        of the values granted in each block drops most sets that nobody would stay in before they are shuffled.
         """
         held = materialize(spread_join(seats, self._values, "login", right_bytes=self._size, left_is_spread=True))
         kept = sets
         for number, tested in enumerate(self._tested[:-1]):
             granted = union_by(held.where(f"_label = {number}"), "_value").withColumnRenamed("mask", "_granted")
-            free = union_by(held.where(f"NOT array_contains(_restricted, {number})")).withColumnRenamed("mask", "_free")
-            kept = attach(attach(kept.withColumn("_value", tested), granted, ["_value", "block"]), free, "block")
+            words = (f"bit_or(if(_label = {number} AND {_WORD} = {at}, {_BITS}, 0L))" for at in range(_BITMAP_WORDS))
+            blocks = held.groupBy("block").agg(
+                F.expr(f"bit_or(if(array_contains(_restricted, {number}), 0L, mask)) AS _free"),
+                F.expr(f"bit_or(if(_label = {number}, mask, 0L)) AS _bound"),
+                F.expr(f"array({', '.join(words)}) AS _bitmap"),
+            )
+            kept = look_up(kept.withColumn("_value", tested), blocks, "block", "inner")
+            kept = kept.where(f"(mask & _free) != 0 OR (mask & _bound) != 0 AND ({_BITS} & ~_bitmap[{_WORD}]) = 0")
+            kept = attach(kept, granted, ["_value", "block"])
             kept = kept.withColumn("mask", F.expr("mask & (coalesce(_granted, 0L) | coalesce(_free, 0L))"))
             kept = kept.where("mask != 0").select(*map(column, sets.columns))
         return kept

@@ -7,6 +7,8 @@ come one to a row, or as the ``user_lists`` of their records.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,17 +39,29 @@ def _distinct_shares(shares: DataFrame, *extra: str) -> DataFrame:
     return shares.select(*RECORD, "principal_id", *extra).distinct()
 
 
-def _grants(reach: Reach, shares: DataFrame, records: DataFrame | None) -> DataFrame:
+def _grants(reach: Reach, shares: DataFrame, records: DataFrame | None, *fields: str) -> DataFrame:
     """The ``(block, mask)`` rows of every share, and with the share's columns null, those of view-all."""
     shared = reach.of_shares(shares)
     if records is None:
         return shared
-    return shared.unionByName(reach.of_view_all(records.select(*RECORD).distinct()), allowMissingColumns=True)
+    return shared.unionByName(reach.of_view_all(records.select(*RECORD, *fields).distinct()), allowMissingColumns=True)
+
 
+def visible_sets(
+    reach: Reach,
+    shares: DataFrame,
+    records: DataFrame | None = None,
+    by: Names = RECORD,
+    *,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    fields: Sequence[str] = (),
+) -> DataFrame:
+    """``(*by, block, mask)``: the set of users who see each record. Without ``records``, view-all is left out.
 
-def visible_sets(reach: Reach, shares: DataFrame, records: DataFrame | None = None, by: Names = RECORD) -> DataFrame:
-    """``(*by, block, mask)``: the set of users who see each record. Without ``records``, view-all is left out."""
-    return union_by(_grants(reach, _distinct_shares(shares), records), *as_names(by))
+    ``keep`` takes users out of the sets before they are shuffled. It may test ``fields`` that both inputs have.
+    """
+    grants = _grants(reach, _distinct_shares(shares, *fields), records, *fields)
+    return union_by(keep(grants) if keep else grants, *as_names(by))
 
 
 def _listed_grants(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:

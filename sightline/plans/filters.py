@@ -11,7 +11,6 @@ from sightline.operators import expressions, filter_sync, grants, row_security
 from sightline.operators.audits import overexposure
 from sightline.operators.changes import live_records
 from sightline.operators.grant_scores import score_grants
-from sightline.operators.visibility import visible_sets
 from sightline.plans.deployment import LABELS, TENANT, VARIABLE
 from sightline.plans.hierarchy import line_organisation
 from sightline.plans.membership import known_users
@@ -159,8 +158,7 @@ def filter_overexposure(spark: SparkSession, warehouse: str) -> DataFrame:
         lambda: visibility_inputs(spark, warehouse),
     )
     records = _records(spark, warehouse, "record_id", *filters.columns)
-    sets = visible_sets(reach, shares, versions, by="record_id")
-    return overexposure(filters, records, read_table(spark, warehouse, "crm_users"), reach.seating, sets)
+    return overexposure(filters, records, read_table(spark, warehouse, "crm_users"), reach, shares, versions)
 
 
 def unusual_grant_scores(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from sightline.jobs.visibility import ObjectType, export_visibility, refresh_visibility, revoke_visibility
-from sightline.operators import visibility
+from sightline.operators import row_security, visibility
 from sightline.operators.reach import resolve_model
 from sightline.plans.visibility_sql import RECORD_VISIBILITY
 from sightline.sources import visibility_table
@@ -231,3 +231,14 @@ def test_losses_take_one_row_per_record_and_a_crowded_record_is_split(spark, mod
     assert sorted(sum(wide, ())) == sorted(f"u{n}" for n in range(300)) and max(map(len, wide)) < 100
     assert [sorted(seen) for record, seen, _ in found if record == "narrow"] == [["u1", "u299"]]
     assert sorted((record, user) for record, _, lost in found for user in lost) == [("narrow", "u2"), ("wide", "gone")]
+
+
+def test_sets_that_no_filter_allows_are_dropped_before_the_join_on_values(spark, monkeypatch):
+    grants = spark.sql("SELECT 'ann' AS login, 'area' AS label_name, '7' AS value")
+    seats = spark.sql("SELECT 'ann' AS login, 0L AS block, 1L AS mask")
+    sets = spark.range(1000).selectExpr("id AS area", "0L AS block", "3L AS mask")
+    filters, joined, attach = row_security.RowFilters(grants, {"area": "area"}), [], row_security.attach
+    monkeypatch.setattr(row_security, "attach", lambda *args: joined.append(args[0].count()) or attach(*args))
+
+    assert_rows(filters.keep_allowed(sets, seats), [(7, 0, 1)])
+    assert max(joined) < 10
