@@ -121,6 +121,15 @@ def explain_visibility(reach: Reach, shares: DataFrame, records: DataFrame | Non
     )
 
 
+def _known_lists(known: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``known`` pairs as lists. Few shared records also filter them before any shuffle."""
+    lists = as_lists(known, RECORD)
+    touched, size = materialize_sized(shares.select(F.xxhash64(*RECORD).alias("_touched")).distinct())
+    if size > runtime.broadcast_bytes(known.sparkSession):
+        return lists
+    return lists.join(F.broadcast(touched), F.xxhash64(*RECORD) == F.col("_touched"), "left_semi")
+
+
 def _known_sets(reach: Reach, known: DataFrame, shares: DataFrame) -> DataFrame:
     """The ``known`` pairs as sets, which merge before any shuffle. Few shared records also filter them first."""
     touched, size = materialize_sized(shares.select(*RECORD).distinct())
@@ -143,16 +152,14 @@ def lost_visibility(reach: Reach, known: DataFrame, shares: DataFrame, records:
     return _compare(granted, as_lists(known, RECORD), user_ids=users, lost_ids=lost).drop("lane")
 
 
-def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``(object_type, user_id, record_id)`` that ``shares`` grant and the pairs in ``known`` lack."""
-    before = _known_sets(reach, known, shares).withColumnRenamed("mask", "known")
-    sets = (
-        reach.of_shares(_distinct_shares(shares))
-        .unionByName(before, allowMissingColumns=True)
-        .groupBy(*RECORD, "block")
-        .agg(F.expr("bit_or(mask) & ~coalesce(bit_or(known), 0L) AS mask"))
-    )
-    return reach.seating.list_users(sets).select(*PAIR)
+def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame, *, listed: bool = False) -> DataFrame:
+    """The ``(object_type, user_id, record_id)`` that ``shares`` grant and the pairs in ``known`` lack.
+
+    If ``listed``, they come as the ``user_lists`` of their records.
+    """
+    newcomers = F.array_except(gathered("NOT is_known"), gathered("is_known"))
+    lists = _compare(_listed_grants(reach, shares), _known_lists(known, shares), user_ids=newcomers)
+    return lists.where("size(user_ids) > 0").drop("lane") if listed else pairs_of(lists)
 
 
 def gained_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:

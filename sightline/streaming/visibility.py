@@ -25,7 +25,7 @@ def stream_visibility(spark: SparkSession, *, feed: Feed, warehouse: str, output
 
     def add_batch(shares: DataFrame, _batch_id: int) -> None:
         with scratch_scope(spark):
-            table.add(new_visibility(reach, shares, table.read(near=shares)))
+            table.add(new_visibility(reach, shares, table.read_lists(near=shares), listed=True))
 
     feed.run(feed.read(spark, SCHEMAS["record_shares"]).writeStream.foreachBatch(add_batch))
     return table.read()

@@ -242,3 +242,15 @@ def test_sets_that_no_filter_allows_are_dropped_before_the_join_on_values(spark,
 
     assert_rows(filters.keep_allowed(sets, seats), [(7, 0, 1)])
     assert max(joined) < 10
+
+
+def test_a_batch_adds_one_row_per_record_to_a_table_of_single_pairs(spark, model, tmp_path):
+    table = VisibilityTable(spark, str(tmp_path))
+    record = spark.sql("SELECT 'Case' AS object_type, 'c' AS record_id")
+    table.add(record.selectExpr("*", "'u2' AS user_id"))
+    shares = record.selectExpr("*", "explode(array('u4', 'u4', 'role')) AS principal_id")
+
+    added = table.add(visibility.new_visibility(resolve_model(model), shares, table.read_lists(shares), listed=True))
+
+    assert added.count() == 1
+    assert_rows(table.read(), [("Case", user, "c") for user in ("u1", "u2", "u4")])
