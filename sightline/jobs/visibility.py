@@ -107,8 +107,9 @@ def refresh_visibility(spark: SparkSession, *, warehouse: str, table: str, since
     is_new = F.col("created_at") >= instant(since)
     stored = VisibilityTable(spark, table)
     if not stored.exists():
-        stored.add(record_visibility(reach, shares.where(~is_new), read_table(spark, warehouse, "record_versions")))
-    return stored.add(gained_visibility(reach, shares.where(is_new), stored.read(near=shares.where(is_new))))
+        records = read_table(spark, warehouse, "record_versions")
+        stored.add(record_visibility(reach, shares.where(~is_new), records, listed=True))
+    return stored.add(gained_visibility(reach, shares.where(is_new), stored.read_lists(near=shares.where(is_new))))
 
 
 def revoke_visibility(spark: SparkSession, *, warehouse: str, table: str, reports: str) -> DataFrame:

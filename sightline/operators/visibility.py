@@ -130,14 +130,6 @@ def _known_lists(known: DataFrame, shares: DataFrame) -> DataFrame:
     return lists.join(F.broadcast(touched), F.xxhash64(*RECORD) == F.col("_touched"), "left_semi")
 
 
-def _known_sets(reach: Reach, known: DataFrame, shares: DataFrame) -> DataFrame:
-    """The ``known`` pairs as sets, which merge before any shuffle. Few shared records also filter them first."""
-    touched, size = materialize_sized(shares.select(*RECORD).distinct())
-    if size <= runtime.broadcast_bytes(known.sparkSession):
-        known = known.join(F.broadcast(touched), list(RECORD), "left_semi")
-    return reach.seating.as_sets(known.select(*PAIR))
-
-
 def _compare(granted: DataFrame, known: DataFrame, **aggregates: Column) -> DataFrame:
     """The ``aggregates`` of each record's lanes over both kinds of lists, which ``is_known`` tells apart."""
     granted, known = granted.withColumn("is_known", F.lit(False)), known.withColumn("is_known", F.lit(True))
@@ -164,22 +156,22 @@ def new_visibility(reach: Reach, shares: DataFrame, known: DataFrame, *, listed:
 
 def gained_visibility(reach: Reach, shares: DataFrame, known: DataFrame) -> DataFrame:
     """``new_visibility`` with ``gained_at``, the earliest ``created_at`` of a share that grants the pair."""
-    earliest = shares.groupBy(*RECORD, "principal_id").agg(F.expr("min(created_at) AS created_at"))
-    before = union_by(_known_sets(reach, known, shares), *RECORD)
-    # What is known has no time, and null sorts first.
-    sets = (
-        reach.of_shares(earliest)
-        .groupBy(*RECORD, "block", "mask")
-        .agg(F.expr("min(created_at) AS gained_at"))
-        .unionByName(before, allowMissingColumns=True)
+    compared = _compare(
+        reach.listing.of_shares(shares.select(*RECORD, "principal_id", "created_at").where("created_at IS NOT NULL")),
+        _known_lists(known, shares),
+        grants=F.expr("collect_list(if(is_known, NULL, struct(created_at, user_ids)))"),
+        held=F.array_intersect(gathered("NOT is_known"), gathered("is_known")),
     )
-    in_order = Window.partitionBy(*RECORD, "block").orderBy("gained_at", "mask")
-    newcomers = (
-        sets.withColumn("earlier", F.bit_or("mask").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("mask", F.expr("mask & ~coalesce(earlier, 0L)"))
-        .where("mask != 0 AND gained_at IS NOT NULL")
+    # What is known has no time.
+    dated = "inline(array_append(grants, struct(timestamp(NULL) AS created_at, held AS user_ids)))"
+    return (
+        compared.selectExpr("bucket", "lane", *RECORD, dated)
+        .withColumn("user_id", F.explode("user_ids"))
+        .groupBy("bucket", "lane", *PAIR)
+        .agg(F.expr("min(created_at) AS gained_at"), F.expr("bool_or(created_at IS NULL) AS is_known"))
+        .where("NOT is_known")
+        .select(*PAIR, "gained_at")
     )
-    return reach.seating.list_users(newcomers).select(*PAIR, "gained_at")
 
 
 def share_removal_impact(reach: Reach, shares: DataFrame, records: DataFrame | None = None) -> DataFrame:

@@ -254,3 +254,16 @@ def test_a_batch_adds_one_row_per_record_to_a_table_of_single_pairs(spark, model
 
     assert added.count() == 1
     assert_rows(table.read(), [("Case", user, "c") for user in ("u1", "u2", "u4")])
+
+
+def test_gains_over_stored_lists_are_dated_by_their_first_share(spark, model):
+    known = spark.sql("SELECT 'Case' AS object_type, 'c' AS record_id, array('u1', 'u7') AS user_ids")
+    early, late = at("2024-03-02"), at("2024-03-09")
+    shares = spark.createDataFrame(
+        [("Case", "c", "u4", late), ("Case", "c", "role", early)],
+        "object_type string, record_id string, principal_id string, created_at timestamp",
+    )
+
+    gained = visibility.gained_visibility(resolve_model(model), shares, known)
+
+    assert_rows(gained, [("Case", "u2", "c", early), ("Case", "u4", "c", late)])
