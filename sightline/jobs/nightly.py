@@ -13,8 +13,7 @@ from sightline.operators.audits import login_totals
 from sightline.operators.changes import live_records
 from sightline.operators.membership import protected_logins
 from sightline.operators.reach import resolve_model
-from sightline.operators.user_sets import Seating
-from sightline.operators.visibility import PAIR, visible_sets
+from sightline.operators.visibility import pairs_of, record_visibility
 from sightline.runtime import concurrently
 from sightline.sources.crm import read_sharing_model
 from sightline.sources.warehouse import read_table
@@ -49,13 +48,9 @@ def refresh_tenant(
         return spark.read.parquet(path) if files.is_finished(spark, path) else files.write_table(compute(), path)
 
     @cache
-    def resolve_sets() -> tuple[Seating, DataFrame]:
-        reach = resolve_model(model)
-        return reach.seating, materialize(visible_sets(reach, read_table(spark, warehouse, "record_shares"), versions))
-
-    def list_pairs() -> DataFrame:
-        seating, sets = resolve_sets()
-        return seating.list_users(sets).select(*PAIR)
+    def resolve_lists() -> DataFrame:
+        shares = read_table(spark, warehouse, "record_shares")
+        return materialize(record_visibility(resolve_model(model), shares, versions, listed=True))
 
     def sync_members() -> DataFrame:
         plans = sync_users(
@@ -75,9 +70,9 @@ def refresh_tenant(
         live, _ = concurrently(
             spark,
             lambda: stage("live_records", lambda: live_records(versions)),
-            lambda: stage("visibility", list_pairs),
+            lambda: stage("visibility", lambda: pairs_of(resolve_lists())),
         )
-        return stage("login_totals", lambda: login_totals(*resolve_sets(), model.users, live))
+        return stage("login_totals", lambda: login_totals(resolve_lists(), model.users, live))
 
     totals, members = concurrently(spark, total_access, lambda: stage("members", sync_members))
     report = totals.join(members, "login").select("login", "object_type", "role_name", "records", "total_amount")

@@ -12,9 +12,8 @@ from sightline.functions.text import is_true
 from sightline.operators.hierarchy import build_hierarchy
 from sightline.operators.reach import Reach
 from sightline.operators.row_security import RowFilters
-from sightline.operators.skew import attach, broadcast_if_small
+from sightline.operators.skew import attach, broadcast_if_small, look_up
 from sightline.operators.trees import nearest_above
-from sightline.operators.user_sets import Seating
 from sightline.operators.visibility import RECORD, visible_sets
 from sightline.storage.scratch import materialize, materialize_sized
 
@@ -40,15 +39,24 @@ def leaver_memberships(members: DataFrame, users: DataFrame) -> DataFrame:
     return attach(members.select("*", _loosely("login")), leavers, "person", "inner").drop("person")
 
 
-def login_totals(seating: Seating, sets: DataFrame, users: DataFrame, records: DataFrame) -> DataFrame:
+def login_totals(lists: DataFrame, users: DataFrame, records: DataFrame) -> DataFrame:
     """Per ``login`` and ``object_type``, the number and ``total_amount`` of the ``records`` that the login sees.
 
-    ``sets`` are the ``visible_sets``, and a login sees what any of its ``users`` sees. Amounts are joined to the
-    sets, which are expanded only in the stage that sums them.
+    ``lists`` are the listed ``record_visibility``, and a login sees what any of its ``users`` sees. Amounts are joined
+    to the lists, which are expanded only in the stage that sums them. Only users who share a login keep their
+    records apart, so that each counts once.
     """
-    amounts = records.select(*RECORD, "amount")
-    seen = seating.list_logins(materialize(attach(sets, amounts, RECORD, "inner")), users)
-    totals = F.expr("count(*) AS records"), total_amount("amount").alias("total_amount")
+    named = users.select("user_id", "login").where("login IS NOT NULL")
+    shared = named.groupBy("login").count().where("count > 1")
+    sharing = attach(named, shared, "login", "left_semi").selectExpr("user_id", "true AS shares_login").distinct()
+    priced = attach(lists, records.select(*RECORD, "amount"), RECORD, "inner")
+    by_user = (
+        look_up(priced.withColumn("user_id", F.explode("user_ids")).drop("user_ids"), sharing, "user_id")
+        .groupBy("user_id", "object_type", F.expr("if(shares_login, record_id, NULL) AS record_id"))
+        .agg(F.expr("count(*) AS records"), F.expr("sum(amount) AS amount"))
+    )
+    seen = attach(by_user, named, "user_id", "inner").drop("user_id").distinct()
+    totals = F.expr("coalesce(sum(records), 0) AS records"), total_amount("amount").alias("total_amount")
     return seen.groupBy("login", "object_type").agg(*totals)
 
 

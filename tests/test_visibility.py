@@ -6,6 +6,7 @@ import pytest
 
 from sightline.jobs.visibility import ObjectType, export_visibility, refresh_visibility, revoke_visibility
 from sightline.operators import row_security, visibility
+from sightline.operators.audits import login_totals
 from sightline.operators.reach import resolve_model
 from sightline.plans.visibility_sql import RECORD_VISIBILITY
 from sightline.sources import visibility_table
@@ -267,3 +268,16 @@ def test_gains_over_stored_lists_are_dated_by_their_first_share(spark, model):
     gained = visibility.gained_visibility(resolve_model(model), shares, known)
 
     assert_rows(gained, [("Case", "u2", "c", early), ("Case", "u4", "c", late)])
+
+
+def test_totals_over_lists_count_a_record_once_for_a_shared_login(spark):
+    lists = spark.createDataFrame(
+        [("Case", "x", ["a1", "a2", "b"]), ("Case", "y", ["a2", "b", "nameless"]), ("Case", "deleted", ["b"])],
+        "object_type string, record_id string, user_ids array<string>",
+    )
+    users = [("a1", "ann"), ("a2", "ann"), ("b", "bo"), ("nameless", None)]
+    records = spark.sql("SELECT 'Case' AS object_type, explode(array('x', 'y')) AS record_id, 5.00 AS amount")
+
+    totals = login_totals(lists, spark.createDataFrame(users, "user_id string, login string"), records)
+
+    assert_rows(totals, [("ann", "Case", 2, 10), ("bo", "Case", 2, 10)])
