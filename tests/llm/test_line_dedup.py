@@ -34,6 +34,16 @@ def by_all_pairs(docs, rows, percent=80):
     ]
 
 
+def shuffled_rows(plan):
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
 def test_a_fingerprint_bit_is_the_majority_of_its_features(spark):
     rng = random.Random(1)
     lines = normalised_lines(corpus_of(spark, [(count, " ".join(prose(rng, count))) for count in (1, 2, 7, 3000)]))
@@ -91,6 +101,23 @@ def test_lines_that_quote_a_family_are_not_paired_with_all_of_it(spark, monkeypa
     assert paired[-1] < len(family) * len(quotes) / 4
 
 
+def test_unlike_lines_are_set_aside_without_shuffling_a_row_per_word(spark, monkeypatch):
+    rng, shuffled, store = random.Random(7), [], line_dedup.materialize
+    rows = [(doc, " ".join(prose(rng, 1000))) for doc in range(100)]
+    short = prose(rng, 20)
+    rows += [(100, " ".join(short)), (101, " ".join(short[1:]))]
+
+    def measured(table):
+        table.collect()
+        shuffled.append(shuffled_rows(table._jdf.queryExecution().executedPlan()))
+        return store(table)
+
+    monkeypatch.setattr(line_dedup, "materialize", measured)
+
+    assert_rows(dedup_lines(corpus_of(spark, rows)).select("doc_id", "text"), [*rows[:-1], (101, "")])
+    assert 0 < sum(shuffled) < 20_000
+
+
 def test_variants_around_the_threshold_are_grouped_as_by_all_pairs(spark):
     rng = random.Random(6)
     original = prose(rng, 25)
