@@ -118,6 +118,25 @@ def test_unlike_lines_are_set_aside_without_shuffling_a_row_per_word(spark, monk
     assert 0 < sum(shuffled) < 20_000
 
 
+def test_near_copies_are_paired_without_a_row_per_shared_run(spark, monkeypatch):
+    rng, stored, shuffled, store = random.Random(8), [], [], line_dedup.materialize
+    originals = [prose(rng, 1000) for _ in range(30)]
+    rows = list(enumerate(map(" ".join, originals + [edited(rng, line, 20) for line in originals])))
+
+    def measured(table):
+        stored.append(len(table.collect()))
+        shuffled.append(shuffled_rows(table._jdf.queryExecution().executedPlan()))
+        return store(table)
+
+    monkeypatch.setattr(line_dedup, "materialize", measured)
+
+    found = dedup_lines(corpus_of(spark, rows)).select("doc_id", "text")
+
+    assert_rows(found, [(doc, text if doc < len(originals) else "") for doc, text in rows])
+    assert sum(shuffled) < 10_000
+    assert max(stored) < 1_000
+
+
 def test_variants_around_the_threshold_are_grouped_as_by_all_pairs(spark):
     rng = random.Random(6)
     original = prose(rng, 25)
