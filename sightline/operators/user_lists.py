@@ -26,8 +26,13 @@ def as_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def in_lanes(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a ``bucket`` and a ``lane``, which are equal wherever a key lists the same user, and shuffle by them."""
+    """Add a ``bucket`` and a ``lane``, which are equal wherever a key lists the same user, and shuffle by lane.
+
+    A key's lanes count up from its bucket and name the task directly. Hashing as many buckets as there are tasks
+    would leave a third of the tasks empty and give others several buckets to sort.
+    """
     spark = lists.sparkSession
+    tasks = runtime.task_count(spark)
     hashed = lists.withColumn("_key", F.xxhash64(*keys))
     lanes = F.expr(f"ceil(sum(size(user_ids)) / {runtime.rows_per_task(spark)}) AS _lanes")
     crowded = hashed.groupBy("_key").agg(lanes).where("_lanes > 1")
@@ -35,10 +40,10 @@ def in_lanes(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         hashed.join(F.broadcast(crowded), "_key", "left")
         .withColumn("user_ids", F.expr(f"explode({pieces})"))
-        .withColumn("lane", F.expr("coalesce(pmod(xxhash64(get(user_ids, 0)), _lanes), 0)"))
-        .withColumn("bucket", bucket_of(keys, runtime.task_count(spark)))
+        .withColumn("bucket", bucket_of(keys, tasks))
+        .withColumn("lane", F.expr("bucket + int(coalesce(pmod(xxhash64(get(user_ids, 0)), _lanes), 0))"))
         .drop("_key", "_lanes")
-        .repartition("bucket", "lane")
+        .repartitionById(tasks, "lane")
     )
 
 
