filtered_stage_totals: keep the join of logins and records small

Symptom: A login without a territory met a row for every territory, so work grew as logins times territories. Once the grants were too large to broadcast, every match was also shuffled to check its product line.
Evidence: On 0.03 GB the join made 2,778,030 matches for 256,398 result rows, all of them went through a second join, and the two shuffles around the joins carried 61 of 129 MB.
Fix: apply_filters can sum the facts per label, without the labels that do not restrict the login, and keeps the sums of one value in one task. Short lists of product lines come along with the login and are checked in place; only long ones are still joined.
Effect: at 1 GB of input CPU 567 -> 539 s, shuffle 2.55 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 454 -> 159 MB; at 6 GB of input CPU 1844 -> 1361 s, shuffle 16.57 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 722 -> 319 MB; with hot keys, at 1 GB of input CPU 625 -> 577 s, shuffle 2.56 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 454 -> 159 MB.

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import column
+from sightline import runtime
+from sightline.functions.columns import column, total_bytes
 from sightline.operators.skew import attach, broadcast_if_small, look_up, spread_join
 from sightline.operators.user_sets import union_by
-from sightline.storage.scratch import materialize, materialize_sized
+from sightline.storage.scratch import materialize, materialize_measured
+
+# A login's values of a later label are carried along as a list if they are at most this many.
+LISTED_VALUES = 32
 
 # The values granted to a block of users each set two bits in a bitmap of this many 64-bit words.
 _BITMAP_WORDS = 16
@@ -31,6 +35,7 @@ class RowFilters:
 
     def __init__(self, grants: DataFrame, columns: Mapping[str, str]) -> None:
         self.columns = list(dict.fromkeys(columns.values()))
+        self._later = {number: name for number, name in enumerate(columns.values()) if number}
         # A grant without a value counts as one on an extra last label, whose only value all facts have.
         self._tested = [*(column(name).cast("string") for name in columns.values()), F.lit("")]
         label_no = F.array_position(F.lit(list(columns)), F.col("label_name")).cast("int") - 1
@@ -39,19 +44,31 @@ class RowFilters:
         values = granted.selectExpr(
             "login", f"if(_value IS NULL, {len(columns)}, _label) AS _label", "coalesce(_value, '') AS _value"
         ).distinct()
-        logins = values.groupBy("login").agg(F.expr("collect_set(_label) AS _restricted"))
-        self._values, self._size = materialize_sized(attach(values, logins, "login", "inner"))
-
-    def apply(self, facts: DataFrame) -> DataFrame:
+        lists = {f"_listed_{number}": _short_list(number) for number in self._later}
+        logins = values.groupBy("login").agg(
+            F.expr("collect_set(_label) AS _restricted"), *(listed.alias(name) for name, listed in lists.items())
+        )
+        values = attach(values, logins, "login", "inner")
+        sizes = {f"unlisted_{number}": total_bytes(values, _unlisted(number)) for number in self._later}
+        self._values, self._sizes = materialize_measured(values, all=total_bytes(values), **sizes)
+        self._size = self._sizes["all"]
+
+    def apply(self, facts: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
         """Each fact once for every ``login`` whose filters allow it.
 
         A login is joined to the facts on the first label that restricts it, and the later labels are
         checked on the matches.
+
+        With ``summed`` columns, a login gets subtotals of them instead, by the columns that no label tests. The
+        tested columns are left out, and the caller adds the subtotals up.
         """
         anchors = self._values.where("_label = array_min(_restricted)")
         keyed = facts.select("*", F.posexplode(F.array(self._tested)).alias("_label", "_value"))
-        matches = spread_join(keyed, anchors, ["_label", "_value"], right_bytes=self._size)
-        return self._passing_later_labels(matches).select("login", *map(column, facts.columns))
+        kept = [name for name in facts.columns if not summed or name not in self.columns]
+        if summed:
+            keyed = self._subtotals(keyed, [name for name in kept if name not in summed], summed)
+        matches = spread_join(keyed, anchors, ["_label", "_value"], right_bytes=self._size, left_is_spread=bool(summed))
+        return self._passing_later_labels(matches).select("login", *map(column, kept))
 
     def keep_allowed(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
         """Take out of each fact's ``(block, mask)`` set of users those whose login's filters do not allow it.
@@ -59,7 +76,8 @@ class RowFilters:
         ``seats`` has the ``login``, ``block`` and ``mask`` of each user. Filters become sets of users too. A bitmap
         of the values granted in each block drops most sets that nobody would stay in before they are shuffled.
         """
-        held = materialize(spread_join(seats, self._values, "login", right_bytes=self._size, left_is_spread=True))
+        values = self._values.select("login", "_label", "_value", "_restricted")
+        held = materialize(spread_join(seats, values, "login", right_bytes=self._size, left_is_spread=True))
         kept = sets
         for number, tested in enumerate(self._tested[:-1]):
             granted = union_by(held.where(f"_label = {number}"), "_value").withColumnRenamed("mask", "_granted")
@@ -76,21 +94,55 @@ class RowFilters:
             kept = kept.where("mask != 0").select(*map(column, sets.columns))
         return kept
 
+    def _subtotals(self, keyed: DataFrame, by: Sequence[str], summed: Sequence[str]) -> DataFrame:
+        """Sum up the facts that a login joined on their ``_label`` cannot tell apart, and spread the sums evenly.
+
+        No earlier label restricts such a login, so its matches do not grow with the values of those labels.
+        """
+        spark = keyed.sparkSession
+        keys = ["_label", "_value", *map(column, by)]
+        still_tested = {name: F.when(F.col("_label") < number, column(name)) for number, name in self._later.items()}
+        sums = (
+            keyed.where("_value IS NOT NULL")
+            .groupBy(*keys, *(tested.alias(name) for name, tested in still_tested.items()))
+            .agg(*(F.sum(column(name)).alias(name) for name in summed))
+        )
+        # With a value's sums in one task, the caller's total shrinks before its shuffle. A tiled join does so itself.
+        is_broadcast = self._size <= runtime.broadcast_bytes(spark)
+        return sums.repartition(runtime.task_count(spark), *keys) if is_broadcast else sums
+
     def _passing_later_labels(self, rows: DataFrame) -> DataFrame:
-        for number in range(1, len(self._tested) - 1):
-            allowed = self._values.where(f"_label = {number}").selectExpr("login", "_value", "true AS _allowed")
+        """Short lists are checked in place, so the matches are only shuffled if long ones fill a large table."""
+        for number in self._later:
+            listed = f"_listed_{number}"
+            settled = f"_label >= {number} OR size({listed}) = 0 OR array_contains({listed}, _value)"
+            allowed = self._values.where(_unlisted(number)).selectExpr("login", "_value", "true AS _allowed")
             rows = (
                 rows.withColumn("_value", self._tested[number])
-                .join(broadcast_if_small(allowed, self._size), ["login", "_value"], "left")
-                .where(f"_allowed OR NOT array_contains(_restricted, {number})")
+                .where(f"{settled} OR {listed} IS NULL")
+                .join(broadcast_if_small(allowed, self._sizes[f"unlisted_{number}"]), ["login", "_value"], "left")
+                .where(f"_label >= {number} OR {listed} IS NOT NULL OR _allowed")
                 .drop("_allowed")
             )
         return rows
 
 
-def apply_filters(facts: DataFrame, grants: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Each fact once for every ``login`` whose filters allow it. See ``RowFilters``."""
-    return RowFilters(grants, columns).apply(facts)
+def _short_list(number: int) -> Column:
+    """An aggregate: a login's values of one label, or null if they are too many to carry along."""
+    values = F.expr(f"collect_set(if(_label = {number}, _value, NULL))")
+    return F.when(F.size(values) <= LISTED_VALUES, values)
+
+
+def _unlisted(number: int) -> str:
+    """The condition for the values of one label that have to be looked up."""
+    return f"_label = {number} AND _listed_{number} IS NULL"
+
+
+def apply_filters(
+    facts: DataFrame, grants: DataFrame, columns: Mapping[str, str], *, summed: Sequence[str] = ()
+) -> DataFrame:
+    """Each fact once for every ``login`` whose filters allow it, or subtotals of ``summed``. See ``RowFilters``."""
+    return RowFilters(grants, columns).apply(facts, summed)
 
 
 def apply_bridge_filters(

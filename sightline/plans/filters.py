@@ -127,15 +127,11 @@ def apply_filters(spark: SparkSession, warehouse: str) -> DataFrame:
 def filtered_stage_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """The report that each login would see: live records and their amount by stage, under its filters.
 
-    Records that no filter can tell apart are summed before they are dealt out to the logins.
+    Records that a login's filters cannot tell apart are summed before they are dealt out to it.
     """
-    cells = (
-        _records(spark, warehouse, "stage", "amount", *_RECORD_LABELS.values())
-        .groupBy("stage", *_RECORD_LABELS.values())
-        .agg(F.expr("count(*) AS records"), F.expr("sum(amount) AS amount"))
-    )
+    records = _records(spark, warehouse, "stage", "amount", *_RECORD_LABELS.values()).withColumn("records", F.lit(1))
     return (
-        row_security.apply_filters(cells, _grants(spark, warehouse), _RECORD_LABELS)
+        row_security.apply_filters(records, _grants(spark, warehouse), _RECORD_LABELS, summed=["records", "amount"])
         .groupBy("login", "stage")
         .agg(F.expr("sum(records) AS records"), total_amount("amount").alias("total_amount"))
     )
