@@ -39,48 +39,70 @@ def read_upload(
         odd=F.sum("odd"),
         opening=F.count_if("opens"),
         closing=F.count_if((F.col("odd") == 1) & _closes_cell()),
+        last_block=F.max("block"),
     )
     if found["odd"]:
         if found["odd"] % 2 or found["odd"] > 2 * min(found["opening"], found["closing"]):
             raise DataError(f"lines are not CSV: the quotes in {path} do not pair up")
-        lines = materialize(_as_lines(_join_between_odd_quotes(pieces)))
+        records = _join_between_odd_quotes(pieces, is_split=found["last_block"] > 0)
+        lines, checked = materialize_measured(_as_lines(records, "leads"), bad=F.count_if(_is_bad()))
         release(pieces)
+        searched = lines if checked["bad"] else lines.where("leads")
     else:
-        lines = _as_lines(pieces.withColumn("line_id", F.struct("block", "row")))
+        lines = searched = _as_lines(pieces.withColumn("line_id", F.struct("block", "row")))
 
-    names, data = _below_shared_header(lines, path)
+    names, data = _below_shared_header(lines, searched, path)
     cells = [unquote(F.get("cells", place)).alias(name) for place, name in enumerate(names)]
     position = [F.struct("file_name", "line_id").alias(position_column)] if position_column else []
     return data.withColumn("cells", raw_cells(F.col("line_text"))).select(*cells, *position)
 
 
-def _join_between_odd_quotes(pieces: DataFrame) -> DataFrame:
+def _join_between_odd_quotes(pieces: DataFrame, *, is_split: bool) -> DataFrame:
     """The records of files that must be well-formed throughout, for one shuffle of their text.
 
     In such a file a broken record runs from one ``odd`` piece to the next. Any other file yields a malformed record.
+    A record ``leads`` if it holds the first text of a block, as every header does. ``is_split`` says whether any file
+    has several blocks.
     """
-
-    def odd_before(order: str, *group: str) -> Column:
-        return F.sum("odd").over(Window.partitionBy(*group).orderBy(order)) - F.col("odd")
-
-    # One extra row per block carries in the count of all earlier blocks. It has no number and sorts first.
-    blocks = pieces.groupBy("file_name", "block").agg(F.sum("odd").alias("odd"))
-    counted = (
-        pieces.unionByName(blocks.withColumn("odd", odd_before("block", "file_name")), allowMissingColumns=True)
-        .withColumns({"before": odd_before("row", "file_name", "block"), "line_id": F.struct("block", "row")})
-        .where("row IS NOT NULL")
-    )
+    if is_split:
+        # One extra row per block carries in the count of all earlier blocks. It has no number and sorts first.
+        blocks = pieces.groupBy("file_name", "block").agg(F.sum("odd").alias("odd"))
+        earlier = F.sum("odd").over(Window.partitionBy("file_name").orderBy("block")) - F.col("odd")
+        pieces = pieces.unionByName(blocks.withColumn("odd", earlier), allowMissingColumns=True)
+    so_far = Window.partitionBy("file_name", "block").orderBy("row")
+    has_text = F.col("text").isNotNull() & ~F.col("text").isin("", "\r")
+    counted = pieces.withColumns(
+        {
+            "before": F.sum("odd").over(so_far) - F.col("odd"),
+            "leads": has_text & (F.count_if(has_text).over(so_far) == 1),
+            "line_id": F.struct("block", "row"),
+        }
+    ).where("row IS NOT NULL")
     is_whole = F.expr("text IS NULL OR odd = 0 AND before % 2 = 0")
-    broken = counted.where(~is_whole).groupBy("file_name", F.expr("before div 2 AS number"))
+    # Whole lines that lead go with the broken ones, so that a search for headers can skip the files of all others.
+    is_plain = is_whole & ~F.col("leads")
+    record = F.expr("before div 2 AS number"), F.when(is_whole, F.col("line_id")).alias("alone")
     text = F.array_join(ordered_list(F.col("text"), "line_id"), "\n")
-    joined = broken.agg(F.min("line_id").alias("line_id"), text.alias("text")).drop("number")
-    return counted.where(is_whole).select(joined.columns).union(joined)
+    joined = (
+        counted.where(~is_plain)
+        .groupBy("file_name", *record)
+        .agg(F.min("line_id").alias("line_id"), text.alias("text"), F.bool_or("leads").alias("leads"))
+        .drop("number", "alone")
+    )
+    return counted.where(is_plain).select(joined.columns).union(joined)
 
 
-def _below_shared_header(lines: DataFrame, path: str) -> tuple[list[str], DataFrame]:
-    """Check every line, and return the column names and the lines that hold data."""
-    is_bad = ~is_well_formed(F.col("line_text")).eqNullSafe(True)
-    per_file = lines.where("line_text IS DISTINCT FROM ''").groupBy("file_name").agg(
+def _is_bad() -> Column:
+    return ~is_well_formed(F.col("line_text")).eqNullSafe(True)
+
+
+def _below_shared_header(lines: DataFrame, searched: DataFrame, path: str) -> tuple[list[str], DataFrame]:
+    """Check the lines, and return the column names and the lines that hold data.
+
+    ``searched`` is a part of ``lines`` that holds every header and every malformed line.
+    """
+    is_bad = _is_bad()
+    per_file = searched.where("line_text IS DISTINCT FROM ''").groupBy("file_name").agg(
         F.expr("min(line_id) AS header_id"),
         F.to_json(split_cells(F.expr("min_by(line_text, line_id)"))).alias("header"),
         F.count_if(is_bad).alias("bad_lines"),
@@ -147,8 +169,8 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     return with_sort_key(pieces, ["file_name", "block", "row"], "line_id").drop("block", "row", "odd")
 
 
-def _as_lines(records: DataFrame) -> DataFrame:
-    return records.select("line_id", "file_name", _without_line_end(F.col("text")).alias("line_text"))
+def _as_lines(records: DataFrame, *extra: str) -> DataFrame:
+    return records.select("line_id", "file_name", _without_line_end(F.col("text")).alias("line_text"), *extra)
 
 
 def _without_line_end(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -13,7 +14,7 @@ from sightline.functions.cells import is_well_formed, join_cells, split_cells
 from sightline.sources import uploads
 from sightline.sources.csv_files import read_csv, write_csv, write_in_narrowest_encoding, write_ragged_csv
 from tests.odd_warehouse import TEXTS
-from tests.support import AS_IF_HUGE, assert_rows, csv_rows, rows_of, settings, write_text
+from tests.support import AS_IF_HUGE, assert_rows, csv_rows, physical_plan, rows_of, settings, write_text
 
 AWKWARD = [*TEXTS, "\r", "\n", "\t", '"', '""', "#not a comment", "\x00", '"\x00,', '\\"', "x" * 50_000]
 
@@ -129,6 +130,22 @@ def test_a_large_upload_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_pat
         assert rows_of(upload.orderBy("position").drop("position")) == rows
 
 
+def test_joined_lines_are_not_scanned_again_for_quotes_or_headers(spark, tmp_path, monkeypatch):
+    rows = [("1", "two\nlines"), *((str(number), "one line") for number in range(2, 200))]
+    path = write_text(tmp_path / "upload.csv", "a,b\n" + "".join(f'{a},"{b}"\n' for a, b in rows))
+    stored, store = [], uploads.materialize_measured
+    monkeypatch.setattr(uploads, "materialize_measured", lambda rows, **kw: stored.append(rows) or store(rows, **kw))
+
+    assert_rows(uploads.read_upload(spark, path), rows)
+
+    _, lines, headers = stored
+    assert "partial_sum(odd" not in physical_plan(lines)
+    parts = [pq.read_table(name) for name in headers.inputFiles()]
+    assert sum(len(part) for part in parts if any(part["leads"].to_pylist())) == 2
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(leads,true)" in physical_plan(headers)
+
+
 UPLOADS = {
     "different headers": ([b'a,b\n1,"x\ny"\n', b"a,c\n2,3\n"], "different headers"),
     "a quote inside a bare cell": ([b'a,b\n1,5" disk\n2,"x\ny"\n'], "lines are not CSV"),
@@ -143,6 +160,16 @@ UPLOADS = {
         [b'a,b\n"x\n\n""y""\n","z\n"\n"\n",\n1,2\n'],
         [('x\n\n"y"\n', "z\n"), ("\n", None), ("1", "2")],
     ),
+    "empty lines above a header": (
+        [b'\n\r\n\n\r\n\n\n\r\na,b\n"x\ny",1\n', b"\r\n", b""],
+        [("x\ny", "1")],
+    ),
+    "a header with a line break": ([b'"a\n\nb",c\n1,2\n', b'\n"a\n\nb",c\n3,4\n'], [("1", "2"), ("3", "4")]),
+    "repeated, null and header-like rows": (
+        [b'a,b\n,\na,b\n"x\ny",""\n"x\ny",""\n,\n'],
+        [(None, None), ("a", "b"), ("x\ny", ""), ("x\ny", ""), (None, None)],
+    ),
+    "a bad line far below a broken cell": ([b'a,b\n1,"x\ny"\n2,3\n4,5\n6,a"b"c\n'], "lines are not CSV"),
     "no header": ([b"\n\n"], "has no header"),
     "CRLF in a cell": ([b'a,b\r\n1,"x\r\ny"\r\n'], [("1", "x\r\ny")]),
     "a line of spaces": ([b"a,b\n   \n\n1,2,3\n", b'"a",b'], [("   ", None), ("1", "2")]),
